@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,10 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Call all ``actions`` in the caller's job group and return their results under the same keys."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        futures = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
         try:
             return {key: future.result() for key, future in futures.items()}
         finally:

@@ -41,19 +41,25 @@ def _levels() -> list[Column]:
     return [F.avg(TARGET).alias("_mean"), F.stddev_samp(TARGET).alias("_std"), F.array(*monthly).alias("_monthly")]
 
 
+class Levels(NamedTuple):
+    """Mean and deviation of some readings, and their mean in each of the twelve months."""
+
+    mean: float | None
+    std: float | None
+    monthly: list[float | None]
+
+
 class Baselines(NamedTuple):
     """Levels learned from training rows: one row per station, and the network's for those it lacks."""
 
     stations: Measured
-    network_mean: float | None
-    network_std: float | None
-    network_monthly: list[float | None]
+    network: Levels
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Baselines":
         """Learn the levels from these rows alone."""
         rows = with_month(train)
-        return cls(measure(rows.groupBy(STATION).agg(*_levels())), *rows.agg(*_levels()).first())
+        return cls(measure(rows.groupBy(STATION).agg(*_levels())), Levels(*rows.agg(*_levels()).first()))
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Set ``BASELINES`` and any features derived from them, without looking at the readings of ``df``.
@@ -62,13 +68,13 @@ class Baselines(NamedTuple):
         level is shifted by as much as the network's is in that month.
         """
         month = F.month(DATE)
-        network_mean = F.lit(self.network_mean)
+        network_mean = F.lit(self.network.mean)
         level = F.coalesce("_mean", network_mean)
-        seasonal_shift = or_else(F.element_at(literal_array(self.network_monthly, "double"), month) - network_mean, 0.0)
+        seasonal_shift = or_else(F.element_at(literal_array(self.network.monthly, "double"), month) - network_mean, 0.0)
         attached = df.join(self.stations.join_side, STATION, "left").withColumns(
             {
                 "station_pm_mean": level,
-                "station_pm_std": F.coalesce("_std", F.lit(self.network_std)),
+                "station_pm_std": F.coalesce("_std", F.lit(self.network.std)),
                 "station_month_pm": F.coalesce(F.element_at("_monthly", month), level + seasonal_shift),
             }
         )

@@ -2,12 +2,14 @@
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from hazegrid.domain import DATE, STATION, TARGET
 from hazegrid.errors import LeakageError
+from hazegrid.functions.missing import or_else
+from hazegrid.functions.numeric import literal_array
 
 # The spellings under which suppliers deliver each column, best first.
 COLUMN_ALIASES = {
@@ -50,14 +52,20 @@ def select_features(df: DataFrame, exclude: Collection[str] = (), exclude_like:
     ]
 
 
-def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The ``keep`` columns, then the features in training order as doubles; absent features are 0."""
+def align_features(df: DataFrame, features: Sequence[str], fills: Mapping[str, float | None]) -> Column:
+    """The features as an array in training order. Nulls take their fill, or 0; absent columns are 0."""
     present = set(df.columns)
-    aligned = ((F.col(name) if name in present else F.lit(0)).cast("double").alias(name) for name in features)
-    return df.select(*keep, *aligned)
+    return F.array(
+        *(or_else(F.col(name).cast("double"), fills.get(name) or 0.0) if name in present else F.lit(0.0) for name in features)
+    )
 
 
-def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "column") -> DataFrame:
-    """One row per non-null value of ``columns``: the ``keep`` columns, the column's ``name`` and ``value``."""
-    long = df.unpivot(list(keep), list(columns), name, "value")
-    return long.where(F.col("value").isNotNull()).withColumn("value", F.col("value").cast("double"))
+def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per row and column: ``keep``, ``column_no`` and ``value``. A number groups faster than a name."""
+    values = F.array(*columns).cast("array<double>")
+    return df.select(*keep, F.posexplode(values).alias("column_no", "value"))
+
+
+def name_columns(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Replace the ``column_no`` of ``to_long`` with a leading column of names."""
+    return df.select(F.get(literal_array(columns, "string"), "column_no").alias(name), "*").drop("column_no")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazegrid.domain import TARGET
 from hazegrid.functions.numeric import clamp
 from hazegrid.functions.significance import correlation_p_value
+from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.history import long_pm25_history
 from hazegrid.operators.ordering import descending, ordered_head
 
@@ -43,8 +44,8 @@ def fit_lines(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
 
 
 def _lines_per_feature(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    doubles = df.select(target, *(F.col(name).cast("double") for name in features))
-    return fit_lines(doubles.unpivot(target, list(features), "feature", "value"), "value", target, ["feature"])
+    lines = fit_lines(to_long(df, [target], features), "value", target, ["column_no"])
+    return name_columns(lines, features, "feature")
 
 
 def linear_fit(df: DataFrame, features: Sequence[str], target: str = TARGET, min_pairs: int = 11) -> DataFrame:

@@ -10,7 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.domain import AOD_MEASURES, MISLOCATED_STATIONS, PANEL_KEY, POSITION, STATION, TARGET, WEATHER_MEASURES
+from hazegrid.domain import (
+    AOD_MEASURES,
+    DATE,
+    MISLOCATED_STATIONS,
+    PANEL_KEY,
+    POSITION,
+    STATION,
+    TARGET,
+    WEATHER_MEASURES,
+)
 from hazegrid.functions.numeric import literal_array
 from hazegrid.operators import features, history
 from hazegrid.operators.baselines import add_station_baselines
@@ -22,6 +31,8 @@ from hazegrid.operators.ordering import label_encode
 from hazegrid.operators.outliers import trim_quantiles
 from hazegrid.operators.profile import require_complete
 
+# Features that any single station-day has, without history or station statistics.
+PLAIN_FEATURES = (*POSITION, "day_of_year", *AOD_MEASURES, *WEATHER_MEASURES)
 # The inputs of the satellite model: aerosol, station and calendar, but no PM2.5 lags or plain weather.
 SATELLITE_FEATURES = (
     *("aod_mean", "aod_max", "aod_p75", "aod_count", "aod_lag1", "aod_lag2", "aod_roll3", "aod_roll7"),
@@ -102,6 +113,11 @@ def build_satellite_features(all_stations: DataFrame, station_codes: DataFrame |
     return label_encode(shaped, STATION, "station_enc", station_codes).select(*PANEL_KEY, TARGET, *SATELLITE_FEATURES)
 
 
+def build_plain_features(panel: DataFrame) -> DataFrame:
+    """The panel with all ``PLAIN_FEATURES``."""
+    return panel.withColumn("day_of_year", F.dayofyear(DATE))
+
+
 def _checked_features(table: DataFrame, exclude: Sequence[str]) -> list[str]:
     names = select_features(table, exclude)
     require_no_target(names)

@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.missing import or_else
 from hazegrid.functions.numeric import bin_by_edges, literal_array
-from hazegrid.operators.columns import to_long
+from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.joins import attach_lookup, join_groups
-from hazegrid.operators.quantiles import exact_quantiles, summarize_large_groups
+from hazegrid.operators.quantiles import exact_quantiles
 from hazegrid.storage.scratch import Measured, measure
 
-# Bandwidths beyond which the Gaussian kernel underflows to exactly 0 in double precision.
-_KERNEL_REACH = 39.0
+# Bandwidths beyond which the Gaussian kernel is under 1e-21 of its peak, far below double precision.
+_KERNEL_REACH = 10.0
 _FENCE_TOLERANCE = 1e-9
 
 
 def _spreads(values: DataFrame, column: str, by: Sequence[str]) -> Measured:
-    """Count, range, mean and population deviation of each group that has two different values."""
+    """A ``_group`` number, count, range, mean and population deviation per group with two different values."""
     spreads = values.groupBy(*by).agg(
         F.count(column).alias("_n"),
         F.min(column).alias("_low"),
@@ -31,12 +31,12 @@ def _spreads(values: DataFrame, column: str, by: Sequence[str]) -> Measured:
         F.avg(column).alias("_mean"),
         F.stddev_pop(column).alias("_std"),
     )
-    return measure(spreads.where(F.col("_low") < F.col("_high")))
+    return measure(spreads.where(F.col("_low") < F.col("_high")).withColumn("_group", F.monotonically_increasing_id()))
 
 
-def _on_every_step(spreads: Measured, found: DataFrame, by: Sequence[str], step: str, n_steps: int) -> DataFrame:
+def _on_every_step(spreads: Measured, found: DataFrame, step: str, n_steps: int) -> DataFrame:
     steps = spreads.rows.withColumn(step, F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))))
-    return join_groups(steps, found, [*by, step], "left")
+    return steps.join(found, ["_group", step], "left")
 
 
 def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int = 60) -> DataFrame:
@@ -45,9 +45,9 @@ def histogram(df: DataFrame, column: str, by: Sequence[str], bins: int = 60) ->
     spreads = _spreads(values, column, by)
     low, span = F.col("_low"), F.col("_high") - F.col("_low")
     bin_no = F.least(F.floor(bins * (F.col(column) - low) / span), F.lit(bins - 1)).cast("int")
-    counts = join_groups(values, spreads.join_side, by).groupBy(*by, bin_no.alias("bin_no")).count()
+    counts = join_groups(values, spreads.join_side, by).groupBy("_group", bin_no.alias("bin_no")).count()
     n_rows, width = or_else("count", 0), span / bins
-    return _on_every_step(spreads, counts, by, "bin_no", bins).select(
+    return _on_every_step(spreads, counts, "bin_no", bins).select(
         *by,
         "bin_no",
         (low + F.col("bin_no") * width).alias("bin_low"),
@@ -80,11 +80,11 @@ def kernel_density(df: DataFrame, column: str, by: Sequence[str], points: int =
     masses = (
         join_groups(values, spreads.join_side, by)
         .withColumn("point_no", F.explode(F.sequence(first, last)))
-        .groupBy(*by, "point_no")
+        .groupBy("_group", "point_no")
         .agg(F.sum(F.exp(-z * z / 2)).alias("_mass"))
     )
     density = or_else("_mass", 0.0) / (n * bandwidth * math.sqrt(2 * math.pi))
-    curve = _on_every_step(spreads, masses, by, "point_no", points)
+    curve = _on_every_step(spreads, masses, "point_no", points)
     return curve.select(*by, "point_no", x.alias("x"), density.alias("density"))
 
 
@@ -116,8 +116,8 @@ def hexbin_counts(df: DataFrame, features: Sequence[str], y: str, gridsize: int
     Centres lie on two lattices, one shifted by half a step; ``hex_x`` and ``hex_y`` count half steps.
     """
     across, up = gridsize, int(gridsize / math.sqrt(3))
-    pairs = to_long(df.where(F.col(y).isNotNull()), [y], features, "feature")
-    ranges = pairs.groupBy("feature").agg(
+    pairs = to_long(df, [y], features).dropna()
+    ranges = pairs.groupBy("column_no").agg(
         *(F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(f"_{name}") for name in ("value", y))
     )
 
@@ -130,20 +130,21 @@ def hexbin_counts(df: DataFrame, features: Sequence[str], y: str, gridsize: int
         return dx * dx + 3 * (dy * dy)
 
     # The ranges are one row per feature.
-    points = pairs.join(F.broadcast(ranges), "feature")
-    points = points.select("feature", scaled("value", across).alias("_x"), scaled(y, up).alias("_y")).dropna()
+    points = pairs.join(F.broadcast(ranges), "column_no")
+    points = points.select("column_no", scaled("value", across).alias("_x"), scaled(y, up).alias("_y")).dropna()
     whole = (F.rint("_x"), F.rint("_y"))
     shifted = (F.least(F.floor("_x"), F.lit(across - 1)) + 0.5, F.least(F.floor("_y"), F.lit(up - 1)) + 0.5)
     is_whole_nearer = squared_distance(*whole) < squared_distance(*shifted)
     hex_x, hex_y = ((2 * F.when(is_whole_nearer, a).otherwise(b)).cast("int") for a, b in zip(whole, shifted))
-    return points.groupBy("feature", hex_x.alias("hex_x"), hex_y.alias("hex_y")).agg(F.count("*").alias("n_rows"))
+    counts = points.groupBy("column_no", hex_x.alias("hex_x"), hex_y.alias("hex_y")).agg(F.count("*").alias("n_rows"))
+    return name_columns(counts, features, "feature")
 
 
 def binned_median(df: DataFrame, x: str, y: str, edges: Sequence[float]) -> DataFrame:
     """The exact median of ``y`` in each occupied bin of ``x``. Bins count from 1 and close on the right."""
     bin_no = bin_by_edges(x, edges, range(1, len(edges)), closed="right")
     binned = df.select(bin_no.alias("bin_no"), y).dropna()
-    medians = summarize_large_groups(binned, y, [F.count("*").alias("n_rows")], {f"{y}_median": 0.5}, ["bin_no"])
+    medians = exact_quantiles(binned, y, {f"{y}_median": 0.5}, ["bin_no"], also=[F.count("*").alias("n_rows")])
     limits, number = literal_array(edges, "double"), F.col("bin_no")
     return medians.select(
         number, F.get(limits, number - 1).alias(f"{x}_low"), F.get(limits, number).alias(f"{x}_high"), "n_rows", f"{y}_median"

@@ -33,7 +33,7 @@ def range_filter(df: DataFrame, column: str = "aod", limits: tuple[float, float]
 
 def usable_retrievals(observations: DataFrame) -> DataFrame:
     """The satellite observations made in daylight with a physically credible value."""
-    return range_filter(hour_filter(observations))
+    return hour_filter(range_filter(observations))
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:

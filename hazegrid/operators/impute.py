@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from hazegrid.domain import DATE, STATION, WEATHER_MEASURES
 from hazegrid.functions.missing import or_else
 from hazegrid.functions.numeric import literal_array
-from hazegrid.operators.columns import to_long
-from hazegrid.operators.quantiles import column_medians, exact_quantiles
+from hazegrid.operators.quantiles import column_medians, quantiles_by_column
 from hazegrid.storage.scratch import materialize
 
 
@@ -27,8 +26,7 @@ def _fill_from_station_month(df: DataFrame, columns: Sequence[str]) -> DataFrame
 def _fill_from_month(df: DataFrame, gaps: Mapping[str, Sequence[int]]) -> DataFrame:
     """Fill the given months of each column; only their values enter the search for medians."""
     wanted = {name: F.when(F.col("_month").isin(list(months)), F.col(name)) for name, months in gaps.items()}
-    values = to_long(df.withColumns(wanted), ["_month"], list(gaps))
-    found = exact_quantiles(values, "value", {"median": 0.5}, ["column", "_month"]).collect()
+    found = quantiles_by_column(df.withColumns(wanted), list(gaps), {"median": 0.5}, ["_month"]).collect()
     medians = {(name, month): median for name, month, median in found}
     by_month = {name: literal_array([medians.get((name, m)) for m in range(1, 13)], "double") for name in gaps}
     return df.withColumns({name: F.coalesce(name, F.element_at(by_month[name], F.col("_month"))) for name in gaps})

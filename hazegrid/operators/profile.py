@@ -13,7 +13,7 @@ from hazegrid.functions.missing import finite, is_cloudy, or_else
 from hazegrid.functions.numeric import percentage
 from hazegrid.functions.timestamps import day_of
 from hazegrid.operators.ordering import number_rows, ordered_head
-from hazegrid.operators.quantiles import QUARTILES, summarize_large_groups
+from hazegrid.operators.quantiles import QUARTILES, exact_quantiles
 
 SPARSE_PERCENT = 60.0
 
@@ -167,5 +167,5 @@ def describe_by(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     ]
     quartiles = {f"{column}_{name}": q for name, q in QUARTILES.items()}
     statistics = (f"{column}_{name}" for name in ("mean", "std", "min", *QUARTILES, "max"))
-    described = summarize_large_groups(df, column, aggregates, quartiles, keys)
+    described = exact_quantiles(df, column, quartiles, keys, also=aggregates)
     return described.select(*keys, "n_rows", "n_present", *statistics)

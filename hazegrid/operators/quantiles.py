@@ -1,8 +1,10 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here a group is never brought
-together: values are counted in buckets, a running total shows which bucket holds the wanted rank, and
-only that bucket is examined further, until few enough values are left to count one by one.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here no task ever sorts more
+than ``VALUES_PER_TASK`` of a group. A larger one is counted in buckets, a running total shows which
+bucket holds the wanted rank, and only that bucket is examined further, until it is small enough.
+
+Values must be finite or null. Inputs are scanned more than once, so materialize costly ones first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,23 +14,46 @@ from pyspark.sql import functions as F
 
 from hazegrid.domain import SEED
 from hazegrid.functions.missing import or_else
-from hazegrid.operators.columns import to_long
+from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.joins import join_groups
-from hazegrid.storage.scratch import materialize, measure
+from hazegrid.storage.scratch import Measured, materialize, measure
+
+Quantiles = Mapping[str, float]
 
 VALUES_PER_TASK = 200_000
+QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+
 _BUCKETS_PER_OCTAVE = 64
 _BUCKETS_PER_REFINEMENT = 4096
-# Rows of a group of VALUES_PER_TASK that the search for large groups expects to see.
+# Rows of a group of VALUES_PER_TASK that the probe for large groups expects to see.
 _PROBES_PER_LARGE_GROUP = 64
 
-QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+
+def _fits_one_task(df: DataFrame) -> bool:
+    """Whether there are at most ``VALUES_PER_TASK`` rows; the scan stops as soon as it has seen more."""
+    return df.offset(VALUES_PER_TASK).isEmpty()
+
+
+def _interpolate(below: Column, above: Column, place: Column) -> Column:
+    return below + (above - below) * (place - F.floor(place))
+
+
+def _by_sorting(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+    """Quantiles of groups that are known to be small, within a single shuffle."""
+
+    def quantile(q: float) -> Column:
+        place = (F.array_size("_sorted") - 1) * q
+        below, above = (F.get("_sorted", index.cast("int")) for index in (F.floor(place), F.ceil(place)))
+        return _interpolate(below, above, place)
+
+    groups = df.groupBy(*by).agg(*also, F.sort_array(F.collect_list(column)).alias("_sorted"))
+    return groups.withColumns({name: quantile(q) for name, q in quantiles.items()}).drop("_sorted")
 
 
 def _coarse_bucket(value: Column) -> Column:
     """A bucket about 1% wide on a logarithmic scale, which needs no knowledge of the values' range."""
-    octave = F.log2(F.abs(value)) + 1100
-    return or_else(F.floor(octave * _BUCKETS_PER_OCTAVE) * F.signum(value).cast("bigint"), 0)
+    octave_above_least_double = F.log2(F.abs(value)) + 1100
+    return or_else(F.floor(octave_above_least_double * _BUCKETS_PER_OCTAVE) * F.signum(value).cast("bigint"), 0)
 
 
 def _tally(values: DataFrame, owner: Sequence[str], bucket: Column | str) -> DataFrame:
@@ -40,117 +65,94 @@ def _tally(values: DataFrame, owner: Sequence[str], bucket: Column | str) -> Dat
     return buckets.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
 
 
-def _holding_rank(buckets: DataFrame) -> DataFrame:
+def _holding_rank(buckets: DataFrame) -> Measured:
     """The bucket that holds each wanted ``_rank``, which from now on counts within that bucket."""
     within = buckets.withColumn("_rank", F.col("_rank") - F.col("_before")).drop("_before")
-    return within.where(F.col("_rank").between(0, F.col("_size") - 1))
-
-
-def _interpolate(below: Column, above: Column, place: Column) -> Column:
-    return below + (above - below) * (place - F.floor(place))
+    return measure(within.where(F.col("_rank").between(0, F.col("_size") - 1)))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    quantiles: Mapping[str, float],
-    by: Sequence[str],
-    values_per_task: int = VALUES_PER_TASK,
-) -> DataFrame:
-    """One row per group with values: its keys and one column per entry of ``quantiles``.
-
-    ``column`` must be finite or null. ``df`` is scanned twice, so materialize it if it is costly.
-    """
+def _by_narrowing(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+    """Quantiles of groups of any size. A target is one of the two ranks that a quantile lies between."""
     value = F.col(column).cast("double")
     values = df.where(value.isNotNull()).select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
+    target = [*by, "_total", "_quantile", "_is_above", "_coarse", "_rank"]
+    place, is_mixed = (F.col("_total") - 1) * F.col("_quantile"), F.col("_low") < F.col("_high")
+
+    def candidates_of(targets: Measured) -> DataFrame:
+        same_bucket = join_groups(values, targets.join_side.where(is_mixed), [*by, "_coarse"])
+        return same_bucket.where(F.col("_value").between(F.col("_low"), F.col("_high")))
 
-    place = (F.col("_total") - 1) * F.col("_quantile")
-    targets = measure(
+    targets = _holding_rank(
         _tally(values, by, "_coarse")
         .withColumn("_total", F.sum("_size").over(Window.partitionBy(*by)))
         .withColumn("_quantile", F.explode(F.lit(sorted({float(q) for q in quantiles.values()}))))
         .withColumn("_is_above", F.explode(F.lit([False, True])))
         .withColumn("_rank", F.when(F.col("_is_above"), F.ceil(place)).otherwise(F.floor(place)))
-        .transform(_holding_rank)
     )
-
-    def narrow(bucket: Column) -> DataFrame:
-        candidates = join_groups(values, targets.join_side, [*by, "_coarse"])
-        candidates = candidates.where(F.col("_value").between(F.col("_low"), F.col("_high")))
-        owner = [*by, "_total", "_quantile", "_is_above", "_coarse", "_rank"]
-        return _holding_rank(_tally(candidates, owner, bucket.alias("_fine"))).drop("_fine")
-
-    def is_any_crowded() -> bool:
-        return not targets.rows.where((F.col("_size") > values_per_task) & (F.col("_low") < F.col("_high"))).isEmpty()
-
-    if is_any_crowded():
-        values = materialize(join_groups(values, targets.join_side, [*by, "_coarse"], "left_semi"))
-        share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
-        while is_any_crowded():
-            targets = measure(narrow(F.floor(share * _BUCKETS_PER_REFINEMENT)))
+    is_set_aside = False
+    while not targets.rows.where(is_mixed & (F.col("_size") > VALUES_PER_TASK)).isEmpty():
+        if not is_set_aside:
+            values, is_set_aside = materialize(join_groups(values, targets.join_side, [*by, "_coarse"], "left_semi")), True
+        share = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+        finer = _tally(candidates_of(targets), target, F.floor(share * _BUCKETS_PER_REFINEMENT).alias("_fine"))
+        targets = _holding_rank(finer.drop("_fine"))
 
     def quantile(q: float) -> Column:
-        neighbours = F.when(F.col("_quantile") == q, F.col("_low"))
+        neighbours = F.when(F.col("_quantile") == q, F.col("_value"))
         return _interpolate(F.min(neighbours), F.max(neighbours), (F.max("_total") - 1) * q)
 
-    return narrow(F.col("_value")).groupBy(*by).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
-
+    # A bucket of equal values, however many, is its own answer.
+    at_rank = F.get(F.sort_array(F.collect_list("_value")), F.col("_rank").cast("int"))
+    ranked = candidates_of(targets).groupBy(*target).agg(at_rank.alias("_value"))
+    ranked = ranked.unionByName(targets.rows.where(~is_mixed).select(*target, F.col("_low").alias("_value")))
+    found = ranked.groupBy(*by).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
+    return join_groups(df.groupBy(*by).agg(*also), found, by, "left") if also else found
 
-def column_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float]) -> dict[str, tuple]:
-    """The exact quantiles of each column over all rows; None where a column has no values."""
-    names = {f"q{index}": q for index, q in enumerate(quantiles)}
-    found = exact_quantiles(to_long(df, [], columns), "value", names, ["column"]).collect()
-    return dict.fromkeys(columns, (None,) * len(quantiles)) | {row[0]: tuple(row[1:]) for row in found}
 
+def exact_quantiles(
+    df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per group: its keys, the aggregates in ``also`` and a column per entry of ``quantiles``.
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column over all rows; None where a column has no values."""
-    return {name: median for name, (median,) in column_quantiles(df, columns, [0.5]).items()}
+    Without ``also``, groups that have no values are left out.
+    """
+    rows = df if also else df.where(F.col(column).isNotNull())
+    return (_by_sorting if _fits_one_task(df) else _by_narrowing)(rows, column, quantiles, by, also)
 
 
-def summarize_large_groups(
-    df: DataFrame,
-    column: str,
-    aggregates: Sequence[Column],
-    quantiles: Mapping[str, float],
-    by: Sequence[str],
-    values_per_task: int = VALUES_PER_TASK,
-) -> DataFrame:
-    """``aggregates`` and exact quantiles per group, for groups that grow with the data."""
-    found = exact_quantiles(df, column, quantiles, by, values_per_task)
-    return join_groups(df.groupBy(*by).agg(*aggregates), found, by, "left")
-
-
-def summarize_small_groups(
-    df: DataFrame,
-    column: str,
-    aggregates: Sequence[Column],
-    quantiles: Mapping[str, float],
-    by: Sequence[str],
-    values_per_task: int = VALUES_PER_TASK,
+def small_group_quantiles(
+    df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]
 ) -> DataFrame:
     """The same for very many groups of which nearly all are tiny, such as pixel-days.
 
-    Small groups are sorted in place within a single shuffle. A cheap probe first looks for groups too
-    large for that and routes them to ``summarize_large_groups``. The probe only picks the route: both
-    use every row and give the same result.
+    A cheap probe looks for the few groups that are too large to sort, and only those are narrowed.
+    The probe merely picks the route: both use every row and give the same result.
     """
-
-    def sort_in_place(rows: DataFrame) -> DataFrame:
-        def quantile(q: float) -> Column:
-            place = (F.array_size("_sorted") - 1) * q
-            below, above = (F.get("_sorted", index.cast("int")) for index in (F.floor(place), F.ceil(place)))
-            return _interpolate(below, above, place)
-
-        groups = rows.groupBy(*by).agg(*aggregates, F.sort_array(F.collect_list(column)).alias("_sorted"))
-        return groups.withColumns({name: quantile(q) for name, q in quantiles.items()}).drop("_sorted")
-
-    probe_share = min(_PROBES_PER_LARGE_GROUP / values_per_task, 1.0)
+    probe_share = min(_PROBES_PER_LARGE_GROUP / VALUES_PER_TASK, 1.0)
     probed = df.sample(probe_share, SEED).groupBy(*by).count()
-    large = measure(probed.where(F.col("count") > probe_share * values_per_task / 2).select(*by))
+    large = measure(probed.where(F.col("count") > probe_share * VALUES_PER_TASK / 2).select(*by))
     if large.n_rows == 0:
-        return sort_in_place(df)
+        return _by_sorting(df, column, quantiles, by, also)
+    small_rows = join_groups(df, large.join_side, by, "left_anti")
     large_rows = materialize(join_groups(df, large.join_side, by, "left_semi"))
-    return sort_in_place(join_groups(df, large.join_side, by, "left_anti")).unionByName(
-        summarize_large_groups(large_rows, column, aggregates, quantiles, by, values_per_task)
+    return _by_sorting(small_rows, column, quantiles, by, also).unionByName(
+        _by_narrowing(large_rows, column, quantiles, by, also)
     )
+
+
+def quantiles_by_column(df: DataFrame, columns: Sequence[str], quantiles: Quantiles, by: Sequence[str] = ()) -> DataFrame:
+    """The quantiles of several columns at once: one row per ``column`` and group that has values."""
+    method = _by_sorting if _fits_one_task(df) else _by_narrowing
+    values = to_long(df, by, columns).where(F.col("value").isNotNull())
+    return name_columns(method(values, "value", quantiles, ["column_no", *by], ()), columns, "column")
+
+
+def column_quantiles(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float]) -> dict[str, tuple]:
+    """The quantiles of each column over all rows; None where a column has no values."""
+    found = quantiles_by_column(df, columns, {f"q{index}": q for index, q in enumerate(quantiles)}).collect()
+    return dict.fromkeys(columns, (None,) * len(quantiles)) | {row[0]: tuple(row[1:]) for row in found}
+
+
+def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The median of each column over all rows; None where a column has no values."""
+    return {name: median for name, (median,) in column_quantiles(df, columns, [0.5]).items()}

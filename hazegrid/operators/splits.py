@@ -17,7 +17,6 @@ SPLIT = "split_name"
 # The share of all rows at which each split ends.
 TRAIN_VAL_TEST = {"train": 0.6, "val": 0.8, "test": 1.0}
 TRAIN_TEST = {"train": 0.8, "test": 1.0}
-TRAIN_VAL = {"train": 0.8, "val": 1.0}
 N_FOLDS = 5
 
 

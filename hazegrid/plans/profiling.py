@@ -1,10 +1,10 @@
 """What the archives and the ground tables hold, and what is wrong with them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.concurrency import run_together
@@ -95,13 +95,21 @@ def approx_aod_quantiles(spark: SparkSession, input_dir: str, rank_error: float
     )
 
 
-def approx_clear_coverage(spark: SparkSession, input_dir: str, relative_error: float = 0.01) -> DataFrame:
-    """Estimate per month how many pixels and pixel-days had a usable retrieval, with fixed-size sketches."""
+def approx_clear_coverage(spark: SparkSession, input_dir: str, sketch_bits: int = 14) -> DataFrame:
+    """Estimate per month how many pixels and pixel-days had a usable retrieval.
+
+    A sketch keeps the ``2 ** sketch_bits`` least hashes: exact up to that many, and by default within
+    about 1% beyond.
+    """
+
+    def n_distinct(columns: Sequence[str]) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), sketch_bits))
+
     values = pixel_day_values(usable_retrievals(read_input(spark, input_dir, "aod_obs")))
     return values.groupBy(month_start(DATE).alias("month_start")).agg(
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct(F.xxhash64(*GRID_POSITION), relative_error).alias("approx_pixels"),
-        F.approx_count_distinct(F.xxhash64(*GRID_KEY), relative_error).alias("approx_pixel_days"),
+        n_distinct(GRID_POSITION).alias("approx_pixels"),
+        n_distinct(GRID_KEY).alias("approx_pixel_days"),
     )
 
 

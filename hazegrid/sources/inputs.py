@@ -64,8 +64,12 @@ def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_finite(spark, input_dir, "station_days").dropDuplicates(list(PANEL_KEY))
 
 
-def input_version(spark: SparkSession, input_dir: str, *names: str) -> str:
-    """A digest of the names, sizes and times of the tables' files, which changes when they do."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load([input_path(input_dir, name) for name in names])
+def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the files at or below ``paths``, which changes when they do."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     return fingerprint(*listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def input_version(spark: SparkSession, input_dir: str, *names: str) -> str:
+    """The ``files_version`` of some input tables."""
+    return files_version(spark, [input_path(input_dir, name) for name in names])

@@ -30,6 +30,11 @@ class Measured(NamedTuple):
     n_rows: int
     n_bytes: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, path: str) -> "Measured":
+        """Take the size of the Parquet table at ``path``, which ``rows`` reads, from its files' metadata."""
+        return cls(rows, rows.count(), files.size_in_bytes(rows.sparkSession, path))
+
     @property
     def is_small(self) -> bool:
         """Whether the table is within the broadcast limits."""
@@ -55,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables that this thread materializes within a block, so that endless streams do not pile them up."""
+    """Remove the tables materialized within a block when it ends, so that a stream does not pile them up."""
     made: list[files.TemporaryFolder] = []
     token = _scope.set(made)
     try:
@@ -86,9 +91,8 @@ def materialize_all(*dfs: DataFrame) -> list[DataFrame]:
 
 
 def measure(df: DataFrame) -> Measured:
-    """Materialize ``df`` and take its size from the files' metadata."""
-    rows, path = _store(df)
-    return Measured(rows, rows.count(), files.size_in_bytes(df.sparkSession, path))
+    """Materialize ``df`` and take its size."""
+    return Measured.of(*_store(df))
 
 
 @contextmanager

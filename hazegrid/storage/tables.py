@@ -76,20 +76,21 @@ class DatedTable:
             return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
         return read_folders(self.spark, self.path, self.schema, [f"{self.partition_by}={day}" for day in partitions])
 
-    def upsert(self, rows: DataFrame, key: Sequence[Column | str]) -> None:
-        """Let ``rows`` replace all stored rows of the same ``key`` in the folders that they fall in."""
+    def upsert(self, rows: DataFrame, key: Sequence[Column | str], initial: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows of the same ``key`` in the folders that they fall in.
+
+        A table that has not been loaded yet starts from the ``initial`` rows, in the same write.
+        """
         if not self.exists():
+            if initial is not None:
+                rows = cluster_by(_replace(initial, materialize(rows), key), self.partition_by)
             self.create(rows)
             return
         changes = materialize(rows)
-        touched = distinct_dates(changes, self.partition_by)
-        if not touched:
-            return
-        identity = F.struct(*key).alias("_key")
-        kept = self.read(touched).select("*", identity).join(changes.select(identity).distinct(), "_key", "left_anti")
-        write_table(kept.drop("_key").unionByName(changes), self._revision_path)
-        files.write_json(self.spark, self._revision_marker, "written")
-        self._publish_revision()
+        if touched := distinct_dates(changes, self.partition_by):
+            write_table(_replace(self.read(touched), changes, key), self._revision_path)
+            files.write_json(self.spark, self._revision_marker, "written")
+            self._publish_revision()
 
     def _publish_revision(self) -> None:
         if files.read_json(self.spark, self._revision_marker) != "written":
@@ -100,6 +101,12 @@ class DatedTable:
         files.write_json(self.spark, self._revision_marker, "published")
 
 
+def _replace(stored: DataFrame, changes: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    identity = F.struct(*key).alias("_key")
+    kept = stored.select("*", identity).join(changes.select(identity).distinct(), "_key", "left_anti")
+    return kept.drop("_key").unionByName(changes)
+
+
 def distinct_dates(df: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds their number."""
     return sorted(df.agg(F.collect_set(column)).first()[0])
@@ -110,5 +117,5 @@ def read_folders(spark: SparkSession, path: str, schema: StructType, folders: Se
     wanted = (files.join(path, folder) for folder in folders)
     present = [folder for folder in wanted if files.exists(spark, folder)]
     if not present:
-        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazegrid.concurrency import run_together
 from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, WEATHER_MEASURES
 from hazegrid.functions.timestamps import month_start
 from hazegrid.operators.daily import daily_met_partials, merge_met_partials, pixel_day_values, summarize_pixel_days
@@ -29,29 +30,45 @@ _PIXEL_DAYS = schema_of(**_KEY_TYPES, **dict.fromkeys(AOD_VALUES, NUMBER), aod_c
 _NODE_DAYS = schema_of(**_KEY_TYPES, **dict.fromkeys(WEATHER_MEASURES, NUMBER))
 
 
-def _record(contributions: DataFrame, batch_id: int, journal: str) -> DataFrame:
-    """Add a batch to the journal and return all entries of its grid-days. A replayed batch replaces itself."""
-    entries = contributions.withColumns({"obs_month": month_start(DATE), "batch": F.lit(batch_id)})
-    by_date = cluster_by(entries, "obs_month").sortWithinPartitions("obs_month", "batch", DATE)
-    writer = by_date.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("obs_month", "batch").parquet(journal)
+class _Journal:
+    """What every batch has contributed, in folders by month and batch and sorted by day within them."""
 
-    days = distinct_dates(contributions, DATE)
-    months = sorted({f"obs_month={day.replace(day=1)}" for day in days})
-    recorded = read_folders(contributions.sparkSession, journal, contributions.schema, months)
-    touched = contributions.select(*GRID_KEY).distinct()
-    return join_groups(recorded.where(F.col(DATE).isin(days)), touched, GRID_KEY, "left_semi")
+    def __init__(self, path: str):
+        self.path = path
+
+    def record(self, contributions: DataFrame, batch_id: int) -> None:
+        """Add a batch. One that is replayed replaces itself."""
+        entries = contributions.withColumns({"obs_month": month_start(DATE), "batch": F.lit(batch_id)})
+        by_day = cluster_by(entries, DATE).sortWithinPartitions("obs_month", "batch", DATE)
+        writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("obs_month", "batch").parquet(self.path)
+
+    def before(self, contributions: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches have contributed to the grid-days of this one."""
+        if batch_id == 0:
+            return contributions.limit(0)
+        days = distinct_dates(contributions, DATE)
+        months = sorted({f"obs_month={day.replace(day=1)}" for day in days})
+        schema = StructType([*contributions.schema, *schema_of(batch=COUNT)])
+        entries = read_folders(contributions.sparkSession, self.path, schema, months)
+        earlier = entries.where((F.col("batch") < batch_id) & F.col(DATE).isin(days)).drop("batch")
+        return materialize(join_groups(earlier, contributions.select(*GRID_KEY).distinct(), GRID_KEY, "left_semi"))
 
 
 def _maintain_grid(
     arrivals: DataFrame, contribute: Step, summarize: Step, name: str, schema: StructType, workspace: Workspace, pace: Pace
 ) -> DataFrame:
-    table = workspace.dated_table(name, schema, DATE)
+    table, journal = workspace.dated_table(name, schema, DATE), _Journal(workspace.path(f"{name}.journal"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            entries = _record(materialize(contribute(batch)), batch_id, workspace.path(f"{name}.journal"))
-            table.upsert(cluster_by(summarize(entries).select(*schema.names), DATE), GRID_KEY)
+            contributions = materialize(contribute(batch))
+            changed = summarize(contributions.unionByName(journal.before(contributions, batch_id)))
+            writes = {
+                "journal": lambda: journal.record(contributions, batch_id),
+                "table": lambda: table.upsert(cluster_by(changed.select(*schema.names), DATE), GRID_KEY),
+            }
+            run_together(batch.sparkSession, writes)
 
     run_streams(workspace, pace, **{name: arrivals.writeStream.foreachBatch(apply_batch)})
     return table.read()
