@@ -15,6 +15,8 @@ class Box(NamedTuple):
 
 STATION = "station_name"
 DATE = "obs_date"
+SCAN_DATE = "scan_date"
+MONTH_START = "obs_month"
 TARGET = "pm25"
 PANEL_KEY = (STATION, DATE)
 POSITION = ("latitude", "longitude")

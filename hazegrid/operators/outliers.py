@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.domain import TARGET, TRIM_QUANTILES
@@ -10,6 +10,12 @@ from hazegrid.functions.numeric import clamp
 from hazegrid.operators.quantiles import column_quantiles
 
 
+def within_quantiles(df: DataFrame, column: str, quantiles: tuple[float, float]) -> Column:
+    """Whether a value lies between two exact quantiles of ``df``, bounds included."""
+    low, high = column_quantiles(df, [column], quantiles)[column]
+    return F.col(column).between(F.lit(low), F.lit(high))
+
+
 def trim_quantiles(
     df: DataFrame,
     column: str = TARGET,
@@ -17,8 +23,7 @@ def trim_quantiles(
     fit_on: DataFrame | None = None,
 ) -> DataFrame:
     """The rows between two exact quantiles, bounds included, of ``fit_on`` or else of ``df``."""
-    low, high = column_quantiles(df if fit_on is None else fit_on, [column], quantiles)[column]
-    return df.where(F.col(column).between(F.lit(low), F.lit(high)))
+    return df.where(within_quantiles(df if fit_on is None else fit_on, column, quantiles))
 
 
 def winsorize(df: DataFrame, columns: Sequence[str], quantiles: tuple[float, float] = (0.01, 0.99)) -> DataFrame:

@@ -7,7 +7,7 @@ bucket holds the wanted rank, and only that bucket is examined further, until it
 Values must be finite or null. Inputs are scanned more than once, so materialize costly ones first.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,46 +65,68 @@ def _tally(values: DataFrame, owner: Sequence[str], bucket: Column | str) -> Dat
     return buckets.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
 
 
-def _holding_rank(buckets: DataFrame) -> Measured:
+def _holding_rank(buckets: DataFrame) -> DataFrame:
     """The bucket that holds each wanted ``_rank``, which from now on counts within that bucket."""
     within = buckets.withColumn("_rank", F.col("_rank") - F.col("_before")).drop("_before")
-    return measure(within.where(F.col("_rank").between(0, F.col("_size") - 1)))
+    return within.where(F.col("_rank").between(0, F.col("_size") - 1))
 
 
-def _by_narrowing(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
-    """Quantiles of groups of any size. A target is one of the two ranks that a quantile lies between."""
-    value = F.col(column).cast("double")
-    values = df.where(value.isNotNull()).select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
-    target = [*by, "_total", "_quantile", "_is_above", "_coarse", "_rank"]
-    place, is_mixed = (F.col("_total") - 1) * F.col("_quantile"), F.col("_low") < F.col("_high")
-
-    def candidates_of(targets: Measured) -> DataFrame:
-        same_bucket = join_groups(values, targets.join_side.where(is_mixed), [*by, "_coarse"])
+class _RankSearch:
+    """Finds the values at the two ranks that each quantile lies between, in groups of any size.
+
+    Every such rank is a target, which knows the bucket from ``_low`` to ``_high`` that holds it. A bucket
+    of equal values, however many, is its own answer.
+    """
+
+    def __init__(self, df: DataFrame, column: str, quantiles: Iterable[float], by: Sequence[str]):
+        value = F.col(column).cast("double")
+        self._values = df.where(value.isNotNull()).select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
+        self._bucket = [*by, "_coarse"]
+        self._target = [*self._bucket, "_total", "_quantile", "_is_above", "_rank"]
+        self._is_mixed = F.col("_low") < F.col("_high")
+        place = (F.col("_total") - 1) * F.col("_quantile")
+        self._targets = measure(
+            _tally(self._values, by, "_coarse")
+            .withColumn("_total", F.sum("_size").over(Window.partitionBy(*by)))
+            .withColumn("_quantile", F.explode(F.lit(sorted({float(q) for q in quantiles}))))
+            .withColumn("_is_above", F.explode(F.lit([False, True])))
+            .withColumn("_rank", F.when(F.col("_is_above"), F.ceil(place)).otherwise(F.floor(place)))
+            .transform(_holding_rank)
+        )
+
+    def run(self) -> DataFrame:
+        """Every target with its ``_value``."""
+        if self._is_crowded():
+            # Further passes read only the few percent of the values that share a bucket with a target.
+            self._values = materialize(join_groups(self._values, self._targets.join_side, self._bucket, "left_semi"))
+            while self._is_crowded():
+                self._refine()
+        at_rank = F.get(F.sort_array(F.collect_list("_value")), F.col("_rank").cast("int"))
+        known = self._targets.rows.where(~self._is_mixed).select(*self._target, F.col("_low").alias("_value"))
+        return self._candidates().groupBy(*self._target).agg(at_rank.alias("_value")).unionByName(known)
+
+    def _is_crowded(self) -> bool:
+        return not self._targets.rows.where(self._is_mixed & (F.col("_size") > VALUES_PER_TASK)).isEmpty()
+
+    def _candidates(self) -> DataFrame:
+        same_bucket = join_groups(self._values, self._targets.join_side.where(self._is_mixed), self._bucket)
         return same_bucket.where(F.col("_value").between(F.col("_low"), F.col("_high")))
 
-    targets = _holding_rank(
-        _tally(values, by, "_coarse")
-        .withColumn("_total", F.sum("_size").over(Window.partitionBy(*by)))
-        .withColumn("_quantile", F.explode(F.lit(sorted({float(q) for q in quantiles.values()}))))
-        .withColumn("_is_above", F.explode(F.lit([False, True])))
-        .withColumn("_rank", F.when(F.col("_is_above"), F.ceil(place)).otherwise(F.floor(place)))
-    )
-    is_set_aside = False
-    while not targets.rows.where(is_mixed & (F.col("_size") > VALUES_PER_TASK)).isEmpty():
-        if not is_set_aside:
-            values, is_set_aside = materialize(join_groups(values, targets.join_side, [*by, "_coarse"], "left_semi")), True
+    def _refine(self) -> None:
         share = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
-        finer = _tally(candidates_of(targets), target, F.floor(share * _BUCKETS_PER_REFINEMENT).alias("_fine"))
-        targets = _holding_rank(finer.drop("_fine"))
+        finer = _tally(self._candidates(), self._target, F.floor(share * _BUCKETS_PER_REFINEMENT).alias("_fine"))
+        known = self._targets.rows.where(~self._is_mixed)
+        self._targets = measure(_holding_rank(finer.drop("_fine")).unionByName(known))
+
+
+def _by_narrowing(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+    """Quantiles of groups of any size."""
 
     def quantile(q: float) -> Column:
         neighbours = F.when(F.col("_quantile") == q, F.col("_value"))
         return _interpolate(F.min(neighbours), F.max(neighbours), (F.max("_total") - 1) * q)
 
-    # A bucket of equal values, however many, is its own answer.
-    at_rank = F.get(F.sort_array(F.collect_list("_value")), F.col("_rank").cast("int"))
-    ranked = candidates_of(targets).groupBy(*target).agg(at_rank.alias("_value"))
-    ranked = ranked.unionByName(targets.rows.where(~is_mixed).select(*target, F.col("_low").alias("_value")))
+    ranked = _RankSearch(df, column, quantiles.values(), by).run()
     found = ranked.groupBy(*by).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
     return join_groups(df.groupBy(*by).agg(*also), found, by, "left") if also else found
 

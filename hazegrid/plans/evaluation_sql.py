@@ -24,6 +24,20 @@ def _metrics(prediction: str) -> str:
     """
 
 
+def equal_bins(rows: str, value: str, keys: str, bins: int) -> str:
+    """Per group, the histogram of ``value`` over its range."""
+    return f"""
+    WITH ranged AS (
+        SELECT *, min({value}) OVER own AS lo, max({value}) OVER own AS hi FROM ({rows}) WINDOW own AS (PARTITION BY {keys})
+    )
+    SELECT {keys}, bin::INT AS bin_no, lo + bin * (hi - lo) / {bins} AS bin_low,
+           count(*) FILTER (least(floor({bins} * ({value} - lo) / (hi - lo)), {bins - 1}) = bin) AS n_rows,
+           n_rows / (count(*) * (hi - lo) / {bins}) AS density,
+           avg({value}) AS {value}_mean, stddev_pop({value}) AS {value}_std
+    FROM ranged, range({bins}) bins(bin) WHERE lo < hi GROUP BY {keys}, bin, lo, hi
+    """
+
+
 def gaussian_density(rows: str, value: str, keys: str) -> str:
     """Per group, the density of ``value`` at 300 points, from every pair of a point and a value."""
     return f"""
@@ -101,15 +115,7 @@ SELECT feature_set, model, obs_date, count(*) AS n_rows, avg(pm25) AS actual_mea
 FROM ({_TEST_PAIRS}) GROUP BY 1, 2, 3
 """
 
-RESIDUAL_HISTOGRAM = f"""
-WITH ranged AS (
-    SELECT *, min(residual) OVER ({_PER_MODEL}) AS lo, max(residual) OVER ({_PER_MODEL}) AS hi FROM ({_TEST_PAIRS})
-)
-SELECT feature_set, model, bin::INT AS bin_no, lo + bin * (hi - lo) / 60 AS bin_low,
-       count(*) FILTER (least(floor(60 * (residual - lo) / (hi - lo)), 59) = bin) AS n_rows,
-       n_rows / (count(*) * (hi - lo) / 60) AS density, avg(residual) AS residual_mean, stddev_pop(residual) AS residual_std
-FROM ranged, range(60) bins(bin) WHERE lo < hi GROUP BY feature_set, model, bin, lo, hi
-"""
+RESIDUAL_HISTOGRAM = equal_bins(_TEST_PAIRS, "residual", "feature_set, model", 60)
 
 RESIDUAL_DENSITY = gaussian_density(_TEST_PAIRS, "residual", "feature_set, model")
 

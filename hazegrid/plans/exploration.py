@@ -108,6 +108,11 @@ def seasonal_pm25_density(spark: SparkSession, input_dir: str) -> DataFrame:
     return _report(spark, input_dir).seasonal_pm25_density()
 
 
+def panel_histograms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count PM2.5 in 80 bins, before and after trimming, by stagnation and by rain, and likewise clear-day AOD."""
+    return _report(spark, input_dir).panel_histograms()
+
+
 def hexbin_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count station-days in hexagonal cells of PM2.5 against each of four weather measures."""
     return _report(spark, input_dir).hexbin_counts()

@@ -2,7 +2,7 @@
 
 from hazegrid.domain import AOD_VALUES, WEATHER_MEASURES
 from hazegrid.plans.datasets_sql import LAG_TABLE, with_long_history
-from hazegrid.plans.evaluation_sql import gaussian_density, table_sizes
+from hazegrid.plans.evaluation_sql import equal_bins, gaussian_density, table_sizes
 from hazegrid.plans.features_sql import CLOUDY, TIMELINE, tier
 from hazegrid.plans.inputs_sql import MASKED_PANEL, PANEL, each
 
@@ -166,6 +166,24 @@ FROM ({_READINGS})
 
 SEASONAL_PM25_DENSITY = gaussian_density(_BY_RAIN_SEASON, "pm25", "season")
 
+_POPULATIONS = f"""
+WITH days AS (
+    SELECT pm25, aod_mean, coalesce(speed_mean < 2 AND pblh_min < 500, false) AS is_stagnant,
+           coalesce(lag(prectot_sum) OVER ({TIMELINE}), 0) > 0.5 AS has_rained,
+           pm25 BETWEEN quantile_cont(pm25, 0.005) OVER () - 1e-11 AND quantile_cont(pm25, 0.995) OVER () + 1e-11 AS is_kept
+    FROM ({PANEL})
+)
+UNPIVOT (
+    SELECT pm25, if(is_kept, pm25, NULL) AS pm25_trimmed,
+           if(is_stagnant, pm25, NULL) AS pm25_stagnant, if(is_stagnant, NULL, pm25) AS pm25_ventilated,
+           if(has_rained, pm25, NULL) AS pm25_after_rain, if(has_rained, NULL, pm25) AS pm25_after_dry_day,
+           if(aod_mean > 0, aod_mean, NULL) AS aod_clear
+    FROM days
+) ON COLUMNS(*) INTO NAME population VALUE value
+"""
+
+PANEL_HISTOGRAMS = equal_bins(_POPULATIONS, "value", "population", 80)
+
 HEXBIN_COUNTS = f"""
 WITH scaled AS (
     SELECT feature, 35 * (v - min(v) OVER f) / nullif(max(v) OVER f - min(v) OVER f, 0) AS x,

@@ -1,13 +1,13 @@
-"""Loading delivered files. A bad file or line goes to the ``quarantine`` table and never stops a job."""
+"""Loading delivered files. A bad file or line goes to a table under ``quarantine`` and never stops a job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.domain import DATE, STATION, TARGET
+from hazegrid.domain import DATE, MONTH_START, SCAN_DATE, STATION, TARGET
 from hazegrid.functions.timestamps import month_start
 from hazegrid.sources import landing
 from hazegrid.sources.cubes import CUBE_EXTENSION, check_cubes, cube_to_rows
-from hazegrid.sources.decoding import GRID_EXTENSION, Decoder, decode_granules, decode_grid
+from hazegrid.sources.decoding import GRID_EXTENSION, Decoder, decode_granules, decode_grid, status_as_reason
 from hazegrid.sources.ground_csv import READING_COLUMNS, check_uploads
 from hazegrid.sources.inputs import read_input
 from hazegrid.sources.rasters import RASTER_EXTENSION, check_rasters, raster_to_rows
@@ -19,15 +19,16 @@ from hazegrid.storage.workspace import Workspace
 def accept_rasters(granules: DataFrame, workspace: Workspace) -> DataFrame:
     """The satellite granules that can be loaded; the others are quarantined."""
     checked = check_rasters(landing.with_extension(granules, RASTER_EXTENSION))
-    workspace.write("quarantine", landing.rejected(checked))
+    workspace.write("quarantine/aod_granules", landing.rejected(checked))
     return landing.accepted(checked)
 
 
 def accept_uploads(uploads: DataFrame, workspace: Workspace) -> DataFrame:
-    """The usable lines of monitor uploads as typed rows; the others are quarantined."""
+    """The usable lines of monitor uploads as readings received when their file was; the others are quarantined."""
     checked = materialize(check_uploads(uploads))
-    workspace.write("quarantine", landing.rejected(checked, "line_no", "line"))
-    return landing.accepted(checked)
+    workspace.write("quarantine/ground_files", landing.rejected(checked, "line_no", "line"))
+    received_at, month = F.col("arrived_at").alias("received_at"), month_start(DATE).alias(MONTH_START)
+    return landing.accepted(checked).select("path", *READING_COLUMNS, received_at, month)
 
 
 def _load(workspace: Workspace, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
@@ -41,14 +42,14 @@ def ingest_aod_granules(spark: SparkSession, input_dir: str, output_dir: str | N
     """Flatten satellite rasters into one row per scan and pixel of the study area, stored by day."""
     workspace = Workspace(spark, output_dir)
     granules = accept_rasters(read_input(spark, input_dir, "aod_granules"), workspace)
-    return _load(workspace, "aod_obs", raster_to_rows(granules), DATE)
+    return _load(workspace, "aod_obs", raster_to_rows(granules), SCAN_DATE)
 
 
 def ingest_met_granules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten weather cubes into one row per hour and grid node, stored by day."""
     workspace = Workspace(spark, output_dir)
     checked = check_cubes(landing.with_extension(read_input(spark, input_dir, "met_granules"), CUBE_EXTENSION))
-    workspace.write("quarantine", landing.rejected(checked))
+    workspace.write("quarantine/met_granules", landing.rejected(checked))
     return _load(workspace, "met_hourly", cube_to_rows(landing.accepted(checked)), DATE)
 
 
@@ -56,8 +57,7 @@ def ingest_ground_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Read monitor CSV uploads, whatever their headers, into one typed table stored by month."""
     workspace = Workspace(spark, output_dir)
     lines = accept_uploads(read_input(spark, input_dir, "ground_files"), workspace)
-    rows = cluster_by(lines.select("path", *READING_COLUMNS, month_start(DATE).alias("obs_month")), "obs_month")
-    readings = _load(workspace, "ground_uploads", rows, "obs_month")
+    readings = _load(workspace, "ground_readings", cluster_by(lines, MONTH_START), MONTH_START).drop("received_at")
     summary = readings.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(STATION).alias("n_stations"),
@@ -65,7 +65,7 @@ def ingest_ground_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
         F.max(DATE).alias("last_date"),
         F.avg(F.isnull(TARGET).cast("int")).alias("pm25_missing_share"),
     )
-    workspace.report("ground_uploads", **summary.first().asDict())
+    workspace.report("ground_readings", **summary.first().asDict())
     return readings
 
 
@@ -79,8 +79,8 @@ def decode_raster_files(
     """Open raw raster files into axes and values; a corrupt one gets a status instead."""
     workspace = Workspace(spark, output_dir)
     raw_files = landing.with_extension(read_input(spark, input_dir, "raster_files"), extension)
-    granules = workspace.write("decoded_rasters", decode_granules(raw_files, decoder))
-    workspace.write("quarantine", granules.where(F.col("status") != "ok").select("path", F.col("status").alias("reason")))
+    granules = workspace.write("decoded_rasters", decode_granules(raw_files.drop("arrived_at"), decoder))
+    workspace.write("quarantine/raster_files", landing.rejected(status_as_reason(granules)))
     return granules
 
 

@@ -5,23 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.domain import AOD_VALUES, PANEL_KEY, SPLIT_DATE, TARGET, WEATHER_MEASURES
+from hazegrid.domain import AOD_VALUES, PANEL_KEY, SPLIT_DATE, WEATHER_MEASURES
 from hazegrid.operators import splits
 from hazegrid.operators.columns import require_no_target
 from hazegrid.operators.features import mask_cloudy
-from hazegrid.operators.filters import drop_missing
 from hazegrid.operators.history import repeated_readings
 from hazegrid.operators.impute import fill_with
 from hazegrid.operators.quantiles import column_medians
-from hazegrid.sources.inputs import read_panel
+from hazegrid.sources.inputs import read_measured, read_panel
 from hazegrid.storage.workspace import Workspace
 
 
-def read_measured(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The station-days that have a reading."""
-    return drop_missing(read_panel(spark, input_dir), [TARGET])
-
-
 def split_by_date(spark: SparkSession, input_dir: str, split_date: date = SPLIT_DATE) -> DataFrame:
     """Split the panel into past and future at a date and summarize both sides."""
     return splits.split_summary(splits.label_by_date(read_measured(spark, input_dir), split_date))

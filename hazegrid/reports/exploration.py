@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.domain import AOD_VALUES, DATE, SPLIT_DATE, TARGET, WEATHER_MEASURES
+from hazegrid.domain import AOD_VALUES, DATE, SPLIT_DATE, TARGET, TRIM_QUANTILES, WEATHER_MEASURES
+from hazegrid.functions.missing import flag
 from hazegrid.functions.physics import is_stagnant
 from hazegrid.functions.seasons import RAIN_SEASONS, season_label
 from hazegrid.operators import cloud, correlation, datasets, distributions, profile, ranking
+from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.features import mask_cloudy
 from hazegrid.operators.filters import drop_missing
 from hazegrid.operators.history import rain_washout
+from hazegrid.operators.outliers import within_quantiles
 from hazegrid.storage.scratch import materialize
 
 MEASURES = (*AOD_VALUES, *WEATHER_MEASURES)
@@ -67,6 +70,22 @@ class ExplorationReport:
         readings = self._readings(season_label(F.month(DATE), RAIN_SEASONS).alias("season"))
         return distributions.kernel_density(readings, TARGET, ["season"])
 
+    def panel_histograms(self) -> DataFrame:
+        pm25, aod = F.col(TARGET), F.col("aod_mean")
+        days = materialize(rain_washout(self.panel).select(pm25, aod, "post_rain1", flag(is_stagnant()).alias("stagnant")))
+        is_kept = within_quantiles(days, TARGET, TRIM_QUANTILES)
+        populations = {
+            "pm25": pm25,
+            "pm25_trimmed": F.when(is_kept, pm25),
+            "pm25_stagnant": F.when(F.col("stagnant") == 1, pm25),
+            "pm25_ventilated": F.when(F.col("stagnant") == 0, pm25),
+            "pm25_after_rain": F.when(F.col("post_rain1") == 1, pm25),
+            "pm25_after_dry_day": F.when(F.col("post_rain1") == 0, pm25),
+            "aod_clear": F.when(aod > 0, aod),
+        }
+        values = to_long(days.withColumns(populations), [], list(populations))
+        return name_columns(distributions.histogram(values, "value", ["column_no"], bins=80), list(populations), "population")
+
     def hexbin_counts(self) -> DataFrame:
         return distributions.hexbin_counts(self.panel, HEXBIN_MEASURES, TARGET)
 

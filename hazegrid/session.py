@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A job compiles several hundred stages, and Spark remembers only a hundred by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression is slow for tables of 90 columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,21 +1,24 @@
-"""Opening raster files on the executors, with a decoder that the caller may replace.
+"""Opening raster and cube files on the executors, with decoders that the caller may replace.
 
-A decoder takes a file's bytes and returns its latitudes, its longitudes and its values, longitude
-running fastest. If it raises an exception, the message becomes that file's status.
+A decoder takes a file's bytes and returns the columns of its granule by name; arrays may have any
+shape and are flattened row by row. If it raises an exception, the message becomes the file's status.
 """
 
 import io
 import struct
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hazegrid.domain import FILL_VALUE
+from hazegrid.domain import FILL_VALUE, MET_VARIABLES
+from hazegrid.sources.schemas import AXIS, TEXT, schema_of
 
-Raster = tuple[np.ndarray, np.ndarray, np.ndarray]
-Decoder = Callable[[bytes], Raster]
+Granule = Mapping[str, np.ndarray | str]
+Decoder = Callable[[bytes], Granule]
 
 GRID_EXTENSION = ".grd"
 # A .grd file: a signature and two sizes, then both axes and the values as floats, all little-endian.
@@ -23,11 +26,9 @@ _GRID_SIGNATURE = b"AODG"
 _GRID_HEADER = "<4sii"
 _GRID_NUMBER = np.dtype("<f4")
 
-_DECODED = "path string, status string, latitude array<double>, longitude array<double>, aod array<double>"
 
-
-def decode_grid(content: bytes) -> Raster:
-    """Decode a ``.grd`` file."""
+def decode_grid(content: bytes) -> Granule:
+    """Decode a ``.grd`` raster."""
     header_size = struct.calcsize(_GRID_HEADER)
     if len(content) < header_size:
         raise ValueError("bad_header")
@@ -37,64 +38,93 @@ def decode_grid(content: bytes) -> Raster:
     if len(content) != header_size + _GRID_NUMBER.itemsize * (n_lat + n_lon + n_lat * n_lon):
         raise ValueError("bad_length")
     numbers = np.frombuffer(content, _GRID_NUMBER, offset=header_size)
-    return numbers[:n_lat], numbers[n_lat : n_lat + n_lon], numbers[n_lat + n_lon :]
+    return dict(zip(("latitude", "longitude", "aod"), np.split(numbers, [n_lat, n_lat + n_lon])))
 
 
-def _first_band(arrays) -> Raster:
-    values = np.asarray(arrays["AOD"])
-    return np.asarray(arrays["latitude"]), np.asarray(arrays["longitude"]), values[0] if values.ndim == 3 else values
+def _first_band(arrays: Mapping) -> Granule:
+    latitude, longitude, values = (np.asarray(arrays[name]) for name in ("latitude", "longitude", "AOD"))
+    return {"latitude": latitude, "longitude": longitude, "aod": values[0] if values.ndim == 3 else values}
 
 
-def decode_npz(content: bytes) -> Raster:
+def decode_npz(content: bytes) -> Granule:
     """Decode a NumPy archive with the arrays ``latitude``, ``longitude`` and ``AOD``."""
     with np.load(io.BytesIO(content)) as archive:
         return _first_band(archive)
 
 
-def decode_hdf5(content: bytes) -> Raster:
-    """Decode an HDF5 file with the same three datasets. The executors need the optional ``h5py``."""
+def decode_hdf5(content: bytes) -> Granule:
+    """Decode an HDF5 raster with the same three datasets. The executors need the optional ``h5py``."""
     import h5py
 
     with h5py.File(io.BytesIO(content), "r") as datasets:
         return _first_band(datasets)
 
 
-def _open(content: bytes | None, decoder: Decoder) -> tuple:
-    """A file's status, latitudes, longitudes and values. A missing package is no fault of the file."""
+def decode_netcdf(content: bytes) -> Granule:
+    """Decode a NetCDF weather cube with upper-case variables. The executors need the optional ``netCDF4``."""
+    import netCDF4
+
+    with netCDF4.Dataset("granule", memory=content) as dataset:
+        stored = dataset.variables
+        axes = {"time_offsets": stored["time"][:], "lat": stored["lat"][:], "lon": stored["lon"][:]}
+        values = {name: stored[name.upper()][:] for name in MET_VARIABLES if name.upper() in stored}
+        return {"time_units": stored["time"].units, **axes, **values}
+
+
+def _open(content: bytes | None, decoder: Decoder) -> Granule:
+    """A file's ``status`` and flat arrays, NaN where masked. A missing package is no fault of the file."""
+    if not content:
+        return {"status": "empty"}
     try:
-        if not content:
-            raise ValueError("empty")
-        latitudes, longitudes, values = (np.asarray(part, np.float64).ravel() for part in decoder(content))
-        return "ok", latitudes, longitudes, values
+        granule = {
+            name: part if isinstance(part, str) else np.ma.asarray(part, np.float64).filled(np.nan).ravel()
+            for name, part in decoder(content).items()
+        }
+        return granule | {"status": "ok"}
     except (ImportError, MemoryError):
         raise
     except Exception as error:
-        return str(error) or type(error).__name__, None, None, None
+        return {"status": str(error) or type(error).__name__}
 
 
-def _list_array(lists: Sequence[np.ndarray | None], fill: float | None = None) -> pa.ListArray:
-    """One Arrow list per file. With ``fill``, that value and non-finite ones become null."""
+def _list_array(lists: Sequence[np.ndarray | None], is_measure: bool) -> pa.ListArray:
+    """One Arrow list per file. In a measure, the fill value and non-finite numbers become null."""
     offsets = np.cumsum([0, *(0 if values is None else len(values) for values in lists)])
     flat = np.concatenate([np.empty(0), *(values for values in lists if values is not None)])
-    masked = None if fill is None else ~np.isfinite(flat) | (flat == fill)
+    masked = ~np.isfinite(flat) | (flat == FILL_VALUE) if is_measure else None
     absent = pa.array([values is None for values in lists], pa.bool_())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, mask=masked), mask=absent)
 
 
-def decode_granules(raw_files: DataFrame, decoder: Decoder = decode_grid, fill: float = FILL_VALUE) -> DataFrame:
-    """One granule row per file, with ``status`` 'ok' or else the fault and null lists."""
+def _decode(
+    raw_files: DataFrame, decoder: Decoder, texts: Sequence[str], axes: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    kept = raw_files.drop("content").schema
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            statuses, latitudes, longitudes, values = zip(*(_open(raw.as_py(), decoder) for raw in batch["content"]))
-            yield pa.record_batch(
-                {
-                    "path": batch["path"],
-                    "status": pa.array(statuses, batch["path"].type),
-                    "latitude": _list_array(latitudes),
-                    "longitude": _list_array(longitudes),
-                    "aod": _list_array(values, fill),
-                }
-            )
-
-    return raw_files.select("path", "content").mapInArrow(decode_batches, _DECODED)
+            granules = [_open(content.as_py(), decoder) for content in batch["content"]]
+            columns = {name: batch[name] for name in kept.names}
+            for name in texts:
+                columns[name] = pa.array([granule.get(name) for granule in granules], batch["path"].type)
+            for name in (*axes, *measures):
+                columns[name] = _list_array([granule.get(name) for granule in granules], name in measures)
+            yield pa.record_batch(columns)
+
+    decoded = schema_of(**dict.fromkeys(texts, TEXT), **dict.fromkeys((*axes, *measures), AXIS))
+    return raw_files.mapInArrow(decode_batches, StructType([*kept, *decoded]))
+
+
+def decode_granules(raw_files: DataFrame, decoder: Decoder = decode_grid) -> DataFrame:
+    """Replace each raster file's ``content`` with its axes, its values and a ``status``: 'ok' or the fault."""
+    return _decode(raw_files, decoder, ["status"], ["latitude", "longitude"], ["aod"])
+
+
+def decode_cubes(raw_files: DataFrame, decoder: Decoder = decode_netcdf) -> DataFrame:
+    """The same for weather cubes; a variable that a file lacks is null."""
+    return _decode(raw_files, decoder, ["status", "time_units"], ["time_offsets", "lat", "lon"], MET_VARIABLES)
+
+
+def status_as_reason(decoded: DataFrame) -> DataFrame:
+    """Decoded files as a checked delivery, in which the corrupt ones have a ``reason``."""
+    return decoded.withColumn("reason", F.nullif("status", F.lit("ok"))).drop("status")

@@ -1,4 +1,8 @@
-"""Reading the input tables. Table ``name`` is the Parquet file or folder ``<input_dir>/<name>.parquet``."""
+"""Reading the input tables.
+
+A table is the Parquet file or folder ``<input_dir>/<name>.parquet``, or else ``<input_dir>/<name>``,
+so that the output folder of the ingest jobs can be the input folder of the others.
+"""
 
 from collections.abc import Sequence
 
@@ -6,20 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazegrid.domain import PANEL_KEY
+from hazegrid.domain import PANEL_KEY, SCAN_DATE, TARGET
 from hazegrid.errors import SchemaError
-from hazegrid.operators.filters import non_finite_to_null
+from hazegrid.operators.filters import drop_missing, non_finite_to_null
 from hazegrid.sources.schemas import INPUT_SCHEMAS
 from hazegrid.storage import files
 from hazegrid.storage.workspace import fingerprint
 
 # Stored types that Parquet scans convert to a declared type without loss.
 _READABLE_AS = {"float": "double", "int": "bigint", "array<float>": "array<double>", "timestamp": "timestamp_ntz"}
+# By default a stream ignores a file stamped a week earlier than the newest, as a late copy can be.
+_ANY_AGE = "36500d"
 
 
-def input_path(input_dir: str, name: str) -> str:
+def input_path(spark: SparkSession, input_dir: str, name: str) -> str:
     """Where an input table lies."""
-    return files.join(input_dir, f"{name}.parquet")
+    delivered, written = files.join(input_dir, f"{name}.parquet"), files.join(input_dir, name)
+    return delivered if files.exists(spark, delivered) or not files.exists(spark, written) else written
 
 
 def check_schema(name: str, stored: StructType, declared: StructType) -> None:
@@ -44,7 +51,7 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table, after checking that it has them."""
-    path, declared = input_path(input_dir, name), INPUT_SCHEMAS[name]
+    path, declared = input_path(spark, input_dir, name), INPUT_SCHEMAS[name]
     table = spark.read.parquet(path)
     check_schema(name, table.schema, declared)
     return table if table.schema == declared else spark.read.schema(declared).parquet(path).select(*declared.names)
@@ -64,6 +71,24 @@ def read_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_finite(spark, input_dir, "station_days").dropDuplicates(list(PANEL_KEY))
 
 
+def read_measured(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The station-days of the panel that have a reading."""
+    return drop_missing(read_panel(spark, input_dir), [TARGET])
+
+
+def read_observations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Time, position and value of every satellite observation."""
+    return read_input(spark, input_dir, "aod_obs").drop(SCAN_DATE)
+
+
+def read_arrivals(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """An input table as a stream of arriving files, under its declared schema."""
+    reader = spark.readStream.schema(read_input(spark, input_dir, name).schema)
+    # As a glob, the path may name a single file as well as a folder.
+    folder, _, table = input_path(spark, input_dir, name).rpartition("/")
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(f"{folder}/{{{table}}}")
+
+
 def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of the files at or below ``paths``, which changes when they do."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -72,4 +97,4 @@ def files_version(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def input_version(spark: SparkSession, input_dir: str, *names: str) -> str:
     """The ``files_version`` of some input tables."""
-    return files_version(spark, [input_path(input_dir, name) for name in names])
+    return files_version(spark, [input_path(spark, input_dir, name) for name in names])

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +21,12 @@ CSV_DIALECT = {
 }
 
 
+def table_of(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few rows of results, such as one per model, as a DataFrame with the ``columns`` of a DDL text."""
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(pa.table(dict(zip(schema.names, map(list, zip(*rows))))), schema).coalesce(1)
+
+
 def cluster_by(df: DataFrame, column: str) -> DataFrame:
     """Bring each value's rows together so that its folder gets few files; a hot value is split over tasks."""
     return df.hint("rebalance", column)
@@ -28,7 +35,7 @@ def cluster_by(df: DataFrame, column: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table, optionally with one folder per value of ``partition_by``."""
     writer = cluster_by(df, partition_by).write.partitionBy(partition_by) if partition_by else df.write
-    writer.mode("overwrite").parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

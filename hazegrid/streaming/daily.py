@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazegrid.concurrency import run_together
-from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, WEATHER_MEASURES
+from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, MONTH_START, WEATHER_MEASURES
 from hazegrid.functions.timestamps import month_start
 from hazegrid.operators.daily import daily_met_partials, merge_met_partials, pixel_day_values, summarize_pixel_days
 from hazegrid.operators.filters import non_finite_to_null, usable_retrievals
 from hazegrid.operators.joins import join_groups
+from hazegrid.sources.inputs import read_arrivals
 from hazegrid.sources.schemas import COUNT, DAY, NUMBER, schema_of
 from hazegrid.storage.scratch import materialize, scratch_scope
 from hazegrid.storage.tables import cluster_by, distinct_dates, read_folders
 from hazegrid.storage.workspace import Workspace
-from hazegrid.streaming.feed import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_streams
+from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,17 +39,17 @@ class _Journal:
 
     def record(self, contributions: DataFrame, batch_id: int) -> None:
         """Add a batch. One that is replayed replaces itself."""
-        entries = contributions.withColumns({"obs_month": month_start(DATE), "batch": F.lit(batch_id)})
-        by_day = cluster_by(entries, DATE).sortWithinPartitions("obs_month", "batch", DATE)
+        entries = contributions.withColumns({MONTH_START: month_start(DATE), "batch": F.lit(batch_id)})
+        by_day = cluster_by(entries, DATE).sortWithinPartitions(MONTH_START, "batch", DATE)
         writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("obs_month", "batch").parquet(self.path)
+        writer.partitionBy(MONTH_START, "batch").parquet(self.path)
 
     def before(self, contributions: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches have contributed to the grid-days of this one."""
         if batch_id == 0:
             return contributions.limit(0)
         days = distinct_dates(contributions, DATE)
-        months = sorted({f"obs_month={day.replace(day=1)}" for day in days})
+        months = sorted({f"{MONTH_START}={day.replace(day=1)}" for day in days})
         schema = StructType([*contributions.schema, *schema_of(batch=COUNT)])
         entries = read_folders(contributions.sparkSession, self.path, schema, months)
         earlier = entries.where((F.col("batch") < batch_id) & F.col(DATE).isin(days)).drop("batch")
@@ -78,7 +79,7 @@ def stream_daily_aod(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the daily satellite grid current. Its exact quartile needs the usable values themselves in the journal."""
-    retrievals = usable_retrievals(read_arrivals(spark, input_dir, "aod_obs", pace))
+    retrievals = usable_retrievals(read_arrivals(spark, input_dir, "aod_obs", pace.files_per_batch))
     workspace = Workspace(spark, output_dir)
     return _maintain_grid(retrievals, pixel_day_values, summarize_pixel_days, "aod_daily_live", _PIXEL_DAYS, workspace, pace)
 
@@ -87,6 +88,6 @@ def stream_daily_met(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep the daily weather grid current. The journal holds only sums, counts and extremes per node-day."""
-    hourly = non_finite_to_null(read_arrivals(spark, input_dir, "met_hourly", pace))
+    hourly = non_finite_to_null(read_arrivals(spark, input_dir, "met_hourly", pace.files_per_batch))
     workspace = Workspace(spark, output_dir)
     return _maintain_grid(hourly, daily_met_partials, merge_met_partials, "met_daily_live", _NODE_DAYS, workspace, pace)

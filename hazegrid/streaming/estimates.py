@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.domain import DATE, PANEL_KEY, SPLIT_DATE, TARGET
+from hazegrid.domain import DATE, MONTH_START, PANEL_KEY, SPLIT_DATE, TARGET
 from hazegrid.functions.timestamps import month_start
 from hazegrid.ml.bundle import Bundle
 from hazegrid.ml.ensemble import Ensemble
@@ -13,12 +13,12 @@ from hazegrid.ml.preparation import Preparation
 from hazegrid.ml.presets import COMPACT, UNTRIMMED_ENSEMBLE, ModelSize
 from hazegrid.operators.datasets import PLAIN_FEATURES, build_plain_features
 from hazegrid.operators.filters import non_finite_to_null
-from hazegrid.plans.splits import read_measured
+from hazegrid.sources.inputs import read_arrivals, read_measured
 from hazegrid.sources.schemas import DAY, NUMBER, TEXT, schema_of
 from hazegrid.storage.scratch import materialize, scratch_scope
 from hazegrid.storage.tables import cluster_by
 from hazegrid.storage.workspace import Workspace
-from hazegrid.streaming.feed import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_streams
+from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
 _STORED = schema_of(station_name=TEXT, obs_date=DAY, pm25=NUMBER, pm25_estimate=NUMBER, obs_month=DAY)
 
@@ -44,14 +44,14 @@ def stream_score_station_days(
         return Ensemble.fit(train, Preparation.fit(train, PLAIN_FEATURES), forest, floor="blend")
 
     model = Bundle(spark, workspace.path("models", "live")).load_or_fit(fit)
-    table = workspace.dated_table("live_estimates", _STORED, "obs_month")
+    table = workspace.dated_table("live_estimates", _STORED, MONTH_START)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         scored = model.predict(build_plain_features(batch.dropDuplicates(list(PANEL_KEY))), [*PANEL_KEY, TARGET])
-        estimates = scored.withColumns({"pm25_estimate": F.col("pred_ensemble"), "obs_month": month_start(DATE)})
+        estimates = scored.withColumns({"pm25_estimate": F.col("pred_ensemble"), MONTH_START: month_start(DATE)})
         with scratch_scope():
-            table.upsert(cluster_by(estimates.select(*_STORED.names), "obs_month"), PANEL_KEY)
+            table.upsert(cluster_by(estimates.select(*_STORED.names), MONTH_START), PANEL_KEY)
 
-    arrivals = non_finite_to_null(read_arrivals(spark, input_dir, "station_days", pace).where(~is_past))
+    arrivals = non_finite_to_null(read_arrivals(spark, input_dir, "station_days", pace.files_per_batch).where(~is_past))
     run_streams(workspace, pace, live_estimates=arrivals.writeStream.foreachBatch(apply_batch))
-    return table.read().drop("obs_month")
+    return table.read().drop(MONTH_START)

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.domain import DATE
+from hazegrid.domain import SCAN_DATE
 from hazegrid.sources import landing
-from hazegrid.sources.inputs import read_input
+from hazegrid.sources.inputs import read_arrivals, read_input
 from hazegrid.sources.rasters import RASTER_EXTENSION, check_rasters, raster_to_rows
 from hazegrid.storage.workspace import Workspace
-from hazegrid.streaming.feed import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_streams
+from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
 
 def stream_ingest_granules(
@@ -18,13 +18,14 @@ def stream_ingest_granules(
     Spark's file sink commits every batch exactly once, for the rows and for the quarantine alike.
     """
     workspace = Workspace(spark, output_dir)
-    delivered = landing.with_extension(read_arrivals(spark, input_dir, "aod_granules", pace), RASTER_EXTENSION)
+    delivered = landing.with_extension(read_arrivals(spark, input_dir, "aod_granules", pace.files_per_batch), RASTER_EXTENSION)
     checked = check_rasters(landing.new_granules(delivered, read_input(spark, input_dir, "ingest_log")))
-    rows, table = raster_to_rows(landing.accepted(checked)), workspace.path("aod_obs")
+    rows, table = raster_to_rows(landing.accepted(checked)), workspace.path("aod_obs_live")
+    faults, quarantine = landing.rejected(checked), workspace.path("quarantine", "aod_granules_live")
     run_streams(
         workspace,
         pace,
-        aod_obs=rows.writeStream.format("parquet").partitionBy(DATE).option("path", table),
-        quarantine=landing.rejected(checked).writeStream.format("parquet").option("path", workspace.path("quarantine")),
+        aod_obs_live=rows.writeStream.format("parquet").partitionBy(SCAN_DATE).option("path", table),
+        aod_quarantine=faults.writeStream.format("parquet").option("path", quarantine),
     )
-    return spark.read.schema(rows.schema).parquet(table).drop(DATE)
+    return spark.read.schema(rows.schema).parquet(table).drop(SCAN_DATE)

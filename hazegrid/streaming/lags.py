@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.domain import DATE, PANEL_KEY, STATION, TARGET
+from hazegrid.domain import DATE, MONTH_START, PANEL_KEY, STATION, TARGET
 from hazegrid.functions.timestamps import month_start
 from hazegrid.operators.filters import drop_missing, non_finite_to_null
 from hazegrid.operators.history import SHORT_HISTORY, SHORT_HISTORY_ROWS, short_pm25_history, timeline
 from hazegrid.operators.joins import attach_lookup, latest_per_key
+from hazegrid.sources.inputs import read_arrivals
 from hazegrid.sources.schemas import DAY, NUMBER, TEXT, TIME, schema_of
 from hazegrid.storage.scratch import materialize, scratch_scope
 from hazegrid.storage.tables import cluster_by
 from hazegrid.storage.workspace import Workspace
-from hazegrid.streaming.feed import UNTIL_CAUGHT_UP, Pace, read_arrivals, run_streams
+from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
 _READING = (*PANEL_KEY, TARGET, "received_at")
 _STORED = schema_of(
@@ -37,14 +38,14 @@ def stream_ground_lags(
     The table is its own state. The reading received last holds, so replaying a batch changes nothing.
     """
     workspace = Workspace(spark, output_dir)
-    table = workspace.dated_table("ground_lags", _STORED, "obs_month")
-    arrivals = non_finite_to_null(read_arrivals(spark, input_dir, "ground_readings", pace))
+    table = workspace.dated_table("ground_lags", _STORED, MONTH_START)
+    arrivals = non_finite_to_null(read_arrivals(spark, input_dir, "ground_readings", pace.files_per_batch))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            revised = revised_history(table.read(), materialize(batch)).withColumn("obs_month", month_start(DATE))
-            table.upsert(cluster_by(revised, "obs_month"), PANEL_KEY)
+            revised = revised_history(table.read(), materialize(batch)).withColumn(MONTH_START, month_start(DATE))
+            table.upsert(cluster_by(revised, MONTH_START), PANEL_KEY)
 
     readings = drop_missing(arrivals, _READING).select(*_READING)
     run_streams(workspace, pace, ground_lags=readings.writeStream.foreachBatch(apply_batch))
-    return table.read().drop("received_at", "obs_month")
+    return table.read().drop("received_at", MONTH_START)

@@ -1,16 +1,11 @@
-"""Reading an input table as a stream of arriving files, and running queries on it."""
+"""Running streaming queries, until they have caught up or for good."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from hazegrid.sources.inputs import input_path, read_input
 from hazegrid.storage.workspace import Workspace
 
-# By default Spark ignores a file that is stamped a week earlier than the newest, as late copies can be.
-_ANY_AGE = "36500d"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,14 +23,6 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, input_dir: str, name: str, pace: Pace) -> DataFrame:
-    """The rows of an input table as its files arrive, under its declared schema."""
-    schema = read_input(spark, input_dir, name).schema
-    # As a glob, the path may name a single file as well as a folder.
-    pattern = input_path(input_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_ANY_AGE).parquet(pattern)
-
-
 def run_streams(workspace: Workspace, pace: Pace, **writers: DataStreamWriter) -> None:
     """Run the writers until all end or one fails. Each resumes from its own checkpoint in the workspace."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
