@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hazegrid import plans, streaming
 from hazegrid.ml.presets import MODEL_SIZES, ModelSize
-from hazegrid.session import build_session
+from hazegrid.session import cluster_session, local_session
 from hazegrid.storage.workspace import Workspace
 from hazegrid.streaming.runner import Pace
 
@@ -29,6 +30,7 @@ def _model_size(name: str) -> ModelSize:
 _OPTIONS = {
     "split_date": {"type": date.fromisoformat, "help": "first test day, as yyyy-mm-dd"},
     "size": {"type": _model_size, "metavar": "|".join(MODEL_SIZES), "help": "size of the tree models"},
+    "bundle_dir": {"metavar": "FOLDER", "help": "a saved bundle to score with"},
     "max_rounds": {"type": int, "help": "most trees to boost"},
     "excluded_stations": {"nargs": "*", "metavar": "NAME", "help": "stations to leave out"},
     "features": {"nargs": "*", "metavar": "COLUMN", "help": "a feature list to check"},
@@ -64,11 +66,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, metavar="FOLDER", help="folder with the input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="folder for tables, models and reports")
-        for option in inspect.signature(job).parameters.keys() & _OPTIONS.keys():
+        for option in filter(_OPTIONS.get, inspect.signature(job).parameters):
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
     return parser
 
@@ -80,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    spark = build_session()
+    # spark-submit starts the JVM first and hands Python the port of its gateway.
+    spark = cluster_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
     if "output_dir" in inspect.signature(job).parameters:
         result = job(spark, input_dir, output_dir, **options)
     else:

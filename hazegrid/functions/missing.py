@@ -15,6 +15,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name for SQL text. One text reaches the JVM far sooner than many small expressions."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for the infinities and for NaN, which Spark orders above them; null for null."""
     return F.abs(value) < float("inf")

@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazegrid.functions.missing import as_column
+from hazegrid.functions.text import ascii_lower
 
-MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 # Day, month, year, hour and minute in the second and third fields of a name like X_01FEB2025_0545_Y.h5.
 _SCAN_NAME = r"^[^_]*_(\d{2})([A-Za-z]{3})(?!0000)(\d{4})_(\d{2})(\d{2})(?:_|\z)"
@@ -21,7 +22,7 @@ def timestamp_from_name(path: Column | str) -> Column:
     """The scan time in a satellite file's name; null unless it is a real date and time."""
     name = base_name(path)
     day, month, year, hour, minute = (F.regexp_extract(name, _SCAN_NAME, group) for group in range(1, 6))
-    month_no = F.array_position(F.lit(list(MONTH_ABBREVIATIONS)), F.upper(month))
+    month_no = F.array_position(F.lit(list(MONTH_ABBREVIATIONS)), ascii_lower(month))
     return F.try_make_timestamp_ntz(*(part.try_cast("int") for part in (year, month_no, day, hour, minute)), F.lit(0))
 
 

@@ -10,13 +10,14 @@ from hazegrid.functions.missing import flag, is_cloudy, retrieved
 from hazegrid.functions.numeric import percentage
 from hazegrid.functions.seasons import MONSOON_MONTHS
 from hazegrid.operators.features import aod_flags, seasonal_missing_flags, with_month
+from hazegrid.operators.profile import missing_rate_by
 
 DEFAULT_AOD = 0.3
 POOR_TIER = TIER_NAMES.index("poor")
 CLOUD_FEATURES = (
-    *("aod_missing", "aod_reliable", "aod_high"),
-    *("aod_miss_winter", "aod_miss_premonsoon", "aod_miss_monsoon", "aod_miss_postmonsoon"),
-    *("station_aod_missing_rate", "station_aod_quality", "station_month_aod_clim"),
+    "aod_missing", "aod_reliable", "aod_high",
+    "aod_miss_winter", "aod_miss_premonsoon", "aod_miss_monsoon", "aod_miss_postmonsoon",
+    "station_aod_missing_rate", "station_aod_quality", "station_month_aod_clim",
 )
 
 
@@ -55,9 +56,8 @@ def override_cloudy_region(
     of its monthly percentages of cloudy rows exceeds ``limit``.
     """
     in_region, month = F.col(STATION).contains(name_part), F.month(DATE)
-    monthly = panel.where(in_region & ~month.isin(list(skip_months))).groupBy(month)
-    region_pct = monthly.agg(percentage(F.count_if(is_cloudy()), F.count("*")).alias("pct")).agg(F.avg("pct")).first()[0]
-    region_pct = F.lit(region_pct).cast("double")
+    monthly = missing_rate_by(panel.where(in_region & ~month.isin(list(skip_months))), ["aod_mean"], [month])
+    region_pct = F.lit(monthly.agg(F.avg("missing_pct")).first()[0]).cast("double")
     return station_quality(panel).select(
         STATION,
         F.col("tier").alias("own_tier"),

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from hazegrid.domain import DATE, STATION, TARGET
 from hazegrid.errors import LeakageError
-from hazegrid.functions.missing import or_else
+from hazegrid.functions.missing import quoted
 from hazegrid.functions.numeric import literal_array
 
 # The spellings under which suppliers deliver each column, best first.
@@ -55,14 +55,16 @@ def select_features(df: DataFrame, exclude: Collection[str] = (), exclude_like:
 def align_features(df: DataFrame, features: Sequence[str], fills: Mapping[str, float | None]) -> Column:
     """The features as an array in training order. Nulls take their fill, or 0; absent columns are 0."""
     present = set(df.columns)
-    return F.array(
-        *(or_else(F.col(name).cast("double"), fills.get(name) or 0.0) if name in present else F.lit(0.0) for name in features)
-    )
+
+    def filled(name: str) -> str:
+        return f"coalesce(double({quoted(name)}), {float(fills.get(name) or 0)!r}D)" if name in present else "0D"
+
+    return F.expr(f"array({', '.join(map(filled, features))})")
 
 
 def to_long(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per row and column: ``keep``, ``column_no`` and ``value``. A number groups faster than a name."""
-    values = F.array(*columns).cast("array<double>")
+    values = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
     return df.select(*keep, F.posexplode(values).alias("column_no", "value"))
 
 

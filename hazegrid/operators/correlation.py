@@ -4,18 +4,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.domain import TARGET
-from hazegrid.functions.numeric import clamp
+from hazegrid.functions.numeric import clamp, literal_array
 from hazegrid.functions.significance import correlation_p_value
 from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.history import long_pm25_history
 from hazegrid.operators.ordering import descending, ordered_head
 
-_PAIR_MOMENTS = (
-    "a int, b int, n bigint, ss_ab double, mean_a double, mean_b double, ss_a double, ss_b double, "
+_PAIR_SUMS = (
+    "a int, b int, n bigint, sum_ab double, sum_a double, sum_b double, squares_a double, squares_b double, "
     "low_a double, low_b double, high_a double, high_b double"
 )
 
@@ -68,54 +68,45 @@ def history_correlations(panel: DataFrame) -> DataFrame:
     return _lines_per_feature(with_history, features, TARGET).select("feature", "n_pairs", "r")
 
 
-def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each batch to centred moments of every pair of columns, by matrix products."""
+def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch to sums and extremes for every pair of columns, by matrix products."""
     for batch in filter(len, batches):
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         is_present = ~np.isnan(values)
-        present = is_present.astype(np.float64)
-        centre = np.nansum(values, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
-        centred = np.where(is_present, values - centre, 0.0)
-
+        present, terms = is_present.astype(np.float64), np.where(is_present, values, 0.0)
         # In these matrices, entry [a, b] describes column a on the rows that also have column b.
-        n = present @ present.T
-        shift = (centred @ present.T) / np.maximum(n, 1)
-        mean = centre + shift
-        ss = (centred * centred) @ present.T - n * shift * shift
-        ss_ab = centred @ centred.T - n * shift * shift.T
-        low = np.stack([np.fmin.reduce(values[:, rows], axis=1, initial=np.inf) for rows in is_present], axis=1)
-        high = np.stack([np.fmax.reduce(values[:, rows], axis=1, initial=-np.inf) for rows in is_present], axis=1)
-
-        a, b = np.indices(n.shape, dtype=np.int32)
-        moments = {"a": a, "b": b, "n": n.astype(np.int64), "ss_ab": ss_ab}
-        for name, matrix in {"mean": mean, "ss": ss, "low": low, "high": high}.items():
-            moments |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
-        yield pa.record_batch({name: matrix[a <= b] for name, matrix in moments.items()})
+        one_sided = {
+            "sum": terms @ present.T,
+            "squares": (terms * terms) @ present.T,
+            "low": np.stack([np.fmin.reduce(values[:, rows], 1, initial=np.inf) for rows in is_present], axis=1),
+            "high": np.stack([np.fmax.reduce(values[:, rows], 1, initial=-np.inf) for rows in is_present], axis=1),
+        }
+        a, b = np.indices((len(values), len(values)), dtype=np.int32)
+        figures = {"a": a, "b": b, "n": (present @ present.T).astype(np.int64), "sum_ab": terms @ terms.T}
+        for name, matrix in one_sided.items():
+            figures |= {f"{name}_a": matrix, f"{name}_b": matrix.T}
+        yield pa.record_batch({name: matrix[a <= b] for name, matrix in figures.items()})
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_pairs`` and ``r`` for every ordered pair of ``columns``; null where either is constant.
 
-    Tasks reduce their rows to moments, which are pooled around the pair's overall means.
+    A first pass finds each column's mean. Sums taken around it lose no precision and simply add up.
     """
-    doubles = df.select(*(F.col(name).cast("double") for name in columns))
-    n, pair = F.col("n"), Window.partitionBy("a", "b")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(n * F.col(f"mean_{side}")).over(pair), F.sum(n).over(pair))
-        for side in "ab"
-    }
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, n_pairs bigint, r double")
+    means = df.agg(*map(F.avg, columns)).first()
+    centred = df.select(*((F.col(name) - (mean or 0.0)).alias(name) for name, mean in zip(columns, means)))
 
-    def pooled(moment: str, one: str, other: str) -> Column:
-        return F.sum(F.col(moment) + n * F.col(f"gap_{one}") * F.col(f"gap_{other}"))
+    def around_means(products: str, one: str, other: str) -> Column:
+        return F.sum(products) - F.try_divide(F.sum(f"sum_{one}") * F.sum(f"sum_{other}"), F.sum("n"))
 
+    squares = (around_means(f"squares_{side}", side, side) for side in "ab")
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    r = _pearson(pooled("ss_ab", "a", "b"), pooled("ss_a", "a", "a"), pooled("ss_b", "b", "b"))
-    triangle = (
-        doubles.mapInArrow(_pair_moments, _PAIR_MOMENTS)
-        .withColumns(gaps)
-        .groupBy("a", "b")
-        .agg(F.sum(n).alias("n_pairs"), F.when(both_vary, r).alias("r"))
-    )
-    names = F.lit(list(columns))
-    both_ways = (F.struct(F.get(names, x).alias("column_a"), F.get(names, y).alias("column_b")) for x, y in ("ab", "ba"))
-    return triangle.select(F.inline(F.array_distinct(F.array(*both_ways))), "n_pairs", "r")
+    r = F.when(both_vary, _pearson(around_means("sum_ab", "a", "b"), *squares))
+    partial_sums = centred.mapInArrow(_pair_sums, _PAIR_SUMS)
+    triangle = partial_sums.groupBy("a", "b").agg(F.sum("n").alias("n_pairs"), r.alias("r"))
+
+    a, b = (F.get(literal_array(columns, "string"), side) for side in "ab")
+    both_ways = F.array(*(F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))))
+    return triangle.select(F.inline(F.array_distinct(both_ways)), "n_pairs", "r")

@@ -35,13 +35,13 @@ from hazegrid.operators.profile import require_complete
 PLAIN_FEATURES = (*POSITION, "day_of_year", *AOD_MEASURES, *WEATHER_MEASURES)
 # The inputs of the satellite model: aerosol, station and calendar, but no PM2.5 lags or plain weather.
 SATELLITE_FEATURES = (
-    *("aod_mean", "aod_max", "aod_p75", "aod_count", "aod_lag1", "aod_lag2", "aod_roll3", "aod_roll7"),
-    *("aod_mean_missing", "aod_lag1_missing", "aod_lag2_missing"),
-    *("aod_range", "aod_spread", "aod_valid_pct", "aod_x_anomaly", "aod_x_month_pm", "aod_lag1_diff"),
-    *("station_pm_mean", "station_pm_std", "station_month_pm", "pm_clim_resid", "proxy_anomaly", "station_enc"),
-    *("latitude", "longitude", "n_pixels"),
-    *("month", "day_of_year", "day_of_week", "quarter", "is_winter", "is_monsoon"),
-    *("month_sin", "month_cos", "doy_sin", "doy_cos"),
+    "aod_mean", "aod_max", "aod_p75", "aod_count", "aod_lag1", "aod_lag2", "aod_roll3", "aod_roll7",
+    "aod_mean_missing", "aod_lag1_missing", "aod_lag2_missing",
+    "aod_range", "aod_spread", "aod_valid_pct", "aod_x_anomaly", "aod_x_month_pm", "aod_lag1_diff",
+    "station_pm_mean", "station_pm_std", "station_month_pm", "pm_clim_resid", "proxy_anomaly", "station_enc",
+    "latitude", "longitude", "n_pixels",
+    "month", "day_of_year", "day_of_week", "quarter", "is_winter", "is_monsoon",
+    "month_sin", "month_cos", "doy_sin", "doy_cos",
 )
 
 

@@ -146,6 +146,5 @@ def binned_median(df: DataFrame, x: str, y: str, edges: Sequence[float]) -> Data
     binned = df.select(bin_no.alias("bin_no"), y).dropna()
     medians = exact_quantiles(binned, y, {f"{y}_median": 0.5}, ["bin_no"], also=[F.count("*").alias("n_rows")])
     limits, number = literal_array(edges, "double"), F.col("bin_no")
-    return medians.select(
-        number, F.get(limits, number - 1).alias(f"{x}_low"), F.get(limits, number).alias(f"{x}_high"), "n_rows", f"{y}_median"
-    )
+    low, high = F.get(limits, number - 1), F.get(limits, number)
+    return medians.select(number, low.alias(f"{x}_low"), high.alias(f"{x}_high"), "n_rows", f"{y}_median")

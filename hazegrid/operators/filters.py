@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from hazegrid.domain import CREDIBLE_AOD, DAYLIGHT_HOURS, STATION, STUDY_AREA, Box
 from hazegrid.functions.geometry import in_box
-from hazegrid.functions.missing import finite
+from hazegrid.functions.missing import quoted
 from hazegrid.functions.timestamps import in_hours
 
 
 def non_finite_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every floating-point column."""
-    return df.withColumns({name: finite(name) for name, kind in df.dtypes if kind in ("double", "float")})
+
+    def cleaned(name: str, kind: str) -> str:
+        return f"if(abs({name}) < double('inf'), {name}, NULL) AS {name}" if kind in ("double", "float") else name
+
+    return df.selectExpr(*(cleaned(quoted(name), kind) for name, kind in df.dtypes))
 
 
 def bbox_filter(df: DataFrame, box: Box = STUDY_AREA) -> DataFrame:

@@ -12,7 +12,7 @@ from hazegrid.functions.numeric import literal_array, quotient
 from hazegrid.operators.joins import attach_lookup
 from hazegrid.storage.scratch import materialize
 
-ROWS_PER_BLOCK = 16_384
+ROWS_PER_BLOCK = 65_536
 
 
 class Numbered(NamedTuple):

@@ -16,7 +16,7 @@ from hazegrid.domain import SEED
 from hazegrid.functions.missing import or_else
 from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.joins import join_groups
-from hazegrid.storage.scratch import Measured, materialize, measure
+from hazegrid.storage.scratch import materialize, measure
 
 Quantiles = Mapping[str, float]
 
@@ -38,7 +38,9 @@ def _interpolate(below: Column, above: Column, place: Column) -> Column:
     return below + (above - below) * (place - F.floor(place))
 
 
-def _by_sorting(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+def _by_sorting(
+    df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]
+) -> DataFrame:
     """Quantiles of groups that are known to be small, within a single shuffle."""
 
     def quantile(q: float) -> Column:
@@ -80,7 +82,8 @@ class _RankSearch:
 
     def __init__(self, df: DataFrame, column: str, quantiles: Iterable[float], by: Sequence[str]):
         value = F.col(column).cast("double")
-        self._values = df.where(value.isNotNull()).select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
+        present = df.where(value.isNotNull())
+        self._values = present.select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
         self._bucket = [*by, "_coarse"]
         self._target = [*self._bucket, "_total", "_quantile", "_is_above", "_rank"]
         self._is_mixed = F.col("_low") < F.col("_high")
@@ -119,7 +122,9 @@ class _RankSearch:
         self._targets = measure(_holding_rank(finer.drop("_fine")).unionByName(known))
 
 
-def _by_narrowing(df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+def _by_narrowing(
+    df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]
+) -> DataFrame:
     """Quantiles of groups of any size."""
 
     def quantile(q: float) -> Column:
@@ -162,7 +167,9 @@ def small_group_quantiles(
     )
 
 
-def quantiles_by_column(df: DataFrame, columns: Sequence[str], quantiles: Quantiles, by: Sequence[str] = ()) -> DataFrame:
+def quantiles_by_column(
+    df: DataFrame, columns: Sequence[str], quantiles: Quantiles, by: Sequence[str] = ()
+) -> DataFrame:
     """The quantiles of several columns at once: one row per ``column`` and group that has values."""
     method = _by_sorting if _fits_one_task(df) else _by_narrowing
     values = to_long(df, by, columns).where(F.col("value").isNotNull())

@@ -12,17 +12,20 @@ from hazegrid.plans.features_sql import (
 from hazegrid.plans.inputs_sql import PANEL, each
 
 _IS_USABLE = "pm25 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
-_FEATURES = f"{CALENDAR_COLUMNS}, {PHYSICS_COLUMNS}, {HISTORY_COLUMNS}, {BASELINE_COLUMNS}, latitude AS lat, longitude AS lon"
+_FEATURES = f"""
+{CALENDAR_COLUMNS}, {PHYSICS_COLUMNS}, {HISTORY_COLUMNS}, {BASELINE_COLUMNS}, latitude AS lat, longitude AS lon
+"""
 _RETURNED_FEATURES = """
 pm_proxy, pm_proxy_max, aod_x_moisture, aod_x_vent, aod_x_vent_min, aod_x_inversion, aod_x_pblh_min, trap_score,
-is_stagnant, rain_lag1, rain_lag2, is_rainy, post_rain1, post_rain2, rain_3day, aod_lag1, aod_lag2, aod_roll3, aod_roll7,
-station_pm_mean, station_pm_std, station_month_pm, proxy_anomaly
+is_stagnant, rain_lag1, rain_lag2, is_rainy, post_rain1, post_rain2, rain_3day, aod_lag1, aod_lag2, aod_roll3,
+aod_roll7, station_pm_mean, station_pm_std, station_month_pm, proxy_anomaly
 """
 
 
 def _filled(rows: str) -> str:
     for group in ("PARTITION BY station_name, month(obs_date)", "PARTITION BY month(obs_date)", ""):
-        rows = f"SELECT * REPLACE ({each(f'coalesce(@, median(@) OVER ({group})) AS @', WEATHER_MEASURES)}) FROM ({rows})"
+        fills = each(f"coalesce(@, median(@) OVER ({group})) AS @", WEATHER_MEASURES)
+        rows = f"SELECT * REPLACE ({fills}) FROM ({rows})"
     return f"""
     SELECT * REPLACE ({each("coalesce(@, -1) AS @", AOD_VALUES)},
                       {each("coalesce(@, 0) AS @", ("n_pixels", "aod_count", "aod_coverage"))})
@@ -112,7 +115,8 @@ SELECT station_name, obs_date, pm25, aod_mean, aod_max, aod_p75, aod_count, aod_
        {each("(@ IS NULL)::INT AS @_missing", ("aod_mean", "aod_lag1", "aod_lag2"))},
        coalesce(aod_max - aod_mean, 0) AS aod_range, coalesce(aod_p75 - aod_mean, 0) AS aod_spread,
        aod_count / if(n_pixels = 0, 1, n_pixels) AS aod_valid_pct,
-       coalesce(aod_mean * proxy_anomaly, 0) AS aod_x_anomaly, coalesce(aod_mean * station_month_pm, 0) AS aod_x_month_pm,
+       coalesce(aod_mean * proxy_anomaly, 0) AS aod_x_anomaly,
+       coalesce(aod_mean * station_month_pm, 0) AS aod_x_month_pm,
        coalesce(aod_mean - aod_lag1, 0) AS aod_lag1_diff, station_pm_mean, station_pm_std, station_month_pm,
        station_month_pm - station_pm_mean AS pm_clim_resid, proxy_anomaly, station_enc, latitude, longitude, n_pixels,
        month, day_of_year, day_of_week, quarter(obs_date)::INT AS quarter, (month IN (11, 12, 1, 2))::INT AS is_winter,

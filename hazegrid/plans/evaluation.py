@@ -84,7 +84,8 @@ def write_evaluation_report(spark: SparkSession, input_dir: str, output_dir: str
 def blend_by_r2(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Blend the models' test predictions in proportion to their validation R², and export them as CSV."""
     log = read_finite(spark, input_dir, "prediction_log")
-    blended = score_weighted_blend(log.where(in_split("test")), log.where(in_split("val")), LOGGED_MODELS, ["feature_set"])
+    test, validation = log.where(in_split("test")), log.where(in_split("val"))
+    blended = score_weighted_blend(test, validation, LOGGED_MODELS, ["feature_set"])
     weights = (f"weight_{model}" for model in LOGGED_MODELS)
     exported = blended.select("feature_set", *PANEL_KEY, TARGET, *weights, "pred_ensemble")
     return Workspace(spark, output_dir).write_csv("blended_predictions", exported)

@@ -3,10 +3,8 @@
 from hazegrid.plans.inputs_sql import PREDICTIONS, each
 from hazegrid.sources.schemas import LOGGED_MODELS
 
-_PAIRS = f"""
-SELECT * FROM ({each(f"SELECT *, '@' AS model, pred_@ AS prediction FROM ({PREDICTIONS})", LOGGED_MODELS, " UNION ALL ")})
-WHERE pm25 IS NOT NULL AND prediction IS NOT NULL
-"""
+_ALL_MODELS = each(f"SELECT *, '@' AS model, pred_@ AS prediction FROM ({PREDICTIONS})", LOGGED_MODELS, " UNION ALL ")
+_PAIRS = f"SELECT * FROM ({_ALL_MODELS}) WHERE pm25 IS NOT NULL AND prediction IS NOT NULL"
 _TEST_PAIRS = f"SELECT *, pm25 - prediction AS residual FROM ({_PAIRS}) WHERE split_name = 'test'"
 _PER_MODEL = "PARTITION BY feature_set, model"
 
@@ -28,7 +26,8 @@ def equal_bins(rows: str, value: str, keys: str, bins: int) -> str:
     """Per group, the histogram of ``value`` over its range."""
     return f"""
     WITH ranged AS (
-        SELECT *, min({value}) OVER own AS lo, max({value}) OVER own AS hi FROM ({rows}) WINDOW own AS (PARTITION BY {keys})
+        SELECT *, min({value}) OVER own AS lo, max({value}) OVER own AS hi
+        FROM ({rows}) WINDOW own AS (PARTITION BY {keys})
     )
     SELECT {keys}, bin::INT AS bin_no, lo + bin * (hi - lo) / {bins} AS bin_low,
            count(*) FILTER (least(floor({bins} * ({value} - lo) / (hi - lo)), {bins - 1}) = bin) AS n_rows,
@@ -64,7 +63,8 @@ OVERFIT_GAPS = f"""
 WITH metrics AS ({_metrics("greatest(prediction, 0)")})
 SELECT feature_set, model, train.r2 AS r2_train, test.r2 AS r2_test, train.r2 - test.r2 AS r2_gap,
        test.mae - train.mae AS mae_gap, test.rmse - train.rmse AS rmse_gap,
-       CASE WHEN r2_gap >= 0.2 THEN 'OVERFIT' WHEN r2_gap >= 0.1 THEN 'WARNING' WHEN r2_gap < 0.1 THEN 'OK' END AS status
+       CASE WHEN r2_gap >= 0.2 THEN 'OVERFIT' WHEN r2_gap >= 0.1 THEN 'WARNING' WHEN r2_gap < 0.1 THEN 'OK' END
+           AS status
 FROM metrics train JOIN metrics test USING (feature_set, model)
 WHERE train.split_name = 'train' AND test.split_name = 'test'
 """

@@ -33,17 +33,20 @@ def _box_stats(period: str) -> str:
 
 MONTHLY_CLOUD_COVER = f"""
 SELECT month(obs_date)::INT AS month, count(*) AS n_rows, count(*) FILTER (aod_mean IS NULL) AS n_missing,
-       count(*) FILTER (coalesce(aod_mean, aod_max, aod_p75) IS NULL) AS n_all_missing, 100 * n_missing / n_rows AS missing_pct
+       count(*) FILTER (coalesce(aod_mean, aod_max, aod_p75) IS NULL) AS n_all_missing,
+       100 * n_missing / n_rows AS missing_pct
 FROM ({MASKED_PANEL}) GROUP BY 1
 """
 
 _STATION_QUALITY = f"""
-SELECT station_name, count(*) AS n_rows, 100 * {_N_CLOUDY} / count(*) AS missing_pct, {tier(f"{_N_CLOUDY} / count(*)")} AS tier
+SELECT station_name, count(*) AS n_rows, 100 * {_N_CLOUDY} / count(*) AS missing_pct,
+       {tier(f"{_N_CLOUDY} / count(*)")} AS tier
 FROM ({PANEL}) GROUP BY station_name
 """
 
 CLOUDIEST_STATIONS = f"""
-SELECT row_number() OVER (ORDER BY missing_pct DESC, station_name)::INT AS station_rank, station_name, n_rows, missing_pct
+SELECT row_number() OVER (ORDER BY missing_pct DESC, station_name)::INT AS station_rank,
+       station_name, n_rows, missing_pct
 FROM ({_STATION_QUALITY}) QUALIFY station_rank <= 10
 """
 
@@ -98,7 +101,9 @@ FROM (SELECT pm25, if(speed_mean < 2 AND pblh_min < 500, 'stagnant', 'other') AS
 GROUP BY ROLLUP (air) HAVING count(*) > 0
 """
 
-_CLAMPED = "if(@ IS NULL, NULL, least(greatest(@, quantile_cont(@, 0.01) OVER ()), quantile_cont(@, 0.99) OVER ())) AS @"
+_CLAMPED = """
+if(@ IS NULL, NULL, least(greatest(@, quantile_cont(@, 0.01) OVER ()), quantile_cont(@, 0.99) OVER ())) AS @
+"""
 
 WINSORIZED_WEATHER = f"""
 SELECT station_name, obs_date,
@@ -170,7 +175,8 @@ _POPULATIONS = f"""
 WITH days AS (
     SELECT pm25, aod_mean, coalesce(speed_mean < 2 AND pblh_min < 500, false) AS is_stagnant,
            coalesce(lag(prectot_sum) OVER ({TIMELINE}), 0) > 0.5 AS has_rained,
-           pm25 BETWEEN quantile_cont(pm25, 0.005) OVER () - 1e-11 AND quantile_cont(pm25, 0.995) OVER () + 1e-11 AS is_kept
+           pm25 BETWEEN quantile_cont(pm25, 0.005) OVER () - 1e-11
+                    AND quantile_cont(pm25, 0.995) OVER () + 1e-11 AS is_kept
     FROM ({PANEL})
 )
 UNPIVOT (
@@ -191,7 +197,8 @@ WITH scaled AS (
     FROM ({_READINGS}) UNPIVOT (v FOR feature IN (speed_mean, tlml_mean, tlml_max, moisture_max))
     WINDOW f AS (PARTITION BY feature)
 ), centres AS (
-    SELECT *, round_even(x, 0) AS xa, round_even(y, 0) AS ya, least(floor(x), 34) + 0.5 AS xb, least(floor(y), 19) + 0.5 AS yb,
+    SELECT *, round_even(x, 0) AS xa, round_even(y, 0) AS ya,
+           least(floor(x), 34) + 0.5 AS xb, least(floor(y), 19) + 0.5 AS yb,
            pow(x - xa, 2) + 3 * pow(y - ya, 2) < pow(x - xb, 2) + 3 * pow(y - yb, 2) AS is_a
     FROM scaled WHERE x + y IS NOT NULL
 )

@@ -34,8 +34,8 @@ CLOUD_COLUMNS = f"""
 ({CLOUDY} AND month(obs_date) IN (10, 11))::INT AS aod_miss_postmonsoon,
 sum({CLOUDY}::INT) {_STATION} / count(*) {_STATION} AS station_aod_missing_rate,
 {tier("station_aod_missing_rate")} AS station_aod_quality,
-coalesce(avg(nullif(aod_mean, -1)) {_STATION_MONTH}, avg(nullif(aod_mean, -1)) OVER (PARTITION BY month(obs_date)), 3e-1)
-    AS station_month_aod_clim
+coalesce(avg(nullif(aod_mean, -1)) {_STATION_MONTH},
+         avg(nullif(aod_mean, -1)) OVER (PARTITION BY month(obs_date)), 3e-1) AS station_month_aod_clim
 """
 
 PHYSICS_COLUMNS = f"""
@@ -53,7 +53,8 @@ if(speed_mean < 2 AND pblh_min < 500, 1, 0) AS is_stagnant
 HISTORY_COLUMNS = f"""
 coalesce(lag(prectot_sum, 1) OVER ({TIMELINE}), 0) AS rain_lag1,
 coalesce(lag(prectot_sum, 2) OVER ({TIMELINE}), 0) AS rain_lag2,
-if(prectot_sum > 0.5, 1, 0) AS is_rainy, if(rain_lag1 > 0.5, 1, 0) AS post_rain1, if(rain_lag2 > 0.5, 1, 0) AS post_rain2,
+if(prectot_sum > 0.5, 1, 0) AS is_rainy,
+if(rain_lag1 > 0.5, 1, 0) AS post_rain1, if(rain_lag2 > 0.5, 1, 0) AS post_rain2,
 coalesce(prectot_sum, 0) + rain_lag1 + rain_lag2 AS rain_3day,
 coalesce(lag(aod_mean, 1) OVER ({TIMELINE}), -1) AS aod_lag1,
 coalesce(lag(aod_mean, 2) OVER ({TIMELINE}), -1) AS aod_lag2,

@@ -9,7 +9,8 @@ def clipped(rows: str) -> str:
     WITH features AS (
         SELECT unnest(json_extract(geojson, '$.features[*].geometry.coordinates')) AS rings FROM boundaries
     ), rings AS (
-        SELECT polygon, unnest(rings::DOUBLE[][][]) AS ring FROM (SELECT row_number() OVER () AS polygon, * FROM features)
+        SELECT polygon, unnest(rings::DOUBLE[][][]) AS ring
+        FROM (SELECT row_number() OVER () AS polygon, * FROM features)
     ), edges AS (
         SELECT polygon, ring[i][1] AS x, ring[i][2] AS y, ring[i + 1][1] - x AS dx, ring[i + 1][2] AS y2, y2 - y AS dy
         FROM (SELECT *, unnest(range(1, len(ring))) AS i FROM rings)

@@ -16,17 +16,24 @@ from hazegrid.storage.tables import cluster_by
 from hazegrid.storage.workspace import Workspace
 
 
+def _quarantine(workspace: Workspace, name: str, checked: DataFrame, *details: str) -> None:
+    """Add the rejected rows to those of earlier deliveries, by month of arrival."""
+    faults = landing.rejected(checked, "arrived_at", *details).withColumn("arrival_month", month_start("arrived_at"))
+    table = workspace.dated_table(f"quarantine/{name}", faults.schema, "arrival_month")
+    table.upsert(cluster_by(faults, "arrival_month"), ["path"])
+
+
 def accept_rasters(granules: DataFrame, workspace: Workspace) -> DataFrame:
     """The satellite granules that can be loaded; the others are quarantined."""
     checked = check_rasters(landing.with_extension(granules, RASTER_EXTENSION))
-    workspace.write("quarantine/aod_granules", landing.rejected(checked))
+    _quarantine(workspace, "aod_granules", checked)
     return landing.accepted(checked)
 
 
 def accept_uploads(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """The usable lines of monitor uploads as readings received when their file was; the others are quarantined."""
     checked = materialize(check_uploads(uploads))
-    workspace.write("quarantine/ground_files", landing.rejected(checked, "line_no", "line"))
+    _quarantine(workspace, "ground_files", checked, "line_no", "line")
     received_at, month = F.col("arrived_at").alias("received_at"), month_start(DATE).alias(MONTH_START)
     return landing.accepted(checked).select("path", *READING_COLUMNS, received_at, month)
 
@@ -49,7 +56,7 @@ def ingest_met_granules(spark: SparkSession, input_dir: str, output_dir: str | N
     """Flatten weather cubes into one row per hour and grid node, stored by day."""
     workspace = Workspace(spark, output_dir)
     checked = check_cubes(landing.with_extension(read_input(spark, input_dir, "met_granules"), CUBE_EXTENSION))
-    workspace.write("quarantine/met_granules", landing.rejected(checked))
+    _quarantine(workspace, "met_granules", checked)
     return _load(workspace, "met_hourly", cube_to_rows(landing.accepted(checked)), DATE)
 
 

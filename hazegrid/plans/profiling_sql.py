@@ -28,7 +28,8 @@ GRID_POINTS = f"""
 SELECT source_name, row_number() OVER (PARTITION BY source_name ORDER BY lat_round, lon_round) AS point_no,
        lat_round, lon_round
 FROM (
-    SELECT DISTINCT source_name, round_even(latitude * k, 0) / k AS lat_round, round_even(longitude * k, 0) / k AS lon_round
+    SELECT DISTINCT source_name,
+           round_even(latitude * k, 0) / k AS lat_round, round_even(longitude * k, 0) / k AS lon_round
     FROM {_ARCHIVES} WHERE isfinite(latitude) AND isfinite(longitude)
 )
 """

@@ -25,7 +25,7 @@ from hazegrid.operators import features
 from hazegrid.operators.filters import drop_missing
 from hazegrid.operators.interpolation import interpolate_to_points
 from hazegrid.plans.matching import harmonize
-from hazegrid.sources.inputs import input_version, read_panel
+from hazegrid.sources.inputs import read_panel
 from hazegrid.storage.scratch import materialize
 from hazegrid.storage.workspace import Workspace, fingerprint
 
@@ -33,7 +33,7 @@ SCORING_FEATURES = (*POSITION, *AOD_MEASURES, *WEATHER_MEASURES)
 # Only what is also known where there is no monitor.
 MAP_FEATURES = (
     *POSITION,
-    *("doy_sin", "doy_cos", "day_of_week"),
+    "doy_sin", "doy_cos", "day_of_week",
     *AOD_VALUES,
     "aod_count",
     *WEATHER_MEASURES,
@@ -47,10 +47,12 @@ def score_with_saved_bundle(
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
     size: ModelSize = COMPACT,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
     """Estimate PM2.5 for every station-day from the split on, measured or not, using only a saved bundle.
 
-    If the output folder lacks it, the bundle is first fitted on the residuals of the earlier readings.
+    Without ``bundle_dir``, the first run fits one on the residuals of the earlier readings and saves it in
+    the output folder, where later runs find it.
     """
     workspace = Workspace(spark, output_dir)
     panel, is_past = read_panel(spark, input_dir), F.col(DATE) < split_date
@@ -60,8 +62,10 @@ def score_with_saved_bundle(
         preparation = Preparation.fit(train, SCORING_FEATURES, "residual")
         return Ensemble.fit(train, preparation, size.limit(UNTRIMMED_ENSEMBLE), floor="blend")
 
-    version = fingerprint(input_version(spark, input_dir, "station_days"), split_date, size)
-    ensemble = Bundle(spark, workspace.path("models", "scoring")).load_or_fit(fit, version)
+    if bundle_dir:
+        ensemble = Bundle(spark, bundle_dir).load()
+    else:
+        ensemble = Bundle(spark, workspace.path("models", "scoring")).load_or_fit(fit, fingerprint(split_date, size))
     return workspace.write("scored_station_days", ensemble.predict(panel.where(~is_past), [*PANEL_KEY, TARGET]))
 
 

@@ -107,7 +107,7 @@ def train_ensembles(
 
     Stores both feature tables and both model bundles, and exports predictions, accuracy and importances as CSV.
     """
-    return _train_and_evaluate(TrainingTables.of(spark, input_dir, output_dir), split_date, size)
+    return _train_and_evaluate(TrainingTables.of(input_dir, Workspace(spark, output_dir)), split_date, size)
 
 
 def run_raw_to_predictions(
@@ -155,7 +155,7 @@ def train_and_save_models(
     size: ModelSize = COMPACT,
 ) -> DataFrame:
     """Store both feature tables unless they are stored already, then train, save and compare the eight models."""
-    tables = TrainingTables.of(spark, input_dir, output_dir)
+    tables = TrainingTables.of(input_dir, Workspace(spark, output_dir))
     tables.workspace.report("features", features=datasets.ensemble_features(tables.lagged))
     return train_from_stored_tables(spark, tables.workspace.root, tables.workspace.root, split_date, size)
 
@@ -168,7 +168,7 @@ def feature_importance(
     size: ModelSize = COMPACT,
 ) -> DataFrame:
     """Rank the 73 features by their mean importance in a forest and a boosted model, and export that as CSV."""
-    tables = TrainingTables.of(spark, input_dir, output_dir)
+    tables = TrainingTables.of(input_dir, Workspace(spark, output_dir))
     split = DateSplit(tables.base, tables.lagged, split_date)
     ensemble = split.fit("with_lags", size.limit(MAIN_ENSEMBLE, *_EXPLAINED_MEMBERS))
     return tables.workspace.write_csv("feature_importance", importance_table(spark, ensemble, _EXPLAINED_MEMBERS))

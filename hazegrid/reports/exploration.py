@@ -50,7 +50,7 @@ class ExplorationReport:
         return correlation.linear_fit(mask_cloudy(self.panel), MEASURES)
 
     def correlation_matrix(self) -> DataFrame:
-        dense = profile.drop_sparse_columns(mask_cloudy(self.panel).select(TARGET, *MEASURES))
+        dense = profile.drop_sparse_columns(materialize(mask_cloudy(self.panel).select(TARGET, *MEASURES)))
         return correlation.pairwise_correlations(dense, dense.columns)
 
     def top_correlated_features(self) -> DataFrame:
@@ -72,7 +72,8 @@ class ExplorationReport:
 
     def panel_histograms(self) -> DataFrame:
         pm25, aod = F.col(TARGET), F.col("aod_mean")
-        days = materialize(rain_washout(self.panel).select(pm25, aod, "post_rain1", flag(is_stagnant()).alias("stagnant")))
+        stagnant = flag(is_stagnant()).alias("stagnant")
+        days = materialize(rain_washout(self.panel).select(pm25, aod, "post_rain1", stagnant))
         is_kept = within_quantiles(days, TARGET, TRIM_QUANTILES)
         populations = {
             "pm25": pm25,
@@ -84,7 +85,8 @@ class ExplorationReport:
             "aod_clear": F.when(aod > 0, aod),
         }
         values = to_long(days.withColumns(populations), [], list(populations))
-        return name_columns(distributions.histogram(values, "value", ["column_no"], bins=80), list(populations), "population")
+        counted = distributions.histogram(values, "value", ["column_no"], bins=80)
+        return name_columns(counted, list(populations), "population")
 
     def hexbin_counts(self) -> DataFrame:
         return distributions.hexbin_counts(self.panel, HEXBIN_MEASURES, TARGET)

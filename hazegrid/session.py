@@ -1,5 +1,6 @@
 """A Spark session for the command line and for tests. The jobs themselves accept any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A job compiles several hundred stages, and Spark remembers only a hundred by default.
@@ -16,10 +18,23 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, tables are small and files are cheap to open and list, so work is cut finer.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
+
+
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on the master that ``spark-submit`` was given."""
+    return SparkSession.builder.appName("hazegrid").config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("hazegrid").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+def local_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on this machine, by default on all of its cores."""
+    cores = cores or os.cpu_count()
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return cluster_session({**LOCAL_SETTINGS, **sized, **(settings or {})})

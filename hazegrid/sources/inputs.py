@@ -6,6 +6,7 @@ so that the output folder of the ingest jobs can be the input folder of the othe
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,9 +53,13 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table, after checking that it has them."""
     path, declared = input_path(spark, input_dir, name), INPUT_SCHEMAS[name]
-    table = spark.read.parquet(path)
-    check_schema(name, table.schema, declared)
-    return table if table.schema == declared else spark.read.schema(declared).parquet(path).select(*declared.names)
+    try:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+    except AnalysisException as error:
+        # A folder in which nothing has arrived yet is an empty table.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
 
 
 def read_finite(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -84,9 +89,11 @@ def read_observations(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_arrivals(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """An input table as a stream of arriving files, under its declared schema."""
     reader = spark.readStream.schema(read_input(spark, input_dir, name).schema)
-    # As a glob, the path may name a single file as well as a folder.
-    folder, _, table = input_path(spark, input_dir, name).rpartition("/")
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(f"{folder}/{{{table}}}")
+    path = input_path(spark, input_dir, name)
+    if not files.is_folder(spark, path):
+        # A stream takes a single file only as a glob.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
 
 
 def files_version(spark: SparkSession, paths: Sequence[str]) -> str:

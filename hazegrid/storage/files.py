@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``."""
     system, location = _locate(spark, path)

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hazegrid import __version__
 from hazegrid.storage import files, tables
 from hazegrid.storage.scratch import shared_folder
 
@@ -16,15 +17,19 @@ log = logging.getLogger(__name__)
 
 
 def fingerprint(*parts: object) -> str:
-    """A short digest of the inputs and parameters that a stored result depends on."""
-    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+    """A short digest of the library's version and the inputs and parameters that a result depends on."""
+    return hashlib.sha256(repr((__version__, *parts)).encode()).hexdigest()[:16]
 
 
 class Workspace:
-    """Named tables and reports below one folder; without ``root``, a new one in the shared folder."""
+    """Named tables and reports below one folder; without ``root``, a new one in the shared folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    With ``resume`` off, every stage is built again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, resume: bool = True):
         self.spark = spark
+        self.resume = resume
         self.root = str(root) if root else files.join(shared_folder(spark), "hazegrid-runs", uuid.uuid4().hex)
         log.info("output folder: %s", self.root)
 
@@ -56,7 +61,7 @@ class Workspace:
         none, and one built from other inputs or parameters has another version.
         """
         marker = self.path(name, "_STAGE")
-        finished = files.read_json(self.spark, marker)
+        finished = self.resume and files.read_json(self.spark, marker)
         if finished and finished["version"] == version:
             log.info("%s: already built", name)
             return self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))

@@ -6,6 +6,7 @@ grid-days that it touched are summarized again. Nothing is held in memory betwee
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,30 @@ from hazegrid.storage.tables import cluster_by, distinct_dates, read_folders
 from hazegrid.storage.workspace import Workspace
 from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
-Step = Callable[[DataFrame], DataFrame]
-
 _KEY_TYPES = {"lat_round": NUMBER, "lon_round": NUMBER, DATE: DAY}
-_PIXEL_DAYS = schema_of(**_KEY_TYPES, **dict.fromkeys(AOD_VALUES, NUMBER), aod_count=COUNT, aod_coverage=NUMBER)
-_NODE_DAYS = schema_of(**_KEY_TYPES, **dict.fromkeys(WEATHER_MEASURES, NUMBER))
+
+
+class _LiveGrid(NamedTuple):
+    """A stored daily grid, what a batch contributes to it, and how contributions become its rows."""
+
+    name: str
+    schema: StructType
+    contribute: Callable[[DataFrame], DataFrame]
+    summarize: Callable[[DataFrame], DataFrame]
+
+
+_PIXEL_DAYS = _LiveGrid(
+    name="aod_daily_live",
+    schema=schema_of(**_KEY_TYPES, **dict.fromkeys(AOD_VALUES, NUMBER), aod_count=COUNT, aod_coverage=NUMBER),
+    contribute=pixel_day_values,
+    summarize=summarize_pixel_days,
+)
+_NODE_DAYS = _LiveGrid(
+    name="met_daily_live",
+    schema=schema_of(**_KEY_TYPES, **dict.fromkeys(WEATHER_MEASURES, NUMBER)),
+    contribute=daily_met_partials,
+    summarize=merge_met_partials,
+)
 
 
 class _Journal:
@@ -56,22 +76,21 @@ class _Journal:
         return materialize(join_groups(earlier, contributions.select(*GRID_KEY).distinct(), GRID_KEY, "left_semi"))
 
 
-def _maintain_grid(
-    arrivals: DataFrame, contribute: Step, summarize: Step, name: str, schema: StructType, workspace: Workspace, pace: Pace
-) -> DataFrame:
-    table, journal = workspace.dated_table(name, schema, DATE), _Journal(workspace.path(f"{name}.journal"))
+def _maintain(grid: _LiveGrid, arrivals: DataFrame, workspace: Workspace, pace: Pace) -> DataFrame:
+    table = workspace.dated_table(grid.name, grid.schema, DATE)
+    journal = _Journal(workspace.path(f"{grid.name}.journal"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            contributions = materialize(contribute(batch))
-            changed = summarize(contributions.unionByName(journal.before(contributions, batch_id)))
+            contributions = materialize(grid.contribute(batch))
+            changed = grid.summarize(contributions.unionByName(journal.before(contributions, batch_id)))
             writes = {
                 "journal": lambda: journal.record(contributions, batch_id),
-                "table": lambda: table.upsert(cluster_by(changed.select(*schema.names), DATE), GRID_KEY),
+                "table": lambda: table.upsert(cluster_by(changed.select(*grid.schema.names), DATE), GRID_KEY),
             }
             run_together(batch.sparkSession, writes)
 
-    run_streams(workspace, pace, **{name: arrivals.writeStream.foreachBatch(apply_batch)})
+    run_streams(workspace, pace, **{grid.name: arrivals.writeStream.foreachBatch(apply_batch)})
     return table.read()
 
 
@@ -80,8 +99,7 @@ def stream_daily_aod(
 ) -> DataFrame:
     """Keep the daily satellite grid current. Its exact quartile needs the usable values themselves in the journal."""
     retrievals = usable_retrievals(read_arrivals(spark, input_dir, "aod_obs", pace.files_per_batch))
-    workspace = Workspace(spark, output_dir)
-    return _maintain_grid(retrievals, pixel_day_values, summarize_pixel_days, "aod_daily_live", _PIXEL_DAYS, workspace, pace)
+    return _maintain(_PIXEL_DAYS, retrievals, Workspace(spark, output_dir), pace)
 
 
 def stream_daily_met(
@@ -89,5 +107,4 @@ def stream_daily_met(
 ) -> DataFrame:
     """Keep the daily weather grid current. The journal holds only sums, counts and extremes per node-day."""
     hourly = non_finite_to_null(read_arrivals(spark, input_dir, "met_hourly", pace.files_per_batch))
-    workspace = Workspace(spark, output_dir)
-    return _maintain_grid(hourly, daily_met_partials, merge_met_partials, "met_daily_live", _NODE_DAYS, workspace, pace)
+    return _maintain(_NODE_DAYS, hourly, Workspace(spark, output_dir), pace)

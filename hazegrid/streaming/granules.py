@@ -15,12 +15,14 @@ def stream_ingest_granules(
 ) -> DataFrame:
     """Flatten each arriving granule that is not in the ingest log into a table stored by day.
 
-    Spark's file sink commits every batch exactly once, for the rows and for the quarantine alike.
+    Spark's file sink commits every batch exactly once, for the rows and for the quarantine alike. The
+    table only ever grows, so its parent folder ``live`` can be the input of ``stream_daily_aod``.
     """
     workspace = Workspace(spark, output_dir)
-    delivered = landing.with_extension(read_arrivals(spark, input_dir, "aod_granules", pace.files_per_batch), RASTER_EXTENSION)
+    arrivals = read_arrivals(spark, input_dir, "aod_granules", pace.files_per_batch)
+    delivered = landing.with_extension(arrivals, RASTER_EXTENSION)
     checked = check_rasters(landing.new_granules(delivered, read_input(spark, input_dir, "ingest_log")))
-    rows, table = raster_to_rows(landing.accepted(checked)), workspace.path("aod_obs_live")
+    rows, table = raster_to_rows(landing.accepted(checked)), workspace.path("live", "aod_obs")
     faults, quarantine = landing.rejected(checked), workspace.path("quarantine", "aod_granules_live")
     run_streams(
         workspace,

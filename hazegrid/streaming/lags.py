@@ -17,7 +17,12 @@ from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
 _READING = (*PANEL_KEY, TARGET, "received_at")
 _STORED = schema_of(
-    station_name=TEXT, obs_date=DAY, pm25=NUMBER, received_at=TIME, **dict.fromkeys(SHORT_HISTORY, NUMBER), obs_month=DAY
+    station_name=TEXT,
+    obs_date=DAY,
+    pm25=NUMBER,
+    received_at=TIME,
+    **dict.fromkeys(SHORT_HISTORY, NUMBER),
+    obs_month=DAY,
 )
 
 

@@ -22,7 +22,8 @@ def day(number: int) -> date:
 
 def deliver(folder: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> str:
     """Add one file to an input table and return the input folder. Columns left out are null."""
-    table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
+    schema = to_arrow_schema(INPUT_SCHEMAS[name])
+    table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), schema)
     (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
     pq.write_table(table, folder / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hazegrid.operators import quantiles
-from hazegrid.session import build_session
+from hazegrid.session import local_session
 from hazegrid.storage import scratch
 
 
@@ -16,12 +16,11 @@ from hazegrid.storage import scratch
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time, because no result may depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -16,7 +16,8 @@ def test_every_job_is_offered_with_a_description():
 
 def test_a_job_takes_only_the_options_that_it_has(capsys):
     folders = ["--input", "in", "--output", "out"]
-    parsed = cli.build_parser().parse_args(["train_ensembles", *folders, "--size", "full", "--split-date", "2024-01-01"])
+    options = ["--size", "full", "--split-date", "2024-01-01"]
+    parsed = cli.build_parser().parse_args(["train_ensembles", *folders, *options])
     assert (parsed.size, parsed.split_date) == (FULL, date(2024, 1, 1))
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["grid_extent", *folders, "--size", "full"])
@@ -24,6 +25,6 @@ def test_a_job_takes_only_the_options_that_it_has(capsys):
 
 
 def test_a_result_is_stored_under_the_name_of_its_job(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "local_session", lambda: spark)
     cli.main(["cloudiest_stations", "--input", tiny_dir, "--output", str(tmp_path), "--n-stations", "2"])
     assert spark.read.parquet(str(tmp_path / "cloudiest_stations")).count() == 2

@@ -15,7 +15,8 @@ from hazegrid.operators.impute import impute_hierarchical
 from hazegrid.plans.datasets import TrainingTables, fill_station_gaps
 from hazegrid.plans.splits import leakage_audit
 from hazegrid.sources.inputs import read_observations, read_panel
-from tests.build import column_of, day, deliver, plan_of, rows_of
+from hazegrid.storage.workspace import Workspace
+from tests.build import column_of, day, deliver, plan_of
 
 KEY = ("station_name", "obs_date")
 
@@ -72,7 +73,8 @@ def test_a_measure_without_any_value_stops_the_fill(spark, tmp_path):
 def test_learned_levels_ignore_the_readings_that_they_are_attached_to(spark):
     january, july = date(2024, 1, 1), date(2024, 7, 1)
     schema = "station_name string, obs_date date, pm25 double"
-    levels = Baselines.fit(spark.createDataFrame([("a", january, 100.0), ("b", january, 60.0), ("b", july, 20.0)], schema))
+    earlier = [("a", january, 100.0), ("b", january, 60.0), ("b", july, 20.0)]
+    levels = Baselines.fit(spark.createDataFrame(earlier, schema))
     later = [("a", january, 999.0), ("a", july, 999.0), ("a", date(2024, 9, 1), None), ("new", july, 999.0)]
     attached = levels.attach(spark.createDataFrame(later, schema))
     assert column_of(attached, "station_pm_mean", *KEY) == [100, 100, 100, 60]
@@ -91,7 +93,7 @@ def test_a_transformed_target_can_be_restored(spark, mode):
 
 
 def test_stored_tables_have_all_their_columns_and_no_target_among_the_features(spark, tiny_dir):
-    tables = TrainingTables.of(spark, tiny_dir, None)
+    tables = TrainingTables.of(tiny_dir, Workspace(spark))
     stored = (tables.base, tables.lagged, tables.all_stations, tables.extended)
     assert [len(table.columns) for table in stored] == [73, 79, 63, 89]
     assert [len(datasets.ensemble_features(table)) for table in stored[:2]] == [67, 73]
@@ -112,7 +114,8 @@ def test_columns_are_found_by_their_first_alias(spark):
 def test_features_are_chosen_by_type_and_aligned_by_name(spark):
     rows = spark.createDataFrame([("s", 1.0, None, 2, True)], "name string, pm25 double, a double, lag1 int, b boolean")
     assert columns.select_features(rows, exclude_like=["lag"]) == ["a", "b"]
-    assert rows.select(columns.align_features(rows, ["b", "absent", "a"], {"a": 7.0, "absent": 5.0})).first()[0] == [1, 0, 7]
+    aligned = columns.align_features(rows, ["b", "absent", "a"], {"a": 7.0, "absent": 5.0})
+    assert rows.select(aligned).first()[0] == [1, 0, 7]
 
 
 def test_sparse_columns_and_named_stations_are_dropped(spark):

@@ -52,7 +52,7 @@ def test_bad_rasters_are_quarantined_and_the_rest_loaded(spark, tmp_path):
     ]
     cells = ingest.ingest_aod_granules(spark, deliver(tmp_path, "aod_granules", granules), tmp_path / "out")
     assert rows_of(cells, "latitude", "longitude", "aod") == [(10, 70, 1), (10, 80, None), (20, 70, 3), (20, 80, None)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine/aod_granules"))) == [
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine/aod_granules")), "path", "reason") == [
         ("C_01JAN2025_0545_cut.h5", "number of values does not match the axes"),
         ("C_01JAN2025_0545_null.h5", "axis or values missing"),
         ("untimed.h5", "no valid scan time in the file name"),
@@ -102,9 +102,11 @@ def test_cubes_run_with_time_slowest_and_longitude_fastest(spark, tmp_path):
 
 
 def test_each_upload_is_read_by_its_own_header(spark, tmp_path):
+    quoted_line = '7," Mill, ""A""",70,20,2025-01-01 10:00,NA'
+    bad_lines = ["n/a,B,1,2", "2025-01-02,,1,2", "2025-01-02,B,1N,2", "2025-01-02,B,1"]
     uploads = [
-        upload("a", '﻿site,Station_Name,LNG,lat,time,pm25\r\n7," Mill, ""A""",70,20,2025-01-01 10:00,NA\r\n\r\n'),
-        upload("b", "day,station,lat,lon\n2025-01-02,B,1,2\nn/a,B,1,2\n2025-01-02,,1,2\n2025-01-02,B,1N,2\n2025-01-02,B,1"),
+        upload("a", '\N{BYTE ORDER MARK}site,Station_Name,LNG,lat,time,pm25\r\n' + quoted_line + "\r\n\r\n"),
+        upload("b", "\n".join(["day,station,lat,lon", "2025-01-02,B,1,2", *bad_lines])),
         upload("header only", "station,date,lat,lon"),
         upload("empty", ""),
         upload("null", None),
@@ -233,13 +235,15 @@ def test_an_older_upload_applied_later_does_not_undo_a_correction(spark, tmp_pat
     }
     for name, content in uploads.items():
         deliver(tmp_path / name, "ground_readings", stored)
-        current = archive.upsert_ground_readings(spark, deliver(tmp_path / name, "ground_files", [content]), tmp_path / "out")
+        folder = deliver(tmp_path / name, "ground_files", [content])
+        current = archive.upsert_ground_readings(spark, folder, tmp_path / "out")
     assert rows_of(current, "station_name", "pm25") == [("A", None), ("B", 60)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/quarantine/ground_readings")), "reason") == [("no station name",)]
+    quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/ground_readings"))
+    assert rows_of(quarantined, "reason") == [("no station name",)]
 
 
 def test_awkward_station_names_survive_the_catalog(spark, tmp_path):
-    names = sorted(["", " a ", 'say "b", c', "Ñandú 東", "back\\slash", "two\r\nlines", "lone\rreturn", "#first", "null"])
+    names = sorted(["", " a ", 'say "b", c', "Ñandú 東", "back\\slash", "two\r\nlines", "one\rline", "#1", "null"])
     readings = [{"station_name": name, "latitude": 0.1 + 0.2, "longitude": 70.0, "received_at": NOON} for name in names]
     catalog = archive.export_station_catalog(spark, deliver(tmp_path, "ground_readings", readings))
     assert rows_of(catalog) == [(name, 0.1 + 0.2, 70, False) for name in names]

@@ -78,7 +78,8 @@ def test_residual_models_add_the_level_back_and_find_the_signal(ensemble, unseen
 
 def test_the_floor_applies_to_nothing_the_blend_or_every_member(ensemble, unseen):
     plain, blend, members = (
-        replace(ensemble, floor=floor).predict(unseen, KEEP).orderBy(*KEEP).toPandas() for floor in (None, "blend", "members")
+        replace(ensemble, floor=floor).predict(unseen, KEEP).orderBy(*KEEP).toPandas()
+        for floor in (None, "blend", "members")
     )
     assert plain.pred_ensemble.min() < 0
     np.testing.assert_allclose(blend.pred_rf, plain.pred_rf)
@@ -103,7 +104,12 @@ def test_new_stations_and_absent_readings_get_finite_estimates(ensemble, unseen)
 
 @pytest.mark.parametrize(
     ("piece", "named"),
-    [("manifest.json", "manifest"), ("medians.json", "medians"), ("members/gb/data", "member gb"), ("baselines", "baselines")],
+    [
+        ("manifest.json", "manifest"),
+        ("medians.json", "medians"),
+        ("members/gb/data", "member gb"),
+        ("baselines", "baselines"),
+    ],
 )
 def test_loading_names_the_damaged_piece(spark, copy, piece, named):
     for path in [copy / piece] if piece.endswith(".json") else (copy / piece).glob("part-*"):
@@ -159,4 +165,5 @@ def test_fitting_refuses_the_target_and_an_empty_table(ensemble, train):
 
 def test_sizes_only_ever_lower_a_preset():
     assert FULL.limit(MAIN_ENSEMBLE)["gb"] == replace(MAIN_ENSEMBLE["gb"], max_bins=FULL.max_bins)
-    assert COMPACT.limit(MAIN_ENSEMBLE, "rf") == {"rf": replace(MAIN_ENSEMBLE["rf"], trees=COMPACT.trees, depth=COMPACT.forest_depth)}
+    small_forest = replace(MAIN_ENSEMBLE["rf"], trees=COMPACT.trees, depth=COMPACT.forest_depth)
+    assert COMPACT.limit(MAIN_ENSEMBLE, "rf") == {"rf": small_forest}

@@ -122,7 +122,7 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark, tmp_path):
     n_pixels, cell = 40_000, np.arange(120_000)
     times = np.datetime64("2024-01-01T06:00", "us") + (cell // n_pixels).astype("timedelta64[D]")
     position = {"latitude": cell % n_pixels // 200 / 100, "longitude": cell % 200 / 100}
-    scans = pa.table({"obs_time": times, **position, "aod": np.full(len(cell), 0.5), "scan_date": times.astype("M8[D]")})
+    scans = pa.table({"obs_time": times, **position, "aod": [0.5] * len(cell), "scan_date": times.astype("M8[D]")})
     (once,) = rows_of(profiling.approx_clear_coverage(spark, deliver(tmp_path, "aod_obs", scans)))
     (twice,) = rows_of(profiling.approx_clear_coverage(spark, deliver(tmp_path, "aod_obs", scans[::-1])))
     assert once[1:] == (len(cell), pytest.approx(n_pixels, rel=0.05), pytest.approx(len(cell), rel=0.05))

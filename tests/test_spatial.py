@@ -49,7 +49,8 @@ def test_clipping_to_overlapping_polygons_with_a_hole_matches_brute_force(spark,
 
     def is_kept(point):
         deep_in_hole = all(1 + margin < x < 5 - margin for x in point)
-        return (distance_to_square(point, 0, 8) <= margin and not deep_in_hole) or distance_to_square(point, 6, 12) <= margin
+        near_first, near_second = (distance_to_square(point, *sides) <= margin for sides in ((0, 8), (6, 12)))
+        return (near_first and not deep_in_hole) or near_second
 
     points = list(map(tuple, np.random.default_rng(1).uniform(-3, 15, (4000, 2)).tolist()))
     geometry = {"type": "MultiPolygon", "coordinates": [[square(0, 8), square(1, 5)], [square(6, 12)]]}
@@ -59,7 +60,8 @@ def test_clipping_to_overlapping_polygons_with_a_hole_matches_brute_force(spark,
 def test_a_pixel_day_needs_two_usable_retrievals(spark):
     seen = [(5, 10.0, 0.2), (9, 10.0001, 0.4), (14, 10.0, 0.9), (15, 10.0, 0.5), (9, 10.0, 3.01), (9, 11.0, 0.5)]
     rows = [(datetime(2024, 1, 1, hour, 59), latitude, 70.0, aod) for hour, latitude, aod in seen]
-    daily = daily_aod(spark.createDataFrame(rows, "obs_time timestamp_ntz, latitude double, longitude double, aod double"))
+    schema = "obs_time timestamp_ntz, latitude double, longitude double, aod double"
+    daily = daily_aod(spark.createDataFrame(rows, schema))
     assert rows_of(daily) == [pytest.approx((10, 70, day(0), 0.5, 0.9, math.sqrt(0.13), 0.65, 3, 3 / 7))]
 
 

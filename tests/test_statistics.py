@@ -72,7 +72,8 @@ def test_correlations_use_complete_pairs_and_survive_large_offsets(spark):
     frame.loc[300:, "a"] = np.nan
     rows = spark.createDataFrame(pa.Table.from_pandas(frame)).repartition(5)
     found = correlation.pairwise_correlations(rows, list(frame)).toPandas()
-    r, n = (found.pivot(index="column_a", columns="column_b", values=name).loc[list(frame), list(frame)] for name in ("r", "n_pairs"))
+    matrices = found.pivot(index="column_a", columns="column_b")
+    r, n = (matrices[name].loc[list(frame), list(frame)] for name in ("r", "n_pairs"))
     present = frame.notna().astype(int)
     np.testing.assert_allclose(r, frame.corr(), atol=1e-8)
     np.testing.assert_array_equal(n, present.T @ present)

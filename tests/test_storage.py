@@ -60,16 +60,17 @@ def test_merging_resumes_after_a_stop_and_notices_new_input(spark, tiny_dir, tmp
         folder = deliver(tmp_path / "in", name, stored_table(tiny_dir, name))
     output = tmp_path / "out"
     unbroken = matching.merge_station_sources(spark, folder, output).toArrow()
-    finished = file_times(output / "aod_clipped_daily")
+    finished = file_times(output / "aod_obs_by_day")
+    assert finished
 
     for path in [output / "merged/_STAGE", *file_times(output / "merged")]:
         path.unlink()
     assert_same_rows(matching.merge_station_sources(spark, folder, output), unbroken)
-    assert file_times(output / "aod_clipped_daily") == finished
+    assert file_times(output / "aod_obs_by_day") == finished
 
     deliver(tmp_path / "in", "ground_readings", stored_table(tiny_dir, "ground_readings").slice(0, 1))
     assert matching.merge_station_sources(spark, folder, output).count() == unbroken.num_rows + 1
-    assert file_times(output / "aod_clipped_daily") == finished
+    assert file_times(output / "aod_obs_by_day") == finished
 
 
 def test_a_rerun_replaces_the_output(spark, tiny_dir, tmp_path):

@@ -82,7 +82,8 @@ def test_streamed_estimates_are_those_of_the_saved_model(spark, sample_dir, tmp_
     assert file_times(output / "models") == model_files
 
     panel = build_plain_features(read_panel(spark, sample_dir))
-    direct = Bundle(spark, output / "models/live").load().predict(panel.where("obs_date >= '2024-07-01'"), streamed.columns[:3])
+    model = Bundle(spark, output / "models/live").load()
+    direct = model.predict(panel.where("obs_date >= '2024-07-01'"), streamed.columns[:3])
     assert_same_rows(streamed, direct.drop("pred_rf").toDF(*streamed.columns))
     training_mean = panel.where("obs_date < '2024-07-01'").agg({"pm25": "avg"}).first()[0]
     scored = streamed.toPandas()
