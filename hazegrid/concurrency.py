@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+# Lower this setting where the cached inputs of several model fits do not fit in memory together.
+CONCURRENCY_SETTING = "spark.hazegrid.concurrentActions"
 
 
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Call all ``actions`` in the caller's job group and return their results under the same keys."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, "8"))) as pool:
         futures = {
             key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()

@@ -1,9 +1,12 @@
 """Observation times from file names and time axes. None depends on the session's time zone."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazegrid.functions.missing import as_column
+from hazegrid.functions.missing import as_column, quoted
 from hazegrid.functions.text import ascii_lower
 
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
@@ -57,3 +60,9 @@ def time_of_day(moment: Column | str) -> Column:
 def in_hours(moment: Column | str, hours: tuple[int, int]) -> Column:
     """Whether the hour lies in an inclusive range: 14:59 is within (5, 14)."""
     return F.hour(moment).between(*hours)
+
+
+def is_among(column: str, dates: Sequence[date]) -> Column:
+    """Whether a date column holds one of ``dates``: a set lookup, which Parquet scans can apply."""
+    literals = ", ".join(f"DATE'{day}'" for day in dates)
+    return F.expr(f"{quoted(column)} IN ({literals})") if dates else F.lit(False)

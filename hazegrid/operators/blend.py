@@ -83,20 +83,29 @@ class _BlendErrors:
 
 
 def search_blend(
-    validation: DataFrame, models: Sequence[str], by: Sequence[str], steps: int = 10, floored: bool = True
+    validation: DataFrame,
+    models: Sequence[str],
+    by: Sequence[str],
+    steps: int = 10,
+    total_parts: int | None = None,
+    floored: bool = True,
 ) -> DataFrame:
     """Per group, the weights with the best R² among all that give each model 0 to ``steps`` parts.
 
-    With ``floored``, a blend below 0 counts as 0. A candidate's number, written in base ``steps + 1``,
-    spells out its parts. Groups whose readings are constant have no R² and no row.
+    With ``total_parts``, the parts must add up to that. With ``floored``, a blend below 0 counts as 0.
+    Groups whose readings are constant have no R² and no row.
     """
     rows = _complete(validation, models, by)
     base, predicted = steps + 1, [f"pred_{model}" for model in models]
+    # A candidate's number, written in this base, spells out its parts.
     place_values = [base**power for power in reversed(range(len(models)))]
 
     def partial_errors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         candidates = np.arange(1, base ** len(predicted))
         parts = candidates // np.array(place_values)[:, None] % base
+        if total_parts:
+            adds_up = parts.sum(axis=0) == total_parts
+            candidates, parts = candidates[adds_up], parts[:, adds_up]
         weights, groups = parts / parts.sum(axis=0), {}
         for frame in frames:
             for key, group in frame.groupby(list(by), dropna=False):

@@ -81,7 +81,7 @@ def _add_shared_features(filled: DataFrame) -> DataFrame:
 def build_base_features(panel: DataFrame, excluded_stations: Sequence[str] = MISLOCATED_STATIONS) -> DataFrame:
     """The 73 columns for estimating PM2.5 where no recent reading is at hand."""
     filled = complete_panel(panel, excluded_stations)
-    return trim_quantiles(_add_shared_features(add_cloud_features(filled)), fit_on=filled)
+    return trim_quantiles(add_cloud_features(_add_shared_features(filled)), fit_on=filled)
 
 
 def build_lag_features(base: DataFrame, fit_on: Column | None = None) -> DataFrame:

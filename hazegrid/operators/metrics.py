@@ -35,6 +35,12 @@ def with_residual(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("residual", F.col(TARGET) - F.col("prediction"))
 
 
+def residual_summary(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the mean and the population deviation of the residuals."""
+    residuals = with_residual(pairs).groupBy(*by)
+    return residuals.agg(F.avg("residual").alias("residual_mean"), F.stddev_pop("residual").alias("residual_std"))
+
+
 def _error() -> Column:
     return F.col("prediction") - F.col(TARGET)
 

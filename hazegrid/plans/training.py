@@ -20,6 +20,7 @@ from hazegrid.operators.stations import current_readings
 from hazegrid.plans.datasets import TrainingTables
 from hazegrid.plans.matching import harmonize
 from hazegrid.sources.inputs import files_version, read_table
+from hazegrid.storage import files
 from hazegrid.storage.workspace import Workspace, fingerprint
 
 FITTED_SHARE = 0.8
@@ -42,29 +43,48 @@ class DateSplit:
         self.train, self.test = (self.rows.where(splits.in_split(name)) for name in ("train", "test"))
         self.n_train = self.train.count()
         self.preparation = Preparation.fit(self.train, self.features["with_lags"])
+        is_fitted = F.col("row_no") < splits.rows_before(self.n_train, FITTED_SHARE)
+        self.fitted, self.held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
 
     def fit(self, feature_set: str, presets: Mapping[str, Preset]) -> Ensemble:
         """Fit on the earlier training rows; their latest fifth decides when to stop and how to weight."""
-        is_fitted = F.col("row_no") < splits.rows_before(self.n_train, FITTED_SHARE)
-        fitted, held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
         preparation = self.preparation.only(self.features[feature_set])
-        return Ensemble.fit(fitted, preparation, presets, held_out).weighted_by_r2(held_out)
+        return Ensemble.fit(self.fitted, preparation, presets, self.held_out).weighted_by_r2(self.held_out)
+
+
+class _MainModels:
+    """Both ensembles as saved in a workspace; they are fitted first unless an earlier run has done so."""
+
+    def __init__(self, workspace: Workspace, tables_dir: str, split_date: date, size: ModelSize):
+        spark, paths = workspace.spark, [files.join(tables_dir, name) for name in ("base_dataset", "lag_dataset")]
+        self.workspace = workspace
+        self.split = DateSplit(*(read_table(spark, path) for path in paths), split_date)
+        self.version = fingerprint(files_version(spark, paths), split_date, size)
 
+        def saved(feature_set: str) -> Ensemble:
+            bundle = Bundle(spark, workspace.path("models", feature_set))
+            return bundle.load_or_fit(lambda: self.split.fit(feature_set, size.limit(MAIN_ENSEMBLE)), self.version)
 
-def _predict_test_rows(split: DateSplit, size: ModelSize, version: str, workspace: Workspace) -> tuple[DataFrame, dict]:
-    """Save both ensembles and store what the saved models predict, unless an earlier run has done so."""
-    version = fingerprint(version, split.split_date, size)
+        self.ensembles = run_together(spark, {name: partial(saved, name) for name in self.split.features})
 
-    def saved_ensemble(feature_set: str) -> Ensemble:
-        bundle = Bundle(workspace.spark, workspace.path("models", feature_set))
-        return bundle.load_or_fit(lambda: split.fit(feature_set, size.limit(MAIN_ENSEMBLE)), version)
+    @classmethod
+    def of(cls, tables: TrainingTables, split_date: date, size: ModelSize) -> "_MainModels":
+        """The models of a panel, whose feature tables are stored first if need be."""
+        tables.workspace.report("features", features=datasets.ensemble_features(tables.lagged))
+        return cls(tables.workspace, tables.workspace.root, split_date, size)
 
-    def predict(feature_set: str) -> DataFrame:
-        rows = split.test.withColumn("feature_set", F.lit(feature_set))
-        return ensembles[feature_set].predict(rows, ["feature_set", *PANEL_KEY, TARGET, "aod_mean"])
+    def store_predictions(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
+        """A table of what both ensembles predict for ``rows``, with their keys, readings and ``extra`` columns."""
 
-    ensembles = run_together(workspace.spark, {name: partial(saved_ensemble, name) for name in split.features})
-    return workspace.stage("predictions", version, lambda: union_parts(*map(predict, ensembles))), ensembles
+        def predict(feature_set: str) -> DataFrame:
+            labelled = rows.withColumn("feature_set", F.lit(feature_set))
+            return self.ensembles[feature_set].predict(labelled, ["feature_set", *PANEL_KEY, TARGET, *extra])
+
+        return self.workspace.stage(name, self.version, lambda: union_parts(*map(predict, self.ensembles)))
+
+    def predict_test_rows(self) -> DataFrame:
+        """The stored predictions from the split date on."""
+        return self.store_predictions("predictions", self.split.test, "aod_mean")
 
 
 def _compare(predictions: DataFrame) -> DataFrame:
@@ -72,21 +92,34 @@ def _compare(predictions: DataFrame) -> DataFrame:
     return metrics.compare_experiments(pairs, ["model"], "feature_set", "no_lags", "with_lags")
 
 
+def _gain_from_history(models: _MainModels) -> DataFrame:
+    split = models.split
+    return _compare(models.predict_test_rows()).select(
+        "model",
+        F.lit(split.n_train).cast("bigint").alias("n_train"),
+        F.lit(split.test.count()).cast("bigint").alias("n_test"),
+        *(F.lit(len(features)).alias(f"n_features_{name}") for name, features in split.features.items()),
+        "r2_no_lags",
+        "r2_with_lags",
+        F.col("r2_change").alias("gain"),
+    )
+
+
 def _train_and_evaluate(tables: TrainingTables, split_date: date, size: ModelSize) -> DataFrame:
     workspace, spark = tables.workspace, tables.workspace.spark
-    split = DateSplit(tables.base, tables.lagged, split_date)
-    predictions, ensembles = _predict_test_rows(split, size, tables.version, workspace)
-    workspace.report("weights", **{name: ensemble.weights for name, ensemble in ensembles.items()})
+    models = _MainModels.of(tables, split_date, size)
+    predictions = models.predict_test_rows()
+    workspace.report("weights", **{name: ensemble.weights for name, ensemble in models.ensembles.items()})
 
     blend_pairs = metrics.prediction_pairs(predictions, ["ensemble"])
     exports = {
         "predictions": lambda: predictions.drop("aod_mean"),
-        "splits": lambda: splits.split_summary(split.rows),
+        "splits": lambda: splits.split_summary(models.split.rows),
         "feature_set_comparison": lambda: _compare(predictions),
         "r2_by_slice": lambda: metrics.r2_by_slice(blend_pairs, ["feature_set"]),
         "bias_by_quintile": lambda: metrics.bias_by_quantile(blend_pairs, ["feature_set"]),
     }
-    for name, ensemble in ensembles.items():
+    for name, ensemble in models.ensembles.items():
         exports[f"feature_importance_{name}"] = partial(importance_table, spark, ensemble, _EXPLAINED_MEMBERS)
 
     def export(name: str) -> None:
@@ -121,7 +154,7 @@ def run_raw_to_predictions(
     workspace = Workspace(spark, output_dir)
     sources = harmonize(spark, input_dir, workspace)
     measured = drop_missing(sources.merged, [*PANEL_KEY, TARGET, *POSITION])
-    panel = workspace.stage("panel", sources.version, lambda: current_readings(measured).drop("received_at"))
+    panel = workspace.stage("station_days", sources.version, lambda: current_readings(measured).drop("received_at"))
     return _train_and_evaluate(TrainingTables(panel, sources.version, workspace), split_date, size)
 
 
@@ -133,18 +166,7 @@ def train_from_stored_tables(
     size: ModelSize = COMPACT,
 ) -> DataFrame:
     """Train and save the eight models from a folder with ``base_dataset`` and ``lag_dataset``; compare their R²."""
-    paths = [Workspace(spark, input_dir).path(name) for name in ("base_dataset", "lag_dataset")]
-    split = DateSplit(*(read_table(spark, path) for path in paths), split_date)
-    predictions, _ = _predict_test_rows(split, size, files_version(spark, paths), Workspace(spark, output_dir))
-    return _compare(predictions).select(
-        "model",
-        F.lit(split.n_train).cast("bigint").alias("n_train"),
-        F.lit(split.test.count()).cast("bigint").alias("n_test"),
-        *(F.lit(len(features)).alias(f"n_features_{name}") for name, features in split.features.items()),
-        "r2_no_lags",
-        "r2_with_lags",
-        F.col("r2_change").alias("gain"),
-    )
+    return _gain_from_history(_MainModels(Workspace(spark, output_dir), input_dir, split_date, size))
 
 
 def train_and_save_models(
@@ -156,8 +178,21 @@ def train_and_save_models(
 ) -> DataFrame:
     """Store both feature tables unless they are stored already, then train, save and compare the eight models."""
     tables = TrainingTables.of(input_dir, Workspace(spark, output_dir))
-    tables.workspace.report("features", features=datasets.ensemble_features(tables.lagged))
-    return train_from_stored_tables(spark, tables.workspace.root, tables.workspace.root, split_date, size)
+    return _gain_from_history(_MainModels.of(tables, split_date, size))
+
+
+def build_prediction_log(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    split_date: date = SPLIT_DATE,
+    size: ModelSize = COMPACT,
+) -> DataFrame:
+    """Score fitted, held-out and test rows with the saved main models, as input for the evaluation jobs."""
+    models = _MainModels.of(TrainingTables.of(input_dir, Workspace(spark, output_dir)), split_date, size)
+    split = models.split
+    rows = union_parts(split.fitted, split.held_out.withColumn(splits.SPLIT, F.lit("val")), split.test)
+    return models.store_predictions("prediction_log", rows, splits.SPLIT, "aod_mean")
 
 
 def feature_importance(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hazegrid.concurrency import run_together
 from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, MONTH_START, WEATHER_MEASURES
-from hazegrid.functions.timestamps import month_start
+from hazegrid.functions.timestamps import is_among, month_start
 from hazegrid.operators.daily import daily_met_partials, merge_met_partials, pixel_day_values, summarize_pixel_days
 from hazegrid.operators.filters import non_finite_to_null, usable_retrievals
 from hazegrid.operators.joins import join_groups
@@ -72,7 +72,7 @@ class _Journal:
         months = sorted({f"{MONTH_START}={day.replace(day=1)}" for day in days})
         schema = StructType([*contributions.schema, *schema_of(batch=COUNT)])
         entries = read_folders(contributions.sparkSession, self.path, schema, months)
-        earlier = entries.where((F.col("batch") < batch_id) & F.col(DATE).isin(days)).drop("batch")
+        earlier = entries.where((F.col("batch") < batch_id) & is_among(DATE, days)).drop("batch")
         return materialize(join_groups(earlier, contributions.select(*GRID_KEY).distinct(), GRID_KEY, "left_semi"))
 
 

@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Any join that loses its keys fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with daylight saving time, because no result may depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }

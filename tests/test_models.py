@@ -98,7 +98,8 @@ def test_a_moved_bundle_predicts_the_same_whatever_the_columns(spark, ensemble,
 
 
 def test_new_stations_and_absent_readings_get_finite_estimates(ensemble, unseen):
-    strangers = unseen.withColumns({"station_name": F.lit("new"), "signal": F.lit(None)}).drop("pm25", "noise")
+    renamed = unseen.withColumn("station_name", F.concat(F.lit("new "), "station_name"))
+    strangers = renamed.withColumn("signal", F.lit(None)).drop("pm25", "noise")
     assert np.isfinite(ensemble.predict(strangers, []).toPandas()).all(axis=None)
 
 

@@ -13,12 +13,13 @@ from hazegrid.operators.clip import clip_to_polygon
 from hazegrid.operators.daily import daily_aod
 from hazegrid.operators.interpolation import interpolate_to_points, interpolate_to_stations
 from hazegrid.operators.nearest import nearest_node
-from hazegrid.operators.radius import idw_to_stations, radius_join
+from hazegrid.operators.radius import idw_from_observations, idw_to_stations, radius_join
 from hazegrid.sources.boundary import read_boundary
 from tests.build import day, plan_of, rows_of
 
 EVERYWHERE = Box(-20, 20, -20, 20)
 STATIONS = "station_name string, latitude double, longitude double"
+SCANS = "obs_time timestamp_ntz, latitude double, longitude double, aod double"
 POINTS = "latitude double, longitude double, obs_date date"
 NODES = "lat_round double, lon_round double, obs_date date, a double, b double"
 
@@ -60,8 +61,7 @@ def test_clipping_to_overlapping_polygons_with_a_hole_matches_brute_force(spark,
 def test_a_pixel_day_needs_two_usable_retrievals(spark):
     seen = [(5, 10.0, 0.2), (9, 10.0001, 0.4), (14, 10.0, 0.9), (15, 10.0, 0.5), (9, 10.0, 3.01), (9, 11.0, 0.5)]
     rows = [(datetime(2024, 1, 1, hour, 59), latitude, 70.0, aod) for hour, latitude, aod in seen]
-    schema = "obs_time timestamp_ntz, latitude double, longitude double, aod double"
-    daily = daily_aod(spark.createDataFrame(rows, schema))
+    daily = daily_aod(spark.createDataFrame(rows, SCANS))
     assert rows_of(daily) == [pytest.approx((10, 70, day(0), 0.5, 0.9, math.sqrt(0.13), 0.65, 3, 3 / 7))]
 
 
@@ -78,6 +78,13 @@ def test_nearer_pixels_weigh_more_and_unmatched_days_are_listed(spark):
     ]
 
 
+def test_remote_pixels_still_decide_which_days_are_listed(spark):
+    seen = [(1, 10.0), (1, 10.0), (2, 30.0), (2, 30.0), (3, 10.0), (3, 30.0)]
+    scans = spark.createDataFrame([(datetime(2024, 1, n, 9), latitude, 70.0, 0.5) for n, latitude in seen], SCANS)
+    matched = idw_from_observations(scans, spark.createDataFrame([("s", 10.0, 70.0)], STATIONS))
+    assert rows_of(matched, "obs_date", "n_pixels") == [(day(0), 1), (day(1), 0)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_salted_radius_join_finds_exactly_the_near_pairs(spark):
     random = np.random.default_rng(2)

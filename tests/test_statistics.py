@@ -24,6 +24,10 @@ def test_metrics_of_a_known_case_and_of_constant_readings(spark):
     ]
 
 
+def test_residuals_are_readings_minus_predictions(spark):
+    assert rows_of(metrics.residual_summary(pairs_of(spark, m=[(10, 9), (10, 5)]), ["model"])) == [("m", 3, 2)]
+
+
 def test_bands_may_close_on_the_right_and_empty_ones_are_listed(spark):
     banded = metrics.error_by_bin(pairs_of(spark, m=[(0, 9), (25, 27), (26, 22)]), ["model"], [0, 25, 50, 75], "right")
     assert rows_of(banded, "band_low", "n_rows", "mae") == [(0, 1, 2), (25, 1, 4), (50, 0, None)]
@@ -47,8 +51,8 @@ def test_bad_scores_earn_no_weight():
     assert blend.weights_from_scores({"a": None, "b": -1.0}) == {"a": 0.5, "b": 0.5}
 
 
-@pytest.mark.parametrize("floored", [True, False])
-def test_the_blend_search_matches_trying_every_candidate(spark, floored):
+@pytest.mark.parametrize(("floored", "total_parts"), [(True, None), (False, None), (False, 7)])
+def test_the_blend_search_matches_trying_every_candidate(spark, floored, total_parts):
     random = np.random.default_rng(10)
     actual = random.exponential(5, 300)
     predicted = actual[:, None] + random.normal([-4, 2, 0], [3, 6, 9], (300, 3))
@@ -58,9 +62,10 @@ def test_the_blend_search_matches_trying_every_candidate(spark, floored):
         blended = predicted @ parts / sum(parts)
         return 1 - np.mean(((np.maximum(blended, 0) if floored else blended) - actual) ** 2) / actual.var()
 
-    best = max(filter(any, product(range(6), repeat=3)), key=lambda parts: round(r2(parts), 12))
+    allowed = (parts for parts in product(range(6), repeat=3) if any(parts) and total_parts in (None, sum(parts)))
+    best = max(allowed, key=lambda parts: round(r2(parts), 12))
     rows = spark.createDataFrame(pa.table(columns)).repartition(3)
-    found = blend.search_blend(rows, "abc", ["set"], steps=5, floored=floored)
+    found = blend.search_blend(rows, "abc", ["set"], steps=5, total_parts=total_parts, floored=floored)
     assert rows_of(found) == [pytest.approx(("s", 300, *np.divide(best, sum(best)), r2(best)))]
 
 
