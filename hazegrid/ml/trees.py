@@ -21,6 +21,7 @@ TreeModel = RandomForestRegressionModel | GBTRegressionModel
 # Fitting makes thousands of short passes, so a task needs enough rows to be worth starting.
 _LEAST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 500_000
+_SHALLOW_DEPTH = 8
 
 
 @contextmanager
@@ -53,8 +54,9 @@ def _tree_settings(preset: Preset) -> dict:
 
 
 def fit_random_forest(train: DataFrame, preset: Forest) -> RandomForestRegressionModel:
-    """Fit a forest."""
-    return RandomForestRegressor(numTrees=preset.trees, **_tree_settings(preset)).fit(train)
+    """Fit a forest. In a deep one each row remembers its node, so that the trees need not travel with every task."""
+    settings = {"numTrees": preset.trees, "cacheNodeIds": preset.depth > _SHALLOW_DEPTH}
+    return RandomForestRegressor(**settings, **_tree_settings(preset)).fit(train)
 
 
 def fit_boosted_trees(train: DataFrame, preset: Boosting) -> GBTRegressionModel:

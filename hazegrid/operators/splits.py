@@ -63,6 +63,15 @@ def earliest(ordered: Numbered, share: float) -> Numbered:
     return Numbered(ordered.rows.where(F.col("row_no") < n_rows), n_rows)
 
 
+def is_among_earliest(df: DataFrame, share: float) -> Column:
+    """Whether a station-day is in the first ``share`` of ``df``. Only the keys are sorted to find the cut."""
+    keys, n_rows = in_time_order(df.select(DATE, STATION))
+    cut = keys.where(F.col("row_no") == rows_before(n_rows, share)).first()
+    if cut is None:
+        return F.lit(True)
+    return (F.col(DATE) < cut[DATE]) | ((F.col(DATE) == cut[DATE]) & (F.col(STATION) < cut[STATION]))
+
+
 class Fold(NamedTuple):
     """A fold that trains on the first ``n_train`` rows and tests the ``n_test`` rows after them."""
 

@@ -21,6 +21,7 @@ from hazegrid.plans.datasets import TrainingTables
 from hazegrid.plans.matching import harmonize
 from hazegrid.sources.inputs import files_version, read_table
 from hazegrid.storage import files
+from hazegrid.storage.scratch import materialize
 from hazegrid.storage.workspace import Workspace, fingerprint
 
 FITTED_SHARE = 0.8
@@ -39,11 +40,14 @@ class DateSplit:
         self.split_date = split_date
         self.features = {"no_lags": datasets.ensemble_features(base), "with_lags": datasets.ensemble_features(lagged)}
         refilled = datasets.build_lag_features(lagged, fit_on=F.col(DATE) < split_date)
-        self.rows = splits.label_by_date(splits.in_time_order(refilled).rows, split_date)
+        self.rows = splits.label_by_date(materialize(refilled), split_date)
         self.train, self.test = (self.rows.where(splits.in_split(name)) for name in ("train", "test"))
-        self.n_train = self.train.count()
-        self.preparation = Preparation.fit(self.train, self.features["with_lags"])
-        is_fitted = F.col("row_no") < splits.rows_before(self.n_train, FITTED_SHARE)
+        steps = {
+            "count": self.train.count,
+            "prepare": lambda: Preparation.fit(self.train, self.features["with_lags"]),
+            "hold out": lambda: splits.is_among_earliest(self.train, FITTED_SHARE),
+        }
+        self.n_train, self.preparation, is_fitted = run_together(lagged.sparkSession, steps).values()
         self.fitted, self.held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
 
     def fit(self, feature_set: str, presets: Mapping[str, Preset]) -> Ensemble:

@@ -60,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized within a block when it ends, so that a stream does not pile them up."""
+    """Remove the tables materialized within a block when it ends, so that long runs do not pile them up."""
     made: list[files.TemporaryFolder] = []
     token = _scope.set(made)
     try:

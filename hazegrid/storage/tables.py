@@ -27,9 +27,9 @@ def table_of(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFr
     return spark.createDataFrame(pa.table(dict(zip(schema.names, map(list, zip(*rows))))), schema).coalesce(1)
 
 
-def cluster_by(df: DataFrame, column: str) -> DataFrame:
-    """Bring each value's rows together so that its folder gets few files; a hot value is split over tasks."""
-    return df.hint("rebalance", column)
+def cluster_by(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring each key's rows together so that its folder gets few files; a hot key is split over tasks."""
+    return df.hint("rebalance", *columns)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -70,6 +70,8 @@ class DatedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Load the table from scratch. ``rows`` are written as they are laid out; see ``cluster_by``."""
+        if files.exists(self.spark, self._revision_marker):
+            files.write_json(self.spark, self._revision_marker, "obsolete")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(self.partition_by).parquet(self.path)
         files.write_json(self.spark, self._created_marker, self.schema.names)

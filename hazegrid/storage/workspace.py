@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hazegrid import __version__
 from hazegrid.storage import files, tables
-from hazegrid.storage.scratch import shared_folder
+from hazegrid.storage.scratch import scratch_scope, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +65,7 @@ class Workspace:
         if finished and finished["version"] == version:
             log.info("%s: already built", name)
             return self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))
-        stored = self.write(name, build())
+        with scratch_scope():
+            stored = self.write(name, build())
         files.write_json(self.spark, marker, {"version": version, "schema": stored.schema.jsonValue()})
         return stored
