@@ -65,7 +65,7 @@ def score_with_saved_bundle(
     if bundle_dir:
         ensemble = Bundle(spark, bundle_dir).load()
     else:
-        ensemble = Bundle(spark, workspace.path("models", "scoring")).load_or_fit(fit, fingerprint(split_date, size))
+        ensemble = Bundle(spark, workspace.claim("models/scoring")).load_or_fit(fit, fingerprint(split_date, size))
     return workspace.write("scored_station_days", ensemble.predict(panel.where(~is_past), [*PANEL_KEY, TARGET]))
 
 
@@ -85,7 +85,7 @@ def estimate_pm25_map(
         forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
         return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES), forest, floor="blend")
 
-    bundle = Bundle(spark, workspace.path("models", "map"))
+    bundle = Bundle(spark, workspace.claim("models/map"))
     pixels = sources.aod_daily.withColumnsRenamed(dict(zip(GRID_POSITION, POSITION)))
     steps = {
         "model": lambda: bundle.load_or_fit(fit, fingerprint(sources.version, size)),

@@ -1,6 +1,7 @@
 """The main models: four tree ensembles each for estimating with and without a station's PM2.5 history."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,7 @@ from hazegrid.ml.ensemble import Ensemble, importance_table
 from hazegrid.ml.preparation import Preparation
 from hazegrid.ml.presets import COMPACT, MAIN_ENSEMBLE, ModelSize, Preset
 from hazegrid.operators import datasets, metrics, splits
+from hazegrid.operators.baselines import Baselines
 from hazegrid.operators.filters import drop_missing
 from hazegrid.operators.joins import union_parts
 from hazegrid.operators.stations import current_readings
@@ -30,7 +32,7 @@ _EXPLAINED_MEMBERS = ("rf", "xgb")
 
 
 class DateSplit:
-    """The base and lag tables divided at a date, with nothing learned from the rows after it.
+    """The base and lag tables divided at a date, with the latest fifth of the training rows held out.
 
     The stored tables hold station levels and lag fills from all rows; here both are redone from the
     training rows. The lag table has the base table's rows and columns, so one copy serves both.
@@ -42,40 +44,44 @@ class DateSplit:
         refilled = datasets.build_lag_features(lagged, fit_on=F.col(DATE) < split_date)
         self.rows = splits.label_by_date(materialize(refilled), split_date)
         self.train, self.test = (self.rows.where(splits.in_split(name)) for name in ("train", "test"))
+        is_fitted = splits.is_among_earliest(self.train, FITTED_SHARE)
+        self.fitted, self.held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
         steps = {
             "count": self.train.count,
-            "prepare": lambda: Preparation.fit(self.train, self.features["with_lags"]),
-            "hold out": lambda: splits.is_among_earliest(self.train, FITTED_SHARE),
+            "preparation": lambda: Preparation.fit(self.train, self.features["with_lags"]),
+            "levels": lambda: Baselines.fit(self.fitted),
         }
-        self.n_train, self.preparation, is_fitted = run_together(lagged.sparkSession, steps).values()
-        self.fitted, self.held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
+        self.n_train, self.preparation, self._fitted_levels = run_together(lagged.sparkSession, steps).values()
 
     def fit(self, feature_set: str, presets: Mapping[str, Preset]) -> Ensemble:
-        """Fit on the earlier training rows; their latest fifth decides when to stop and how to weight."""
+        """Fit on the earlier training rows and let the held-out ones decide when to stop and how to weight.
+
+        The station levels take in the held-out rows only afterwards, or those would reward overfitting.
+        """
         preparation = self.preparation.only(self.features[feature_set])
-        return Ensemble.fit(self.fitted, preparation, presets, self.held_out).weighted_by_r2(self.held_out)
+        before_holdout = replace(preparation, baselines=self._fitted_levels)
+        tuned = Ensemble.fit(self.fitted, before_holdout, presets, self.held_out).weighted_by_r2(self.held_out)
+        return replace(tuned, preparation=preparation)
 
 
 class _MainModels:
-    """Both ensembles as saved in a workspace; they are fitted first unless an earlier run has done so."""
+    """Both ensembles as saved in a workspace; they are fitted first unless a run on the same tables has done so."""
 
-    def __init__(self, workspace: Workspace, tables_dir: str, split_date: date, size: ModelSize):
-        spark, paths = workspace.spark, [files.join(tables_dir, name) for name in ("base_dataset", "lag_dataset")]
+    def __init__(self, split: DateSplit, size: ModelSize, tables_version: str, workspace: Workspace):
+        self.split = split
         self.workspace = workspace
-        self.split = DateSplit(*(read_table(spark, path) for path in paths), split_date)
-        self.version = fingerprint(files_version(spark, paths), split_date, size)
+        self.version = fingerprint(tables_version, split.split_date, size)
 
         def saved(feature_set: str) -> Ensemble:
-            bundle = Bundle(spark, workspace.path("models", feature_set))
-            return bundle.load_or_fit(lambda: self.split.fit(feature_set, size.limit(MAIN_ENSEMBLE)), self.version)
+            bundle = Bundle(workspace.spark, workspace.claim(f"models/{feature_set}"))
+            return bundle.load_or_fit(lambda: split.fit(feature_set, size.limit(MAIN_ENSEMBLE)), self.version)
 
-        self.ensembles = run_together(spark, {name: partial(saved, name) for name in self.split.features})
+        self.ensembles = run_together(workspace.spark, {name: partial(saved, name) for name in split.features})
 
     @classmethod
     def of(cls, tables: TrainingTables, split_date: date, size: ModelSize) -> "_MainModels":
         """The models of a panel, whose feature tables are stored first if need be."""
-        tables.workspace.report("features", features=datasets.ensemble_features(tables.lagged))
-        return cls(tables.workspace, tables.workspace.root, split_date, size)
+        return cls(DateSplit(tables.base, tables.lagged, split_date), size, tables.version, tables.workspace)
 
     def store_predictions(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
         """A table of what both ensembles predict for ``rows``, with their keys, readings and ``extra`` columns."""
@@ -170,7 +176,9 @@ def train_from_stored_tables(
     size: ModelSize = COMPACT,
 ) -> DataFrame:
     """Train and save the eight models from a folder with ``base_dataset`` and ``lag_dataset``; compare their R²."""
-    return _gain_from_history(_MainModels(Workspace(spark, output_dir), input_dir, split_date, size))
+    paths = [files.join(input_dir, name) for name in ("base_dataset", "lag_dataset")]
+    split = DateSplit(*(read_table(spark, path) for path in paths), split_date)
+    return _gain_from_history(_MainModels(split, size, files_version(spark, paths), Workspace(spark, output_dir)))
 
 
 def train_and_save_models(

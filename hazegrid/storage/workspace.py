@@ -37,17 +37,26 @@ class Workspace:
         """Where a table or file of this workspace lies."""
         return files.join(self.root, *names)
 
+    def claim(self, name: str) -> str:
+        """The path of a table that may be replaced. Whatever hazegrid has not put there itself may not."""
+        path, record = self.path(name), self.path("_claims", f"{name}.json")
+        if not files.exists(self.spark, record):
+            if files.exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by hazegrid and will not be replaced")
+            files.write_json(self.spark, record, name)
+        return path
+
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a Parquet table and return its stored rows."""
-        return tables.write_table(df, self.path(name), partition_by)
+        return tables.write_table(df, self.claim(name), partition_by)
 
     def write_csv(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a CSV table and return its stored rows."""
-        return tables.write_csv(df, self.path(name))
+        return tables.write_csv(df, self.claim(name))
 
     def dated_table(self, name: str, schema: StructType, partition_by: str) -> tables.DatedTable:
         """Open a table that later runs revise instead of replacing."""
-        return tables.DatedTable(self.spark, self.path(name), schema, partition_by)
+        return tables.DatedTable(self.spark, self.claim(name), schema, partition_by)
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as ``reports/<name>.json``."""
@@ -57,15 +66,18 @@ class Workspace:
     def stage(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table ``name``, built first unless an earlier run finished it for this ``version``.
 
-        The marker is written last and lies inside the table's folder, so a half-written table has
-        none, and one built from other inputs or parameters has another version.
+        The marker is written last and lies inside the table's folder, so a half-written table has none.
+        One built from other inputs has another version, and one that has lost files another count.
         """
         marker = self.path(name, "_STAGE")
         finished = self.resume and files.read_json(self.spark, marker)
         if finished and finished["version"] == version:
-            log.info("%s: already built", name)
-            return self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))
+            stored = self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))
+            if len(stored.inputFiles()) == finished["n_files"]:
+                log.info("%s: already built", name)
+                return stored
         with scratch_scope():
             stored = self.write(name, build())
-        files.write_json(self.spark, marker, {"version": version, "schema": stored.schema.jsonValue()})
+        contents = {"version": version, "n_files": len(stored.inputFiles()), "schema": stored.schema.jsonValue()}
+        files.write_json(self.spark, marker, contents)
         return stored

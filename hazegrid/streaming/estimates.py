@@ -43,7 +43,7 @@ def stream_score_station_days(
         forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
         return Ensemble.fit(train, Preparation.fit(train, PLAIN_FEATURES), forest, floor="blend")
 
-    model = Bundle(spark, workspace.path("models", "live")).load_or_fit(fit)
+    model = Bundle(spark, workspace.claim("models/live")).load_or_fit(fit)
     table = workspace.dated_table("live_estimates", _STORED, MONTH_START)
 
     def apply_batch(batch: DataFrame, _: int) -> None:

@@ -212,15 +212,15 @@ def test_the_latest_delivery_replaces_archived_pixels_and_other_days_stay(spark,
         for time, longitude in [(scan, 70.0), (scan, 70.0), (scan, 71.0), (old_scan, 70.0), (old_scan, 70.0)]
     ]
     pixel = {"latitude": [10.0], "longitude": [70.0]}
-    deliver(tmp_path, "aod_obs", history)
-    folder = deliver(tmp_path, "aod_granules", [granule("z/C_01JAN2025_0545_A.h5", aod=[2.0], **pixel)])
-    archive.upsert_aod_archive(spark, folder, tmp_path / "out")
+    first, second = (deliver(tmp_path / name, "aod_obs", history) for name in ("first", "second"))
+    deliver(tmp_path / "first", "aod_granules", [granule("z/C_01JAN2025_0545_A.h5", aod=[2.0], **pixel)])
+    archive.upsert_aod_archive(spark, first, tmp_path / "out")
     untouched = file_times(tmp_path / "out/aod_archive/scan_date=2024-01-01")
 
     resent = granule("a/C_01JAN2025_0545_A.h5", aod=[-999.0], arrived_at=datetime(2025, 2, 1), **pixel)
-    deliver(tmp_path, "aod_granules", [resent])
+    deliver(tmp_path / "second", "aod_granules", [resent])
     expected = [(old_scan, 70, 0.5, None)] * 2 + [(scan, 70, None, resent["path"]), (scan, 71, 0.5, None)]
-    for _ in range(2):
+    for folder in (second, second, first):
         merged = archive.upsert_aod_archive(spark, folder, tmp_path / "out")
         assert rows_of(merged, "obs_time", "longitude", "aod", "path") == expected
     assert untouched and untouched == file_times(tmp_path / "out/aod_archive/scan_date=2024-01-01")

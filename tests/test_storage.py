@@ -46,13 +46,23 @@ def test_a_half_written_first_load_is_not_trusted(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(rows)
 
 
-def test_a_stage_is_rebuilt_only_if_unfinished_or_outdated(spark, tmp_path):
+def test_a_stage_is_rebuilt_only_if_unfinished_outdated_or_damaged(spark, tmp_path):
     workspace = Workspace(spark, tmp_path)
     assert workspace.stage("numbers", "v1", lambda: spark.range(1)).count() == 1
     assert workspace.stage("numbers", "v1", lambda: spark.range(2)).count() == 1
     assert workspace.stage("numbers", "v2", lambda: spark.range(3)).count() == 3
     (tmp_path / "numbers/_STAGE").write_text('{"version": "v')
     assert workspace.stage("numbers", "v2", lambda: spark.range(4)).count() == 4
+    next((tmp_path / "numbers").glob("part-*")).unlink()
+    assert workspace.stage("numbers", "v2", lambda: spark.range(5)).count() == 5
+
+
+def test_a_folder_that_someone_else_wrote_is_never_replaced(spark, tiny_dir, tmp_path):
+    (tmp_path / "aod_clean").mkdir()
+    (tmp_path / "aod_clean/notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        grids.clean_aod_obs(spark, tiny_dir, tmp_path)
+    assert (tmp_path / "aod_clean/notes.txt").read_text() == "mine"
 
 
 def test_merging_resumes_after_a_stop_and_notices_new_input(spark, tiny_dir, tmp_path):
