@@ -1,4 +1,4 @@
-"""Fitting forests and boosted trees on rows with ``features`` and a ``label``."""
+"""Fitting forests and boosted trees on rows with ``features``, a ``label`` and a ``weight``."""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
@@ -38,8 +38,8 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     n_worthwhile = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     n_tasks = max(n_worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    laid_out = examples.repartition(n_tasks, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY, "label")
-    with cached(laid_out.select("features", "label")) as rows:
+    laid_out = examples.repartition(n_tasks, *PANEL_KEY, "label").sortWithinPartitions(*PANEL_KEY, "label")
+    with cached(laid_out.drop(*PANEL_KEY)) as rows:
         yield rows
 
 
@@ -49,6 +49,7 @@ def _tree_settings(preset: Preset) -> dict:
         "maxBins": preset.max_bins,
         "minInstancesPerNode": preset.min_leaf,
         "featureSubsetStrategy": str(float(preset.feature_share)),
+        "weightCol": "weight",
         "seed": SEED,
     }
 

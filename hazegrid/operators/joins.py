@@ -1,4 +1,4 @@
-"""Equi-joins and unions of station-level tables."""
+"""Lookups, unions and choosing among rows of the same key."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.domain import PANEL_KEY
 from hazegrid.storage.scratch import measure
 
 
@@ -22,11 +21,6 @@ def attach_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return join_groups(df, measure(lookup).join_side, keys, how)
 
 
-def merge_sources(ground: DataFrame, aerosol: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every ground reading with the aerosol and weather of its station and day, or nulls."""
-    return ground.join(aerosol, list(PANEL_KEY), "left").join(weather, list(PANEL_KEY), "left")
-
-
 def union_parts(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda whole, part: whole.unionByName(part), parts)

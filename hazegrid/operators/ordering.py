@@ -47,9 +47,9 @@ def descending(value: Column | str) -> Column:
 
 
 def ordered_head(df: DataFrame, order: Sequence[Column | str], n: int, rank: str = "rank") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their ``rank`` from 1. Only those ``n`` reach the window."""
-    head = df.orderBy(*order).limit(n)
-    return head.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    """The first ``n`` rows in ``order`` with their ``rank`` from 1. Only those ``n`` come together in one task."""
+    head = df.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return head.select((F.monotonically_increasing_id() + 1).cast("int").alias(rank), "*")
 
 
 def sample_n(df: DataFrame, key: Sequence[str], n: int, seed: int = SEED) -> DataFrame:

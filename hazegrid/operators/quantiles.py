@@ -1,7 +1,7 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task. Here no task ever sorts more
-than ``VALUES_PER_TASK`` of a group. A larger one is counted in buckets, a running total shows which
+than ``skew.ROWS_PER_TASK`` of a group. A larger one is counted in buckets, a running total shows which
 bucket holds the wanted rank, and only that bucket is examined further, until it is small enough.
 
 Values must be finite or null. Inputs are scanned more than once, so materialize costly ones first.
@@ -12,26 +12,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazegrid.domain import SEED
 from hazegrid.functions.missing import or_else
+from hazegrid.operators import skew
 from hazegrid.operators.columns import name_columns, to_long
 from hazegrid.operators.joins import join_groups
 from hazegrid.storage.scratch import materialize, measure
 
 Quantiles = Mapping[str, float]
 
-VALUES_PER_TASK = 200_000
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
 _BUCKETS_PER_OCTAVE = 64
 _BUCKETS_PER_REFINEMENT = 4096
-# Rows of a group of VALUES_PER_TASK that the probe for large groups expects to see.
-_PROBES_PER_LARGE_GROUP = 64
-
-
-def _fits_one_task(df: DataFrame) -> bool:
-    """Whether there are at most ``VALUES_PER_TASK`` rows; the scan stops as soon as it has seen more."""
-    return df.offset(VALUES_PER_TASK).isEmpty()
 
 
 def _interpolate(below: Column, above: Column, place: Column) -> Column:
@@ -109,7 +101,7 @@ class _RankSearch:
         return self._candidates().groupBy(*self._target).agg(at_rank.alias("_value")).unionByName(known)
 
     def _is_crowded(self) -> bool:
-        return not self._targets.rows.where(self._is_mixed & (F.col("_size") > VALUES_PER_TASK)).isEmpty()
+        return not self._targets.rows.where(self._is_mixed & (F.col("_size") > skew.ROWS_PER_TASK)).isEmpty()
 
     def _candidates(self) -> DataFrame:
         same_bucket = join_groups(self._values, self._targets.join_side.where(self._is_mixed), self._bucket)
@@ -144,34 +136,25 @@ def exact_quantiles(
     Without ``also``, groups that have no values are left out.
     """
     rows = df if also else df.where(F.col(column).isNotNull())
-    return (_by_sorting if _fits_one_task(df) else _by_narrowing)(rows, column, quantiles, by, also)
+    return (_by_sorting if skew.fits_one_task(df) else _by_narrowing)(rows, column, quantiles, by, also)
 
 
 def small_group_quantiles(
     df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]
 ) -> DataFrame:
-    """The same for very many groups of which nearly all are tiny, such as pixel-days.
-
-    A cheap probe looks for the few groups that are too large to sort, and only those are narrowed.
-    The probe merely picks the route: both use every row and give the same result.
-    """
-    probe_share = min(_PROBES_PER_LARGE_GROUP / VALUES_PER_TASK, 1.0)
-    probed = df.sample(probe_share, SEED).groupBy(*by).count()
-    large = measure(probed.where(F.col("count") > probe_share * VALUES_PER_TASK / 2).select(*by))
-    if large.n_rows == 0:
+    """The same for very many groups of which nearly all are tiny, such as pixel-days; only hot ones are narrowed."""
+    split = skew.split_hot_keys(df, by)
+    if split is None:
         return _by_sorting(df, column, quantiles, by, also)
-    small_rows = join_groups(df, large.join_side, by, "left_anti")
-    large_rows = materialize(join_groups(df, large.join_side, by, "left_semi"))
-    return _by_sorting(small_rows, column, quantiles, by, also).unionByName(
-        _by_narrowing(large_rows, column, quantiles, by, also)
-    )
+    ordinary = _by_sorting(split.ordinary, column, quantiles, by, also)
+    return ordinary.unionByName(_by_narrowing(materialize(split.hot), column, quantiles, by, also))
 
 
 def quantiles_by_column(
     df: DataFrame, columns: Sequence[str], quantiles: Quantiles, by: Sequence[str] = ()
 ) -> DataFrame:
     """The quantiles of several columns at once: one row per ``column`` and group that has values."""
-    method = _by_sorting if _fits_one_task(df) else _by_narrowing
+    method = _by_sorting if skew.fits_one_task(df) else _by_narrowing
     values = to_long(df, by, columns).where(F.col("value").isNotNull())
     return name_columns(method(values, "value", quantiles, ["column_no", *by], ()), columns, "column")
 

@@ -81,7 +81,9 @@ def estimate_pm25_map(
     sources = harmonize(spark, input_dir, workspace)
 
     def fit() -> Ensemble:
-        train = _with_map_features(drop_missing(sources.merged, [TARGET, "aod_mean"]))
+        # Copies of a reading become one weighted row, so that they cannot crowd a task.
+        readings = drop_missing(sources.merged, [TARGET, "aod_mean"]).drop("received_at")
+        train = _with_map_features(materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("weight"))))
         forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
         return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES), forest, floor="blend")
 

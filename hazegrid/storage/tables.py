@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazegrid.storage import files
-from hazegrid.storage.scratch import materialize
+from hazegrid.storage.scratch import materialize, measure
 
 # RFC 4180 quoting, with white space kept as it is.
 CSV_DIALECT = {
@@ -111,8 +111,10 @@ class DatedTable:
 
 
 def _replace(stored: DataFrame, changes: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """A small change leaves the stored rows unshuffled; for a large one, Spark splits the join's hot keys."""
     identity = F.struct(*key).alias("_key")
-    kept = stored.select("*", identity).join(changes.select(identity).distinct(), "_key", "left_anti")
+    changed_keys = measure(changes.select(identity).distinct()).join_side
+    kept = stored.select("*", identity).join(changed_keys, "_key", "left_anti")
     return kept.drop("_key").unionByName(changes)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hazegrid.operators import quantiles
+from hazegrid.operators import skew
 from hazegrid.session import local_session
 from hazegrid.storage import scratch
 
@@ -41,7 +41,7 @@ def sample_dir() -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Nothing may be broadcast, hardly any group may be sorted in one task, and partitions are not merged."""
-    monkeypatch.setattr(quantiles, "VALUES_PER_TASK", 6)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 6)
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", -1)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
