@@ -17,7 +17,7 @@ _PER_MODEL = ("feature_set", "model")
 
 
 class EvaluationReport:
-    """The report on a prediction log with finite numbers. Each method gives the table of its name."""
+    """The report on a prediction log with finite numbers. ``TABLES`` are the methods that get published."""
 
     TABLES = (
         "regression_metrics",
@@ -38,38 +38,50 @@ class EvaluationReport:
         self.test_pairs = metrics.prediction_pairs(log.where(in_split("test")), models)
 
     def regression_metrics(self) -> DataFrame:
+        """Five measures of accuracy for every split."""
         return metrics.accuracy(self.pairs, [*_PER_MODEL, SPLIT])
 
     def overfit_report(self) -> DataFrame:
+        """Training against test accuracy, with negative predictions counted as 0."""
         floored = self.pairs.withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
         return metrics.overfit_gaps(floored, _PER_MODEL)
 
     def sliced_r2(self) -> DataFrame:
+        """Test R² by season and by sky."""
         return metrics.r2_by_slice(self.test_pairs, _PER_MODEL)
 
     def bias_by_quintile(self) -> DataFrame:
+        """Test bias in each fifth of the readings."""
         return metrics.bias_by_quantile(self.test_pairs, _PER_MODEL)
 
     def error_by_band(self) -> DataFrame:
+        """Test error in each of the ``CONCENTRATION_BANDS``."""
         return metrics.error_by_bin(self.test_pairs, _PER_MODEL, CONCENTRATION_BANDS)
 
     def compare_feature_sets(self) -> DataFrame:
+        """Test accuracy without and with PM2.5 history."""
         return metrics.compare_experiments(self.test_pairs, ["model"], "feature_set", "no_lags", "with_lags")
 
     def model_scorecard(self) -> DataFrame:
+        """Test metrics on a common scale."""
         return metrics.scorecard(self.test_pairs, ["feature_set"])
 
     def daily_actual_vs_predicted(self) -> DataFrame:
+        """The mean reading and prediction of each test day."""
         return metrics.daily_means(self.test_pairs, _PER_MODEL)
 
     def residual_histogram(self) -> DataFrame:
+        """Test residuals in 60 bins."""
         return distributions.histogram(metrics.with_residual(self.test_pairs), "residual", _PER_MODEL)
 
     def residual_density(self) -> DataFrame:
+        """The density of the test residuals at 300 points."""
         return distributions.kernel_density(metrics.with_residual(self.test_pairs), "residual", _PER_MODEL)
 
     def smoothed_residuals(self) -> DataFrame:
+        """The moving mean of the test residuals along the predictions."""
         return metrics.residual_trend(self.test_pairs, _PER_MODEL)
 
     def calibration_lines(self) -> DataFrame:
+        """The line of the test predictions on the readings."""
         return fit_lines(self.test_pairs, TARGET, "prediction", _PER_MODEL)

@@ -22,7 +22,7 @@ RAIN_BINS = (0.0, 0.5, 2.0, 5.0, 10.0, 50.0, 200.0)
 
 
 class ExplorationReport:
-    """The report on a panel with one row per station and day. Each method gives the table of its name."""
+    """The report on a panel with one row per station and day. ``TABLES`` are the methods that get published."""
 
     TABLES = (
         "linear_fits",
@@ -47,30 +47,38 @@ class ExplorationReport:
         return materialize(drop_missing(self.panel, [TARGET]).select(TARGET, *columns))
 
     def linear_fits(self) -> DataFrame:
+        """The line of PM2.5 on each of the ``MEASURES``."""
         return correlation.linear_fit(mask_cloudy(self.panel), MEASURES)
 
     def correlation_matrix(self) -> DataFrame:
+        """Correlations among PM2.5 and those ``MEASURES`` that are not mostly missing."""
         dense = profile.drop_sparse_columns(materialize(mask_cloudy(self.panel).select(TARGET, *MEASURES)))
         return correlation.pairwise_correlations(dense, dense.columns)
 
     def top_correlated_features(self) -> DataFrame:
+        """The features of the lag table that follow PM2.5 most closely before the split date."""
         table = materialize(datasets.build_lag_features(datasets.build_base_features(self.panel)))
         return correlation.top_correlated(table.where(F.col(DATE) < SPLIT_DATE), datasets.ensemble_features(table))
 
     def autocorrelation_profile(self) -> DataFrame:
+        """The correlation of PM2.5 with its own past."""
         return correlation.history_correlations(self.panel)
 
     def monthly_box_stats(self) -> DataFrame:
+        """A box plot of PM2.5 per calendar month."""
         return distributions.box_stats(self._readings(F.month(DATE).alias("month")), TARGET, ["month"])
 
     def yearly_box_stats(self) -> DataFrame:
+        """A box plot of PM2.5 per year."""
         return distributions.box_stats(self._readings(F.year(DATE).alias("year")), TARGET, ["year"])
 
     def seasonal_pm25_density(self) -> DataFrame:
+        """The density of PM2.5 per season, with September in the monsoon."""
         readings = self._readings(season_label(F.month(DATE), RAIN_SEASONS).alias("season"))
         return distributions.kernel_density(readings, TARGET, ["season"])
 
     def panel_histograms(self) -> DataFrame:
+        """Histograms of PM2.5 on several kinds of day, and of clear-day AOD."""
         pm25, aod = F.col(TARGET), F.col("aod_mean")
         stagnant = flag(is_stagnant()).alias("stagnant")
         days = materialize(rain_washout(self.panel).select(pm25, aod, "post_rain1", stagnant))
@@ -89,25 +97,32 @@ class ExplorationReport:
         return name_columns(counted, list(populations), "population")
 
     def hexbin_counts(self) -> DataFrame:
+        """PM2.5 against each of the ``HEXBIN_MEASURES``."""
         return distributions.hexbin_counts(self.panel, HEXBIN_MEASURES, TARGET)
 
     def rain_washout_medians(self) -> DataFrame:
+        """Median PM2.5 in the ``RAIN_BINS``; rain is taken at six decimals so that sums fall on their edges."""
         rain = rain_washout(self.panel).select(F.round("rain_3day", 6).alias("rain"), TARGET)
         return distributions.binned_median(materialize(rain), "rain", TARGET, RAIN_BINS)
 
     def aod_missing_by_month(self) -> DataFrame:
+        """The share of cloudy station-days per calendar month."""
         return profile.missing_rate_by(self.panel, AOD_VALUES, [F.month(DATE).alias("month")])
 
     def quality_tier_summary(self) -> DataFrame:
+        """The stations in each tier of satellite reliability."""
         return cloud.tier_summary(cloud.station_quality(self.panel))
 
     def top_polluted_stations(self) -> DataFrame:
+        """The most polluted stations in detail."""
         return ranking.top_stations(self.panel)
 
     def rank_stations(self) -> DataFrame:
+        """All stations from the most to the least polluted."""
         return ranking.station_ranking(self.panel)
 
     def describe_pm25_by_stagnation(self) -> DataFrame:
+        """PM2.5 on stagnant days, other days and all days."""
         readings = self._readings(F.when(is_stagnant(), "stagnant").otherwise("other").alias("group_name"))
         grouped = readings.withColumn("group_name", F.explode(F.array("group_name", F.lit("all"))))
         return profile.describe_by(grouped, TARGET, ["group_name"]).drop("n_present")

@@ -42,8 +42,8 @@ class Measured(NamedTuple):
 
     @property
     def join_side(self) -> DataFrame:
-        """The rows, to be broadcast if they are small; otherwise a join with them shuffles."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows, to be broadcast if they are small and otherwise shuffled, however well their files compress."""
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
 
 def shared_folder(spark: SparkSession) -> str:

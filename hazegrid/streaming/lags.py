@@ -10,7 +10,7 @@ from hazegrid.operators.history import SHORT_HISTORY, SHORT_HISTORY_ROWS, short_
 from hazegrid.operators.joins import attach_lookup, latest_per_key
 from hazegrid.sources.inputs import read_arrivals
 from hazegrid.sources.schemas import DAY, NUMBER, TEXT, TIME, schema_of
-from hazegrid.storage.scratch import materialize, scratch_scope
+from hazegrid.storage.scratch import materialize, measure, scratch_scope
 from hazegrid.storage.tables import cluster_by
 from hazegrid.storage.workspace import Workspace
 from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
@@ -26,9 +26,25 @@ _STORED = schema_of(
 )
 
 
-def revised_history(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _rows_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored readings of the arriving stations, from at least seven rows before their earliest arrival.
+
+    Those normally reach back no further than the previous month. Older months are read only if some
+    station lacks them, being new or back after a long gap.
+    """
+    horizon = arrived.agg(F.add_months(month_start(F.min(DATE)), -1)).first()[0]
+    is_recent = F.col(MONTH_START) >= F.lit(horizon)
+    first_arrivals = arrived.groupBy(STATION).agg(F.min(DATE).alias("first_arrival"))
+    recent = attach_lookup(stored.where(is_recent), first_arrivals, [STATION], "inner")
+
+    n_earlier = recent.where(F.col(DATE) < F.col("first_arrival")).groupBy(STATION).count()
+    lacking = measure(first_arrivals.join(n_earlier.where(F.col("count") >= SHORT_HISTORY_ROWS), STATION, "left_anti"))
+    older = stored.where(~is_recent).join(lacking.join_side, STATION, "semi") if lacking.n_rows else stored.limit(0)
+    return recent.select(*_READING).unionByName(older.select(*_READING))
+
+
+def _revised_history(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows that new readings change: those that they win, and the seven after each that look back on it."""
-    known = attach_lookup(stored.select(*_READING), arrived.select(STATION).distinct(), [STATION], "left_semi")
     candidates = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
     current = latest_per_key(candidates, PANEL_KEY, ["received_at", TARGET])
     is_revised = F.max("is_new").over(timeline().rowsBetween(-SHORT_HISTORY_ROWS, 0))
@@ -48,7 +64,9 @@ def stream_ground_lags(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope():
-            revised = revised_history(table.read(), materialize(batch)).withColumn(MONTH_START, month_start(DATE))
+            arrived = materialize(batch)
+            known = _rows_around(table.read(), arrived) if table.exists() else arrived.limit(0)
+            revised = _revised_history(known, arrived).withColumn(MONTH_START, month_start(DATE))
             table.upsert(cluster_by(revised, MONTH_START), PANEL_KEY)
 
     readings = drop_missing(arrivals, _READING).select(*_READING)

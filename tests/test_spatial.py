@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from datetime import datetime
 from itertools import product
 
@@ -15,6 +16,7 @@ from hazegrid.operators.interpolation import interpolate_to_points, interpolate_
 from hazegrid.operators.nearest import nearest_node
 from hazegrid.operators.radius import idw_from_observations, idw_to_stations, radius_join
 from hazegrid.sources.boundary import read_boundary
+from hazegrid.storage.scratch import materialize_all
 from tests.build import day, plan_of, rows_of
 
 EVERYWHERE = Box(-20, 20, -20, 20)
@@ -106,6 +108,14 @@ def test_each_measure_falls_back_to_the_nearest_node_on_its_own(spark, method, a
     assert rows_of(weather, "station_name", "a", "b") == [pytest.approx(row) for row in expected]
 
 
+def test_station_days_are_shuffled_even_when_the_stations_are_few(spark):
+    nodes = [(y, x, day(number), 0.0, 0.0) for y, x, number in product((0.0, 1.0), (0.0, 1.0), range(50))]
+    grid, stations = materialize_all(
+        spark.createDataFrame(nodes, NODES), spark.createDataFrame([("s", 0.5, 0.5)], STATIONS)
+    )
+    assert re.search(r"SortMergeJoin \[obs_date#\d+, _row#", plan_of(interpolate_to_stations(grid, stations, ["a"])))
+
+
 def test_interpolation_reproduces_a_plane_on_an_uneven_lattice(spark):
     nodes = [(y, x, day(0), 3 * y - 2 * x + 1, 0.0) for y, x in product((0.0, 0.5, 2.0), (0.0, 0.31, 0.63, 2.0))]
     points = [(y, x, day(0)) for y, x in np.random.default_rng(3).uniform(0, 2, (50, 2)).tolist()]

@@ -104,7 +104,6 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_only_tables_within_the_limit_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 10)
     small, large = (spark.range(100).join(scratch.measure(spark.range(n)).join_side, "id") for n in (10, 11))

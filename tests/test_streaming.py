@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from hazegrid.ml.bundle import Bundle
+from hazegrid.operators.daily import daily_aod
 from hazegrid.operators.datasets import build_plain_features
 from hazegrid.sources.inputs import read_panel
 from hazegrid.storage.tables import DatedTable
@@ -57,11 +58,29 @@ def test_each_granule_is_loaded_once_across_restarts(spark, tiny_dir, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine/aod_granules_live"))
     assert rows_of(quarantined, "path").count(("untimed.h5",)) == 1
 
+    live_grid = daily.stream_daily_aod(spark, str(tmp_path / "out/live"), tmp_path / "out")
+    assert_same_rows(live_grid, daily_aod(loaded).drop("aod_std"))
 
-def test_a_late_reading_rewrites_only_the_months_that_look_back_on_it(spark, tmp_path):
-    def reading(number):
-        return {"station_name": "a", "obs_date": day(number), "pm25": float(number), "received_at": NOON}
 
+def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path):
+    (tmp_path / "met_hourly").mkdir()
+    assert daily.stream_daily_met(spark, str(tmp_path), tmp_path / "out").isEmpty()
+
+
+def reading(number, station="a"):
+    return {"station_name": station, "obs_date": day(number), "pm25": float(number), "received_at": NOON}
+
+
+def test_a_station_back_after_months_finds_its_last_readings(spark, tmp_path):
+    folder = deliver(tmp_path / "in", "ground_readings", map(reading, [*range(10), 199]))
+    lags.stream_ground_lags(spark, folder, tmp_path / "out")
+    deliver(tmp_path / "in", "ground_readings", [reading(200), reading(200, "new")])
+    deliver(tmp_path / "in", "ground_readings", [reading(201, station=None)])
+    revised = lags.stream_ground_lags(spark, folder, tmp_path / "out", Pace(files_per_batch=1))
+    assert_matches_sql(revised, STATEMENTS[lags.stream_ground_lags], folder)
+
+
+def test_a_late_reading_rewrites_only_the_months_that_look_back_on_it(spark, tmp_path):
     folder, output = deliver(tmp_path / "in", "ground_readings", map(reading, range(0, 120, 2))), tmp_path / "out"
     lags.stream_ground_lags(spark, folder, output)
     before = file_times(output / "ground_lags")
