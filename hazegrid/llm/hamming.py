@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.components import LINK_COLUMNS, as_stars
+from hazegrid.llm.sharing import share
 from hazegrid.storage.scratch import measure
 
 N_BITS = 64
@@ -74,7 +75,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE
     fingerprints = fingerprints.select("fingerprint")
     parts = fit_parts(fingerprints, max_distance)
     # The parts hold at most eight tables of 2**16 columns.
-    shared_parts = fingerprints.sparkSession.sparkContext.broadcast(parts)
+    shared_parts = share(fingerprints.sparkSession, parts)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

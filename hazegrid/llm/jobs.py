@@ -1,16 +1,35 @@
 """Each operator applied to its whole stored table, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import cycle, islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.llm.inputs import read_corpus
+from hazegrid.llm.decontamination import find_contamination
+from hazegrid.llm.inputs import in_fold, read_corpus
+from hazegrid.llm.language_id import fit_language_filters, identify_languages
+from hazegrid.llm.license_scan import scan_licenses
+from hazegrid.llm.mixing import Mix, plan_mix
+from hazegrid.llm.quality import fit_quality_model, judge_quality
 from hazegrid.llm.simhash import near_duplicate_groups
 from hazegrid.llm.substring_dedup import remove_repeats
+from hazegrid.llm.token_counts import count_tokens, tokenizer_path
+from hazegrid.llm.toxicity import fit_toxicity_model, score_toxicity
+from hazegrid.llm.warc import write_archive
+from hazegrid.storage.workspace import Workspace
+
+MIN_REPEAT_BYTES = 50
+SHINGLE_WORDS = 4
+MAX_DIFFERING_BITS = 4
+TOXIC_FROM = 0.7
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
-    return remove_repeats(read_corpus(spark, input_dir), min_bytes=50).select(
+    return remove_repeats(read_corpus(spark, input_dir), MIN_REPEAT_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -21,5 +40,75 @@ def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and the first document that it reaches in steps of 4 bits."""
-    groups = near_duplicate_groups(read_corpus(spark, input_dir), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read_corpus(spark, input_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages under ``warc``, look each up in the capture index, and describe the payload read back."""
+    pages = read_corpus(spark, input_dir, "pages")
+    archive = write_archive(pages, Workspace(spark, output_dir).claim("warc"), min_revisit_bytes=0)
+    return archive.captures_of_pages(pages).withColumn("sha1", F.sha1("payload")).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        _base32(F.col("sha1")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the others are ``held_out``."""
+    docs, held_out = read_corpus(spark, input_dir), in_fold(4, 2)
+    identified = identify_languages(docs, fit_language_filters(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document passes the length and repetition rules and a classifier learned from ``labels``."""
+    docs = read_corpus(spark, input_dir)
+    return judge_quality(docs, fit_quality_model(docs, read_corpus(spark, input_dir, "labels")))
+
+
+def benchmark_decontamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a ``benchmark`` item, in pieces of five words and in any order."""
+    found = find_contamination(read_corpus(spark, input_dir), read_corpus(spark, input_dir, "benchmark"))
+    return found.drop("tiles")
+
+
+def toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of two thirds of them; the others are ``held_out``."""
+    docs, held_out = read_corpus(spark, input_dir), in_fold(3, 1)
+    model = fit_toxicity_model(docs, read_corpus(spark, input_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "n_clauses")
+
+
+def token_counts(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of tokens in each document, and whether they overflow a context of 2048."""
+    counts = count_tokens(read_corpus(spark, input_dir), tokenizer_path(TOKENIZER, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_corpus(spark, input_dir)).drop("spans")
+
+
+def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words the training mix takes from each document, beside the size and target of its source."""
+    mix = training_mix(read_corpus(spark, input_dir))
+    # There are no more sources than patterns here, and planning has checked their number.
+    sources = F.broadcast(mix.sources.withColumn("sources", F.array("source")))
+    return mix.allocation().join(sources, "sources").select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def training_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, with sources weighing 3, 1, 2 in turn and no document more than twice."""
+    return plan_mix(docs, lambda names: list(islice(cycle(SOURCE_WEIGHTS), len(names))), budget=1.5, max_epochs=2)
+
+
+def _base32(sha1_hex: Column) -> Column:
+    """Every ten hex digits are eight digits of base 32, which are then spelled in the alphabet of RFC 4648."""
+    groups = (F.lpad(F.conv(F.substring(sha1_hex, start + 1, 10), 16, 32), 8, "0") for start in range(0, 40, 10))
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")

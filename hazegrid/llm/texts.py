@@ -24,6 +24,8 @@ def byte_class(pattern: bytes) -> np.ndarray:
 
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+# Unicode ranges of Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
+_SIGNS = [("\u0080", "\u00bf"), ("\u2000", "\u2bff"), ("\u3000", "\u303f"), ("\U0001f000", "\U0001ffff")]
 
 
 class Texts:
@@ -92,13 +94,14 @@ class Texts:
         return Words(self, word_bytes.take(self.data))
 
     def prose_words(self) -> "Words":
-        """The runs of letters and digits. Typographic quotes, dashes and spaces end a word as plain ones do."""
+        """The runs of letters and digits. Typographic signs and emoji end a word as ASCII punctuation does."""
         inside = ALPHANUMERIC.take(self.data)
-        # In UTF-8, U+0080 to U+00BF are two bytes from C2, and U+2000 to U+203F three bytes from E2 80.
-        latin_signs = np.flatnonzero(self.data == 0xC2)
-        punctuation = np.flatnonzero((self.data[:-1] == 0xE2) & (self.data[1:] == 0x80))
-        inside[latin_signs[:, None] + np.arange(2)] = False
-        inside[punctuation[:, None] + np.arange(3)] = False
+        leads = np.flatnonzero(self.data >= 0xC2)
+        openings = self.data[leads].astype(np.int64) << 8 | self.data[leads + 1]
+        for first, last in _SIGNS:
+            low, high = (int.from_bytes(sign.encode()[:2]) for sign in (first, last))
+            signs = leads[(openings >= low) & (openings <= high)]
+            inside[signs[:, None] + np.arange(len(first.encode()))] = False
         return Words(self, inside)
 
 
@@ -153,14 +156,17 @@ def text_digest(name: str = "text") -> Column:
 
 
 def annotate(
-    docs: DataFrame, describe: Callable[[Texts], Sequence], columns: str, keep: Sequence[Column | str] = ("doc_id",)
+    docs: DataFrame,
+    describe: Callable[[Texts], Sequence],
+    columns: StructType | str,
+    keep: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
     """The ``keep`` columns of every row, followed by the ``columns`` that ``describe`` derives from its text.
 
     ``describe`` gets whole texts, a chunk at a time, and returns one array or list per column. Null texts reach it
     empty, and malformed UTF-8 as replacement characters. Nothing is shuffled.
     """
-    added = StructType.fromDDL(columns)
+    added = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     kinds = [to_arrow_type(field.dataType) for field in added]
     kept = docs.select(*keep).schema
     schema = StructType([*kept, *added])
