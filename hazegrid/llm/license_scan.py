@@ -68,8 +68,8 @@ class LicenseMatcher:
         self._pairs = pa.array(sorted({one << 32 | other for own in sequences for one, other in pairwise(own)}))
         self._automaton = SuffixAutomaton(sequences)
         self._phrases_ending = [
-            [template for number, end in ends if (template := self._templates[number]).n_words == end]
-            for ends in self._automaton.ends
+            [self._templates[number] for number in self._automaton.whole_sequences(state)]
+            for state in range(len(self._automaton.ends))
         ]
 
     def spans(self, words: Words) -> list[list[Span]]:

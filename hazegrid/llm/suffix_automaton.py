@@ -10,6 +10,7 @@ class SuffixAutomaton:
         self._moves: list[dict[int, int]] = [{}]
         self._links = [-1]
         self._longest = [0]
+        self._lengths = list(map(len, sequences))
         for sequence in sequences:
             state = 0
             for token in sequence:
@@ -22,6 +23,13 @@ class SuffixAutomaton:
                     self.ends[state].append((number, end))
                     state = self._links[state]
 
+    def whole_sequences(self, state: int) -> Iterator[int]:
+        """The sequences that the longest run of ``state`` ends with, in their whole length."""
+        while state > 0:
+            ends = self.ends[state]
+            yield from (number for number, end in ends if end == self._lengths[number] == self._longest[state])
+            state = self._links[state]
+
     def matching_statistics(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest run ending there that some sequence holds."""
         moves, links, longest = self._moves, self._links, self._longest
