@@ -1,7 +1,8 @@
 """Observation times from file names and time axes. None depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 # Day, month, year, hour and minute in the second and third fields of a name like X_01FEB2025_0545_Y.h5.
 _SCAN_NAME = r"^[^_]*_(\d{2})([A-Za-z]{3})(?!0000)(\d{4})_(\d{2})(\d{2})(?:_|\z)"
 _TIME_UNITS = r"since  *((?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) *\z"
+_MAX_PRUNING_RANGES = 16
 
 
 def base_name(path: Column | str) -> Column:
@@ -62,7 +64,39 @@ def in_hours(moment: Column | str, hours: tuple[int, int]) -> Column:
     return F.hour(moment).between(*hours)
 
 
-def is_among(column: str, dates: Sequence[date]) -> Column:
+def is_among(column: str, dates: Collection[date]) -> Column:
     """Whether a date column holds one of ``dates``: a set lookup, which Parquet scans can apply."""
+    return _is_listed(quoted(column), dates)
+
+
+def falls_on(moment: str, dates: Collection[date]) -> Column:
+    """Whether a time column lies on one of ``dates``. Parquet scans can skip the widest gaps between them."""
+    days = sorted(dates)
+    if not days:
+        return F.lit(False)
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_PRUNING_RANGES - 1]
+    edges = sorted([days[0], *(day for gap in gaps for day in gap), days[-1]])
+    in_range = " OR ".join(_within_days(moment, first, last) for first, last in zip(edges[::2], edges[1::2]))
+    return F.expr(in_range) & _is_listed(f"date({quoted(moment)})", days)
+
+
+def falls_outside(moment: str, dates: Collection[date]) -> Column:
+    """Whether a time column lies on none of ``dates``. Parquet scans can skip the longest runs of them."""
+    runs: list[list[date]] = []
+    for day in sorted(dates):
+        if runs and (day - runs[-1][-1]).days == 1:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
+    longest = sorted(runs, key=len, reverse=True)[:_MAX_PRUNING_RANGES]
+    in_run = " OR ".join(_within_days(moment, run[0], run[-1]) for run in longest)
+    return ~F.expr(in_run or "false") & ~_is_listed(f"date({quoted(moment)})", dates)
+
+
+def _within_days(moment: str, first: date, last: date) -> str:
+    return f"({quoted(moment)} >= TIMESTAMP_NTZ'{first}' AND {quoted(moment)} <= TIMESTAMP_NTZ'{last} 23:59:59.999999')"
+
+
+def _is_listed(expression: str, dates: Collection[date]) -> Column:
     literals = ", ".join(f"DATE'{day}'" for day in dates)
-    return F.expr(f"{quoted(column)} IN ({literals})") if dates else F.lit(False)
+    return F.expr(f"{expression} IN ({literals})") if dates else F.lit(False)

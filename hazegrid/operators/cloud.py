@@ -26,6 +26,11 @@ def quality_tier(cloudy_share: Column) -> Column:
     return sum(flag(cloudy_share < floor) for floor in TIER_FLOORS)
 
 
+def tier_name() -> Column:
+    """The name of a row's ``tier``."""
+    return F.get(F.lit(list(TIER_NAMES)), "tier")
+
+
 def station_quality(panel: DataFrame) -> DataFrame:
     """Per station: its rows, the percentage of them that are cloudy, and its tier."""
     n_rows, n_cloudy = F.count("*"), F.count_if(is_cloudy())
@@ -42,7 +47,7 @@ def tier_summary(quality: DataFrame) -> DataFrame:
     The names make one value per tier. For a network too large for that, select the counts only, which
     prunes the list from the plan, and read the names from ``station_quality``.
     """
-    return quality.groupBy("tier", F.get(F.lit(list(TIER_NAMES)), "tier").alias("tier_name")).agg(
+    return quality.groupBy("tier", tier_name().alias("tier_name")).agg(
         F.count("*").alias("n_stations"), F.sort_array(F.collect_list(STATION)).alias("station_names")
     )
 

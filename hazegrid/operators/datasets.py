@@ -25,7 +25,7 @@ from hazegrid.operators import features, history
 from hazegrid.operators.baselines import add_station_baselines
 from hazegrid.operators.cloud import add_cloud_features
 from hazegrid.operators.columns import require_no_target, select_features
-from hazegrid.operators.filters import is_station_among
+from hazegrid.operators.filters import exclude_stations, is_station_among
 from hazegrid.operators.impute import impute_hierarchical
 from hazegrid.operators.ordering import label_encode
 from hazegrid.operators.outliers import trim_quantiles
@@ -63,7 +63,7 @@ def fill_measures(panel: DataFrame) -> DataFrame:
 
 def complete_panel(panel: DataFrame, excluded_stations: Sequence[str] = MISLOCATED_STATIONS) -> DataFrame:
     """The station-days that can be learned from, without a single null."""
-    return fill_measures(panel.where(drop_reason(excluded_stations).isNull()))
+    return fill_measures(exclude_stations(panel, excluded_stations).where(drop_reason().isNull()))
 
 
 def _add_shared_features(filled: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from hazegrid.operators.splits import SPLIT
 # Drops in R² from training to test rows at which a model is suspect and at which it is overfitted.
 WARNING_GAP = 0.1
 OVERFIT_GAP = 0.2
+# The stricter limits for a model that is to be deployed: on that drop, and on a change of its errors in µg/m³.
+DEPLOYED_R2_GAP = 0.08
+DEPLOYED_ERROR_GAP = 5.0
+MIN_SLICE_ROWS = 31
 
 
 def prediction_pairs(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
@@ -51,8 +55,8 @@ def r_squared(prediction: str = "prediction") -> Column:
     return F.when(varies(TARGET), 1 - F.try_divide(F.avg(error * error), F.var_pop(TARGET)))
 
 
-def accuracy(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: pairs, R², MAE, RMSE, MAPE (in percent, skipping readings of 0) and bias."""
+def accuracy(pairs: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+    """Per group: pairs, R², MAE, RMSE, MAPE (in percent, skipping readings of 0), bias and the aggregates ``also``."""
     error = _error()
     return pairs.groupBy(*by).agg(
         F.count("*").alias("n_rows"),
@@ -61,6 +65,7 @@ def accuracy(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sqrt(F.avg(error * error)).alias("rmse"),
         (100 * F.avg(F.abs(F.try_divide(error, TARGET)))).alias("mape"),
         F.avg(error).alias("bias"),
+        *also,
     )
 
 
@@ -95,6 +100,13 @@ def overfit_gaps(
     )
 
 
+def overfit_flags(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, whether R² drops, and whether MAE or RMSE changes, too much from training to test pairs."""
+    error_gap = F.greatest(F.abs("mae_gap"), F.abs("rmse_gap"))
+    flags = {"r2_flag": F.col("r2_gap") > DEPLOYED_R2_GAP, "error_flag": error_gap > DEPLOYED_ERROR_GAP}
+    return overfit_gaps(pairs, by).withColumns(flags).select(*by, *flags)
+
+
 def compare_experiments(pairs: DataFrame, by: Sequence[str], label: str, before: str, after: str) -> DataFrame:
     """Per group, R², MAE and RMSE under two values of ``label`` and the change from one to the other."""
     figures = []
@@ -104,22 +116,32 @@ def compare_experiments(pairs: DataFrame, by: Sequence[str], label: str, before:
     return _accuracy_of_both(pairs, by, label, (before, after)).select(*by, *figures)
 
 
-def r2_by_slice(pairs: DataFrame, by: Sequence[str], min_rows: int = 31) -> DataFrame:
+def conditions() -> dict[str, Column]:
+    """The ``season`` of a pair and its ``sky``, 'cloud' or 'clear'."""
+    return {"season": season_label(F.month(DATE)), "sky": F.when(is_cloudy(), "cloud").otherwise("clear")}
+
+
+def r2_by_slice(pairs: DataFrame, by: Sequence[str], min_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """R² by season and by cloudy against clear days, for slices with at least ``min_rows`` pairs."""
-    sky = F.when(is_cloudy(), "cloud").otherwise("clear")
-    labelled = pairs.withColumns({"season": season_label(F.month(DATE)), "sky": sky})
+    labelled = pairs.withColumns(conditions())
     slices = labelled.unpivot([*by, TARGET, "prediction"], ["season", "sky"], "slice_kind", "slice_name")
     keys = [*by, "slice_kind", "slice_name"]
     return accuracy(slices, keys).where(F.col("n_rows") >= min_rows).select(*keys, "n_rows", "r2")
 
 
-def bias_by_quantile(pairs: DataFrame, by: Sequence[str], parts: int = 5, name: str = "quintile") -> DataFrame:
-    """Bias within equally filled ranges of the reading, numbered from 1. Equal readings stay together."""
+def with_quantile_range(pairs: DataFrame, by: Sequence[str], parts: int = 5, name: str = "quintile") -> DataFrame:
+    """Add which of its group's equally filled ranges a reading lies in, from 1. Equal readings stay together."""
     edges = {f"_edge{index}": index / parts for index in range(1, parts)}
     part = 1 + sum(flag(F.col(edge) < F.col(TARGET)) for edge in edges)
+    with_edges = attach_lookup(pairs, exact_quantiles(pairs, TARGET, edges, by), by, "inner")
+    return with_edges.withColumn(name, part).drop(*edges)
+
+
+def bias_by_quantile(pairs: DataFrame, by: Sequence[str], parts: int = 5, name: str = "quintile") -> DataFrame:
+    """Bias within each range of ``with_quantile_range``."""
     return (
-        attach_lookup(pairs, exact_quantiles(pairs, TARGET, edges, by), by, "inner")
-        .groupBy(*by, part.alias(name))
+        with_quantile_range(pairs, by, parts, name)
+        .groupBy(*by, name)
         .agg(
             F.count("*").alias("n_rows"),
             F.min(TARGET).alias(f"{TARGET}_min"),

@@ -50,11 +50,12 @@ def _coarse_bucket(value: Column) -> Column:
     return or_else(F.floor(octave_above_least_double * _BUCKETS_PER_OCTAVE) * F.signum(value).cast("bigint"), 0)
 
 
-def _tally(values: DataFrame, owner: Sequence[str], bucket: Column | str) -> DataFrame:
-    """Per owner and bucket: its ``_size``, ``_low`` and ``_high``, and the number of values ``_before`` it."""
-    buckets = values.groupBy(*owner, bucket).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
+def _bucket_figures() -> list[Column]:
+    return [F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+
+
+def _with_offsets(buckets: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """Add to each bucket the number of its owner's values ``_before`` it."""
     so_far = Window.partitionBy(*owner).orderBy("_low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return buckets.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
 
@@ -69,19 +70,29 @@ class _RankSearch:
     """Finds the values at the two ranks that each quantile lies between, in groups of any size.
 
     Every such rank is a target, which knows the bucket from ``_low`` to ``_high`` that holds it. A bucket
-    of equal values, however many, is its own answer.
+    of equal values, however many, is its own answer. The scan that first counts the buckets also computes the
+    aggregates in ``also``, as ``figures``.
     """
 
-    def __init__(self, df: DataFrame, column: str, quantiles: Iterable[float], by: Sequence[str]):
+    def __init__(
+        self, df: DataFrame, column: str, quantiles: Iterable[float], by: Sequence[str], also: Sequence[Column]
+    ):
         value = F.col(column).cast("double")
-        present = df.where(value.isNotNull())
-        self._values = present.select(*by, value.alias("_value"), _coarse_bucket(value).alias("_coarse"))
+        rows = df.withColumns({"_value": value, "_coarse": F.when(value.isNotNull(), _coarse_bucket(value))})
+        self._values = rows.where(value.isNotNull()).select(*by, "_value", "_coarse")
         self._bucket = [*by, "_coarse"]
+        if also:
+            levels = rows.groupingSets([self._bucket, list(by)], *self._bucket)
+            both = materialize(levels.agg(F.grouping("_coarse").alias("_is_total"), *_bucket_figures(), *also))
+            self.figures = both.where(F.col("_is_total") == 1).drop("_coarse", "_is_total", "_size", "_low", "_high")
+            buckets = both.where(F.col("_coarse").isNotNull()).select(*self._bucket, "_size", "_low", "_high")
+        else:
+            self.figures, buckets = None, self._values.groupBy(*self._bucket).agg(*_bucket_figures())
         self._target = [*self._bucket, "_total", "_quantile", "_is_above", "_rank"]
         self._is_mixed = F.col("_low") < F.col("_high")
         place = (F.col("_total") - 1) * F.col("_quantile")
         self._targets = measure(
-            _tally(self._values, by, "_coarse")
+            _with_offsets(buckets, by)
             .withColumn("_total", F.sum("_size").over(Window.partitionBy(*by)))
             .withColumn("_quantile", F.explode(F.lit(sorted({float(q) for q in quantiles}))))
             .withColumn("_is_above", F.explode(F.lit([False, True])))
@@ -109,7 +120,8 @@ class _RankSearch:
 
     def _refine(self) -> None:
         share = (F.col("_value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
-        finer = _tally(self._candidates(), self._target, F.floor(share * _BUCKETS_PER_REFINEMENT).alias("_fine"))
+        buckets = self._candidates().groupBy(*self._target, F.floor(share * _BUCKETS_PER_REFINEMENT).alias("_fine"))
+        finer = _with_offsets(buckets.agg(*_bucket_figures()), self._target)
         known = self._targets.rows.where(~self._is_mixed)
         self._targets = measure(_holding_rank(finer.drop("_fine")).unionByName(known))
 
@@ -117,15 +129,15 @@ class _RankSearch:
 def _by_narrowing(
     df: DataFrame, column: str, quantiles: Quantiles, by: Sequence[str], also: Sequence[Column]
 ) -> DataFrame:
-    """Quantiles of groups of any size."""
+    """Quantiles of groups of any size, from two scans."""
 
     def quantile(q: float) -> Column:
         neighbours = F.when(F.col("_quantile") == q, F.col("_value"))
         return _interpolate(F.min(neighbours), F.max(neighbours), (F.max("_total") - 1) * q)
 
-    ranked = _RankSearch(df, column, quantiles.values(), by).run()
-    found = ranked.groupBy(*by).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
-    return join_groups(df.groupBy(*by).agg(*also), found, by, "left") if also else found
+    search = _RankSearch(df, column, quantiles.values(), by, also)
+    found = search.run().groupBy(*by).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
+    return join_groups(search.figures, found, by, "left") if also else found
 
 
 def exact_quantiles(
@@ -135,8 +147,9 @@ def exact_quantiles(
 
     Without ``also``, groups that have no values are left out.
     """
-    rows = df if also else df.where(F.col(column).isNotNull())
-    return (_by_sorting if skew.fits_one_task(df) else _by_narrowing)(rows, column, quantiles, by, also)
+    if not also and skew.fits_one_task(df):
+        return _by_sorting(df.where(F.col(column).isNotNull()), column, quantiles, by, also)
+    return _by_narrowing(df, column, quantiles, by, also)
 
 
 def small_group_quantiles(

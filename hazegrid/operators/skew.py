@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.domain import SEED
 from hazegrid.operators.joins import join_groups
+from hazegrid.storage import files
 from hazegrid.storage.scratch import measure
 
 ROWS_PER_TASK = 200_000
 # Rows of a key with ROWS_PER_TASK that the probe expects to see. It misses such a key a few times in a million.
 _PROBES_PER_HOT_KEY = 64
+_COUNTED_FILES = 256
+_COUNTED_BYTES = 64 * 1024 * 1024
 
 
 class HotSplit(NamedTuple):
@@ -24,8 +28,10 @@ class HotSplit(NamedTuple):
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """Whether there are at most ``ROWS_PER_TASK`` rows; the scan stops as soon as it has seen more."""
-    return df.offset(ROWS_PER_TASK).isEmpty()
+    """Whether there are at most ``ROWS_PER_TASK`` rows. They are counted only if their files are few and small."""
+    paths = df.inputFiles()
+    sizes = (files.size_in_bytes(df.sparkSession, unquote(path)) for path in paths)
+    return len(paths) <= _COUNTED_FILES and sum(sizes) <= _COUNTED_BYTES and df.count() <= ROWS_PER_TASK
 
 
 def split_hot_keys(df: DataFrame, by: Sequence[str]) -> HotSplit | None:

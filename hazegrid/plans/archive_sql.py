@@ -1,7 +1,8 @@
 """DuckDB SQL for the results of the archive jobs."""
 
-from hazegrid.plans.ingest_sql import RASTER_CELLS, UPLOADED_READINGS
-from hazegrid.plans.inputs_sql import GROUND, RETRIEVALS
+from hazegrid.domain import MET_VARIABLES, POSITION
+from hazegrid.plans.ingest_sql import CUBE_CELLS, RASTER_CELLS, UPLOADED_READINGS
+from hazegrid.plans.inputs_sql import GROUND, HOURLY_WEATHER, RETRIEVALS, each
 
 MERGED_AOD_ARCHIVE = f"""
 WITH winners AS (
@@ -20,6 +21,19 @@ FROM ({RETRIEVALS}) a ANTI JOIN winners w
  AND round_even(a.longitude * 1000, 0) = round_even(w.longitude * 1000, 0)
 """
 
+MERGED_MET_ARCHIVE = f"""
+WITH winners AS (
+    SELECT c.* EXCLUDE (path), c.path FROM ({CUBE_CELLS}) c JOIN met_granules g USING (path)
+    QUALIFY row_number() OVER (
+        PARTITION BY c.obs_time, round_even(c.latitude * 100, 0), round_even(c.longitude * 100, 0)
+        ORDER BY g.arrived_at DESC, c.path DESC, {each("c.@ DESC NULLS LAST", (*POSITION, *MET_VARIABLES))}) = 1
+)
+SELECT * FROM winners
+UNION ALL
+SELECT a.*, NULL FROM ({HOURLY_WEATHER}) a ANTI JOIN winners w
+  ON a.obs_time = w.obs_time AND {each("round_even(a.@ * 100, 0) = round_even(w.@ * 100, 0)", POSITION, " AND ")}
+"""
+
 CURRENT_READINGS = f"""
 WITH candidates AS (
     SELECT * FROM ({GROUND}) WHERE station_name IS NOT NULL AND obs_date IS NOT NULL

@@ -1,14 +1,23 @@
-"""The first step for files on disk: turning a download folder into the tables that the ingest jobs read."""
+"""The first step for files on disk: turning download folders into tables."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.concurrency import run_together
+from hazegrid.domain import MET_VARIABLES, POSITION
 from hazegrid.functions.timestamps import base_name
 from hazegrid.operators.joins import union_parts
 from hazegrid.sources import decoding, landing
 from hazegrid.sources.cubes import CUBE_EXTENSION
+from hazegrid.sources.feeds import LOADED, QUARANTINED, SATELLITE, WEATHER, Feed, load_new_files
+from hazegrid.sources.listing import list_files, read_files
 from hazegrid.sources.rasters import RASTER_EXTENSION
 from hazegrid.sources.schemas import INPUT_SCHEMAS
+from hazegrid.storage import files
+from hazegrid.storage.file_log import FileLog
 from hazegrid.storage.scratch import materialize
 from hazegrid.storage.workspace import Workspace
 
@@ -22,19 +31,61 @@ def open_downloads(
 ) -> DataFrame:
     """Open the rasters, cubes, CSV uploads and outlines below a folder into input tables, and count the files."""
     workspace = Workspace(spark, output_dir)
-    rasters, cubes = (landing.list_granules(spark, input_dir, f"*{end}") for end in (RASTER_EXTENSION, CUBE_EXTENSION))
+    listing = list_files(spark, input_dir)
+    rasters, cubes = (
+        read_files(landing.with_extension(listing, end), input_dir) for end in (RASTER_EXTENSION, CUBE_EXTENSION)
+    )
     decoded = {
         "aod_granules": materialize(decoding.status_as_reason(decoding.decode_granules(rasters, raster_decoder))),
         "met_granules": materialize(decoding.status_as_reason(decoding.decode_cubes(cubes, cube_decoder))),
     }
     workspace.write("corrupt_files", union_parts(*map(landing.rejected, decoded.values())))
 
-    outlines = landing.list_texts(spark, input_dir, "*.{geojson,geo.json}")
+    outlines = landing.read_texts(listing.where(F.col("path").rlike(r"\.geo\.?json\z")), input_dir)
     tables = {
         **{name: landing.accepted(granules) for name, granules in decoded.items()},
-        "ground_files": landing.list_texts(spark, input_dir, "*.csv"),
+        "ground_files": landing.read_texts(landing.with_extension(listing, ".csv"), input_dir),
         "boundaries": outlines.select(base_name("path").alias("boundary_name"), F.col("content").alias("geojson")),
     }
     for name, rows in tables.items():
         workspace.write(name, rows.select(*(F.col(field.name).cast(field.dataType) for field in INPUT_SCHEMAS[name])))
-    return workspace.write("inventory", landing.inventory(landing.list_granules(spark, input_dir)))
+    return workspace.write("inventory", landing.inventory(listing))
+
+
+def ingest_download_folders(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    raster_decoder: decoding.Decoder = decoding.decode_grid,
+    cube_decoder: decoding.Decoder = decoding.decode_cube,
+    raster_extension: str = decoding.GRID_EXTENSION,
+    cube_extension: str = decoding.RAW_CUBE_EXTENSION,
+) -> DataFrame:
+    """Load the raw files below the folders ``aod`` and ``met`` into tables by day, accounting for every file.
+
+    Returns the stored rows as 'loaded', and one row for each file that gave none. Its ``status`` is 'ignored' for
+    another extension, the decoder's fault, 'bad_granule' if it cannot be flattened, or else 'no_rows'.
+    """
+    workspace = Workspace(spark, output_dir)
+    decoders = {
+        SATELLITE._replace(extension=raster_extension): partial(decoding.decode_granules, decoder=raster_decoder),
+        WEATHER._replace(extension=cube_extension): partial(decoding.decode_cubes, decoder=cube_decoder),
+    }
+    loads = {feed.name: partial(_load_folder, workspace, input_dir, feed, decode) for feed, decode in decoders.items()}
+    satellite, weather = run_together(spark, loads).values()
+    both = satellite.unionByName(weather, allowMissingColumns=True)
+    return both.select("source_name", "path", "status", "obs_time", *POSITION, "aod", *MET_VARIABLES)
+
+
+def _load_folder(workspace: Workspace, input_dir: str, feed: Feed, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    root = files.join(input_dir, feed.name)
+    listing = list_files(workspace.spark, root)
+    n_files, n_empty = listing.agg(F.count("*"), F.count_if(F.col("n_bytes") == 0)).first()
+    workspace.report(f"{feed.name}_downloads", n_files=n_files, n_empty=n_empty)
+
+    rows = load_new_files(workspace, feed, listing, lambda new: decode(read_files(new, root))).read()
+    without_rows = listing.select("path").join(rows.select("path").distinct(), "path", "left_anti")
+    explained = without_rows.join(FileLog(workspace, feed.table).statuses(), "path", "left").fillna("ignored")
+    explained = explained.replace({LOADED: "no_rows", QUARANTINED: "bad_granule"}, subset=["status"])
+    everything = rows.withColumn("status", F.lit(LOADED)).unionByName(explained, allowMissingColumns=True)
+    return everything.withColumn("source_name", F.lit(feed.name))

@@ -1,70 +1,46 @@
-"""Loading delivered files. A bad file or line goes to a table under ``quarantine`` and never stops a job."""
+"""Loading delivered files. A bad file or line goes to a table under ``quarantine`` and never stops a job.
+
+Every load records its files under ``file_log``, and a rerun opens only those that are new or were sent again.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.domain import DATE, MONTH_START, SCAN_DATE, STATION, TARGET
-from hazegrid.functions.timestamps import month_start
-from hazegrid.sources import landing
-from hazegrid.sources.cubes import CUBE_EXTENSION, check_cubes, cube_to_rows
-from hazegrid.sources.decoding import GRID_EXTENSION, Decoder, decode_granules, decode_grid, status_as_reason
-from hazegrid.sources.ground_csv import READING_COLUMNS, check_uploads
+from hazegrid.concurrency import run_together
+from hazegrid.domain import DATE, SCAN_DATE, STATION, TARGET
+from hazegrid.operators.joins import union_parts
+from hazegrid.sources import decoding, landing
+from hazegrid.sources.feeds import GROUND, LOADED, QUARANTINED, SATELLITE, WEATHER, Feed, load_new_files
 from hazegrid.sources.inputs import read_input
-from hazegrid.sources.rasters import RASTER_EXTENSION, check_rasters, raster_to_rows
-from hazegrid.storage.scratch import materialize
-from hazegrid.storage.tables import cluster_by
+from hazegrid.sources.rasters import RASTER_EXTENSION
+from hazegrid.storage.file_log import FileLog
+from hazegrid.storage.scratch import measure
 from hazegrid.storage.workspace import Workspace
 
+_SKIPPED = "skipped"
 
-def _quarantine(workspace: Workspace, name: str, checked: DataFrame, *details: str) -> None:
-    """Add the rejected rows to those of earlier deliveries, by month of arrival."""
-    faults = landing.rejected(checked, "arrived_at", *details).withColumn("arrival_month", month_start("arrived_at"))
-    table = workspace.dated_table(f"quarantine/{name}", faults.schema, "arrival_month")
-    table.upsert(cluster_by(faults, "arrival_month"), ["path"])
-
-
-def accept_rasters(granules: DataFrame, workspace: Workspace) -> DataFrame:
-    """The satellite granules that can be loaded; the others are quarantined."""
-    checked = check_rasters(landing.with_extension(granules, RASTER_EXTENSION))
-    _quarantine(workspace, "aod_granules", checked)
-    return landing.accepted(checked)
 
-
-def accept_uploads(uploads: DataFrame, workspace: Workspace) -> DataFrame:
-    """The usable lines of monitor uploads as readings received when their file was; the others are quarantined."""
-    checked = materialize(check_uploads(uploads))
-    _quarantine(workspace, "ground_files", checked, "line_no", "line")
-    received_at, month = F.col("arrived_at").alias("received_at"), month_start(DATE).alias(MONTH_START)
-    return landing.accepted(checked).select("path", *READING_COLUMNS, received_at, month)
-
-
-def _load(workspace: Workspace, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-    """Add the files' rows to a table, in place of any that the same files gave before."""
-    table = workspace.dated_table(name, rows.schema, partition_by)
-    table.upsert(rows, ["path"])
-    return table.read().drop(partition_by)
+def _ingest(workspace: Workspace, input_dir: str, feed: Feed) -> DataFrame:
+    table = load_new_files(workspace, feed, read_input(workspace.spark, input_dir, feed.delivery))
+    return table.read().drop(feed.partition_by)
 
 
 def ingest_aod_granules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten satellite rasters into one row per scan and pixel of the study area, stored by day."""
-    workspace = Workspace(spark, output_dir)
-    granules = accept_rasters(read_input(spark, input_dir, "aod_granules"), workspace)
-    return _load(workspace, "aod_obs", raster_to_rows(granules), SCAN_DATE)
+    return _ingest(Workspace(spark, output_dir), input_dir, SATELLITE)
 
 
 def ingest_met_granules(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten weather cubes into one row per hour and grid node, stored by day."""
-    workspace = Workspace(spark, output_dir)
-    checked = check_cubes(landing.with_extension(read_input(spark, input_dir, "met_granules"), CUBE_EXTENSION))
-    _quarantine(workspace, "met_granules", checked)
-    return _load(workspace, "met_hourly", cube_to_rows(landing.accepted(checked)), DATE)
+    return _ingest(Workspace(spark, output_dir), input_dir, WEATHER)
 
 
 def ingest_ground_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read monitor CSV uploads, whatever their headers, into one typed table stored by month."""
     workspace = Workspace(spark, output_dir)
-    lines = accept_uploads(read_input(spark, input_dir, "ground_files"), workspace)
-    readings = _load(workspace, "ground_readings", cluster_by(lines, MONTH_START), MONTH_START).drop("received_at")
+    readings = _ingest(workspace, input_dir, GROUND).drop("received_at")
     summary = readings.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(STATION).alias("n_stations"),
@@ -76,19 +52,73 @@ def ingest_ground_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     return readings
 
 
+def load_new_deliveries(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the satellite, weather and ground files not loaded before, and account for every delivered file.
+
+    A file is 'ignored' for its extension, 'skipped' if ``ingest_log`` says that it was loaded elsewhere,
+    'quarantined' or 'loaded'. A path is loaded once only. Its counts and dates come from the stored rows.
+    """
+    workspace = Workspace(spark, output_dir)
+    _adopt_earlier_loads(FileLog(workspace, SATELLITE.table), read_input(spark, input_dir, "ingest_log"))
+    loads = {feed.name: partial(_load_and_account, workspace, input_dir, feed) for feed in (SATELLITE, WEATHER, GROUND)}
+    return union_parts(*run_together(spark, loads).values())
+
+
+def _adopt_earlier_loads(log: FileLog, ingest_log: DataFrame) -> None:
+    earlier = ingest_log.groupBy("path").agg(F.min("loaded_at").alias("arrived_at"))
+    unknown = measure(earlier.join(log.statuses(), "path", "left_anti"))
+    if unknown.n_rows:
+        log.record(unknown.rows.withColumn("status", F.lit(_SKIPPED)))
+
+
+def _load_and_account(workspace: Workspace, input_dir: str, feed: Feed) -> DataFrame:
+    log, delivered = FileLog(workspace, feed.table), read_input(workspace.spark, input_dir, feed.delivery)
+    settled = measure(log.statuses().where(F.col("status") != QUARANTINED).select("path"))
+    rows = load_new_files(workspace, feed, delivered.join(settled.join_side, "path", "left_anti")).read()
+
+    day = DATE if DATE in rows.columns else SCAN_DATE
+    stored = rows.groupBy("path").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull(feed.main_value)).alias("n_missing"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+    )
+    status = F.when(F.col("path").endswith(feed.extension), F.col("status")).otherwise("ignored")
+    files = delivered.select("path").join(log.statuses(), "path", "left").withColumn("status", status)
+    account = files.join(stored, "path", "left").fillna(0, ["n_rows", "n_missing"])
+    return account.select(F.lit(feed.name).alias("source_name"), "*")
+
+
+def _decode_table(workspace: Workspace, name: str, source: str, decoded: DataFrame) -> DataFrame:
+    granules = workspace.write(name, decoded.drop("arrived_at"))
+    workspace.write(f"quarantine/{source}", landing.rejected(decoding.status_as_reason(granules)))
+    return granules
+
+
 def decode_raster_files(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    decoder: Decoder = decode_grid,
-    extension: str = GRID_EXTENSION,
+    decoder: decoding.Decoder = decoding.decode_grid,
+    extension: str = decoding.GRID_EXTENSION,
 ) -> DataFrame:
     """Open raw raster files into axes and values; a corrupt one gets a status instead."""
-    workspace = Workspace(spark, output_dir)
     raw_files = landing.with_extension(read_input(spark, input_dir, "raster_files"), extension)
-    granules = workspace.write("decoded_rasters", decode_granules(raw_files.drop("arrived_at"), decoder))
-    workspace.write("quarantine/raster_files", landing.rejected(status_as_reason(granules)))
-    return granules
+    decoded = decoding.decode_granules(raw_files, decoder)
+    return _decode_table(Workspace(spark, output_dir), "decoded_rasters", "raster_files", decoded)
+
+
+def decode_cube_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    decoder: decoding.Decoder = decoding.decode_cube,
+    extension: str = decoding.RAW_CUBE_EXTENSION,
+) -> DataFrame:
+    """Open raw weather files into time units, axes and seven variables; a corrupt one gets a status instead."""
+    raw_files = landing.with_extension(read_input(spark, input_dir, "cube_files"), extension)
+    decoded = decoding.decode_cubes(raw_files, decoder)
+    return _decode_table(Workspace(spark, output_dir), "decoded_cubes", "cube_files", decoded)
 
 
 def inventory_raw_files(spark: SparkSession, input_dir: str) -> DataFrame:

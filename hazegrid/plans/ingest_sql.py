@@ -3,37 +3,40 @@
 from hazegrid.domain import MET_VARIABLES
 from hazegrid.plans.inputs_sql import each
 
-RASTER_CELLS = """
+_SOUND_RASTERS = """
 WITH named AS (
     SELECT *, string_split(string_split(path, '/')[-1], '_') AS fields FROM aod_granules WHERE ends_with(path, '.h5')
-), timed AS (
-    SELECT *, try_strptime(fields[2] || ' ' || fields[3][:2] || ':' || fields[3][3:], '%d%b%Y %H:%M') AS obs_time
-    FROM named
-    WHERE regexp_full_match(fields[2], '[0-9]{2}[A-Za-z]{3}[0-9]{4}') AND regexp_full_match(fields[3], '[0-9]{4}')
-      AND len(aod) = len(latitude) * len(longitude)
-), cells AS (
+)
+SELECT *, try_strptime(fields[2] || ' ' || fields[3][:2] || ':' || fields[3][3:], '%d%b%Y %H:%M') AS obs_time
+FROM named
+WHERE regexp_full_match(fields[2], '[0-9]{2}[A-Za-z]{3}[0-9]{4}') AND regexp_full_match(fields[3], '[0-9]{4}')
+  AND len(aod) = len(latitude) * len(longitude) AND obs_time IS NOT NULL
+"""
+
+RASTER_CELLS = f"""
+WITH cells AS (
     SELECT path, obs_time,
            unnest([latitude[p // len(longitude) + 1] FOR p IN range(len(aod))]) AS lat,
            unnest([longitude[p % len(longitude) + 1] FOR p IN range(len(aod))]) AS lon,
            unnest(aod)::DOUBLE AS stored
-    FROM timed WHERE obs_time IS NOT NULL
+    FROM ({_SOUND_RASTERS})
 )
 SELECT path, obs_time, lat AS latitude, lon AS longitude,
        CASE WHEN isfinite(stored) AND stored <> -999 THEN stored END AS aod
 FROM cells WHERE lat BETWEEN 6 AND 38 AND lon BETWEEN 68 AND 98
 """
 
+_SOUND_CUBES = f"""
+SELECT *, try_strptime(trim(string_split(time_units, 'since ')[-1]), '%Y-%m-%d %H:%M:%S') AS origin,
+       len(time_offsets) * len(lat) * len(lon) AS n
+FROM met_granules
+WHERE ends_with(path, '.nc4') AND contains(time_units, 'since ') AND origin IS NOT NULL
+  AND {each("len([x FOR x IN @ IF isfinite(x)]) = len(@)", ("time_offsets", "lat", "lon"), " AND ")}
+  AND {each("coalesce(len(@), n) = n", MET_VARIABLES, " AND ")}
+"""
+
 CUBE_CELLS = f"""
-WITH sized AS (
-    SELECT *, try_strptime(trim(string_split(time_units, 'since ')[-1]), '%Y-%m-%d %H:%M:%S') AS origin,
-           len(time_offsets) * len(lat) * len(lon) AS n
-    FROM met_granules WHERE ends_with(path, '.nc4') AND contains(time_units, 'since ')
-), cells AS (
-    SELECT *, unnest(range(n)) AS p FROM sized
-    WHERE origin IS NOT NULL
-      AND {each("len([x FOR x IN @ IF isfinite(x)]) = len(@)", ("time_offsets", "lat", "lon"), " AND ")}
-      AND {each("coalesce(len(@), n) = n", MET_VARIABLES, " AND ")}
-)
+WITH cells AS (SELECT *, unnest(range(n)) AS p FROM ({_SOUND_CUBES}))
 SELECT path, origin + to_minutes(trunc(time_offsets[p // (len(lat) * len(lon)) + 1])::BIGINT) AS obs_time,
        lat[p // len(lon) % len(lat) + 1] AS latitude, lon[p % len(lon) + 1] AS longitude,
        {each("CASE WHEN isfinite(@[p + 1]) THEN @[p + 1]::DOUBLE END AS @", MET_VARIABLES)}
@@ -95,3 +98,30 @@ FROM parts GROUP BY ALL
 NEW_GRANULES = """
 SELECT path, arrived_at FROM aod_granules WHERE ends_with(path, '.h5') AND path NOT IN (SELECT path FROM ingest_log)
 """
+
+
+def _account(source: str, delivery: str, status: str, rows: str, value: str, day: str) -> str:
+    return f"""
+    SELECT '{source}' AS source_name, path, any_value(status) AS status, count({day}) AS n_rows,
+           count({day}) - count({value}) AS n_missing, min({day})::DATE AS first_date, max({day})::DATE AS last_date
+    FROM (SELECT path, {status} AS status FROM {delivery}) LEFT JOIN ({rows}) USING (path) GROUP BY path
+    """
+
+
+_RASTER_STATUS = f"""
+CASE WHEN NOT ends_with(path, '.h5') THEN 'ignored' WHEN path IN (SELECT path FROM ingest_log) THEN 'skipped'
+     WHEN path IN (SELECT path FROM ({_SOUND_RASTERS})) THEN 'loaded' ELSE 'quarantined' END
+"""
+
+_CUBE_STATUS = f"""
+CASE WHEN NOT ends_with(path, '.nc4') THEN 'ignored'
+     WHEN path IN (SELECT path FROM ({_SOUND_CUBES})) THEN 'loaded' ELSE 'quarantined' END
+"""
+
+_NEW_CELLS = f"FROM ({RASTER_CELLS}) ANTI JOIN ingest_log USING (path)"
+
+DELIVERY_ACCOUNT = f"""
+{_account("aod", "aod_granules", _RASTER_STATUS, _NEW_CELLS, "aod", "obs_time")}
+UNION ALL {_account("met", "met_granules", _CUBE_STATUS, CUBE_CELLS, "pblh", "obs_time")}
+UNION ALL {_account("ground", "ground_files", "'loaded'", UPLOADED_READINGS, "pm25", "obs_date")}
+"""

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of the jobs that bring the grids to the stations."""
 
 from hazegrid.domain import WEATHER_MEASURES
-from hazegrid.plans.archive_sql import PLACED_STATIONS
+from hazegrid.plans.archive_sql import CURRENT_READINGS, MERGED_AOD_ARCHIVE, MERGED_MET_ARCHIVE, PLACED_STATIONS
 from hazegrid.plans.grids_sql import CLIPPED_AOD, CLIPPED_WEATHER, DAILY_AOD, DAILY_WEATHER, node_days, pixel_days
 from hazegrid.plans.inputs_sql import GROUND, each
 
@@ -61,3 +61,11 @@ SELECT * EXCLUDE (received_at) FROM ({GROUND})
 LEFT JOIN ({_aerosol(pixel_days(CLIPPED_AOD))}) USING (station_name, obs_date)
 LEFT JOIN ({_weather(node_days(CLIPPED_WEATHER), _TRIANGLE)}) USING (station_name, obs_date)
 """
+
+MERGED_UPDATED_SOURCES = f"""
+WITH scans AS ({MERGED_AOD_ARCHIVE}), hours AS ({MERGED_MET_ARCHIVE}), readings AS ({CURRENT_READINGS})
+FROM (
+    WITH aod_obs AS (FROM scans), met_hourly AS (FROM hours), ground_readings AS (FROM readings)
+    FROM ({MERGED_SOURCES})
+)
+"""

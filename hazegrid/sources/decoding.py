@@ -5,6 +5,7 @@ shape and are flattened row by row. If it raises an exception, the message becom
 """
 
 import io
+import math
 import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -19,6 +20,7 @@ from hazegrid.sources.schemas import AXIS, TEXT, schema_of
 
 Granule = Mapping[str, np.ndarray | str]
 Decoder = Callable[[bytes], Granule]
+_NullRule = Callable[[np.ndarray], np.ndarray] | None
 
 GRID_EXTENSION = ".grd"
 # A .grd file: a signature and two sizes, then both axes and the values as floats, all little-endian.
@@ -26,6 +28,14 @@ _GRID_SIGNATURE = b"AODG"
 _GRID_HEADER = "<4sii"
 _GRID_NUMBER = np.dtype("<f4")
 
+RAW_CUBE_EXTENSION = ".cub"
+# A .cub file: a signature, the sizes of three axes, the numbers of variables and of bytes in the time units, those
+# units, and the axes as doubles. Each variable then has a padded name, and its fill value and values as floats.
+_CUBE_SIGNATURE = b"METC"
+_CUBE_HEADER = "<4s5i"
+_CUBE_AXIS_NUMBER = np.dtype("<f8")
+_CUBE_NAME_BYTES = 8
+
 
 def decode_grid(content: bytes) -> Granule:
     """Decode a ``.grd`` raster."""
@@ -41,6 +51,34 @@ def decode_grid(content: bytes) -> Granule:
     return dict(zip(("latitude", "longitude", "aod"), np.split(numbers, [n_lat, n_lat + n_lon])))
 
 
+def decode_cube(content: bytes) -> Granule:
+    """Decode a ``.cub`` weather cube. Of blocks with the same name the first counts, and unknown ones are skipped."""
+    header_size = struct.calcsize(_CUBE_HEADER)
+    if len(content) < header_size:
+        raise ValueError("bad_header")
+    signature, *shape, n_variables, n_text = struct.unpack_from(_CUBE_HEADER, content)
+    if signature != _CUBE_SIGNATURE or min(*shape, n_variables, n_text) < 1:
+        raise ValueError("bad_header")
+    axes_start, n_numbers = header_size + n_text, 1 + math.prod(shape)
+    blocks_start = axes_start + _CUBE_AXIS_NUMBER.itemsize * sum(shape)
+    block_size = _CUBE_NAME_BYTES + _GRID_NUMBER.itemsize * n_numbers
+    if len(content) != blocks_start + n_variables * block_size:
+        raise ValueError("bad_length")
+    try:
+        granule: dict = {"time_units": content[header_size:axes_start].decode()}
+    except UnicodeDecodeError:
+        raise ValueError("bad_text") from None
+
+    axes = np.frombuffer(content, _CUBE_AXIS_NUMBER, sum(shape), axes_start)
+    granule.update(zip(("time_offsets", "lat", "lon"), np.split(axes, np.cumsum(shape[:-1]))))
+    wanted = {name.upper().ljust(_CUBE_NAME_BYTES).encode(): name for name in MET_VARIABLES}
+    for start in range(blocks_start, len(content), block_size):
+        if name := wanted.pop(content[start : start + _CUBE_NAME_BYTES], None):
+            numbers = np.frombuffer(content, _GRID_NUMBER, n_numbers, start + _CUBE_NAME_BYTES)
+            granule[name] = np.where(numbers[1:] == numbers[0], np.nan, numbers[1:])
+    return granule
+
+
 def _first_band(arrays: Mapping) -> Granule:
     latitude, longitude, values = (np.asarray(arrays[name]) for name in ("latitude", "longitude", "AOD"))
     return {"latitude": latitude, "longitude": longitude, "aod": values[0] if values.ndim == 3 else values}
@@ -87,18 +125,24 @@ def _open(content: bytes | None, decoder: Decoder) -> Granule:
         return {"status": str(error) or type(error).__name__}
 
 
-def _list_array(lists: Sequence[np.ndarray | None], is_measure: bool) -> pa.ListArray:
-    """One Arrow list per file. In a measure, the fill value and non-finite numbers become null."""
+def _is_not_finite(values: np.ndarray) -> np.ndarray:
+    return ~np.isfinite(values)
+
+
+def _is_no_retrieval(values: np.ndarray) -> np.ndarray:
+    return ~np.isfinite(values) | (values == FILL_VALUE)
+
+
+def _list_array(lists: Sequence[np.ndarray | None], is_null: _NullRule) -> pa.ListArray:
+    """One Arrow list per file."""
     offsets = np.cumsum([0, *(0 if values is None else len(values) for values in lists)])
     flat = np.concatenate([np.empty(0), *(values for values in lists if values is not None)])
-    masked = ~np.isfinite(flat) | (flat == FILL_VALUE) if is_measure else None
+    masked = is_null and is_null(flat)
     absent = pa.array([values is None for values in lists], pa.bool_())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, mask=masked), mask=absent)
 
 
-def _decode(
-    raw_files: DataFrame, decoder: Decoder, texts: Sequence[str], axes: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def _decode(raw_files: DataFrame, decoder: Decoder, texts: Sequence[str], lists: Mapping[str, _NullRule]) -> DataFrame:
     kept = raw_files.drop("content").schema
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,22 +151,23 @@ def _decode(
             columns = {name: batch[name] for name in kept.names}
             for name in texts:
                 columns[name] = pa.array([granule.get(name) for granule in granules], batch["path"].type)
-            for name in (*axes, *measures):
-                columns[name] = _list_array([granule.get(name) for granule in granules], name in measures)
+            for name, is_null in lists.items():
+                columns[name] = _list_array([granule.get(name) for granule in granules], is_null)
             yield pa.record_batch(columns)
 
-    decoded = schema_of(**dict.fromkeys(texts, TEXT), **dict.fromkeys((*axes, *measures), AXIS))
+    decoded = schema_of(**dict.fromkeys(texts, TEXT), **dict.fromkeys(lists, AXIS))
     return raw_files.mapInArrow(decode_batches, StructType([*kept, *decoded]))
 
 
 def decode_granules(raw_files: DataFrame, decoder: Decoder = decode_grid) -> DataFrame:
     """Replace each raster file's ``content`` with its axes, its values and a ``status``: 'ok' or the fault."""
-    return _decode(raw_files, decoder, ["status"], ["latitude", "longitude"], ["aod"])
+    return _decode(raw_files, decoder, ["status"], {"latitude": None, "longitude": None, "aod": _is_no_retrieval})
 
 
 def decode_cubes(raw_files: DataFrame, decoder: Decoder = decode_netcdf) -> DataFrame:
-    """The same for weather cubes; a variable that a file lacks is null."""
-    return _decode(raw_files, decoder, ["status", "time_units"], ["time_offsets", "lat", "lon"], MET_VARIABLES)
+    """The same for weather cubes; a variable that a file lacks is null, as is any number that is not finite."""
+    lists = dict.fromkeys(("time_offsets", "lat", "lon", *MET_VARIABLES), _is_not_finite)
+    return _decode(raw_files, decoder, ["status", "time_units"], lists)
 
 
 def status_as_reason(decoded: DataFrame) -> DataFrame:

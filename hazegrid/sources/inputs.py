@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from hazegrid.domain import PANEL_KEY, SCAN_DATE, TARGET
 from hazegrid.errors import SchemaError
+from hazegrid.operators.columns import canonical_columns
 from hazegrid.operators.filters import drop_missing, non_finite_to_null
 from hazegrid.sources.schemas import INPUT_SCHEMAS
 from hazegrid.storage import files
@@ -62,6 +63,14 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path).selectExpr(*declared.names)
 
 
+def read_available(spark: SparkSession, input_dir: str, name: str, required: Sequence[str]) -> DataFrame:
+    """Those declared columns that an input table has, also under a supplier's spelling; it must have ``required``."""
+    stored = canonical_columns(spark.read.parquet(input_path(spark, input_dir, name)))
+    declared = StructType([field for field in INPUT_SCHEMAS[name] if field.name in (*required, *stored.columns)])
+    check_schema(name, stored.schema, declared)
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+
+
 def read_finite(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table with NaN and infinities turned into null."""
     return non_finite_to_null(read_input(spark, input_dir, name))
@@ -81,6 +90,15 @@ def read_measured(spark: SparkSession, input_dir: str) -> DataFrame:
     return drop_missing(read_panel(spark, input_dir), [TARGET])
 
 
+def read_prediction_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """``prediction_log`` with only finite numbers, and with the blend ``pred_ensemble`` if it holds one."""
+    log = read_input(spark, input_dir, "prediction_log")
+    path = input_path(spark, input_dir, "prediction_log")
+    if log.inputFiles() and "pred_ensemble" in spark.read.parquet(path).columns:
+        log = spark.read.schema(StructType([*log.schema]).add("pred_ensemble", "double")).parquet(path)
+    return non_finite_to_null(log)
+
+
 def read_observations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Time, position and value of every satellite observation."""
     return read_input(spark, input_dir, "aod_obs").drop(SCAN_DATE)

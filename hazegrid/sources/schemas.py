@@ -25,6 +25,7 @@ INPUT_SCHEMAS = {
     "aod_granules": schema_of(path=TEXT, arrived_at=TIME, latitude=AXIS, longitude=AXIS, aod=CELLS),
     "ingest_log": schema_of(path=TEXT, loaded_at=TIME),
     "raster_files": schema_of(path=TEXT, arrived_at=TIME, content=T.BinaryType()),
+    "cube_files": schema_of(path=TEXT, arrived_at=TIME, content=T.BinaryType()),
     "met_granules": schema_of(
         path=TEXT,
         arrived_at=TIME,

@@ -14,7 +14,7 @@ def join(folder: str, *names: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,8 +38,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``."""
+    return file_count_and_bytes(spark, path)[1]
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in ``folder``; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def file_count_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total size of the files at or below ``path``."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path at which nothing lies yet."""
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -71,12 +71,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def _store(df: DataFrame) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts until the application, or the ``scratch_scope``, ends."""
     folder = files.TemporaryFolder(spark, files.join(shared_folder(spark), "hazegrid-scratch"))
     _scope.get([]).append(folder)
-    df.write.mode("append").parquet(folder.path)
-    return spark.read.schema(df.schema).parquet(folder.path), folder.path
+    return folder.path
+
+
+def _store(df: DataFrame) -> tuple[DataFrame, str]:
+    path = scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet and CSV sinks. Every writer replaces its table and returns the rows read back from it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazegrid.functions.timestamps import is_among
 from hazegrid.storage import files
 from hazegrid.storage.scratch import materialize, measure
 
+# A folder is compacted when it has this many files more than its size calls for.
+MAX_SMALL_FILES = 16
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 # RFC 4180 quoting, with white space kept as it is.
 CSV_DIALECT = {
     "header": True,
@@ -50,9 +55,9 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 class DatedTable:
     """A Parquet table with one folder per value of a date column, revised folder by folder.
 
-    Replacing folders is not atomic, so a revision is first written in full beside the table. If a
-    run stops while it replaces them, the next access finishes the work from that copy. One writer
-    may use a table at a time.
+    A revision is first written beside the table. Files that only add rows are then moved in, so they are written
+    once. A folder that loses rows, or has collected many small files, is completed in the revision and replaced
+    from there. If a run stops on the way, the next access finishes the work. One writer may use a table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str):
@@ -69,21 +74,18 @@ class DatedTable:
         return files.exists(self.spark, self._created_marker)
 
     def create(self, rows: DataFrame) -> None:
-        """Load the table from scratch. ``rows`` are written as they are laid out; see ``cluster_by``."""
+        """Load the table from scratch. All methods write ``rows`` as they are laid out; see ``cluster_by``."""
         if files.exists(self.spark, self._revision_marker):
             files.write_json(self.spark, self._revision_marker, "obsolete")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        self._overwrite(rows, self.path, "static")
         files.write_json(self.spark, self._created_marker, self.schema.names)
 
-    def read(self, partitions: Sequence[date] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some folders without listing the others. A table not yet loaded is empty."""
         if not self.exists():
-            return read_folders(self.spark, self.path, self.schema, [])
+            return self._read(self.path, [])
         self._publish_revision()
-        if partitions is None:
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        return read_folders(self.spark, self.path, self.schema, [f"{self.partition_by}={day}" for day in partitions])
+        return self._read(self.path, partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[Column | str], initial: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows of the same ``key`` in the folders that they fall in.
@@ -92,41 +94,85 @@ class DatedTable:
         """
         if not self.exists():
             if initial is not None:
-                rows = cluster_by(_replace(initial, materialize(rows), key), self.partition_by)
+                rows = materialize(rows)
+                rows = cluster_by(_divide(initial, rows, key)[1].unionByName(rows), self.partition_by)
             self.create(rows)
             return
-        changes = materialize(rows)
-        if touched := distinct_dates(changes, self.partition_by):
-            write_table(_replace(self.read(touched), changes, key), self._revision_path)
-            files.write_json(self.spark, self._revision_marker, "written")
-            self._publish_revision()
+        self._publish_revision()
+        self._overwrite(rows, self._revision_path, "static")
+        replaced = set()
+        if met := self._dates_in(self._revision_path) & self._dates_in(self.path):
+            outdated, kept = _divide(self._read(self.path, met), self._read(self._revision_path, met), key)
+            replaced = {*distinct_dates(outdated, self.partition_by), *filter(self._is_splintered, met)}
+        if replaced:
+            kept = cluster_by(kept.where(is_among(self.partition_by, replaced)), self.partition_by)
+            kept.write.mode("append").partitionBy(self.partition_by).parquet(self._revision_path)
+        files.write_json(self.spark, self._revision_marker, {"replaces": sorted(replaced)})
+        self._publish_revision()
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[date]) -> None:
+        """Make ``rows`` the whole content of some folders, in a single write.
+
+        This is for tables that can be derived again: after a stop, the same folders must be rewritten.
+        """
+        outdated = set(self.read(partitions).inputFiles())
+        self._overwrite(rows, self.path, "dynamic")
+        for folder in {file.split("/")[-2] for file in outdated.intersection(self.read(partitions).inputFiles())}:
+            write_table(self.read([]).drop(self.partition_by), files.join(self.path, folder))
+
+    def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(self.partition_by).parquet(path)
+
+    def _folder(self, path: str, day: date) -> str:
+        return files.join(path, f"{self.partition_by}={day}")
+
+    def _dates_in(self, path: str) -> set[date]:
+        folders = (name.partition("=") for name in files.names_in(self.spark, path))
+        return {date.fromisoformat(value) for column, _, value in folders if column == self.partition_by}
+
+    def _read(self, path: str, partitions: Collection[date] | None) -> DataFrame:
+        paths = [path]
+        if partitions is not None:
+            present = self._dates_in(path)
+            if present.isdisjoint(partitions):
+                return self.spark.createDataFrame([], self.schema).limit(0)
+            if not present.issubset(partitions):
+                paths = [self._folder(path, day) for day in sorted(present.intersection(partitions))]
+        return self.spark.read.schema(self.schema).option("basePath", path).parquet(*paths).select(*self.schema.names)
+
+    def _is_splintered(self, day: date) -> bool:
+        n_files, n_bytes = files.file_count_and_bytes(self.spark, self._folder(self.path, day))
+        return n_files >= MAX_SMALL_FILES + n_bytes // _SMALL_FILE_BYTES
 
     def _publish_revision(self) -> None:
-        if files.read_json(self.spark, self._revision_marker) != "written":
+        state = files.read_json(self.spark, self._revision_marker)
+        if not isinstance(state, dict):
             return
-        revision = cluster_by(self.spark.read.schema(self.schema).parquet(self._revision_path), self.partition_by)
-        writer = revision.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by).parquet(self.path)
+        if replaced := set(map(date.fromisoformat, state["replaces"])):
+            revised = cluster_by(self._read(self._revision_path, replaced), self.partition_by)
+            self._overwrite(revised, self.path, "dynamic")
+        present = self._dates_in(self.path)
+        for day in self._dates_in(self._revision_path) - replaced:
+            source, target = self._folder(self._revision_path, day), self._folder(self.path, day)
+            if day not in present:
+                files.move(self.spark, source, target)
+                continue
+            for name in files.names_in(self.spark, source):
+                files.move(self.spark, files.join(source, name), files.join(target, name))
         files.write_json(self.spark, self._revision_marker, "published")
 
 
-def _replace(stored: DataFrame, changes: DataFrame, key: Sequence[Column | str]) -> DataFrame:
-    """A small change leaves the stored rows unshuffled; for a large one, Spark splits the join's hot keys."""
+def _divide(stored: DataFrame, changes: DataFrame, key: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with and without a changed key.
+
+    A small change leaves the stored rows unshuffled; for a large one, Spark splits the join's hot keys.
+    """
     identity = F.struct(*key).alias("_key")
-    changed_keys = measure(changes.select(identity).distinct()).join_side
-    kept = stored.select("*", identity).join(changed_keys, "_key", "left_anti")
-    return kept.drop("_key").unionByName(changes)
+    keyed, changed_keys = stored.select("*", identity), measure(changes.select(identity).distinct()).join_side
+    outdated, kept = (keyed.join(changed_keys, "_key", how).drop("_key") for how in ("left_semi", "left_anti"))
+    return outdated, kept
 
 
 def distinct_dates(df: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds their number."""
     return sorted(df.agg(F.collect_set(column)).first()[0])
-
-
-def read_folders(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    """The rows in some partition folders of the table at ``path``; absent folders are empty."""
-    wanted = (files.join(path, folder) for folder in folders)
-    present = [folder for folder in wanted if files.exists(spark, folder)]
-    if not present:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present).select(*schema.names)

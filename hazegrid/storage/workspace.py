@@ -63,21 +63,25 @@ class Workspace:
         log.info("%s: %s", name, figures)
         files.write_json(self.spark, self.path("reports", f"{name}.json"), figures)
 
-    def stage(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table ``name``, built first unless an earlier run finished it for this ``version``.
+    def finished_stage(self, name: str, version: str | None = None) -> DataFrame | None:
+        """The stored table ``name``, if an earlier run finished it for this ``version``, by default for any.
 
         The marker is written last and lies inside the table's folder, so a half-written table has none.
         One built from other inputs has another version, and one that has lost files another count.
         """
-        marker = self.path(name, "_STAGE")
-        finished = self.resume and files.read_json(self.spark, marker)
-        if finished and finished["version"] == version:
-            stored = self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))
-            if len(stored.inputFiles()) == finished["n_files"]:
-                log.info("%s: already built", name)
-                return stored
+        finished = self.resume and files.read_json(self.spark, self.path(name, "_STAGE"))
+        if not finished or version not in (None, finished["version"]):
+            return None
+        stored = self.spark.read.schema(StructType.fromJson(finished["schema"])).parquet(self.path(name))
+        return stored if len(stored.inputFiles()) == finished["n_files"] else None
+
+    def stage(self, name: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, built first unless it is a ``finished_stage`` of this ``version``."""
+        if (stored := self.finished_stage(name, version)) is not None:
+            log.info("%s: already built", name)
+            return stored
         with scratch_scope():
             stored = self.write(name, build())
         contents = {"version": version, "n_files": len(stored.inputFiles()), "schema": stored.schema.jsonValue()}
-        files.write_json(self.spark, marker, contents)
+        files.write_json(self.spark, self.path(name, "_STAGE"), contents)
         return stored

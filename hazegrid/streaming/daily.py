@@ -2,7 +2,8 @@
 
 A watermark would drop late scans, and without one Spark's state store would keep every grid-day for
 ever. So the state lives in a journal table instead: each batch adds its contributions, and only the
-grid-days that it touched are summarized again. Nothing is held in memory between batches.
+grid-days that it touched are summarized again. Nothing is held in memory between batches. The journal has
+one folder per day, which is compacted as batches add files to it, and a replayed batch replaces its own entries.
 """
 
 from collections.abc import Callable
@@ -13,15 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazegrid.concurrency import run_together
-from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, MONTH_START, WEATHER_MEASURES
-from hazegrid.functions.timestamps import is_among, month_start
+from hazegrid.domain import AOD_VALUES, DATE, GRID_KEY, WEATHER_MEASURES
 from hazegrid.operators.daily import daily_met_partials, merge_met_partials, pixel_day_values, summarize_pixel_days
 from hazegrid.operators.filters import non_finite_to_null, usable_retrievals
 from hazegrid.operators.joins import join_groups
 from hazegrid.sources.inputs import read_arrivals
 from hazegrid.sources.schemas import COUNT, DAY, NUMBER, schema_of
 from hazegrid.storage.scratch import materialize, scratch_scope
-from hazegrid.storage.tables import cluster_by, distinct_dates, read_folders
+from hazegrid.storage.tables import DatedTable, cluster_by, distinct_dates
 from hazegrid.storage.workspace import Workspace
 from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
@@ -51,41 +51,27 @@ _NODE_DAYS = _LiveGrid(
 )
 
 
-class _Journal:
-    """What every batch has contributed, in folders by month and batch and sorted by day within them."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def record(self, contributions: DataFrame, batch_id: int) -> None:
-        """Add a batch. One that is replayed replaces itself."""
-        entries = contributions.withColumns({MONTH_START: month_start(DATE), "batch": F.lit(batch_id)})
-        by_day = cluster_by(entries, DATE).sortWithinPartitions(MONTH_START, "batch", DATE)
-        writer = by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(MONTH_START, "batch").parquet(self.path)
-
-    def before(self, contributions: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches have contributed to the grid-days of this one."""
-        if batch_id == 0:
-            return contributions.limit(0)
-        days = distinct_dates(contributions, DATE)
-        months = sorted({f"{MONTH_START}={day.replace(day=1)}" for day in days})
-        schema = StructType([*contributions.schema, *schema_of(batch=COUNT)])
-        entries = read_folders(contributions.sparkSession, self.path, schema, months)
-        earlier = entries.where((F.col("batch") < batch_id) & is_among(DATE, days)).drop("batch")
-        return materialize(join_groups(earlier, contributions.select(*GRID_KEY).distinct(), GRID_KEY, "left_semi"))
+def _earlier_contributions(journal: DatedTable, contributions: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches have contributed to the grid-days of this one. Only those days' folders are listed."""
+    if batch_id == 0:
+        return contributions.limit(0)
+    earlier = journal.read(distinct_dates(contributions, DATE)).where(F.col("batch") < batch_id).drop("batch")
+    return materialize(join_groups(earlier, contributions.select(*GRID_KEY).distinct(), GRID_KEY, "left_semi"))
 
 
 def _maintain(grid: _LiveGrid, arrivals: DataFrame, workspace: Workspace, pace: Pace) -> DataFrame:
     table = workspace.dated_table(grid.name, grid.schema, DATE)
-    journal = _Journal(workspace.path(f"{grid.name}.journal"))
+    entry = StructType([*grid.contribute(arrivals).schema, *schema_of(batch=COUNT)])
+    journal = workspace.dated_table(f"{grid.name}_journal", entry, DATE)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             contributions = materialize(grid.contribute(batch))
-            changed = grid.summarize(contributions.unionByName(journal.before(contributions, batch_id)))
+            earlier = _earlier_contributions(journal, contributions, batch_id)
+            changed = grid.summarize(contributions.unionByName(earlier))
+            entries = contributions.withColumn("batch", F.lit(batch_id).cast("bigint"))
             writes = {
-                "journal": lambda: journal.record(contributions, batch_id),
+                "journal": lambda: journal.upsert(cluster_by(entries, DATE), ["batch"]),
                 "table": lambda: table.upsert(cluster_by(changed.select(*grid.schema.names), DATE), GRID_KEY),
             }
             run_together(batch.sparkSession, writes)

@@ -1,17 +1,17 @@
 """Keeping PM2.5 history features current while readings and corrections arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazegrid.domain import DATE, MONTH_START, PANEL_KEY, STATION, TARGET
 from hazegrid.functions.timestamps import month_start
 from hazegrid.operators.filters import drop_missing, non_finite_to_null
 from hazegrid.operators.history import SHORT_HISTORY, SHORT_HISTORY_ROWS, short_pm25_history, timeline
-from hazegrid.operators.joins import attach_lookup, latest_per_key
+from hazegrid.operators.joins import latest_per_key
 from hazegrid.sources.inputs import read_arrivals
-from hazegrid.sources.schemas import DAY, NUMBER, TEXT, TIME, schema_of
+from hazegrid.sources.schemas import COUNT, DAY, NUMBER, TEXT, TIME, schema_of
 from hazegrid.storage.scratch import materialize, measure, scratch_scope
-from hazegrid.storage.tables import cluster_by
+from hazegrid.storage.tables import DatedTable, cluster_by, distinct_dates
 from hazegrid.storage.workspace import Workspace
 from hazegrid.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_streams
 
@@ -24,23 +24,32 @@ _STORED = schema_of(
     **dict.fromkeys(SHORT_HISTORY, NUMBER),
     obs_month=DAY,
 )
+_STATION_MONTH = [STATION, MONTH_START]
+_TALLY = schema_of(station_name=TEXT, obs_month=DAY, n_readings=COUNT, obs_year=DAY)
 
 
-def _rows_around(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored readings of the arriving stations, from at least seven rows before their earliest arrival.
+def _months_around(tallies: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each arriving station's months of arrival, and as many before and after each as hold seven of its readings."""
+    arrival_months = arrived.select(STATION, month_start(DATE).alias(MONTH_START), F.lit(True).alias("has_arrival"))
+    own = tallies.join(arrival_months, STATION, "left_semi").select(*_STATION_MONTH, "n_readings")
+    months = own.join(arrival_months.distinct(), _STATION_MONTH, "full").fillna({"n_readings": 0})
+
+    in_order = Window.partitionBy(STATION).orderBy(MONTH_START)
+    end, start = F.col("end"), F.col("end") - F.col("n_readings")
+    last_arrival_end = F.max(F.when(F.col("has_arrival"), end)).over(in_order)
+    next_arrival_start = F.min(F.when(F.col("has_arrival"), start)).over(
+        in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    counted = months.withColumn("end", F.sum("n_readings").over(in_order))
+    spaced = counted.withColumn("n_between", F.least(start - last_arrival_end, next_arrival_start - end))
+    return spaced.where(F.col("n_between") < SHORT_HISTORY_ROWS).select(*_STATION_MONTH)
 
-    Those normally reach back no further than the previous month. Older months are read only if some
-    station lacks them, being new or back after a long gap.
-    """
-    horizon = arrived.agg(F.add_months(month_start(F.min(DATE)), -1)).first()[0]
-    is_recent = F.col(MONTH_START) >= F.lit(horizon)
-    first_arrivals = arrived.groupBy(STATION).agg(F.min(DATE).alias("first_arrival"))
-    recent = attach_lookup(stored.where(is_recent), first_arrivals, [STATION], "inner")
 
-    n_earlier = recent.where(F.col(DATE) < F.col("first_arrival")).groupBy(STATION).count()
-    lacking = measure(first_arrivals.join(n_earlier.where(F.col("count") >= SHORT_HISTORY_ROWS), STATION, "left_anti"))
-    older = stored.where(~is_recent).join(lacking.join_side, STATION, "semi") if lacking.n_rows else stored.limit(0)
-    return recent.select(*_READING).unionByName(older.select(*_READING))
+def _rows_around(table: DatedTable, tallies: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored readings within seven rows of each arrival. Months that hold none of them are not read."""
+    months = measure(_months_around(tallies, arrived))
+    stored = table.read(distinct_dates(months.rows, MONTH_START))
+    return materialize(stored.join(months.join_side, _STATION_MONTH, "left_semi").select(*_READING))
 
 
 def _revised_history(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -56,19 +65,29 @@ def stream_ground_lags(
 ) -> DataFrame:
     """Keep each station's latest readings and their lags and rolling means in a table stored by month.
 
-    The table is its own state. The reading received last holds, so replaying a batch changes nothing.
+    The table is its own state, and a small one beside it counts each station's readings per month. The reading
+    received last holds, so replaying a batch changes nothing.
     """
     workspace = Workspace(spark, output_dir)
     table = workspace.dated_table("ground_lags", _STORED, MONTH_START)
+    tallies = workspace.dated_table("ground_lags_months", _TALLY, "obs_year")
     arrivals = non_finite_to_null(read_arrivals(spark, input_dir, "ground_readings", pace.files_per_batch))
 
+    def count_readings(readings: DataFrame) -> None:
+        months = readings.groupBy(STATION, month_start(DATE).alias(MONTH_START))
+        counts = months.agg(F.count_distinct(DATE).alias("n_readings"), F.trunc(F.min(DATE), "year").alias("obs_year"))
+        tallies.upsert(cluster_by(counts, "obs_year"), _STATION_MONTH)
+
     def apply_batch(batch: DataFrame, _: int) -> None:
         with scratch_scope():
             arrived = materialize(batch)
-            known = _rows_around(table.read(), arrived) if table.exists() else arrived.limit(0)
+            known = _rows_around(table, tallies.read(), arrived) if table.exists() else arrived.limit(0)
             revised = _revised_history(known, arrived).withColumn(MONTH_START, month_start(DATE))
             table.upsert(cluster_by(revised, MONTH_START), PANEL_KEY)
+            count_readings(known.unionByName(arrived))
 
+    if table.exists() and not tallies.exists():
+        count_readings(table.read())
     readings = drop_missing(arrivals, _READING).select(*_READING)
     run_streams(workspace, pace, ground_lags=readings.writeStream.foreachBatch(apply_batch))
     return table.read().drop("received_at", MONTH_START)

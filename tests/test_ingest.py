@@ -34,6 +34,11 @@ def grid_file(n_lat, n_lon, *numbers, signature=b"AODG"):
     return signature + struct.pack(f"<ii{len(numbers)}f", n_lat, n_lon, *numbers)
 
 
+def cube_file(*blocks, sizes=(2, 1, 1), units=b"minutes since 2025-01-01 00:30:00", axes=(0, 60, 10, 70)):
+    head = b"METC" + struct.pack("<5i", *sizes, len(blocks), len(units)) + units + struct.pack("<4d", *axes)
+    return head + b"".join(name.ljust(8) + struct.pack("<3f", *numbers) for name, *numbers in blocks)
+
+
 def npz_file(**arrays):
     content = io.BytesIO()
     np.savez(content, **arrays)
@@ -156,6 +161,52 @@ def test_decoded_rasters_hold_the_numbers_of_their_files(spark, sample_dir):
         assert row.latitude + row.longitude + row.aod == [x if math.isfinite(x) and x != -999 else None for x in stored]
 
 
+def test_cube_files_are_decoded_block_by_block(spark, tmp_path):
+    block = (b"PBLH", 1e15, -999, 1e15)
+    blocks = [(b"tlml", 0, 1, 2), block, (b"OTHER", 0, 1, 2), (b"PBLH", 0, 1, 2), (b"SPEED", math.nan, math.inf, 2)]
+    contents = {
+        "ok": [cube_file(*blocks, units=b" padded ", axes=(0, math.nan, 10, 70))],
+        "empty": [None, b""],
+        "bad_header": [b"METC", cube_file(), cube_file(block, units=b""), b"<html>" * 9],
+        "bad_length": [cube_file(block)[:-1], cube_file(block) + b"x", cube_file(block, sizes=[2**31 - 1] * 3)],
+        "bad_text": [cube_file(block, units=b"\xff")],
+    }
+    raw = [upload(f"{status}/{n}.cub", content) for status in contents for n, content in enumerate(contents[status])]
+    decoded = ingest.decode_cube_files(spark, deliver(tmp_path, "cube_files", [*raw, upload("a.CUB", b"")])).collect()
+    sound = (" padded ", [0, None], [10], [70], [-999, None], None, None, None, None, [None, 2], None)
+    assert len(decoded) == len(raw)
+    for row in decoded:
+        assert row.path.startswith(row.status)
+        assert row[2:] == (sound if row.status == "ok" else (None,) * 11)
+
+
+def test_download_folders_account_for_every_file_and_are_opened_once(spark, tmp_path):
+    raster = grid_file(1, 1, 10, 70, 0.5)
+    downloaded = {
+        "aod/_hidden/a:b/C_01JAN2025_0545_A.grd": (raster, "loaded"),
+        "aod/C_01JAN2025_0545_abroad.grd": (grid_file(1, 1, 0, 0, 0.5), "no_rows"),
+        "aod/C_01JAN2025_0545_cut.grd": (raster[:-1], "bad_length"),
+        "aod/C_01JAN2025_0545_empty.grd": (b"", "empty"),
+        "aod/untimed.grd": (raster, "bad_granule"),
+        "aod/.notes": (b"", "ignored"),
+        "met/2025/day.cub": (cube_file((b"PBLH", 0, 800, 0)), "loaded"),
+    }
+    for name, (content, _) in downloaded.items():
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(content)
+
+    loaded = downloads.ingest_download_folders(spark, tmp_path / "raw", tmp_path / "out").toArrow()
+    statuses = {f"{row['source_name']}/{row['path']}": row["status"] for row in loaded.to_pylist()}
+    assert statuses == {name: status for name, (_, status) in downloaded.items()} and len(loaded) == 8
+    assert [loaded[name].drop_null().to_pylist() for name in ("aod", "pblh")] == [[0.5], [800]]
+    assert json.loads((tmp_path / "out/reports/aod_downloads.json").read_text()) == {"n_files": 6, "n_empty": 2}
+    assert spark.read.parquet(str(tmp_path / "out/quarantine/aod_granules")).count() == 3
+
+    stored = file_times(tmp_path / "out")
+    assert_same_rows(downloads.ingest_download_folders(spark, tmp_path / "raw", tmp_path / "out"), loaded)
+    assert file_times(tmp_path / "out") == stored
+
+
 def test_a_download_folder_feeds_the_ingest_jobs_and_those_the_next(spark, tmp_path):
     raster = npz_file(latitude=[10.0], longitude=[70.0, 80.0], AOD=[[[0.5, 0.25]], [[9.0, 9.0]]])
     ring = [[69, 9], [71, 9], [71, 11], [69, 11], [69, 9]]
