@@ -6,8 +6,9 @@ import inspect
 import logging
 import os
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,7 @@ def _model_size(name: str) -> ModelSize:
 # The job parameters that can be set from the command line. A job offers those that it has.
 _OPTIONS = {
     "split_date": {"type": date.fromisoformat, "help": "first test day, as yyyy-mm-dd"},
-    "size": {"type": _model_size, "metavar": "|".join(MODEL_SIZES), "help": "size of the tree models"},
+    "size": {"type": _model_size, "metavar": "|".join(MODEL_SIZES), "help": "size of the tree models (full)"},
     "bundle_dir": {"metavar": "FOLDER", "help": "a saved bundle to score with"},
     "max_rounds": {"type": int, "help": "most trees to boost"},
     "excluded_stations": {"nargs": "*", "metavar": "NAME", "help": "stations to leave out"},
@@ -46,25 +47,34 @@ _OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name: the public functions from ``(spark, input_dir)`` to a DataFrame in the job packages."""
+def job_modules() -> list[ModuleType]:
+    """The modules of the job packages, without their SQL statements and the trial runs."""
+    found = (module.name for package in (plans, streaming) for module in _modules_of(package))
+    return [importlib.import_module(name) for name in found if not name.endswith(("_sql", ".trials"))]
+
+
+def _modules_of(package: ModuleType) -> Iterable[pkgutil.ModuleInfo]:
+    return pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+
+
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """All jobs by name: the public functions from ``(spark, input_dir)`` to a DataFrame, by default of all modules."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                takes_folder = list(signature.parameters)[:2] == ["spark", "input_dir"]
-                if is_own and takes_folder and signature.return_annotation is DataFrame:
-                    jobs[name] = function
+    for module in modules or job_modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            takes_folder = list(signature.parameters)[:2] == ["spark", "input_dir"]
+            if is_own and takes_folder and signature.return_annotation is DataFrame:
+                jobs[name] = function
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hazegrid", description="Estimate PM2.5 from satellite and weather data.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -76,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job and show the start of its result. A job that stores nothing itself is stored under its name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, input_dir, output_dir = (options.pop(name) for name in ("job", "input", "output"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -1,8 +1,10 @@
 """Submitting independent Spark actions side by side, so that one's idle executors serve another."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +13,33 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
-# Lower this setting where the cached inputs of several model fits do not fit in memory together.
 CONCURRENCY_SETTING = "spark.hazegrid.concurrentActions"
 
 
+class Limit:
+    """How many threads of the whole application may do something at once, however their pools are nested."""
+
+    def __init__(self, setting: str, default: int):
+        self.setting = setting
+        self.default = default
+        self._n_inside = 0
+        self._changed = Condition()
+
+    @contextmanager
+    def slot(self, spark: SparkSession) -> Iterator[None]:
+        """Wait for a free slot and hold it for the length of a block."""
+        n_slots = max(int(spark.conf.get(self.setting, str(self.default))), 1)
+        with self._changed:
+            self._changed.wait_for(lambda: self._n_inside < n_slots)
+            self._n_inside += 1
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._n_inside -= 1
+                self._changed.notify_all()
+
+
 def run_together(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Call all ``actions`` in the caller's job group and return their results under the same keys."""
     with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, "8"))) as pool:

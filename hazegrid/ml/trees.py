@@ -9,26 +9,33 @@ from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazegrid.concurrency import run_together
+from hazegrid.concurrency import Limit, run_together
 from hazegrid.domain import PANEL_KEY, SEED
 from hazegrid.errors import DataQualityError
+from hazegrid.functions.numeric import literal_array
 from hazegrid.ml.presets import Boosting, Forest, Preset
-from hazegrid.storage.scratch import cached, shared_folder
+from hazegrid.storage.scratch import cached, scratch_folder, scratch_scope, shared_folder
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 
 # Fitting makes thousands of short passes, so a task needs enough rows to be worth starting.
 _LEAST_ROWS_PER_TASK = 16_000
 _MOST_ROWS_PER_TASK = 500_000
+_TASKS_OF_LEAST_SIZE = 16
 _SHALLOW_DEPTH = 8
 
+# Every training set and every fit caches a copy of its rows. Lower these where those do not fit in memory together.
+TRAINING_SETS = Limit("spark.hazegrid.cachedTrainingSets", 4)
+FITS = Limit("spark.hazegrid.concurrentFits", 8)
+
 
 @contextmanager
 def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     """Cache examples in even partitions whose content and order follow from their keys.
 
-    A seeded fit then draws the same rows however the input was laid out, also after a lost executor.
+    A seeded fit then draws the same rows however the input was laid out, on any cluster and after a lost executor.
     """
     spark = examples.sparkSession
     n_rows = examples.count()
@@ -36,10 +43,10 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
         raise DataQualityError("there are no rows to train on")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    n_worthwhile = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    n_worthwhile = min(math.ceil(n_rows / _LEAST_ROWS_PER_TASK), _TASKS_OF_LEAST_SIZE)
     n_tasks = max(n_worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     laid_out = examples.repartition(n_tasks, *PANEL_KEY, "label").sortWithinPartitions(*PANEL_KEY, "label")
-    with cached(laid_out.drop(*PANEL_KEY)) as rows:
+    with TRAINING_SETS.slot(spark), cached(laid_out.drop(*PANEL_KEY)) as rows:
         yield rows
 
 
@@ -57,13 +64,32 @@ def _tree_settings(preset: Preset) -> dict:
 def fit_random_forest(train: DataFrame, preset: Forest) -> RandomForestRegressionModel:
     """Fit a forest. In a deep one each row remembers its node, so that the trees need not travel with every task."""
     settings = {"numTrees": preset.trees, "cacheNodeIds": preset.depth > _SHALLOW_DEPTH}
-    return RandomForestRegressor(**settings, **_tree_settings(preset)).fit(train)
+    with FITS.slot(train.sparkSession):
+        return RandomForestRegressor(**settings, **_tree_settings(preset)).fit(train)
 
 
 def fit_boosted_trees(train: DataFrame, preset: Boosting) -> GBTRegressionModel:
     """Boost for all of the preset's rounds. Spark gives the first tree full weight and shrinks the others."""
     settings = {"maxIter": preset.rounds, "stepSize": preset.rate, "subsamplingRate": preset.row_share}
-    return GBTRegressor(**settings, **_tree_settings(preset)).fit(train)
+    with FITS.slot(train.sparkSession):
+        return GBTRegressor(**settings, **_tree_settings(preset)).fit(train)
+
+
+def error_reductions(model: TreeModel, spark: SparkSession) -> dict[int, float]:
+    """The squared training error that the splits on each feature remove, summed over the trees.
+
+    Spark's own importances ignore that boosted trees after the first are shrunk. Those are fitted to twice the
+    residual and added at the learning rate, so they realise ``rate * (1 - rate)`` of their gains.
+    """
+    first, *later = model.treeWeights
+    realised = [first, *(rate * (1 - rate) if isinstance(model, GBTRegressionModel) else rate for rate in later)]
+    node = F.col("nodeData")
+    reduction = node["gain"] * node["impurityStats"][0] * F.get(literal_array(realised, "double"), "treeID")
+    with scratch_scope():
+        saved = f"{scratch_folder(spark)}/model"
+        model.save(saved)
+        splits = spark.read.parquet(f"{saved}/data").where(node["leftChild"] >= 0)
+        return dict(splits.groupBy(node["split"]["featureIndex"]).agg(F.sum(reduction)).collect())
 
 
 def learning_curve(model: GBTRegressionModel, examples: DataFrame) -> list[float]:

@@ -1,13 +1,19 @@
 """Judging and blending the models in the prediction log. Unless stated, figures cover the test rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hazegrid.concurrency import run_together
 from hazegrid.domain import PANEL_KEY, TARGET
+from hazegrid.operators import metrics
 from hazegrid.operators.blend import score_weighted_blend, search_blend
+from hazegrid.operators.filters import drop_missing
 from hazegrid.operators.splits import in_split
+from hazegrid.reports.ensemble import sliced_accuracy
 from hazegrid.reports.evaluation import EvaluationReport
 from hazegrid.reports.publish import publish
-from hazegrid.sources.inputs import read_finite
+from hazegrid.sources.inputs import read_finite, read_prediction_log
 from hazegrid.sources.schemas import LOGGED_MODELS
 from hazegrid.storage.workspace import Workspace
 
@@ -91,6 +97,32 @@ def blend_by_r2(spark: SparkSession, input_dir: str, output_dir: str | None = No
     return Workspace(spark, output_dir).write_csv("blended_predictions", exported)
 
 
+def evaluate_ensemble(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge the blend by split, day, season, sky, quintile and band, with overfit flags and residual tables.
+
+    A log with its own ``pred_ensemble`` is judged on that, and the table of weights then shows those that
+    ``blend_by_r2`` would have used. Any other log is blended with them.
+    """
+    workspace, log = Workspace(spark, output_dir), read_prediction_log(spark, input_dir)
+    reblended = score_weighted_blend(log, log.where(in_split("val")), LOGGED_MODELS, ["feature_set"])
+    models = [*LOGGED_MODELS, "ensemble"]
+    complete = drop_missing(log if "pred_ensemble" in log.columns else reblended, [f"pred_{name}" for name in models])
+    blend, per_model = EvaluationReport(complete, ["ensemble"]), ["feature_set", "model"]
+    tables = {
+        "accuracy": lambda: sliced_accuracy(blend.pairs),
+        "weights": lambda: reblended.select("feature_set", *(f"weight_{name}" for name in LOGGED_MODELS)).distinct(),
+        "overfit_flags": lambda: metrics.overfit_flags(metrics.prediction_pairs(complete, models), per_model),
+        "residual_summary": lambda: metrics.residual_summary(blend.test_pairs, per_model),
+        "residual_histogram": blend.residual_histogram,
+        "residual_density": blend.residual_density,
+    }
+
+    def write(name: str) -> DataFrame:
+        return workspace.write(f"ensemble_{name}", tables[name]())
+
+    return run_together(spark, {name: partial(write, name) for name in tables})["accuracy"]
+
+
 def search_blend_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Search all blends of 0 to 10 parts per model for the best validation R²."""
     validation = read_finite(spark, input_dir, "prediction_log").where(in_split("val"))

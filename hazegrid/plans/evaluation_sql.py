@@ -162,6 +162,38 @@ SELECT feature_set, station_name, obs_date, pm25,
 FROM ({PREDICTIONS}) LEFT JOIN scores USING (feature_set) WHERE split_name = 'test'
 """
 
+SLICED_BLEND_ACCURACY = f"""
+WITH scores AS (
+    SELECT feature_set, {each(f"greatest(coalesce({_r2('pred_@')}, 0), 0) AS @", LOGGED_MODELS)}
+    FROM ({_VALIDATION}) GROUP BY feature_set
+), pairs AS (
+    SELECT *, {each(f"coalesce(@ / nullif({_TOTAL}, 0), 0.25) AS weight_@", LOGGED_MODELS)}, {_BLEND} AS blend
+    FROM ({PREDICTIONS}) LEFT JOIN scores USING (feature_set) WHERE pm25 + blend IS NOT NULL
+), test AS (
+    SELECT *, quantile_cont(pm25, [0.2, 0.4, 0.6, 0.8]) OVER (PARTITION BY feature_set) AS edges
+    FROM pairs WHERE split_name = 'test'
+), slices AS (
+    SELECT *, NULL AS edges, 'split' AS slice_kind, split_name AS slice_name FROM pairs
+    UNION ALL SELECT *, 'day', obs_date::VARCHAR FROM test
+    UNION ALL SELECT *, 'season', ['winter', 'pre_monsoon', 'monsoon', 'post_monsoon'][month(obs_date) % 12 // 3 + 1]
+    FROM test
+    UNION ALL SELECT *, 'sky', if(coalesce(aod_mean, -1) = -1, 'cloud', 'clear') FROM test
+    UNION ALL SELECT *, 'quintile', (1 + len([edge FOR edge IN edges IF edge < pm25 - 1e-11]))::VARCHAR FROM test
+    UNION ALL SELECT test.*, 'band', low || '-' || high
+    FROM test, (VALUES (0, 25), (25, 50), (50, 75), (75, 100), (100, 150), (150, 200), (200, 600)) bands(low, high)
+    WHERE pm25 > low AND pm25 <= high
+), figures AS (
+    SELECT feature_set, slice_kind, slice_name, count(*) AS n_rows, avg(pm25) AS actual_mean,
+           avg(blend) AS predicted_mean, {_r2("blend")} AS r2, avg(abs(blend - pm25)) AS mae,
+           sqrt(avg(pow(blend - pm25, 2))) AS rmse, avg(blend - pm25) AS bias
+    FROM slices GROUP BY 1, 2, 3 HAVING count(*) > 30 OR slice_kind NOT IN ('season', 'sky')
+)
+SELECT own.*, train.r2 - own.r2 > 0.08 AS r2_flag,
+       abs(own.mae - train.mae) > 5 OR abs(own.rmse - train.rmse) > 5 AS error_flag
+FROM figures own LEFT JOIN figures train
+  ON own.feature_set = train.feature_set AND own.slice_name = 'test' AND train.slice_name = 'train'
+"""
+
 BEST_BLEND_WEIGHTS = f"""
 WITH candidates AS (
     SELECT *, {each(f"@ / ({_TOTAL}) AS weight_@", LOGGED_MODELS)}

@@ -36,6 +36,12 @@ def quality_tier_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return _report(spark, input_dir).quality_tier_summary()
 
 
+def station_tiers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each station's share of cloudy days and its tier of satellite reliability, one row per station."""
+    quality = cloud.station_quality(read_panel(spark, input_dir))
+    return quality.withColumn("tier_name", cloud.tier_name())
+
+
 def regional_quality_override(spark: SparkSession, input_dir: str, town: str = CLOUDY_TOWN) -> DataFrame:
     """Rate all stations of a town as poor if they lack satellite values even outside the monsoon."""
     return cloud.override_cloudy_region(read_panel(spark, input_dir), town)

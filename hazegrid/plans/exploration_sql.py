@@ -50,6 +50,8 @@ SELECT row_number() OVER (ORDER BY missing_pct DESC, station_name)::INT AS stati
 FROM ({_STATION_QUALITY}) QUALIFY station_rank <= 10
 """
 
+STATION_TIERS = f"SELECT *, ['dead', 'poor', 'moderate', 'good'][tier + 1] AS tier_name FROM ({_STATION_QUALITY})"
+
 TIER_SUMMARY = f"""
 SELECT tier, ['dead', 'poor', 'moderate', 'good'][tier + 1] AS tier_name, count(*) AS n_stations,
        list(station_name ORDER BY station_name) AS station_names

@@ -1,6 +1,8 @@
 """Applying saved models: to new station-days, and to every clear pixel of the country."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +22,15 @@ from hazegrid.domain import (
 from hazegrid.ml.bundle import Bundle
 from hazegrid.ml.ensemble import Ensemble
 from hazegrid.ml.preparation import Preparation
-from hazegrid.ml.presets import COMPACT, UNTRIMMED_ENSEMBLE, ModelSize
+from hazegrid.ml.presets import FULL, UNTRIMMED_ENSEMBLE, ModelSize
 from hazegrid.operators import features
-from hazegrid.operators.filters import drop_missing
+from hazegrid.operators.filters import drop_missing, non_finite_to_null
 from hazegrid.operators.interpolation import interpolate_to_points
 from hazegrid.plans.matching import harmonize
-from hazegrid.sources.inputs import read_panel
+from hazegrid.sources.inputs import files_version, read_available
+from hazegrid.storage.by_day import rows_version, stage_by_day
 from hazegrid.storage.scratch import materialize
+from hazegrid.storage.tables import cluster_by
 from hazegrid.storage.workspace import Workspace, fingerprint
 
 SCORING_FEATURES = (*POSITION, *AOD_MEASURES, *WEATHER_MEASURES)
@@ -46,20 +50,24 @@ def score_with_saved_bundle(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
     bundle_dir: str | None = None,
 ) -> DataFrame:
     """Estimate PM2.5 for every station-day from the split on, measured or not, using only a saved bundle.
 
     Without ``bundle_dir``, the first run fits one on the residuals of the earlier readings and saves it in
-    the output folder, where later runs find it.
+    the output folder, where later runs find it; if it is damaged by then, they fail and leave it as it is.
+    Only name and date are required of the input. A feature that it lacks counts as 0.
     """
     workspace = Workspace(spark, output_dir)
-    panel, is_past = read_panel(spark, input_dir), F.col(DATE) < split_date
+    delivered = non_finite_to_null(read_available(spark, input_dir, "station_days", PANEL_KEY))
+    reading = F.col(TARGET) if TARGET in delivered.columns else F.lit(None).cast("double")
+    panel, is_past = delivered.withColumn(TARGET, reading).dropDuplicates(list(PANEL_KEY)), F.col(DATE) < split_date
 
     def fit() -> Ensemble:
+        size.noted_in(workspace)
         train = materialize(drop_missing(panel.where(is_past), [TARGET]))
-        preparation = Preparation.fit(train, SCORING_FEATURES, "residual")
+        preparation = Preparation.fit(train, [name for name in SCORING_FEATURES if name in train.columns], "residual")
         return Ensemble.fit(train, preparation, size.limit(UNTRIMMED_ENSEMBLE), floor="blend")
 
     if bundle_dir:
@@ -69,30 +77,54 @@ def score_with_saved_bundle(
     return workspace.write("scored_station_days", ensemble.predict(panel.where(~is_past), [*PANEL_KEY, TARGET]))
 
 
-def _with_map_features(rows: DataFrame) -> DataFrame:
+def with_map_features(rows: DataFrame) -> DataFrame:
+    """Add those ``MAP_FEATURES`` that derive from the date, the aerosol and the weather."""
     return features.stagnation_features(features.aod_interactions(features.calendar_parts(rows)))
 
 
+def fit_map_model(train: DataFrame, size: ModelSize) -> Ensemble:
+    """The forest behind the map, fitted on readings ``with_map_features``."""
+    forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
+    return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES), forest, floor="blend")
+
+
 def estimate_pm25_map(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, size: ModelSize = COMPACT
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    size: ModelSize = FULL,
+    bundle_dir: str | None = None,
 ) -> DataFrame:
-    """Produce the daily PM2.5 map: learn at the monitors, then estimate every clear pixel of the country."""
+    """Produce the daily PM2.5 map: learn at the monitors, then estimate every clear pixel of the country.
+
+    A rerun estimates only the days whose grids have changed, unless new readings change the model. To keep
+    the model as it is while days are added, pass its ``bundle_dir``.
+    """
     workspace = Workspace(spark, output_dir)
     sources = harmonize(spark, input_dir, workspace)
+    grids = sources.grids
+    readings = drop_missing(sources.merged, [TARGET, "aod_mean"]).drop("received_at")
 
     def fit() -> Ensemble:
+        size.noted_in(workspace)
         # Copies of a reading become one weighted row, so that they cannot crowd a task.
-        readings = drop_missing(sources.merged, [TARGET, "aod_mean"]).drop("received_at")
-        train = _with_map_features(materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("weight"))))
-        forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
-        return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES), forest, floor="blend")
-
-    bundle = Bundle(spark, workspace.claim("models/map"))
-    pixels = sources.aod_daily.withColumnsRenamed(dict(zip(GRID_POSITION, POSITION)))
-    steps = {
-        "model": lambda: bundle.load_or_fit(fit, fingerprint(sources.version, size)),
-        "weather": lambda: interpolate_to_points(sources.met_daily, pixels),
-    }
-    ensemble, pixels_with_weather = run_together(spark, steps).values()
-    estimates = ensemble.predict(_with_map_features(pixels_with_weather), [*POSITION, DATE, "aod_mean"]).drop("pred_rf")
-    return workspace.write("pm25_map", estimates.toDF(*GRID_POSITION, DATE, "aod_mean", "pm25_estimate"), DATE)
+        weighted = materialize(readings.groupBy(*readings.columns).agg(F.count("*").alias("weight")))
+        return fit_map_model(with_map_features(weighted), size)
+
+    if bundle_dir:
+        model_version, load = files_version(spark, [str(bundle_dir)]), Bundle(spark, bundle_dir).load
+    else:
+        model_version = fingerprint(rows_version(readings), size)
+        load = partial(Bundle(spark, workspace.claim("models/map")).load_or_fit, fit, model_version)
+
+    def estimate(days: Sequence[date]) -> DataFrame:
+        pixels = grids.aod_daily.read(days).withColumnsRenamed(dict(zip(GRID_POSITION, POSITION)))
+        interpolate = partial(interpolate_to_points, grids.met_daily.read(days), pixels, lattice=grids.lattice)
+        ensemble, with_weather = run_together(spark, {"model": load, "weather": interpolate}).values()
+        estimates = ensemble.predict(with_map_features(with_weather), [*POSITION, DATE, "aod_mean"]).drop("pred_rf")
+        return cluster_by(estimates.toDF(*GRID_POSITION, DATE, "aod_mean", "pm25_estimate"), DATE)
+
+    shared = fingerprint(model_version, grids.lattice.lines)
+    weather = grids.met_daily.versions
+    versions = {day: fingerprint(own, weather.get(day), shared) for day, own in grids.aod_daily.versions.items()}
+    return stage_by_day(workspace, "pm25_map", versions, estimate).read()

@@ -1,11 +1,12 @@
 """The main models: four tree ensembles each for estimating with and without a station's PM2.5 history."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.concurrency import run_together
@@ -13,7 +14,7 @@ from hazegrid.domain import DATE, PANEL_KEY, POSITION, SPLIT_DATE, TARGET
 from hazegrid.ml.bundle import Bundle
 from hazegrid.ml.ensemble import Ensemble, importance_table
 from hazegrid.ml.preparation import Preparation
-from hazegrid.ml.presets import COMPACT, MAIN_ENSEMBLE, ModelSize, Preset
+from hazegrid.ml.presets import FULL, MAIN_ENSEMBLE, ModelSize, Preset
 from hazegrid.operators import datasets, metrics, splits
 from hazegrid.operators.baselines import Baselines
 from hazegrid.operators.filters import drop_missing
@@ -35,42 +36,61 @@ class DateSplit:
     """The base and lag tables divided at a date, with the latest fifth of the training rows held out.
 
     The stored tables hold station levels and lag fills from all rows; here both are redone from the
-    training rows. The lag table has the base table's rows and columns, so one copy serves both.
+    training rows. The lag table has the base table's rows and columns, so one stored copy serves both.
+    Whatever only a fit needs is computed on first use.
     """
 
-    def __init__(self, base: DataFrame, lagged: DataFrame, split_date: date):
-        self.split_date = split_date
+    def __init__(self, base: DataFrame, lagged: DataFrame, split_date: date, tables_version: str, workspace: Workspace):
+        self.workspace = workspace
+        self.version = fingerprint(tables_version, split_date)
         self.features = {"no_lags": datasets.ensemble_features(base), "with_lags": datasets.ensemble_features(lagged)}
-        refilled = datasets.build_lag_features(lagged, fit_on=F.col(DATE) < split_date)
-        self.rows = splits.label_by_date(materialize(refilled), split_date)
+        refill = partial(datasets.build_lag_features, lagged, fit_on=F.col(DATE) < split_date)
+        self.rows = splits.label_by_date(workspace.stage("split_dataset", self.version, refill), split_date)
         self.train, self.test = (self.rows.where(splits.in_split(name)) for name in ("train", "test"))
-        is_fitted = splits.is_among_earliest(self.train, FITTED_SHARE)
-        self.fitted, self.held_out = self.train.where(is_fitted), self.train.where(~is_fitted)
+        self._preparing = Lock()
+
+    @classmethod
+    def of(cls, tables: TrainingTables, split_date: date) -> "DateSplit":
+        """The split of a panel, whose feature tables are stored first if need be."""
+        return cls(tables.base, tables.lagged, split_date, tables.version, tables.workspace)
+
+    @cached_property
+    def is_fitted(self) -> Column:
+        """Whether a training row is fitted on, and not held out."""
+        return splits.is_among_earliest(self.train, FITTED_SHARE)
+
+    def preparation(self, features: Sequence[str]) -> Preparation:
+        """Medians and station levels of the training rows, learned once for all threads and feature lists."""
+        with self._preparing:
+            return self._preparation.only(features)
+
+    @cached_property
+    def _preparation(self) -> Preparation:
         steps = {
-            "count": self.train.count,
-            "preparation": lambda: Preparation.fit(self.train, self.features["with_lags"]),
-            "levels": lambda: Baselines.fit(self.fitted),
+            "all": lambda: Preparation.fit(self.train, self.features["with_lags"]),
+            "fitted": lambda: Baselines.fit(self.train.where(self.is_fitted)),
         }
-        self.n_train, self.preparation, self._fitted_levels = run_together(lagged.sparkSession, steps).values()
+        preparation, fitted_levels = run_together(self.workspace.spark, steps).values()
+        return replace(preparation, tuning_baselines=fitted_levels)
 
     def fit(self, feature_set: str, presets: Mapping[str, Preset]) -> Ensemble:
         """Fit on the earlier training rows and let the held-out ones decide when to stop and how to weight.
 
         The station levels take in the held-out rows only afterwards, or those would reward overfitting.
         """
-        preparation = self.preparation.only(self.features[feature_set])
-        before_holdout = replace(preparation, baselines=self._fitted_levels)
-        tuned = Ensemble.fit(self.fitted, before_holdout, presets, self.held_out).weighted_by_r2(self.held_out)
+        preparation = self.preparation(self.features[feature_set])
+        fitted, held_out = self.train.where(self.is_fitted), self.train.where(~self.is_fitted)
+        tuned = Ensemble.fit(fitted, preparation.for_tuning(), presets, held_out).weighted_by_r2(held_out)
         return replace(tuned, preparation=preparation)
 
 
 class _MainModels:
     """Both ensembles as saved in a workspace; they are fitted first unless a run on the same tables has done so."""
 
-    def __init__(self, split: DateSplit, size: ModelSize, tables_version: str, workspace: Workspace):
+    def __init__(self, split: DateSplit, size: ModelSize):
         self.split = split
-        self.workspace = workspace
-        self.version = fingerprint(tables_version, split.split_date, size)
+        self.workspace = workspace = size.noted_in(split.workspace)
+        self.version = fingerprint(split.version, size)
 
         def saved(feature_set: str) -> Ensemble:
             bundle = Bundle(workspace.spark, workspace.claim(f"models/{feature_set}"))
@@ -80,21 +100,27 @@ class _MainModels:
 
     @classmethod
     def of(cls, tables: TrainingTables, split_date: date, size: ModelSize) -> "_MainModels":
-        """The models of a panel, whose feature tables are stored first if need be."""
-        return cls(DateSplit(tables.base, tables.lagged, split_date), size, tables.version, tables.workspace)
+        """The models of a panel."""
+        return cls(DateSplit.of(tables, split_date), size)
+
+    def predict_test_rows(self) -> DataFrame:
+        """The stored predictions from the split date on."""
+        return self.workspace.stage("predictions", self.version, lambda: _predict(self.ensembles, self.split.test))
 
-    def store_predictions(self, name: str, rows: DataFrame, *extra: str) -> DataFrame:
-        """A table of what both ensembles predict for ``rows``, with their keys, readings and ``extra`` columns."""
+    def predict_all_rows(self) -> DataFrame:
+        """The stored predictions of fitted, held-out and test rows. No held-out row sees its own reading."""
 
-        def predict(feature_set: str) -> DataFrame:
-            labelled = rows.withColumn("feature_set", F.lit(feature_set))
-            return self.ensembles[feature_set].predict(labelled, ["feature_set", *PANEL_KEY, TARGET, *extra])
+        def predict() -> DataFrame:
+            split, tuned = self.split, {name: ensemble.as_tuned() for name, ensemble in self.ensembles.items()}
+            past = split.train.withColumn(splits.SPLIT, F.when(split.is_fitted, "train").otherwise("val"))
+            return union_parts(_predict(tuned, past, splits.SPLIT), _predict(self.ensembles, split.test, splits.SPLIT))
 
-        return self.workspace.stage(name, self.version, lambda: union_parts(*map(predict, self.ensembles)))
+        return self.workspace.stage("prediction_log", self.version, predict)
 
-    def predict_test_rows(self) -> DataFrame:
-        """The stored predictions from the split date on."""
-        return self.store_predictions("predictions", self.split.test, "aod_mean")
+
+def _predict(ensembles: Mapping[str, Ensemble], rows: DataFrame, *extra: str) -> DataFrame:
+    keep = ["feature_set", *PANEL_KEY, TARGET, *extra, "aod_mean"]
+    return union_parts(*(ensembles[name].predict(rows.withColumn("feature_set", F.lit(name)), keep) for name in ensembles))
 
 
 def _compare(predictions: DataFrame) -> DataFrame:
@@ -106,7 +132,7 @@ def _gain_from_history(models: _MainModels) -> DataFrame:
     split = models.split
     return _compare(models.predict_test_rows()).select(
         "model",
-        F.lit(split.n_train).cast("bigint").alias("n_train"),
+        F.lit(split.train.count()).cast("bigint").alias("n_train"),
         F.lit(split.test.count()).cast("bigint").alias("n_test"),
         *(F.lit(len(features)).alias(f"n_features_{name}") for name, features in split.features.items()),
         "r2_no_lags",
@@ -144,7 +170,7 @@ def train_ensembles(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Train and blend four tree models with and without PM2.5 history, and predict the days from the split on.
 
@@ -158,7 +184,7 @@ def run_raw_to_predictions(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Run everything from the raw satellite, weather and ground tables to predictions; resumes after a stop."""
     workspace = Workspace(spark, output_dir)
@@ -173,12 +199,13 @@ def train_from_stored_tables(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Train and save the eight models from a folder with ``base_dataset`` and ``lag_dataset``; compare their R²."""
     paths = [files.join(input_dir, name) for name in ("base_dataset", "lag_dataset")]
-    split = DateSplit(*(read_table(spark, path) for path in paths), split_date)
-    return _gain_from_history(_MainModels(split, size, files_version(spark, paths), Workspace(spark, output_dir)))
+    base, lagged = (read_table(spark, path) for path in paths)
+    split = DateSplit(base, lagged, split_date, files_version(spark, paths), Workspace(spark, output_dir))
+    return _gain_from_history(_MainModels(split, size))
 
 
 def train_and_save_models(
@@ -186,7 +213,7 @@ def train_and_save_models(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Store both feature tables unless they are stored already, then train, save and compare the eight models."""
     tables = TrainingTables.of(input_dir, Workspace(spark, output_dir))
@@ -198,13 +225,11 @@ def build_prediction_log(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Score fitted, held-out and test rows with the saved main models, as input for the evaluation jobs."""
     models = _MainModels.of(TrainingTables.of(input_dir, Workspace(spark, output_dir)), split_date, size)
-    split = models.split
-    rows = union_parts(split.fitted, split.held_out.withColumn(splits.SPLIT, F.lit("val")), split.test)
-    return models.store_predictions("prediction_log", rows, splits.SPLIT, "aod_mean")
+    return models.predict_all_rows()
 
 
 def feature_importance(
@@ -212,10 +237,9 @@ def feature_importance(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
 ) -> DataFrame:
     """Rank the 73 features by their mean importance in a forest and a boosted model, and export that as CSV."""
-    tables = TrainingTables.of(input_dir, Workspace(spark, output_dir))
-    split = DateSplit(tables.base, tables.lagged, split_date)
-    ensemble = split.fit("with_lags", size.limit(MAIN_ENSEMBLE, *_EXPLAINED_MEMBERS))
+    tables = TrainingTables.of(input_dir, size.noted_in(Workspace(spark, output_dir)))
+    ensemble = DateSplit.of(tables, split_date).fit("with_lags", size.limit(MAIN_ENSEMBLE, *_EXPLAINED_MEMBERS))
     return tables.workspace.write_csv("feature_importance", importance_table(spark, ensemble, _EXPLAINED_MEMBERS))

@@ -10,7 +10,7 @@ from hazegrid.functions.timestamps import month_start
 from hazegrid.ml.bundle import Bundle
 from hazegrid.ml.ensemble import Ensemble
 from hazegrid.ml.preparation import Preparation
-from hazegrid.ml.presets import COMPACT, UNTRIMMED_ENSEMBLE, ModelSize
+from hazegrid.ml.presets import FULL, UNTRIMMED_ENSEMBLE, ModelSize
 from hazegrid.operators.datasets import PLAIN_FEATURES, build_plain_features
 from hazegrid.operators.filters import non_finite_to_null
 from hazegrid.sources.inputs import read_arrivals, read_measured
@@ -28,7 +28,7 @@ def stream_score_station_days(
     input_dir: str,
     output_dir: str | None = None,
     split_date: date = SPLIT_DATE,
-    size: ModelSize = COMPACT,
+    size: ModelSize = FULL,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep one estimate per station-day from the split on, however late or often it arrives.
@@ -40,6 +40,7 @@ def stream_score_station_days(
 
     def fit() -> Ensemble:
         train = materialize(build_plain_features(read_measured(spark, input_dir).where(is_past)))
+        size.noted_in(workspace)
         forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
         return Ensemble.fit(train, Preparation.fit(train, PLAIN_FEATURES), forest, floor="blend")
 

@@ -1,6 +1,8 @@
 """Fitting, stopping, saving and loading ensembles on a small panel with a known signal."""
 
+import inspect
 import shutil
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hazegrid.cli import find_jobs
+from hazegrid.concurrency import run_together
 from hazegrid.errors import BundleError, DataQualityError, LeakageError
 from hazegrid.ml import trees
 from hazegrid.ml.bundle import Bundle
@@ -87,6 +91,44 @@ def test_the_floor_applies_to_nothing_the_blend_or_every_member(ensemble, unseen
     np.testing.assert_allclose(members.pred_ensemble, (plain.pred_rf.clip(0) + plain.pred_gb.clip(0)) / 2)
 
 
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, ensemble, train, unseen, monkeypatch):
+    monkeypatch.setattr(trees, "_LEAST_ROWS_PER_TASK", 100)
+
+    def fitted_on(n_cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        return Ensemble.fit(train, ensemble.preparation, PRESETS).predict(unseen, KEEP)
+
+    assert_same_rows(fitted_on(2), fitted_on(64))
+
+
+def test_boosted_importances_add_up_to_the_drop_in_training_error(spark, ensemble, train):
+    with trees.training_set(ensemble.preparation.examples(train)) as examples:
+        model = trees.fit_boosted_trees(examples, Boosting(rounds=4, rate=0.1, depth=2, min_leaf=3, row_share=1.0))
+        curve = trees.learning_curve(model, examples)
+        n_rows, variance = examples.agg(F.count("*"), F.var_pop("label")).first()
+    for n_trees in (1, 2, 4):
+        reductions = trees.error_reductions(trees.first_trees(model, n_trees, spark), spark)
+        assert sum(reductions.values()) == pytest.approx(n_rows * (variance - curve[n_trees - 1] ** 2))
+
+
+def test_nested_pools_share_one_limit_on_fits(spark, monkeypatch):
+    running, seen = [], []
+
+    def fit(*_):
+        running.append(None)
+        time.sleep(0.05)
+        seen.append(len(running))
+        running.pop()
+
+    def members():
+        return run_together(spark, dict.fromkeys("abcd", lambda: trees.fit_boosted_trees(spark.range(1), PRESETS["gb"])))
+
+    monkeypatch.setattr(trees.GBTRegressor, "fit", fit)
+    monkeypatch.setattr(trees.FITS, "default", 2)
+    run_together(spark, dict.fromkeys(range(4), members))
+    assert (len(seen), max(seen)) == (16, 2)
+
+
 def test_a_fit_does_not_depend_on_the_layout_of_its_rows(ensemble, train, unseen):
     refitted = Ensemble.fit(train.repartition(7), ensemble.preparation, PRESETS)
     assert_same_rows(refitted.predict(unseen, KEEP), ensemble.predict(unseen, KEEP))
@@ -164,6 +206,17 @@ def test_fitting_refuses_the_target_and_an_empty_table(ensemble, train):
         Ensemble.fit(train.limit(0), ensemble.preparation, PRESETS)
 
 
+def test_every_job_defaults_to_the_full_size():
+    sizes = [inspect.signature(job).parameters.get("size") for job in find_jobs().values()]
+    assert {size.default for size in sizes if size} == {FULL}
+
+
+def test_an_unfinished_save_counts_as_absent(spark, copy):
+    (copy / ".manifest.json.crc").unlink()
+    (copy / "manifest.json").write_text("{}")
+    assert not Bundle(spark, copy).holds("v1")
+
+
 def test_sizes_only_ever_lower_a_preset():
     assert FULL.limit(MAIN_ENSEMBLE)["gb"] == replace(MAIN_ENSEMBLE["gb"], max_bins=FULL.max_bins)
     small_forest = replace(MAIN_ENSEMBLE["rf"], trees=COMPACT.trees, depth=COMPACT.forest_depth)

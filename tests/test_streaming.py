@@ -7,9 +7,11 @@ from pyspark.errors import StreamingQueryException
 from hazegrid.ml.bundle import Bundle
 from hazegrid.operators.daily import daily_aod
 from hazegrid.operators.datasets import build_plain_features
+from hazegrid.plans import trials
 from hazegrid.sources.inputs import read_panel
+from hazegrid.storage import tables
 from hazegrid.storage.tables import DatedTable
-from hazegrid.streaming import daily, estimates, granules, lags
+from hazegrid.streaming import daily, granules, lags
 from hazegrid.streaming.runner import Pace
 from tests.build import NOON, day, deliver, file_times, rows_of, stored_table
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -90,14 +92,34 @@ def test_a_late_reading_rewrites_only_the_months_that_look_back_on_it(spark, tmp
     assert rewritten == {"obs_month=2024-02-01", "obs_month=2024-03-01"}
 
 
+def test_a_new_station_and_a_late_row_read_only_the_months_around_them(spark, tmp_path, monkeypatch):
+    folder, output = deliver(tmp_path / "in", "ground_readings", map(reading, range(300))), tmp_path / "out"
+    lags.stream_ground_lags(spark, folder, output)
+    deliver(tmp_path / "in", "ground_readings", [reading(300, "new"), reading(70) | {"pm25": 99.0}])
+    months_read, read = [], DatedTable.read
+    monkeypatch.setattr(DatedTable, "read", lambda table, *months: months_read.extend(months) or read(table, *months))
+    assert_matches_sql(lags.stream_ground_lags(spark, folder, output), STATEMENTS[lags.stream_ground_lags], folder)
+    assert [[month.month for month in months] for months in months_read] == [[2, 3, 4, 10]]
+
+
+def test_the_journal_of_a_day_is_compacted_as_batches_add_to_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 2)
+    for hour in range(4):
+        row = {"obs_time": NOON.replace(hour=hour), "latitude": 1.0, "longitude": 2.0, "pblh": 10.0**hour}
+        folder = deliver(tmp_path / "in", "met_hourly", [row])
+    grid = daily.stream_daily_met(spark, folder, tmp_path / "out", Pace(files_per_batch=1))
+    assert rows_of(grid, "pblh_mean") == [(1111 / 4,)]
+    assert len(file_times(tmp_path / "out/met_daily_live_journal")) == 2
+
+
 def test_streamed_estimates_are_those_of_the_saved_model(spark, sample_dir, tmp_path):
     first, second = shuffled_parts(sample_dir, "station_days", 2)
     folder, output = deliver(tmp_path / "in", "station_days", first), tmp_path / "out"
-    estimates.stream_score_station_days(spark, folder, output)
+    trials.stream_score_station_days(spark, folder, output)
     model_files = file_times(output / "models")
     for part in (second, first):
         deliver(tmp_path / "in", "station_days", part)
-    streamed = estimates.stream_score_station_days(spark, folder, output)
+    streamed = trials.stream_score_station_days(spark, folder, output)
     assert file_times(output / "models") == model_files
 
     panel = build_plain_features(read_panel(spark, sample_dir))
