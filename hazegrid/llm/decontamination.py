@@ -3,11 +3,12 @@
 Tokens are lower-cased words without punctuation, compared by 64-bit hashes. A *seed* is the Karp-Rabin hash of as
 many consecutive tokens as the shortest tile has, so every tile starts with a seed that both sides share.
 
-1. One scan reduces each document to its *excerpt*, the tokens under seeds that pass a Bloom filter of the items'
-   seeds. Most excerpts are empty; copies of a text collapse, and no text is shuffled.
-2. Excerpts and items are joined on seeds. An item leaves out its most common seeds as long as these alone could not
-   cover enough of it, so that stock phrases pair nothing up and no leak is lost.
-3. Each joined pair is tiled, and the share of the item's tokens under tiles is its coverage.
+1. One scan keeps those seeds of each document that pass a Bloom filter of the items' seeds. Most documents have
+   none; copies of a text collapse, and no text is shuffled.
+2. Documents and items are paired by a join on seeds. An item leaves out its most common seeds as long as these
+   alone could not cover enough of it, so that stock phrases pair nothing up and no leak is lost.
+3. Each pair is tiled on the tokens under all of its shared seeds, which is little even if one document holds a
+   whole benchmark. The share of the item's tokens under tiles is its coverage.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hazegrid.llm.arrays import GOLDEN, as_lists, scramble
+from hazegrid.llm.arrays import GOLDEN, as_lists, scramble, starts_run
 from hazegrid.llm.texts import Texts, Words, annotate, text_digest
 from hazegrid.llm.tiling import greedy_tiles
 from hazegrid.storage.scratch import materialize, measure
@@ -32,7 +33,7 @@ _FILTER_BITS_PER_SEED = 256
 # At 16 MB the filter stops growing. A larger benchmark then lets more seeds through to the exact join.
 _MAX_FILTER_BITS = 2**27
 _PROBE_SHIFTS = (0, 32)
-# Stands between the parts of an excerpt that are apart in the document.
+# Stands for the words of a document between two passages that it shares with an item.
 _GAP = 0
 
 
@@ -46,10 +47,10 @@ def find_contamination(
     of equally covered items the smallest id wins. Texts on either side that are null, empty or shorter than a tile
     match nothing. Repeated items count once, and an item with a null id counts like any other.
     """
-    excerpts, leaks = _find_leaks(docs, benchmark, min_tile_words, min_coverage)
+    digests, leaks = _find_leaks(docs, benchmark, min_tile_words, min_coverage)
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles"))
     worst = materialize(leaks.groupBy("digest").agg(F.count("*").alias("n_items"), best.alias("best")))
-    return excerpts.join(worst, "digest", "left").select(
+    return digests.join(worst, "digest", "left").select(
         "doc_id",
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -71,22 +72,21 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_coverage:
     if width < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_tile_words must be positive and min_coverage above 0 and at most 1")
     items = _read_items(benchmark, width)
-    excerpts = materialize(_excerpts(docs, _seed_filter(items), width))
-    suspects = materialize(excerpts.where(F.size("seeds") > 0).drop("doc_id").dropDuplicates(["digest"]))
-
-    found = suspects.select("digest", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = found.join(materialize(_telling_seeds(items, found, width, min_coverage)), "seed")
-    sides = (
-        materialize(pairs.select("digest", "item").distinct())
-        .join(suspects.select("digest", "places", F.col("tokens").alias("excerpt")), "digest")
-        .join(items.select("item", "item_id", "tokens"), "item")
-    )
+    scanned = materialize(_passing_seeds(docs, _seed_filter(items), width))
+    distinct = scanned.where(F.size("found") > 0).select("digest", "found").dropDuplicates(["digest"])
+    found = materialize(distinct.select("digest", F.inline("found")))
+
+    telling = materialize(_telling_seeds(items, found, width, min_coverage))
+    pairs = materialize(found.join(telling, "seed").select("digest", "item").distinct())
+    item_seeds = pairs.join(items, "item").select("digest", "item", F.explode(F.array_distinct("seeds")).alias("seed"))
+    shared = item_seeds.join(found, ["digest", "seed"]).groupBy("digest", "item")
+    sides = materialize(shared.agg(F.collect_list(F.struct("seed", "starts")).alias("shared"))).join(items, "item")
     tiles_type = to_arrow_type(DataType.fromDDL(_TILES))
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[name] for name in ("tokens", "excerpt", "places"))
-            tiles = [_tile_excerpt(*(cell.values.to_numpy() for cell in row), width) for row in zip(*columns)]
+            rows = zip(batch["tokens"], batch["seeds"], batch["shared"])
+            tiles = [_tile_pair(*(cell.as_py() for cell in row), width) for row in rows]
             yield batch.select(["digest", "item_id", "n_words"]).append_column("tiles", pa.array(tiles, tiles_type))
 
     tiled = sides.withColumn("n_words", F.size("tokens")).mapInArrow(
@@ -94,7 +94,7 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_coverage:
     )
     coverage = F.aggregate("tiles.n_words", F.lit(0.0), lambda total, length: total + length) / F.col("n_words")
     leaks = tiled.withColumn("coverage", coverage).where(F.col("coverage") >= min_coverage)
-    return excerpts.select("doc_id", "digest"), leaks
+    return scanned.select("doc_id", "digest"), leaks
 
 
 def _tokens_and_seeds(texts: Texts, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -132,28 +132,30 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return words
 
 
-def _excerpts(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
-    """Each document's ``seeds`` that pass the filter, and the ``tokens`` under them with their ``places``."""
+def _passing_seeds(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
+    """Each document's distinct seeds that pass the filter, as ``found``, with the words at which they start."""
     shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
 
     def describe(texts: Texts) -> list[pa.Array]:
-        words, tokens, starts, seeds = _tokens_and_seeds(texts, width)
+        words, _, starts, seeds = _tokens_and_seeds(texts, width)
         for shift in _PROBE_SHIFTS:
             bits = seeds >> shift & (64 * len(shared.value) - 1)
             passing = np.flatnonzero(shared.value[bits >> 6] >> (bits & 63) & 1)
             starts, seeds = starts[passing], seeds[passing]
-        covered = np.unique(starts[:, None] + np.arange(width))
-        by_row = np.searchsorted(covered, words.bounds)
-        places = covered - np.repeat(words.bounds[:-1], np.diff(by_row))
-        seeds_by_row = np.searchsorted(starts, words.bounds)
-        return [as_lists(seeds, seeds_by_row), as_lists(tokens[covered], by_row), as_lists(places, by_row)]
+        rows = np.searchsorted(words.bounds, starts, "right") - 1
+        order = np.lexsort((seeds, rows))
+        seeds, starts = seeds[order], starts[order] - words.bounds[rows]
+        firsts = np.flatnonzero(starts_run(seeds) | starts_run(rows))
+        by_seed = as_lists(starts, np.append(firsts, len(starts)))
+        found = pa.StructArray.from_arrays([seeds[firsts], by_seed], ["seed", "starts"])
+        return [as_lists(found, np.searchsorted(rows[firsts], np.arange(len(texts) + 1)))]
 
-    columns = "seeds array<long>, tokens array<long>, places array<long>"
-    return annotate(docs, describe, columns, ["doc_id", text_digest().alias("digest")])
+    column = "found array<struct<seed: long, starts: array<long>>>"
+    return annotate(docs, describe, column, ["doc_id", text_digest().alias("digest")])
 
 
 def _telling_seeds(items: DataFrame, found: DataFrame, width: int, min_coverage: float) -> DataFrame:
-    """Seeds of each item such that every excerpt which covers enough of it has at least one of them.
+    """Seeds of each item such that every document which covers enough of it has at least one of them.
 
     Rank an item's tokens by the most common seed over each. Seeds more common than that of the token at the
     required rank cover too few tokens, all together, and can be left out.
@@ -169,7 +171,13 @@ def _telling_seeds(items: DataFrame, found: DataFrame, width: int, min_coverage:
     return seeds.join(limits, "item").where(F.col("n_texts") <= F.col("most_texts")).select("item", "seed").distinct()
 
 
-def _tile_excerpt(item: np.ndarray, excerpt: np.ndarray, places: np.ndarray, width: int) -> list[tuple[int, int, int]]:
-    breaks = np.flatnonzero(np.diff(places) > 1) + 1
-    excerpt, places = np.insert(excerpt, breaks, _GAP).tolist(), np.insert(places, breaks, -1).tolist()
-    return [(start, places[at], length) for start, at, length in sorted(greedy_tiles(item.tolist(), excerpt, width))]
+def _tile_pair(item: list[int], seeds: list[int], shared: list[dict], width: int) -> list[tuple[int, int, int]]:
+    """Rebuild the document's tokens under the shared seeds, which are the item's own, and tile the item with them."""
+    under_seed = {seed: item[start : start + width] for start, seed in enumerate(seeds)}
+    tokens: dict[int, int] = {}
+    for found in shared:
+        for start in found["starts"]:
+            tokens.update(enumerate(under_seed[found["seed"]], start))
+            tokens.setdefault(start + width, _GAP)
+    places, passages = zip(*sorted(tokens.items()))
+    return [(start, places[at], length) for start, at, length in sorted(greedy_tiles(item, passages, width))]

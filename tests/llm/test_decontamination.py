@@ -67,6 +67,12 @@ def test_reordered_and_restyled_passages_are_caught_and_clean_rows_stay(spark):
     assert in_any_order(drop_contaminated(docs, benchmark)) == in_any_order(documents(spark, clean))
 
 
+def test_a_document_may_hold_the_whole_benchmark(spark):
+    items = [(n, prose(n, 40)) for n in range(2_000)]
+    dump = documents(spark, [(1, "\n".join(text for _, text in items))])
+    assert find_contamination(dump, documents(spark, items, ITEMS)).first()[:5] == (1, True, 2_000, 0, 1.0)
+
+
 def test_empty_tables(spark):
     text = [(1, prose(1, 30))]
     assert find_contamination(documents(spark, []), documents(spark, text, ITEMS)).count() == 0
