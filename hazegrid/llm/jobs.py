@@ -15,7 +15,8 @@ from hazegrid.llm.simhash import near_duplicate_groups
 from hazegrid.llm.substring_dedup import remove_repeats
 from hazegrid.llm.token_counts import count_tokens, tokenizer_path
 from hazegrid.llm.toxicity import fit_toxicity_model, score_toxicity
-from hazegrid.llm.warc import write_archive
+from hazegrid.llm.warc import WebArchive, write_archive
+from hazegrid.sources.inputs import input_version
 from hazegrid.storage.workspace import Workspace
 
 MIN_REPEAT_BYTES = 50
@@ -45,9 +46,13 @@ def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages under ``warc``, look each up in the capture index, and describe the payload read back."""
+    """Archive all pages, look each up in the capture index, and describe the payload read back.
+
+    Each version of the input gets its own archive under ``warc``, and a rerun finds it there.
+    """
     pages = read_corpus(spark, input_dir, "pages")
-    archive = write_archive(pages, Workspace(spark, output_dir).claim("warc"), min_revisit_bytes=0)
+    folder = Workspace(spark, output_dir).path("warc", input_version(spark, input_dir, "pages"))
+    archive = WebArchive.open(spark, folder) or write_archive(pages, folder, min_revisit_bytes=0)
     return archive.captures_of_pages(pages).withColumn("sha1", F.sha1("payload")).select(
         "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),

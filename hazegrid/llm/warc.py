@@ -31,12 +31,10 @@ class WebArchive:
     parts: list[list[str]]
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "WebArchive":
-        """The archive that ``write_archive`` has finished in ``folder``."""
+    def open(cls, spark: SparkSession, folder: str) -> "WebArchive | None":
+        """The archive that ``write_archive`` has finished in ``folder``, if any."""
         parts = files.read_json(spark, files.join(folder, _MANIFEST))
-        if parts is None:
-            raise FileNotFoundError(f"{folder} holds no finished archive")
-        return cls(files.uri(spark, folder), parts)
+        return None if parts is None else cls(files.uri(spark, folder), parts)
 
     def captures_of_pages(self, pages: DataFrame) -> DataFrame:
         """The records of the given pairs of ``page_id`` and ``url``; see ``captures_with_prefix``."""
@@ -102,7 +100,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     manifest, uri = files.join(folder, _MANIFEST), files.uri(spark, folder)
-    if files.read_json(spark, manifest) is not None:
+    if WebArchive.open(spark, folder):
         raise FileExistsError(f"{folder} already holds an archive")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 

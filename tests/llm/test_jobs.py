@@ -1,24 +1,46 @@
 """The jobs on the sample tables, and the pipeline on those and on planted cases."""
 
-import base64
-import hashlib
+import runpy
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hazegrid.llm import jobs
+from hazegrid import cli
+from hazegrid.llm import jobs, jobs_sql
 from hazegrid.llm.inputs import SCHEMAS, read_corpus
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def test_the_archive_gives_back_every_page(spark, tiny_dir, tmp_path):
-    payloads = {row.page_id: row.html.encode() for row in read_corpus(spark, tiny_dir, "pages").collect()}
-    expected = [(n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()) for n, data in payloads.items()]
-    found = jobs.warc_round_trip(spark, tiny_dir, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest")
-    assert in_any_order(found) == in_any_order(expected)
+@pytest.mark.parametrize(
+    "job, name, statement",
+    [
+        (jobs.suffix_array_dedup, "documents", jobs_sql.REMOVED_REPEATS),
+        (jobs.warc_round_trip, "pages", jobs_sql.ARCHIVED_PAYLOADS),
+    ],
+    ids=["repeats", "archive"],
+)
+def test_job_matches_its_statement(spark, tiny_dir, tmp_path, job, name, statement):
+    sample, path = f"'{tiny_dir}/{name}.parquet'", tmp_path / f"{name}.parquet"
+    copies = f"(SELECT COLUMNS('_id') + 1000, COLUMNS(lambda c: c NOT LIKE '%_id') FROM {sample} LIMIT 9)"
+    blanks = f"(SELECT -1 - COLUMNS('.*_id') AS '\\0' FROM {sample} LIMIT 3)"
+    with duckdb.connect() as connection:
+        connection.sql(f"FROM {sample} UNION ALL {copies} UNION ALL BY NAME {blanks}").write_parquet(str(path))
+        connection.read_parquet(str(path)).create_view(name)
+        assert_same_rows(job(spark, str(tmp_path)), connection.sql(statement).to_arrow_table())
+
+
+def test_the_command_line_runs_a_job_and_stores_its_result(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "local_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["llm", "token_counts", "--input", tiny_dir, "--output", str(tmp_path)])
+    runpy.run_module("hazegrid.llm", run_name="__main__")
+    counts = spark.read.parquet(str(tmp_path / "token_counts")).collect()
+    assert len(counts) == read_corpus(spark, tiny_dir).count()
+    assert {(row.n_tokens > 2048, row.over_limit) for row in counts} == {(True, True), (False, False)}
 
 
 def test_held_out_languages_are_right(spark, sample_dir):

@@ -81,8 +81,7 @@ def test_url_keys_reverse_the_host():
 
 def test_an_empty_archive_is_finished_and_not_written_over(spark, tmp_path):
     pages = documents(spark, [], COLUMNS)
-    with pytest.raises(FileNotFoundError):
-        WebArchive.open(spark, str(tmp_path))
+    assert WebArchive.open(spark, str(tmp_path)) is None
     assert write_archive(pages, str(tmp_path)).captures_of_pages(documents(spark, PAGES[:1], COLUMNS)).count() == 0
     with pytest.raises(FileExistsError):
         write_archive(pages, str(tmp_path))
