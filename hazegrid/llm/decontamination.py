@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hazegrid.llm.arrays import GOLDEN, as_lists, scramble, starts_run
+from hazegrid.llm.arrays import as_lists, starts_run
 from hazegrid.llm.texts import Texts, Words, annotate, text_digest
 from hazegrid.llm.tiling import greedy_tiles
 from hazegrid.storage.scratch import materialize, measure
@@ -100,12 +100,9 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, width: int, min_coverage:
 def _tokens_and_seeds(texts: Texts, width: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     """The words, their hashes, and the first word and hash of every window that lies within one text."""
     words = texts.lower().prose_words()
-    tokens, rows = words.hashes(), words.rows()
-    seeds = tokens
-    for extra in range(1, width):
-        seeds = seeds[:-1] * GOLDEN + tokens[extra:]
-    starts = np.flatnonzero(rows[: len(seeds)] == rows[width - 1 :])
-    return words, tokens.view(np.int64), starts, scramble(seeds[starts]).view(np.int64)
+    tokens = words.hashes()
+    starts, seeds = words.window_hashes(tokens, width)
+    return words, tokens.view(np.int64), starts, seeds.view(np.int64)
 
 
 def _read_items(benchmark: DataFrame, width: int) -> DataFrame:

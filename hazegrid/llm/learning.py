@@ -6,10 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.llm.texts import text_or_empty
+from hazegrid.llm.arrays import scramble
+from hazegrid.llm.texts import Texts, annotate, text_or_empty
+from hazegrid.operators.joins import latest_per_key
 from hazegrid.operators.ordering import sample_n
 from hazegrid.storage.scratch import materialize, measure
 
+_MIN_HASHES = [f"min_hash{turn}" for turn in range(5)]
 _PRIOR_STRENGTH = 0.01
 _MAX_NEWTON_STEPS = 100
 _SMALLEST_STEP = 1e-9
@@ -29,6 +32,28 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_rows: i
     return materialize(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
 
+def thin_out_copies(sample: DataFrame) -> DataFrame:
+    """A ``labelled_sample`` in which a much copied text no longer passes for many independent examples.
+
+    For each of a few MinHashes of word triples in turn, one text per value and label stays. That may also cost a
+    few unrelated texts, which a sample can spare.
+    """
+
+    def min_hashes(texts: Texts) -> list[np.ndarray]:
+        words = texts.lower().prose_words()
+        starts, triples = words.window_hashes(words.hashes(), 3)
+        rows, smallest = words.rows()[starts], np.full((len(_MIN_HASHES), len(texts)), np.iinfo(np.int64).max)
+        for own in smallest:
+            triples = scramble(triples)
+            np.minimum.at(own, rows, triples.view(np.int64))
+        return [np.ma.masked_where(words.counts() < 3, own) for own in smallest]
+
+    keys = annotate(sample, min_hashes, ", ".join(f"{name} long" for name in _MIN_HASHES), ["doc_id", "label"])
+    for name in _MIN_HASHES:
+        keys = latest_per_key(keys, ["label", F.coalesce(name, "doc_id")], ["doc_id"])
+    return sample.join(measure(keys.select("doc_id")).join_side, "doc_id", "left_semi")
+
+
 def sigmoid(coefficients: Sequence[float], *evidence: np.ndarray) -> np.ndarray:
     """The logistic function of an intercept plus one coefficient for each array of evidence."""
     intercept, *slopes = coefficients

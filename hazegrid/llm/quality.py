@@ -12,16 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hazegrid.llm.arrays import (
-    GOLDEN,
-    as_lists,
-    dense_codes,
-    piece_numbers,
-    piece_sums,
-    run_bounds,
-    scramble,
-    window_hashes,
-)
+from hazegrid.llm.arrays import as_lists, dense_codes, piece_numbers, piece_sums, run_bounds, window_hashes
 from hazegrid.llm.learning import fit_sigmoid, labelled_sample, sigmoid
 from hazegrid.llm.texts import NOT_SPACE, Texts, Words, annotate, byte_class
 from hazegrid.storage.scratch import scratch_scope
@@ -120,16 +111,10 @@ def hashed_features(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray,
     A value is the square root of the feature's share of its text's n-grams, so texts of any length have norm 1.
     """
     word_rows, word_hashes = words.rows(), words.hashes()
-    pairs = np.flatnonzero(word_rows[1:] == word_rows[:-1])
+    pairs, pair_hashes = words.window_hashes(word_hashes, 2)
     grams = np.flatnonzero(texts.has_room(_CHARACTER_GRAM))
     rows = np.concatenate([word_rows, word_rows[pairs], piece_numbers(texts.bounds)[grams]])
-    hashes = np.concatenate(
-        [
-            word_hashes,
-            scramble(word_hashes[pairs] * GOLDEN + word_hashes[pairs + 1]),
-            window_hashes(texts.data, _CHARACTER_GRAM)[grams],
-        ]
-    )
+    hashes = np.concatenate([word_hashes, pair_hashes, window_hashes(texts.data, _CHARACTER_GRAM)[grams]])
     cells = rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
     cells = np.sort(cells.astype(np.min_scalar_type(len(texts) << FEATURE_BITS)))
 

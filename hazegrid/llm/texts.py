@@ -144,6 +144,14 @@ class Words:
         np.add.at(hashes, word, piece(self.starts[word] + skipped, lengths[word] - skipped))
         return hashes
 
+    def window_hashes(self, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and Karp-Rabin hash of every ``width`` consecutive words of one text, from their ``hashes``."""
+        rows, rolled = self.rows(), hashes
+        for extra in range(1, width):
+            rolled = rolled[:-1] * GOLDEN + hashes[extra:]
+        starts = np.flatnonzero(rows[: len(rolled)] == rows[width - 1 :])
+        return starts, scramble(rolled[starts])
+
 
 def text_or_empty(name: str = "text") -> Column:
     """A text column with the empty text in place of null."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.arrays import starts_run
-from hazegrid.llm.learning import fit_sigmoid, labelled_sample, sigmoid
+from hazegrid.llm.learning import fit_sigmoid, labelled_sample, sigmoid, thin_out_copies
 from hazegrid.llm.texts import CHUNK_BYTES, Texts, annotate, byte_class
 from hazegrid.llm.transducers import ATTACKS, Symbol, Transducer, clause_grammar
 from hazegrid.storage.scratch import materialize, scratch_scope
@@ -62,7 +62,7 @@ def fit_toxicity_model(
     The learned words join the ``cues``. Without examples of both kinds the result is the default model.
     """
     with scratch_scope():
-        sample = labelled_sample(docs, labels, "toxic", max_rows)
+        sample = thin_out_copies(labelled_sample(docs, labels, "toxic", max_rows))
         model = ToxicityModel({**_learn_insults(sample), **cues})
         scored = score_toxicity(sample, model, keep="label").select("label", "weight", "n_words").toArrow()
     in_order = scored.sort_by([(name, "ascending") for name in scored.column_names])

@@ -60,14 +60,16 @@ def test_cues_end_with_their_clause_and_the_whole_text_is_read(spark):
     assert scored[2].worst_clause == " i will kill you"
 
 
-def test_insults_of_an_unknown_language_are_learned(spark):
+def test_insults_of_an_unknown_language_are_learned_but_not_the_words_of_a_much_copied_rant(spark):
     def examples(ids):
         for n in ids:
             insults = random.Random(n).choices(["grönk", "blarf", "snurd", "wumple"], k=3 * (n % 6 == 0))
             yield n, " ".join([prose(n, 30), *insults, prose(-n, 50)])
 
-    labels = documents(spark, [(n, int(n % 6 == 0)) for n in range(300)] + [(9001, 0), (None, 1)], LABELS)
-    model = fit_toxicity_model(documents(spark, [*examples(range(300)), *ODD_ROWS]), labels)
+    rants = [(n, f"{prose(77, 150)} bystander grönk blarf {prose(n, 2)}") for n in range(300, 600, 6)]
+    labels = documents(spark, [(n, int(n % 6 == 0)) for n in range(600)] + [(9001, 0), (None, 1)], LABELS)
+    model = fit_toxicity_model(documents(spark, [*examples(range(300)), *rants, *ODD_ROWS]), labels)
+    assert "grönk" in model.lexicon and "bystander" not in model.lexicon
     scored = score_toxicity(documents(spark, [*examples(range(600, 720)), *ODD_ROWS]), model).collect()
     assert len(scored) == 120 + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
     assert [row.doc_id for row in scored if row.score >= 0.7] == list(range(600, 720, 6))
