@@ -41,6 +41,7 @@ from hazegrid.llm.arrays import (
 )
 from hazegrid.llm.suffix_array import MergedShards
 from hazegrid.llm.texts import Texts, text_or_empty
+from hazegrid.storage.scratch import materialize
 
 _ANCHORS = "bucket long, block long, tag array<int>, n_segments array<int>, is_shared array<boolean>"
 _SHARED_ANCHORS = "block long, bucket long, tag array<int>, is_hot array<boolean>"
@@ -58,6 +59,7 @@ _MAX_SEGMENT_WINDOWS = 256
 _BUCKETS_PER_BLOCK = 4
 _HASHED_AT_ONCE = 32 * 1024
 _LAST_OWNER = 2**63 - 1
+_ROW_BYTES = 64
 
 
 def remove_repeats(
@@ -86,14 +88,13 @@ def remove_repeats(
         text_or_empty().cast("binary").alias("text"),
         F.struct(*keep).alias("row"),
     )
-    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    rows, n_blocks = _deal_into_blocks(rows, block_bytes)
     steps = _Steps(min_bytes, n_blocks * _BUCKETS_PER_BLOCK, shard_bytes, hot_segments, whole_characters)
 
     def grouped(df: DataFrame, key: str):
         return df.repartition(n_blocks, key).groupBy(key)
 
-    blocks = grouped(rows.withColumn("block", F.pmod(F.xxhash64("owner", "text"), F.lit(n_blocks))), "block")
+    blocks = grouped(rows, "block")
     anchors = blocks.applyInArrow(lambda block: steps.count_anchors(block), _ANCHORS)
     shared = grouped(anchors, "bucket").applyInArrow(lambda bucket: steps.find_shared(bucket), _SHARED_ANCHORS)
     segments = blocks.cogroup(grouped(shared, "block")).applyInArrow(
@@ -101,11 +102,24 @@ def remove_repeats(
     )
     fates = grouped(segments, "bucket").applyInArrow(lambda bucket: steps.search(bucket), _FATES)
     cut = blocks.cogroup(grouped(fates, "block")).applyInArrow(
-        lambda block, its_fates: steps.cut(block, its_fates), StructType([rows.schema["row"], *StructType.fromDDL(_CUT)])
+        lambda block, its_fates: steps.cut(block, its_fates),
+        StructType([rows.schema["row"], *StructType.fromDDL(_CUT)]),
     )
     return cut.select("row.*", "n_bytes", "spans", "kept")
 
 
+def _deal_into_blocks(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Add a ``block`` that is the same whenever it is computed, and give the number of blocks."""
+    identity, size = F.xxhash64("owner", "text"), F.octet_length("text") + _ROW_BYTES
+    sizes = rows.groupBy(identity).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    n_bytes, most_repeated = sizes.agg(F.sum("size"), F.max(F.when(F.col("n") > 1, F.col("size")))).first()
+    if (most_repeated or 0) > block_bytes:
+        # Only a stored number tells rows apart that repeat both id and text.
+        rows, identity = materialize(rows.withColumn("block", F.monotonically_increasing_id())), F.xxhash64("block")
+    n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", F.pmod(identity, F.lit(n_blocks))), n_blocks
+
+
 @dataclass(frozen=True)
 class _Steps:
     """The work of the tasks. Positions count the bytes of a block whose rows are in ``_in_order``."""

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hazegrid.llm.substring_dedup import remove_repeats
 from hazegrid.llm.suffix_array import common_prefixes, suffix_array
@@ -69,6 +70,13 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, width, sizes)
     assert results(remove_repeats(documents(spark, rows), width, **sizes)) == in_any_order(brute_force(rows, width))
 
 
+def test_a_row_repeated_over_and_over_is_spread_over_blocks(spark):
+    rows = [(1, prose(1, 20))] + [(2, prose(1, 40))] * 600
+    cut = remove_repeats(documents(spark, rows), block_bytes=30_000)
+    assert results(cut) == in_any_order(brute_force(rows, 50))
+    assert cut.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+
+
 def test_a_match_needs_the_full_width_within_one_document(spark):
     rows = [(1, "abcd"), (2, "efgh"), (3, "cdef"), (4, "+abc+"), (5, "-abcdefgh-abcd")]
     found = {row[0]: row[2:] for row in results(remove_repeats(documents(spark, rows), 4))}
