@@ -74,7 +74,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE
         raise ValueError(f"max_distance must be between 0 and {N_BITS - 1}")
     fingerprints = fingerprints.select("fingerprint")
     parts = fit_parts(fingerprints, max_distance)
-    # The parts hold at most eight tables of 2**16 columns.
+    # The size of the parts' tables depends on the 64 bits and the distance, not on the corpus.
     shared_parts = share(fingerprints.sparkSession, parts)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_side: int = TILE
     keys = F.array(*(F.col("fingerprint").bitwiseAND(int(part.mask)) for part in parts))
     members = fingerprints.select(F.posexplode(keys).alias("part", "key"), "fingerprint")
     probes = fingerprints.mapInArrow(probe, "part int, key long, fingerprint long")
-    tiles = _bucket_lists(probes, "probes", tile_side).join(_bucket_lists(members, "members", tile_side), ["part", "key"])
+    member_lists = _bucket_lists(members, "members", tile_side)
+    tiles = _bucket_lists(probes, "probes", tile_side).join(member_lists, ["part", "key"])
     # Both ends of a pair find each other, so only the greater needs to look.
     useful = tiles.where(F.array_max("probes") > F.array_min("members"))
     spread = useful.repartition("part", "key", "probes_list", "members_list")

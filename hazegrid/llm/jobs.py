@@ -105,7 +105,8 @@ def source_mixing(spark: SparkSession, input_dir: str) -> DataFrame:
     mix = training_mix(read_corpus(spark, input_dir))
     # There are no more sources than patterns here, and planning has checked their number.
     sources = F.broadcast(mix.sources.withColumn("sources", F.array("source")))
-    return mix.allocation().join(sources, "sources").select("doc_id", "size", "source_size", "target", "taken", "source")
+    allocation = mix.allocation().join(sources, "sources")
+    return allocation.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def training_mix(docs: DataFrame) -> Mix:

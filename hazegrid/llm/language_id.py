@@ -24,6 +24,7 @@ MAX_LANGUAGES = 512
 _SHORTEST_GRAM, _LONGEST_GRAM = 3, 4
 _CELL_BITS = 20
 _N_PROBES = 3
+_COUNTED_AT_ONCE = 16 * 2**20
 # An n-gram is typical of a language if it has this share of the language's n-grams, which bounds their number,
 _MIN_SHARE = 5e-6
 # and is at least this frequent there, relative to the language that uses it most.
@@ -128,11 +129,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             texts = Texts.of(batch["text"].filter(pc.equal(batch["lang"], language)))
-            tallies = [np.unique(letter_grams(chunk)[1], return_counts=True) for _, chunk in texts.chunks()]
-            grams, counts = map(np.concatenate, zip(*tallies))
-            codes = pa.array(grams.view(np.int64)).dictionary_encode()
-            totals = np.bincount(codes.indices.to_numpy(), counts).astype(np.int64)
-            yield pa.record_batch({"lang": pa.repeat(language, len(totals)), "gram": codes.dictionary, "n": totals})
+            for _, some in texts.chunks(_COUNTED_AT_ONCE):
+                grams, totals = _distinct_grams(some)
+                yield pa.record_batch({"lang": pa.repeat(language, len(totals)), "gram": grams, "n": totals})
+
+
+def _distinct_grams(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    tallies = [np.unique(letter_grams(chunk)[1], return_counts=True) for _, chunk in texts.chunks()]
+    grams, counts = map(np.concatenate, zip(*tallies))
+    codes = pa.array(grams.view(np.int64)).dictionary_encode()
+    return codes.dictionary, np.bincount(codes.indices.to_numpy(), counts).astype(np.int64)
 
 
 def _bloom_filter(grams: pa.Table) -> pa.Table:

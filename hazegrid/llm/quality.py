@@ -134,7 +134,8 @@ def _feature_vectors(texts: Texts) -> list[pa.Array]:
         as_lists(values, bounds),
     ]
     fields = list(to_arrow_type(VectorUDT()))
-    return [pa.StructArray.from_arrays([pa.array(part, field.type) for part, field in zip(parts, fields)], fields=fields)]
+    typed = [pa.array(part, field.type) for part, field in zip(parts, fields)]
+    return [pa.StructArray.from_arrays(typed, fields=fields)]
 
 
 def _count_repeated_words(words: Words) -> np.ndarray:

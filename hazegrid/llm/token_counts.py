@@ -17,6 +17,7 @@ from hazegrid.llm.tokenizer import PreTokenizer
 from hazegrid.storage.scratch import materialize
 
 _MAX_COMMON_LENGTH = 64
+_TALLY = "n_bytes long, n_common long, rare array<struct<pre_token: string, frequency: int>>"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -68,14 +69,12 @@ def count_tokens(
             others.append(rare)
         return [np.diff(texts.bounds), common_tokens, others]
 
-    tallied = annotate(docs, tally, "n_bytes long, n_common long, rare array<struct<pre_token: string, frequency: int>>")
     # The numbers are stored with their rows, so a recomputed task cannot shift them.
-    rows = materialize(tallied.withColumn("row_number", F.monotonically_increasing_id()))
+    rows = materialize(annotate(docs, tally, _TALLY).withColumn("row_number", F.monotonically_increasing_id()))
     uses = rows.select("row_number", F.inline("rare"))
     pieces = materialize(with_piece_counts(uses.select("pre_token").distinct()))
-    of_rare = uses.join(pieces.hint("shuffle_hash"), "pre_token").groupBy("row_number").agg(
-        F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare")
-    )
+    n_rare = F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_rare")
+    of_rare = uses.join(pieces, "pre_token").groupBy("row_number").agg(n_rare)
     n_tokens = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     return rows.join(of_rare, "row_number", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
@@ -91,6 +90,6 @@ def _most_widespread(docs: DataFrame, split: Callable[[str], list[str]], n: int)
             pre_tokens, n_documents = pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())
             yield pa.record_batch({"pre_token": pre_tokens, "n": n_documents})
 
-    counted = docs.select(F.make_valid_utf8("text").alias("text")).dropna().mapInArrow(count, "pre_token string, n long")
-    short = counted.where(F.length("pre_token") <= _MAX_COMMON_LENGTH)
+    texts = docs.select(F.make_valid_utf8("text").alias("text")).dropna()
+    short = texts.mapInArrow(count, "pre_token string, n long").where(F.length("pre_token") <= _MAX_COMMON_LENGTH)
     return short.groupBy("pre_token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pre_token").limit(n)

@@ -12,7 +12,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _NFC, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Text without these characters is in NFC, and regex engines and Unicode versions agree about its classes and cases.
-_UNUSUAL = re.compile(r"[^\t-\r -~\xa1-ɏ‐-‧]")
+_UNUSUAL = re.compile(r"[^\t-\r -~\xa1-\u024f\u2010-\u2027]")
 
 
 class PreTokenizer:
@@ -29,7 +29,7 @@ class PreTokenizer:
         normalizers = _steps(settings["normalizer"], "normalizers")
         self._is_simple = all(step in (_NFC, _ONE_SPACE, _LOWERCASE) for step in normalizers)
         self._lowers = _LOWERCASE in normalizers
-        self._squeezes_spaces = _ONE_SPACE in normalizers and any(" " in token for token in self._pattern.findall(" a "))
+        self._squeezes_spaces = _ONE_SPACE in normalizers and " " in "".join(self._pattern.findall(" a "))
 
         added = settings["added_tokens"]
         if any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")) or (

@@ -35,6 +35,7 @@ _DEFAULT_CALIBRATION = (-4.0, 3.0, 0.5)
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_TOXIC_SHARE = 0.6
 _CHANCE_WORDS = 10
+_SCORE_COLUMNS = "score double, n_words long, n_clauses long, weight double, worst_clause string"
 _PLAIN_WORD = (Symbol.OTHER, 1.0)
 _IN_CLAUSE = byte_class(rb"[^.!?;\n]")
 _TOKEN = re.compile(r"[^\W_]+(?:'t\b)?|[\"“”„«»]")
@@ -59,7 +60,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn insults in any language, and the scale of the score, from at most ``max_rows`` rows of ``labels.toxic``.
 
-    The learned words join the ``cues``. Without examples of both kinds the result is the default model.
+    Copies count once, and the learned words join the ``cues``. Without examples of both kinds the result is the
+    default model.
     """
     with scratch_scope():
         sample = thin_out_copies(labelled_sample(docs, labels, "toxic", max_rows))
@@ -95,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id")
         scores = sigmoid(model.calibration, *_evidence(totals, words.counts()))
         return [scores, words.counts(), list(map(len, weighed)), totals, worst]
 
-    return annotate(docs, score, "score double, n_words long, n_clauses long, weight double, worst_clause string", [keep])
+    return annotate(docs, score, _SCORE_COLUMNS, [keep])
 
 
 def _evidence(weight: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,4 +137,5 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             uses = np.sort(codes.indices.to_numpy().astype(np.int64) * len(texts) + words.rows())
             word, row = np.divmod(uses[starts_run(uses)], len(texts))
             n_toxic = np.bincount(word, batch["label"].to_numpy()[rows][row]).astype(np.int64)
-            yield pa.record_batch({"word": codes.dictionary.cast(pa.string()), "n": np.bincount(word), "n_toxic": n_toxic})
+            distinct = codes.dictionary.cast(pa.string())
+            yield pa.record_batch({"word": distinct, "n": np.bincount(word), "n_toxic": n_toxic})

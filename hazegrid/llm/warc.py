@@ -119,7 +119,8 @@ def write_archive(
     with scratch_scope():
         # Storing the lines settles which attempt's files count, before sorting reads them twice.
         lines = materialize(_with_originals(pages, min_revisit_bytes).mapInArrow(write_records, "line string"))
-        parts = sorted(row.part for row in lines.orderBy("line").mapInArrow(write_parts, "part array<string>").collect())
+        written = lines.orderBy("line").mapInArrow(write_parts, "part array<string>")
+        parts = sorted(row.part for row in written.collect())
     files.write_json(spark, manifest, parts)
     return WebArchive(uri, parts)
 

@@ -38,7 +38,8 @@ def test_the_seed_join_loses_no_pair(spark, as_if_large):
     for doc_id in range(120):
         item = items[draw.randrange(12)]
         pieces = [item[start : start + draw.randrange(3, 20)] for start in draw.choices(range(len(item)), k=5)]
-        rows.append((doc_id, f" {prose(doc_id + 500, draw.randrange(3))} ".join(map(" ".join, [stock_phrase, *pieces]))))
+        filler = f" {prose(doc_id + 500, draw.randrange(3))} "
+        rows.append((doc_id, filler.join(map(" ".join, [stock_phrase, *pieces]))))
 
     def coverage(item, text):
         tiles = greedy_tiles(list(map(hash, item)), list(map(hash, text.split())), 5)

@@ -49,7 +49,8 @@ def test_held_out_languages_are_right(spark, sample_dir):
 
 
 def test_held_out_toxic_documents_are_found(spark, sample_dir):
-    held_out = jobs.toxicity(spark, sample_dir).where("held_out").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus(spark, sample_dir, "labels")
+    held_out = jobs.toxicity(spark, sample_dir).where("held_out").join(labels, "doc_id")
     flagged_share = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged_share[0] < 0.02 and flagged_share[1] > 0.7
 
@@ -60,7 +61,8 @@ def planted_dir(spark, tmp_path_factory):
     folder, passage, item = tmp_path_factory.mktemp("corpus"), prose(500, 60), prose(501, 40)
     texts = {n: prose(n, 200).replace(" ", " " if n % 5 else "### ") for n in range(100)}
     texts |= {100: "too short", 101: texts[1], 102: texts[2].replace("ka", "KA").replace(" ", "\n")}
-    texts |= {103: f"{passage}!{prose(103, 200)}", 104: f"{passage}?{prose(104, 200)}", 105: f"{prose(105, 200)} {item}"}
+    texts |= {103: f"{passage}!{prose(103, 200)}", 104: f"{passage}?{prose(104, 200)}"}
+    texts |= {105: f"{prose(105, 200)} {item}"}
     tables = {
         "documents": [(n, text, "xx", f"s{n % 3}", len(text)) for n, text in texts.items()],
         "labels": [(n, int(n % 5 > 0), 0) for n in range(80)],
@@ -77,7 +79,8 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, planted_dir
     kept = [{row.doc_id: row for row in table.collect()} for table in stored]
     clean = {n for n in range(100) if n % 5}
     assert [table.columns for table in stored] == [DOCUMENT_COLUMNS] * 4
-    assert [set(rows) ^ clean for rows in kept] == [{101, 102, 103, 104, 105}, {103, 104, 105}, {103, 104, 105}, {103, 104}]
+    faulty = [set(rows) ^ clean for rows in kept]
+    assert faulty == [{101, 102, 103, 104, 105}, {103, 104, 105}, {103, 104, 105}, {103, 104}]
     assert all(kept[3][n] == kept[0][n] for n in [*clean, 103])
     assert (kept[3][104].text, kept[3][104].n_chars) == (f"?{prose(104, 200)}", len(prose(104, 200)) + 1)
 
@@ -92,7 +95,8 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, planted_dir
 )
 def test_filtering_stages_pass_odd_rows_on_unchanged(spark, planted_dir, name, n_rows):
     rows = [(doc_id, text, None, None, None) for doc_id, text in ODD_ROWS]
-    kept = in_any_order(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, rows, SCHEMAS["documents"]), planted_dir))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = in_any_order(stage(spark, documents(spark, rows, SCHEMAS["documents"]), planted_dir))
     assert len(kept) == n_rows and set(kept) <= set(rows)
 
 

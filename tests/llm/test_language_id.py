@@ -18,8 +18,8 @@ def texts(ids, n_words):
 
 @pytest.fixture(scope="module")
 def filters(spark):
-    mislabelled = [(500, prose(1, 100, LANGUAGES["l9"]), "l0"), (501, None, "l1"), (502, "pa pe", None), (503, "4", "x")]
-    return fit_language_filters(documents(spark, texts(range(220), 100) + mislabelled, COLUMNS))
+    doubtful = [(500, prose(1, 100, LANGUAGES["l9"]), "l0"), (501, None, "l1"), (502, "pa pe", None), (503, "4", "x")]
+    return fit_language_filters(documents(spark, texts(range(220), 100) + doubtful, COLUMNS))
 
 
 def test_held_out_texts_get_their_language_from_the_text_alone(spark, filters):

@@ -28,7 +28,8 @@ def test_matching_statistics_and_their_places_equal_brute_force(sequences, token
 def plain_base(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
     phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
-    found = [(at, label) for label, own in phrases.items() for at in range(len(words)) if words[at : at + len(own)] == own]
+    places = range(len(words))
+    found = [(at, label) for label, own in phrases.items() for at in places if words[at : at + len(own)] == own]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
     return len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 
@@ -49,7 +50,8 @@ def test_base_phrases_equal_brute_force(spark):
 def test_reworded_notices_chain_into_a_span_and_fragments_do_not(spark):
     bsd = next(text for text, label in NOTICES.items() if label == "bsd").replace("/", " ").split()
     reworded = [prose(1, 30), *bsd[:20], prose(2, 6), *bsd[23:40], "changed", *bsd[41:], prose(3, 30)]
-    texts = [reworded, bsd[:25], [*bsd[:30], prose(4, 200), *bsd[30:]], [*bsd[32:], *bsd[:32]], bsd * 2, ["CC BY-NC 4.0"]]
+    torn_apart, swapped = [*bsd[:30], prose(4, 200), *bsd[30:]], [*bsd[32:], *bsd[:32]]
+    texts = [reworded, bsd[:25], torn_apart, swapped, bsd * 2, ["CC BY-NC 4.0"]]
     found = scan_licenses(documents(spark, list(enumerate(map(" ".join, texts))))).collect()
     assert [row.labels for row in found] == ["bsd", "", "", "", "bsd", "cc-by-nc"]
     assert [tuple(span) for span in found[0].spans] == [(30, 33 + len(bsd), "bsd", (len(bsd) - 4) / len(bsd), False)]
@@ -58,7 +60,8 @@ def test_reworded_notices_chain_into_a_span_and_fragments_do_not(spark):
 
 
 def test_each_notice_gets_only_its_own_label(spark):
-    assert [row.labels for row in scan_licenses(documents(spark, list(enumerate(NOTICES)))).collect()] == [*NOTICES.values()]
+    found = scan_licenses(documents(spark, list(enumerate(NOTICES)))).collect()
+    assert [row.labels for row in found] == [*NOTICES.values()]
 
 
 def test_an_empty_table_has_no_licences(spark):

@@ -33,10 +33,11 @@ def examples(ids):
 
 def test_without_labels_the_rules_decide_as_brute_force_does(spark):
     distinct = [f"w{n}" for n in range(50)]
+    at_the_limits = [distinct, distinct[1:], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
     rows = [
         *ODD_ROWS,
         *enumerate(["a a a", "a a a a", "x y", "z x y z", "a\n \n \na\na \r\na\n\n", "<é> #|", "a\n", "a\n"]),
-        *enumerate(map(" ".join, [distinct, distinct[1:], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]])),
+        *enumerate(map(" ".join, at_the_limits)),
     ]
     docs = documents(spark, rows)
     verdicts = judge_quality(docs, fit_quality_model(docs, documents(spark, [], LABELS))).drop("probability")

@@ -49,7 +49,8 @@ def test_the_shortcut_agrees_with_the_library_on_each_of_its_characters(name):
 def test_counts_are_exact_whichever_pre_tokens_are_broadcast(spark, routes):
     rows = [*ODD_ROWS, *enumerate(TRICKY), *((n, prose(n, 5 * n).title() + ".".join(TRICKY)) for n in range(30))]
     expected = [(doc_id, len((text or "").encode()), library_count(FILES[0], text or "")) for doc_id, text in rows]
-    assert in_any_order(count_tokens(documents(spark, rows), tokenizer_path(FILES[0]), **routes)) == in_any_order(expected)
+    counts = count_tokens(documents(spark, rows), tokenizer_path(FILES[0]), **routes)
+    assert in_any_order(counts) == in_any_order(expected)
 
 
 def test_an_empty_table_has_no_counts(spark):

@@ -13,8 +13,9 @@ from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 COLUMNS = "page_id long, url string, html string"
 # Made-up pages. One URL holds a third of them, and the last two try to break the record format.
+_URLS = [f"https://h{n % 7}.example.org/{n}" if n % 3 else "http://example.com/" for n in range(150)]
 PAGES = [
-    *((n, f"https://h{n % 7}.example.org/{n}" if n % 3 else "http://example.com/", prose(n % 40, 9)) for n in range(150)),
+    *((n, url, prose(n % 40, 9)) for n, url in enumerate(_URLS)),
     *((page_id, None, html) for page_id, html in ODD_ROWS),
     (None, "http://example.net/unnamed", prose(1, 9)),
     (200, "http://example.net/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
