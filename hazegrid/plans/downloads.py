@@ -77,7 +77,7 @@ def ingest_download_folders(
     return both.select("source_name", "path", "status", "obs_time", *POSITION, "aod", *MET_VARIABLES)
 
 
-def _load_folder(workspace: Workspace, input_dir: str, feed: Feed, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _load_folder(workspace: Workspace, input_dir: str, feed: Feed, decode: Callable[..., DataFrame]) -> DataFrame:
     root = files.join(input_dir, feed.name)
     listing = list_files(workspace.spark, root)
     n_files, n_empty = listing.agg(F.count("*"), F.count_if(F.col("n_bytes") == 0)).first()

@@ -12,7 +12,7 @@ from hazegrid.concurrency import run_together
 from hazegrid.domain import DATE, SCAN_DATE, STATION, TARGET
 from hazegrid.operators.joins import union_parts
 from hazegrid.sources import decoding, landing
-from hazegrid.sources.feeds import GROUND, LOADED, QUARANTINED, SATELLITE, WEATHER, Feed, load_new_files
+from hazegrid.sources.feeds import GROUND, QUARANTINED, SATELLITE, WEATHER, Feed, load_new_files
 from hazegrid.sources.inputs import read_input
 from hazegrid.sources.rasters import RASTER_EXTENSION
 from hazegrid.storage.file_log import FileLog

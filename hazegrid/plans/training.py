@@ -24,7 +24,6 @@ from hazegrid.plans.datasets import TrainingTables
 from hazegrid.plans.matching import harmonize
 from hazegrid.sources.inputs import files_version, read_table
 from hazegrid.storage import files
-from hazegrid.storage.scratch import materialize
 from hazegrid.storage.workspace import Workspace, fingerprint
 
 FITTED_SHARE = 0.8
@@ -120,7 +119,8 @@ class _MainModels:
 
 def _predict(ensembles: Mapping[str, Ensemble], rows: DataFrame, *extra: str) -> DataFrame:
     keep = ["feature_set", *PANEL_KEY, TARGET, *extra, "aod_mean"]
-    return union_parts(*(ensembles[name].predict(rows.withColumn("feature_set", F.lit(name)), keep) for name in ensembles))
+    parts = (model.predict(rows.withColumn("feature_set", F.lit(name)), keep) for name, model in ensembles.items())
+    return union_parts(*parts)
 
 
 def _compare(predictions: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def rows_versions(df: DataFrame) -> dict[date, str]:
 
 def days_of_table(workspace: Workspace, table: DatedTable, columns: Sequence[str]) -> Days:
     """Some columns of a table with a folder per day, versioned by the files in each folder. No row is read."""
-    table.read([])
+    table.publish_revision()
     day = F.regexp_extract("path", r"=([^/=]+)/[^/]+\z", 1).cast("date")
     digests = _listing(workspace, table.path).groupBy(day).agg(_digest("path", "length")).collect()
     return Days(lambda days=None: table.read(days).select(*columns), {day: fingerprint(own) for day, own in digests})
@@ -136,4 +136,8 @@ def stage_by_day(
             note()
         stored = table.read()
         note(len(stored.inputFiles()))
-    return Days(lambda days=None: stored if days is None or versions.keys() <= set(days) else table.read(days), versions)
+
+    def read(days: Collection[date] | None = None) -> DataFrame:
+        return stored if days is None or versions.keys() <= set(days) else table.read(days)
+
+    return Days(read, versions)

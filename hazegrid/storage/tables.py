@@ -84,7 +84,7 @@ class DatedTable:
         """All rows, or those of some folders without listing the others. A table not yet loaded is empty."""
         if not self.exists():
             return self._read(self.path, [])
-        self._publish_revision()
+        self.publish_revision()
         return self._read(self.path, partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[Column | str], initial: DataFrame | None = None) -> None:
@@ -98,7 +98,7 @@ class DatedTable:
                 rows = cluster_by(_divide(initial, rows, key)[1].unionByName(rows), self.partition_by)
             self.create(rows)
             return
-        self._publish_revision()
+        self.publish_revision()
         self._overwrite(rows, self._revision_path, "static")
         replaced = set()
         if met := self._dates_in(self._revision_path) & self._dates_in(self.path):
@@ -108,7 +108,7 @@ class DatedTable:
             kept = cluster_by(kept.where(is_among(self.partition_by, replaced)), self.partition_by)
             kept.write.mode("append").partitionBy(self.partition_by).parquet(self._revision_path)
         files.write_json(self.spark, self._revision_marker, {"replaces": sorted(replaced)})
-        self._publish_revision()
+        self.publish_revision()
 
     def rewrite(self, rows: DataFrame, partitions: Collection[date]) -> None:
         """Make ``rows`` the whole content of some folders, in a single write.
@@ -144,7 +144,8 @@ class DatedTable:
         n_files, n_bytes = files.file_count_and_bytes(self.spark, self._folder(self.path, day))
         return n_files >= MAX_SMALL_FILES + n_bytes // _SMALL_FILE_BYTES
 
-    def _publish_revision(self) -> None:
+    def publish_revision(self) -> None:
+        """Bring a revision that has been written in full into the table, unless that is done already."""
         state = files.read_json(self.spark, self._revision_marker)
         if not isinstance(state, dict):
             return

@@ -52,7 +52,8 @@ def test_files_arriving_over_several_runs_are_each_loaded_once(spark, tiny_dir,
         ingest.load_new_deliveries(spark, folder, output)
     ingest.load_new_deliveries(spark, folder, output)
     complete = file_times(output)
-    assert_matches_sql(ingest.load_new_deliveries(spark, folder, output), STATEMENTS[ingest.load_new_deliveries], folder)
+    account = ingest.load_new_deliveries(spark, folder, output)
+    assert_matches_sql(account, STATEMENTS[ingest.load_new_deliveries], folder)
     assert file_times(output) == complete
 
 
@@ -60,7 +61,8 @@ def test_a_file_sent_again_later_replaces_its_rows(spark, tmp_path):
     granule = {"path": "C_01JAN2025_0545_A.h5", "latitude": [10.0], "longitude": [70.0]}
     for delay in (0, 1):
         sent = granule | {"aod": [float(delay)], "arrived_at": NOON + timedelta(delay)}
-        cells = ingest.ingest_aod_granules(spark, deliver(tmp_path / str(delay), "aod_granules", [sent]), tmp_path / "out")
+        folder = deliver(tmp_path / str(delay), "aod_granules", [sent])
+        cells = ingest.ingest_aod_granules(spark, folder, tmp_path / "out")
     assert rows_of(cells, "aod") == [(1.0,)]
 
 

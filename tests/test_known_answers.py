@@ -1,6 +1,6 @@
 """Edge cases whose answers are worked out by hand, so that they share nothing with the SQL statements."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +32,10 @@ def misses(model, split, by):
 def test_daily_weather_with_a_zero_divisor_no_rain_values_and_the_last_morning_hour(spark):
     hours = [(0, -1.0, 1.0, 0.0), (4, 99.0, 0.0, -2.0), (5, 499.0, 0.0, 0.0)]
     node = {"latitude": 10.004, "longitude": 70.0, "tlml": 300.0, "speed": 2.0}
-    rows = [node | {"obs_time": datetime(2024, 1, 1, hour, 59), "pblh": pblh, "ulml": u, "vlml": v} for hour, pblh, u, v in hours]
+    rows = [
+        node | {"obs_time": datetime(2024, 1, 1, hour, 59), "pblh": pblh, "ulml": east, "vlml": north}
+        for hour, pblh, east, north in hours
+    ]
     found = daily.daily_met(table(spark, "met_hourly", rows)).first().asDict()
     expected = {
         "lat_round": 10.0,
@@ -56,7 +59,8 @@ def test_proxies_under_cloud_with_a_zero_divisor_and_at_the_limits_of_stagnation
         calm | {"obs_date": day(2), "aod_mean": 0.5, "pblh_morning_min": -1.0, "pblh_min": 500.0},
     ]
     derived = features.stagnation_features(features.aod_interactions(table(spark, "station_days", rows)))
-    assert [row[1:] for row in rows_of(derived, "obs_date", "pm_proxy", "aod_x_moisture", "trap_score", "is_stagnant")] == [
+    found = rows_of(derived, "obs_date", "pm_proxy", "aod_x_moisture", "trap_score", "is_stagnant")
+    assert [row[1:] for row in found] == [
         pytest.approx((0.005, 4.0, 0.2, 1)),
         pytest.approx((-1.0, -1.0, 0.4, 0)),
         (None, 4.0, None, 0),
@@ -96,7 +100,7 @@ def test_ranks_break_ties_by_name_and_the_last_third_takes_the_remainder(spark):
 
 
 def test_overfit_verdicts_and_flags(spark):
-    rows = [pair for by in (2.0, 3.0, 4.0, 5.0, 6.0) for pair in misses(str(by), "train", 0.0) + misses(str(by), "test", by)]
+    rows = [pair for by in range(2, 7) for pair in misses(str(by), "train", 0.0) + misses(str(by), "test", by)]
     pairs = spark.createDataFrame(rows + misses("untested", "train", 0.0), PAIRS)
     gaps = metrics.overfit_gaps(pairs, ["model"])
     assert column_of(gaps, "r2_gap") == pytest.approx([0.04, 0.09, 0.16, 0.25, 0.36])
@@ -131,12 +135,12 @@ def test_the_scorecard_runs_from_worst_to_best_and_a_tie_goes_by_name(spark):
 
 
 def test_a_value_on_a_fence_is_no_outlier(spark):
-    values = spark.createDataFrame([("g", x) for x in (-5.1, -5.0, 10.0, 12.0, 15.0, 18.0, 20.0, 35.0, 35.1)], ["g", "x"])
+    values = spark.createDataFrame([("g", float(x)) for x in (-5.1, -5, 10, 12, 15, 18, 20, 35, 35.1)], ["g", "x"])
     assert rows_of(distributions.box_stats(values, "x", ["g"])) == [("g", 9, 10, 15, 20, -5, 35, 1, 1)]
 
 
 def test_a_point_between_two_hexagons_goes_to_the_shifted_one(spark):
-    points = spark.createDataFrame([(0.0, 0.0), (0.25, 0.25), (0.2, 0.25), (4.0, 2.0), (None, 9.0)], "x double, y double")
+    points = spark.createDataFrame([(0.0, 0.0), (0.25, 0.25), (0.2, 0.25), (4.0, 2.0), (None, 9.0)], ["x", "y"])
     counts = distributions.hexbin_counts(points, ["x"], "y", gridsize=4)
     assert rows_of(counts) == [("x", 0, 0, 2), ("x", 1, 1, 1), ("x", 8, 4, 1)]
 
@@ -147,7 +151,7 @@ def test_binned_medians_leave_out_the_lowest_edge_and_empty_bins(spark):
 
 
 def test_a_group_without_values_is_still_described(spark):
-    values = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", None), (None, None)], "g string, x double")
+    values = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", None), (None, None)], ["g", "x"])
     assert rows_of(profile.describe_by(values, "x", ["g"])) == [
         (None, 1, 0, *[None] * 7),
         ("a", 4, 3, 2, 1, 1, 1.5, 2, 2.5, 3),
@@ -162,7 +166,7 @@ def test_the_panel_audit_counts_repeats_holes_and_rows_without_a_key(spark):
 
 @pytest.mark.parametrize("chosen", [[], [3], [n for n in range(100) if n % 5 in (0, 1, 3)]])
 def test_times_are_picked_by_their_day(spark, chosen):
-    moments = [datetime.combine(day(n), time) for n in range(100) for time in (datetime.min.time(), datetime.max.time())]
+    moments = [datetime.combine(day(n), edge) for n in range(100) for edge in (time.min, time.max)]
     times, days = table(spark, "aod_obs", ({"obs_time": moment} for moment in moments)), list(map(day, chosen))
     assert column_of(times.where(falls_on("obs_time", days)), "obs_time") == [x for x in moments if x.date() in days]
     assert times.where(falls_outside("obs_time", days)).count() == 200 - 2 * len(days)

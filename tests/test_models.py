@@ -121,7 +121,7 @@ def test_nested_pools_share_one_limit_on_fits(spark, monkeypatch):
         running.pop()
 
     def members():
-        return run_together(spark, dict.fromkeys("abcd", lambda: trees.fit_boosted_trees(spark.range(1), PRESETS["gb"])))
+        run_together(spark, dict.fromkeys("abcd", lambda: trees.fit_boosted_trees(spark.range(1), PRESETS["gb"])))
 
     monkeypatch.setattr(trees.GBTRegressor, "fit", fit)
     monkeypatch.setattr(trees.FITS, "default", 2)

@@ -32,7 +32,7 @@ def test_a_revision_stopped_while_replacing_folders_is_finished_later(spark, tmp
             raise Interruption
 
     with monkeypatch.context() as patch, pytest.raises(Interruption):
-        patch.setattr(table, "_publish_revision", lose_the_folder_and_stop)
+        patch.setattr(table, "publish_revision", lose_the_folder_and_stop)
         table.upsert(spark.createDataFrame([("a", 9, day(0))], COLUMNS), ["key"])
     assert rows_of(table.read(), "key", "value") == [("a", 9), ("b", 2), ("c", 3)]
 
