@@ -29,6 +29,10 @@ class Days(NamedTuple):
     read: Callable[..., DataFrame]
     versions: Mapping[date, str]
 
+    def versions_with(self, shared: str) -> dict[date, str]:
+        """The versions of what derives from these days and from something that all days share."""
+        return {day: fingerprint(version, shared) for day, version in self.versions.items()}
+
 
 def _digest(*columns: Column | str) -> Column:
     """An aggregate that changes when rows do, whatever their order; repeated rows count."""

@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-import uuid
 from collections.abc import Callable
 from typing import Any
 
@@ -22,15 +21,16 @@ def fingerprint(*parts: object) -> str:
 
 
 class Workspace:
-    """Named tables and reports below one folder; without ``root``, a new one in the shared folder.
+    """Named tables and reports below one folder.
 
+    Without ``root``, that is a new one in the shared folder, which lasts until the application ends.
     With ``resume`` off, every stage is built again.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, resume: bool = True):
         self.spark = spark
         self.resume = resume
-        self.root = str(root) if root else files.join(shared_folder(spark), "hazegrid-runs", uuid.uuid4().hex)
+        self.root = str(root) if root else files.TemporaryFolder(spark, f"{shared_folder(spark)}/hazegrid-runs").path
         log.info("output folder: %s", self.root)
 
     def path(self, *names: str) -> str:

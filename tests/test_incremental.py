@@ -1,5 +1,6 @@
 """Reruns and new deliveries: what is already stored stays untouched, and the result equals a fresh run's."""
 
+import json
 from datetime import date, timedelta
 
 import pyarrow.compute as pc
@@ -121,6 +122,17 @@ def test_adding_a_day_to_an_archive_leaves_the_other_days_untouched(spark, tiny_
     assert by_days == {f"aod_obs_{stage}/obs_date={late}" for stage in ("clipped", "by_day", "at_stations")}
 
 
+def test_another_outline_redoes_every_day(spark, tiny_dir, tmp_path):
+    for name in HISTORY[:-1]:
+        folder = deliver(tmp_path / "in", name, stored_table(tiny_dir, name))
+    abroad = {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 0]]]}
+    deliver(tmp_path / "in", "boundaries", [{"boundary_name": "island", "geojson": json.dumps(abroad)}])
+    assert matching.merge_station_sources(spark, folder, tmp_path / "out").dropna(subset="pblh_mean").isEmpty()
+    deliver(tmp_path / "in", "boundaries", stored_table(tiny_dir, "boundaries"))
+    merged = matching.merge_station_sources(spark, folder, tmp_path / "out")
+    assert_matches_sql(merged, STATEMENTS[matching.merge_station_sources], tiny_dir)
+
+
 def test_a_delivery_refreshes_only_its_own_day(spark, tiny_dir, tmp_path):
     for name in (*HISTORY, *DELIVERIES):
         folder = deliver(tmp_path / "in", name, stored_table(tiny_dir, name))
