@@ -45,7 +45,9 @@ def find_contamination(
     A document is contaminated by an item of ``benchmark`` (``item_id``, ``text``) if tiles cover ``min_coverage`` of
     the item. The best item's ``item_id``, ``coverage`` and ``tiles``, in words from 0, are null for clean documents;
     of equally covered items the smallest id wins. Texts on either side that are null, empty or shorter than a tile
-    match nothing. Repeated items count once, and an item with a null id counts like any other.
+    match nothing. Repeated items count once, and an item with a null id counts like any other. So do documents with
+    a null or repeated id. Further columns are ignored; without items all are clean, and without documents the
+    result is empty.
     """
     digests, leaks = _find_leaks(docs, benchmark, min_tile_words, min_coverage)
     best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles"))

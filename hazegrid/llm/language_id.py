@@ -83,7 +83,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Each row's ``doc_id``, the language ``lang_pred`` with the greatest share of its n-grams, and that ``score``.
 
     Only the text is used, and all of it. Ties go to the language with more training text. Texts that are null or
-    have no letter, and all texts if no language was learned, get ``und`` and score 0.
+    have no letter, and all texts if no language was learned, get ``und`` and score 0. Rows with a null or repeated
+    id are judged like any other, further columns are ignored, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, filters)
     names = np.array([UNDETERMINED, *filters.languages], object)

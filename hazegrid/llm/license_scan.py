@@ -109,7 +109,8 @@ def scan_licenses(docs: DataFrame, matcher: LicenseMatcher | None = None) -> Dat
     ``n_base`` counts the places of the base phrases, and ``first_word`` and ``last_word`` are the first and last of
     their starts. ``base_labels`` and ``labels``, which adds those of names and notices, are sorted and joined by
     commas. ``score`` is the best coverage among the ``spans``. A text without any, such as a null or empty one,
-    has empty labels, null places and score 0.
+    has empty labels, null places and score 0. Rows with a null or repeated id are scanned like any other, further
+    columns are ignored, and an empty table gives an empty result.
     """
     matcher = matcher or LicenseMatcher()
 

@@ -76,7 +76,8 @@ def plan_mix(
     Documents are taken whole, so a pattern misses its words by at most half a document. Words end at ASCII white
     space, and a null text has none. Null is a source like any other, and rows of one id and pattern get the same
     number of copies. The choice depends on ids and ``seed`` alone, not on the layout. Only one row per pattern is
-    collected, and more than ``MAX_PATTERNS`` raise a ``ValueError``.
+    collected, and more than ``MAX_PATTERNS`` raise a ``ValueError``. Further columns play no part, and an empty
+    table gives an empty mix.
     """
     spark = docs.sparkSession
     members = (F.array("source") if sources is None else sources).cast("array<string>")

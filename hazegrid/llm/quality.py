@@ -85,7 +85,8 @@ def judge_quality(
     ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words in three-word
     windows that occur more than once. ``base_failed`` marks texts that are too short, null and empty ones among them,
     or mostly repeats. Any other is ``kept`` if its ``probability`` of being good reaches ``min_probability``.
-    Every row is judged whole and on its own, so repeated rows and null ids get verdicts like any other.
+    Every row is judged whole and on its own, so repeated rows and null ids get verdicts like any other. Further
+    columns are ignored, and an empty table gives an empty result.
     """
 
     def judge(texts: Texts) -> list[np.ndarray]:

@@ -79,7 +79,8 @@ def remove_repeats(
     ``whole_characters`` a span grows to the edges of the characters that it touches, so ``kept`` is valid UTF-8.
 
     A null text is empty. Rows with the same id take nothing from each other, and a null id comes after all others.
-    The last three parameters size the tasks and never change the result; a block holds whole documents.
+    The last three parameters size the tasks and never change the result; a block holds whole documents of any
+    length. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

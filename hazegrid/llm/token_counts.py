@@ -34,7 +34,8 @@ def count_tokens(
     """Each row's ``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens``, as the tokenizer encodes its whole text.
 
     No token is added and nothing is cut off; a special token's string in a text is that one token. Null and empty
-    texts have 0, and rows with a null or repeated id are each counted on their own.
+    texts have 0, and rows with a null or repeated id are each counted on their own. Further columns are ignored,
+    and an empty table gives an empty result.
 
     The join has two routes. The ``n_common`` most widespread pre-tokens, which would be its hot keys, are broadcast
     with their piece counts. All others are shuffled. A probe of about ``n_probed_documents`` picks the common ones;

@@ -77,7 +77,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: str = "doc_id")
 
     Clauses end at ``.!?;`` and line breaks. One without an insult or a violent verb weighs nothing, so the grammar
     runs only on the others. The score rises with the total weight and with the weight per word. Only the text is
-    used, and all of it; a null or empty one scores like any harmless text.
+    used, and all of it; a null or empty one scores like any harmless text. Rows with a null or repeated id are
+    scored like any other, further columns are ignored, and an empty table gives an empty result.
     """
     attack_words = [word for word, (symbol, _) in model.lexicon.items() if symbol in ATTACKS]
 

@@ -96,7 +96,8 @@ def write_archive(
     smallest id are all responses. A null or empty URL is stored as ``about:blank``. Other columns are ignored.
 
     Executors write straight to ``folder``, which they must all reach, and the manifest is written last. Files that
-    a failed attempt leaves behind are in no index. A folder with a finished archive is refused.
+    a failed attempt leaves behind are in no index. A folder with a finished archive is refused, and an empty table
+    gives an archive without records.
     """
     spark = pages.sparkSession
     manifest, uri = files.join(folder, _MANIFEST), files.uri(spark, folder)
