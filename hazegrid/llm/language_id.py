@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.arrays import GOLDEN, bounds_of, piece_numbers, scramble
 from hazegrid.llm.sharing import share
-from hazegrid.llm.texts import Texts, annotate
+from hazegrid.llm.texts import CHUNK_BYTES, Texts, annotate
 from hazegrid.storage.scratch import materialize, measure, scratch_scope
 
 UNDETERMINED = "und"
@@ -40,14 +40,17 @@ class LanguageFilters:
     planes: np.ndarray
     false_positive_rates: np.ndarray
 
-    def shares(self, rows: np.ndarray, grams: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
-        """For each text and language, the share of its n-grams in the language, less the false positives expected."""
+    def hits(self, rows: np.ndarray, grams: np.ndarray, n_texts: int) -> np.ndarray:
+        """For each text and language, how many of the n-grams in ``rows`` the language's filter holds."""
         cells, hits = _cells(grams), []
         for plane in self.planes:
             masks = np.bitwise_and.reduce([plane.take(probe) for probe in cells])
-            by_mask = np.bincount(rows << 8 | masks, minlength=len(n_grams) << 8).reshape(-1, 256)
-            hits.append(by_mask @ _BITS_OF_BYTE)
-        observed = np.hstack(hits)[:, : len(self.languages)] / np.maximum(n_grams, 1)[:, None]
+            hits.append(np.bincount(rows << 8 | masks, minlength=n_texts << 8).reshape(-1, 256) @ _BITS_OF_BYTE)
+        return np.hstack(hits)[:, : len(self.languages)]
+
+    def shares(self, hits: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
+        """The hits as shares of each text's n-grams, less the false positives expected."""
+        observed = hits / np.maximum(n_grams, 1)[:, None]
         return np.clip((observed - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
 
 
@@ -92,33 +95,38 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     def identify(texts: Texts) -> list[np.ndarray]:
         if len(names) == 1:
             return [names.repeat(len(texts)), np.zeros(len(texts))]
-        rows, grams = letter_grams(texts)
-        n_grams = np.bincount(rows, minlength=len(texts))
-        shares = shared.value.shares(rows, grams, n_grams)
+        hits, n_grams = np.zeros((len(texts), len(names) - 1)), np.zeros(len(texts), np.int64)
+        for rows, grams in letter_grams(texts):
+            hits += shared.value.hits(rows, grams, len(texts))
+            n_grams += np.bincount(rows, minlength=len(texts))
+        shares = shared.value.shares(hits, n_grams)
         return [names[(1 + shares.argmax(axis=1)) * (n_grams > 0)], shares.max(axis=1)]
 
     return annotate(docs, identify, "lang_pred string, score double")
 
 
-def letter_grams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every n-gram of the lower-cased texts, with one blank for each stretch between letters."""
+def letter_grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and hash of every n-gram of the texts' ``_letters``, in portions of bounded size."""
+    points, bounds = _letters(texts)
+    for first in range(0, len(points), CHUNK_BYTES):
+        portion = points[first : first + CHUNK_BYTES + _LONGEST_GRAM].astype(np.uint64)
+        hashes, rows = portion, piece_numbers(np.clip(bounds - first, 0, len(portion)))
+        for extra in range(1, _LONGEST_GRAM):
+            hashes = (hashes[:-1] + 1) * GOLDEN + portion[extra:]
+            if extra + 1 >= _SHORTEST_GRAM:
+                whole = np.flatnonzero((rows[extra:] == rows[:-extra])[:CHUNK_BYTES])
+                yield rows[whole], hashes[whole]
+
+
+def _letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Code points and bounds of the lower-cased texts, with one 0 at either end and for each stretch of non-letters."""
     padded = [f" {text} " for text in texts.lower().to_arrow().to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     bounds = bounds_of(np.fromiter(map(len, padded), np.int64))
-    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1")).take(points)
+    is_letter = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("U1"))[points]
     stays = is_letter | np.roll(is_letter, 1)
     stays[bounds[:-1]] = True
-    stays = np.flatnonzero(stays)
-    points, rows = (points * is_letter)[stays].astype(np.uint64), piece_numbers(np.searchsorted(stays, bounds))
-
-    hashes, found = points, []
-    for extra in range(1, _LONGEST_GRAM):
-        hashes = (hashes[:-1] + 1) * GOLDEN + points[extra:]
-        if extra + 1 >= _SHORTEST_GRAM:
-            whole = rows[extra:] == rows[:-extra]
-            found.append((rows[extra:][whole], hashes[whole]))
-    rows, hashes = map(np.concatenate, zip(*found))
-    return rows, hashes
+    return (points * is_letter)[stays], bounds - np.searchsorted(np.flatnonzero(~stays), bounds)
 
 
 def _cells(grams: np.ndarray) -> list[np.ndarray]:
@@ -136,7 +144,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct_grams(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    tallies = [np.unique(letter_grams(chunk)[1], return_counts=True) for _, chunk in texts.chunks()]
+    portions = (grams for _, chunk in texts.chunks() for _, grams in letter_grams(chunk))
+    tallies = [np.unique(grams, return_counts=True) for grams in portions]
     grams, counts = map(np.concatenate, zip(*tallies))
     codes = pa.array(grams.view(np.int64)).dictionary_encode()
     return codes.dictionary, np.bincount(codes.indices.to_numpy(), counts).astype(np.int64)

@@ -1,6 +1,6 @@
 """Telling prose from junk: two fixed rules, then a calibrated logistic regression on hashed n-grams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hazegrid.llm.arrays import as_lists, dense_codes, piece_numbers, piece_sums, run_bounds, window_hashes
 from hazegrid.llm.learning import fit_sigmoid, labelled_sample, sigmoid
-from hazegrid.llm.texts import NOT_SPACE, Texts, Words, annotate, byte_class
+from hazegrid.llm.texts import CHUNK_BYTES, NOT_SPACE, Texts, Words, annotate, byte_class
 from hazegrid.storage.scratch import scratch_scope
 
 MIN_WORDS = 50
@@ -111,20 +111,34 @@ def hashed_features(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray,
 
     A value is the square root of the feature's share of its text's n-grams, so texts of any length have norm 1.
     """
-    word_rows, word_hashes = words.rows(), words.hashes()
-    pairs, pair_hashes = words.window_hashes(word_hashes, 2)
-    grams = np.flatnonzero(texts.has_room(_CHARACTER_GRAM))
-    rows = np.concatenate([word_rows, word_rows[pairs], piece_numbers(texts.bounds)[grams]])
-    hashes = np.concatenate([word_hashes, pair_hashes, window_hashes(texts.data, _CHARACTER_GRAM)[grams]])
-    cells = rows << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
-    cells = np.sort(cells.astype(np.min_scalar_type(len(texts) << FEATURE_BITS)))
-
+    cell_type = np.min_scalar_type(len(texts) << FEATURE_BITS)
+    cells = np.concatenate(
+        [
+            rows.astype(cell_type) << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).astype(cell_type)
+            for rows, hashes in _hashed_grams(texts, words)
+        ]
+    )
+    cells.sort()
     equal = run_bounds(cells)
     cells, counts = cells[equal[:-1]].astype(np.int64), np.diff(equal)
     bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << FEATURE_BITS)
     return bounds, cells & (2**FEATURE_BITS - 1), np.sqrt(counts / np.repeat(np.diff(equal[bounds]), np.diff(bounds)))
 
 
+def _hashed_grams(texts: Texts, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and hashes of all n-grams. Those of a long text's bytes come in portions."""
+    word_rows, word_hashes = words.rows(), words.hashes()
+    for width in (1, 2):
+        starts, hashes = words.window_hashes(word_hashes, width)
+        yield word_rows[starts], hashes
+    has_room = texts.has_room(_CHARACTER_GRAM)
+    for first in range(0, len(texts.data), CHUNK_BYTES):
+        portion = texts.data[first : first + CHUNK_BYTES + _CHARACTER_GRAM]
+        starts = np.flatnonzero(has_room[first : first + CHUNK_BYTES])
+        rows = piece_numbers(np.clip(texts.bounds - first, 0, len(portion)))
+        yield rows[starts], window_hashes(portion, _CHARACTER_GRAM)[starts]
+
+
 def _feature_vectors(texts: Texts) -> list[pa.Array]:
     """The features as Spark ML stores sparse vectors: kind 0, size, indices and values."""
     bounds, features, values = hashed_features(texts, texts.words(NOT_SPACE))

@@ -1,9 +1,12 @@
 """Language identification on held-out texts of made-up languages."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hazegrid.llm import language_id
 from hazegrid.llm.language_id import LanguageFilters, fit_language_filters, identify_languages
+from hazegrid.llm.texts import Texts
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 COLUMNS = "doc_id long, text string, lang string"
@@ -43,7 +46,17 @@ def test_a_crowded_filter_gains_nothing_from_its_false_positives():
     draw = np.random.default_rng(0)
     crowded = LanguageFilters(["any"], (draw.random((1, 2**20)) < 0.8).astype(np.uint8), np.array([0.8**3]))
     grams = draw.integers(2**63, size=20_000, dtype=np.uint64)
-    assert crowded.shares(np.zeros(len(grams), np.int64), grams, np.array([len(grams)]))[0, 0] < 0.03
+    assert crowded.shares(crowded.hits(np.zeros(len(grams), np.int64), grams, 1), np.array([len(grams)]))[0, 0] < 0.03
+
+
+def test_a_long_text_loses_no_n_gram_between_portions(monkeypatch):
+    def grams():
+        portions = language_id.letter_grams(Texts.of(pa.array(["Ab, c", "", prose(1, 40)])))
+        return sorted(pair for rows, hashes in portions for pair in zip(rows, hashes))
+
+    at_once = grams()
+    monkeypatch.setattr(language_id, "CHUNK_BYTES", 7)
+    assert grams() == at_once and sum(row == 0 for row, _ in at_once) == 4 + 3
 
 
 def test_empty_tables(spark, filters):
