@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazegrid.llm.components import connected_components
 from hazegrid.llm.hamming import N_BITS, near_links
 from hazegrid.llm.texts import Texts, annotate, text_or_empty
-from hazegrid.storage.scratch import materialize
+from hazegrid.storage.scratch import materialize, measure
 
 HASH_SEED = 42
 _VOTES_AT_ONCE = 2**15
@@ -52,9 +52,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_or_empty()).alias("text_hash"))
     grouped = _with_smallest_of_group(docs, identity, shingle_words, max_distance)
-    winners = grouped.where(F.col("member") == F.col("smallest")).select("member")
-    rows = docs.select(identity.alias("member"), F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(winners, "member", "left_semi").select("row.*")
+    is_winner = F.col("member") == F.col("smallest")
+    tallies = materialize(grouped.groupBy("member", is_winner.alias("wins")).count().where("NOT wins OR count > 1"))
+    contested, repeated_winners = (measure(own.select("member")) for own in (tallies, tallies.where("wins")))
+    rows = docs.select(identity.alias("member"), F.struct("*").alias("row"))
+    kept = rows.join(contested.join_side, "member", "left_anti")
+    if repeated_winners.n_rows:
+        kept = kept.unionByName(rows.join(repeated_winners.join_side, "member", "left_semi").dropDuplicates(["member"]))
+    return kept.select("row.*")
 
 
 def _with_smallest_of_group(docs: DataFrame, member: Column, shingle_words: int, max_distance: int) -> DataFrame:
