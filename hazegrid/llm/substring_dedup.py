@@ -93,7 +93,8 @@ def remove_repeats(
     steps = _Steps(min_bytes, n_blocks * _BUCKETS_PER_BLOCK, shard_bytes, hot_segments, whole_characters)
 
     def grouped(df: DataFrame, key: str):
-        return df.repartition(n_blocks, key).groupBy(key)
+        # Hashing the numbers would give some tasks five blocks and a third of them none.
+        return df.withColumn("group", F.col(key).cast("int")).repartitionById(n_blocks, "group").groupBy("group")
 
     blocks = grouped(rows, "block")
     anchors = blocks.applyInArrow(lambda block: steps.count_anchors(block), _ANCHORS)
@@ -175,7 +176,7 @@ class _Steps:
 
     def search(self, bucket: pa.Table) -> pa.Table:
         """The fates of a bucket's segments: the runs of their windows that a smaller owner has too."""
-        records = _unpack(bucket.drop_columns(["bucket", "text"]), "start")
+        records = _unpack(bucket.drop_columns(["group", "bucket", "text"]), "start")
         undecided = records["fate"].to_numpy() == _UNDECIDED
         segments = records.filter(undecided)
         data = b"".join(map(zstandard.ZstdDecompressor().decompress, bucket["text"].to_pylist()))
