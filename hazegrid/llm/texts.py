@@ -26,6 +26,8 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 # Unicode ranges of Latin-1 signs, general punctuation and symbols, CJK punctuation, and emoji.
 _SIGNS = [("\u0080", "\u00bf"), ("\u2000", "\u2bff"), ("\u3000", "\u303f"), ("\U0001f000", "\U0001ffff")]
+# One of the ``prose_words``, as a regular expression.
+PROSE_WORD = rf"[^\x00-/:-@\[-`{{-\x7f{''.join(map('-'.join, _SIGNS))}]+"
 
 
 class Texts:

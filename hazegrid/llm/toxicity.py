@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.arrays import starts_run
 from hazegrid.llm.learning import fit_sigmoid, labelled_sample, sigmoid, thin_out_copies
-from hazegrid.llm.texts import CHUNK_BYTES, Texts, annotate, byte_class
+from hazegrid.llm.texts import CHUNK_BYTES, PROSE_WORD, Texts, annotate, byte_class
 from hazegrid.llm.transducers import ATTACKS, Symbol, Transducer, clause_grammar
 from hazegrid.storage.scratch import materialize, scratch_scope
 
@@ -27,6 +27,7 @@ _ENGLISH_CUES = {
     Symbol.NEGATION: "not never nobody neither nor hardly ain't aren't can't didn't don't isn't wasn't won't wouldn't",
     Symbol.REPORT: "said says wrote writes called calls claimed claims quoted reported shouted told",
     Symbol.QUOTE: '" “ ” „ « »',
+    Symbol.PAUSE: ", : — but",
 }
 ENGLISH_LEXICON: Lexicon = {word: (symbol, 1.0) for symbol, words in _ENGLISH_CUES.items() for word in words.split()}
 
@@ -38,7 +39,7 @@ _CHANCE_WORDS = 10
 _SCORE_COLUMNS = "score double, n_words long, n_clauses long, weight double, worst_clause string"
 _PLAIN_WORD = (Symbol.OTHER, 1.0)
 _IN_CLAUSE = byte_class(rb"[^.!?;\n]")
-_TOKEN = re.compile(r"[^\W_]+(?:'t\b)?|[\"“”„«»]")
+_TOKEN = re.compile(rf"{PROSE_WORD}(?:'t\b)?|[\"“”„«»,:—]")
 
 
 @dataclass(frozen=True)

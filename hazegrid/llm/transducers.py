@@ -9,7 +9,7 @@ from typing import NamedTuple
 class Symbol(IntEnum):
     """The part that a token plays in a clause."""
 
-    OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE = range(7)
+    OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, PAUSE = range(8)
 
 
 ATTACKS = (Symbol.INSULT, Symbol.THREAT)
@@ -55,36 +55,37 @@ class Transducer:
 
 
 def insults(pile_up: float = 1.5) -> Transducer:
-    """An insult weighs more straight after another."""
+    """An insult weighs more straight after another, with or without a pause between them."""
 
     def rule(after_insult: bool, symbol: Symbol) -> Arc:
-        is_insult = symbol == Symbol.INSULT
-        return Arc(is_insult, symbol, pile_up if is_insult and after_insult else 1.0)
+        if symbol == Symbol.INSULT:
+            return Arc(True, symbol, pile_up if after_insult else 1.0)
+        return Arc(after_insult and symbol == Symbol.PAUSE, symbol)
 
     return Transducer(False, rule)
 
 
 def threats(reach: int = 2, weight: float = 4.0) -> Transducer:
-    """A violent verb is a threat only once a person follows within ``reach`` words; killing a process is none."""
+    """A violent verb is a threat only once a person follows within ``reach`` words and before any pause."""
 
     def rule(left: int, symbol: Symbol) -> Arc:
         if symbol == Symbol.THREAT:
             return Arc(reach, Symbol.OTHER)
         if symbol == Symbol.TARGET and left:
             return Arc(0, Symbol.THREAT, weight)
-        return Arc(max(left - 1, 0), symbol)
+        return Arc(0 if symbol == Symbol.PAUSE else max(left - 1, 0), symbol)
 
     return Transducer(0, rule)
 
 
 def targets(reach: int = 4, weight: float = 3.0) -> Transducer:
     """An insult weighs more shortly after a word that addresses a person."""
-    return _after_cue(Symbol.TARGET, reach, (Symbol.INSULT,), weight)
+    return _after_cue(Symbol.TARGET, reach, (Symbol.INSULT,), weight, outlasts_pause=True)
 
 
 def negations(reach: int = 4, weight: float = 0.05) -> Transducer:
-    """An attack hardly counts shortly after a negation."""
-    return _after_cue(Symbol.NEGATION, reach, ATTACKS, weight)
+    """An attack hardly counts shortly after a negation, unless a pause lies between them."""
+    return _after_cue(Symbol.NEGATION, reach, ATTACKS, weight, outlasts_pause=False)
 
 
 def reported_speech(weight: float = 0.1) -> Transducer:
@@ -102,8 +103,12 @@ def clause_grammar() -> Transducer:
     return reduce(Transducer.then, [insults(), threats(), targets(), negations(), reported_speech()])
 
 
-def _after_cue(cue: Symbol, reach: int, affected: tuple[Symbol, ...], weight: float) -> Transducer:
+def _after_cue(
+    cue: Symbol, reach: int, affected: tuple[Symbol, ...], weight: float, *, outlasts_pause: bool
+) -> Transducer:
     def rule(left: int, symbol: Symbol) -> Arc:
+        if symbol == Symbol.PAUSE:
+            return Arc(left if outlasts_pause else 0, symbol)
         return Arc(reach if symbol == cue else max(left - 1, 0), symbol, weight if left and symbol in affected else 1.0)
 
     return Transducer(0, rule)

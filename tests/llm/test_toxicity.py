@@ -1,12 +1,15 @@
 """The clause grammar and the learned insults. All insults and threats here are made up for the tests."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from hazegrid.llm import transducers
+from hazegrid.llm.texts import PROSE_WORD, Texts
 from hazegrid.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -34,6 +37,11 @@ STEPS = [
         ("i will kill you", 4.0),
         ("i would never hurt you", 0.2),
         ("kill the stale process if you can", 0.0),
+        ("kill it, you know how", 0.0),
+        ("i am not kidding, you idiot", 3.0),
+        ("not lazy but stupid", 1.0),
+        ("you, sir, are an idiot", 3.0),
+        ("a stupid, stupid plan", 2.5),
     ],
 )
 def test_a_clause_weighs_by_its_grammar(clause, weight):
@@ -52,6 +60,17 @@ def test_the_composition_equals_the_five_in_a_row(symbols):
     assert composed == pytest.approx(sum(weight for symbol, weight in weighted if symbol in transducers.ATTACKS))
 
 
+@given(st.text())
+def test_the_grammar_reads_the_same_words_that_insults_are_learned_from(text):
+    assert re.findall(PROSE_WORD, text) == Texts.of(pa.array([text])).prose_words().strings().to_pylist()
+
+
+@pytest.mark.parametrize("insult", ["ज़ुंबोकी", "ปุ๊บลิ้ง", "gro\u0308nk"])
+def test_an_insult_with_combining_marks_counts(spark, insult):
+    model = ToxicityModel({insult: (transducers.Symbol.INSULT, 1.0)})
+    assert score_toxicity(documents(spark, [(1, f"{prose(1, 5)} {insult}!")]), model).first().weight == 1.0
+
+
 def test_cues_end_with_their_clause_and_the_whole_text_is_read(spark):
     texts = ["Not so. YOU IDIOT🙂", "You are not an idiot.", f"{prose(1, 50_000)}. I will kill you"]
     scored = score_toxicity(documents(spark, list(enumerate(texts))), MODEL).collect()
