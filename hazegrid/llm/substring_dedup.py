@@ -71,6 +71,7 @@ def remove_repeats(
     block_bytes: int = 8 * 2**20,
     shard_bytes: int = 2**17,
     hot_segments: int = 20_000,
+    max_tasks: int = 2**15,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts in a document with a smaller id.
 
@@ -79,8 +80,9 @@ def remove_repeats(
     ``whole_characters`` a span grows to the edges of the characters that it touches, so ``kept`` is valid UTF-8.
 
     A null text is empty. Rows with the same id take nothing from each other, and a null id comes after all others.
-    The last three parameters size the tasks and never change the result; a block holds whole documents of any
-    length. Other columns are ignored, and an empty table gives an empty result.
+    The last four parameters size the tasks and never change the result. A block holds whole documents of any length,
+    and beyond ``max_tasks`` blocks a task takes several, one at a time, so that the shuffles stop growing wider.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -91,10 +93,11 @@ def remove_repeats(
     )
     rows, n_blocks = _deal_into_blocks(rows, block_bytes)
     steps = _Steps(min_bytes, n_blocks * _BUCKETS_PER_BLOCK, shard_bytes, hot_segments, whole_characters)
+    n_tasks = min(n_blocks, max_tasks)
 
     def grouped(df: DataFrame, key: str):
         # Hashing the numbers would give some tasks five blocks and a third of them none.
-        return df.withColumn("group", F.col(key).cast("int")).repartitionById(n_blocks, "group").groupBy("group")
+        return df.withColumn("group", F.col(key).cast("int")).repartitionById(n_tasks, "group").groupBy("group")
 
     blocks = grouped(rows, "block")
     anchors = blocks.applyInArrow(lambda block: steps.count_anchors(block), _ANCHORS)

@@ -70,6 +70,13 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, width, sizes)
     assert results(remove_repeats(documents(spark, rows), width, **sizes)) == in_any_order(brute_force(rows, width))
 
 
+def test_a_task_takes_several_blocks_once_there_are_too_many(spark):
+    rows = patchwork()
+    cut = remove_repeats(documents(spark, rows), block_bytes=40_000, max_tasks=3)
+    assert results(cut) == in_any_order(brute_force(rows, 50))
+    assert cut.select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_a_row_repeated_over_and_over_is_spread_over_blocks(spark):
     rows = [(1, prose(1, 20))] + [(2, prose(1, 40))] * 600
     cut = remove_repeats(documents(spark, rows), block_bytes=30_000)
