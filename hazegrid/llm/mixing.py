@@ -151,15 +151,31 @@ def _open_lots(in_lots: DataFrame) -> DataFrame:
 
 
 def _fill_room(lot: pa.Table) -> pa.Table:
-    """Take each document that still fits, in the order of the draw, and then the smallest other if that is closer."""
     lot = lot.sort_by("draw")
-    room, taken, passed_over = lot["room"][0].as_py(), [], []
-    for index, size in enumerate(lot["size"].to_pylist()):
-        if 0 < size <= room:
-            taken.append(index)
-            room -= size
-        elif size:
-            passed_over.append((size, index))
-    if passed_over and min(passed_over)[0] < 2 * room:
-        taken.append(min(passed_over)[1])
+    taken = closest_choice(lot["size"].to_pylist(), lot["room"][0].as_py())
     return lot.select(["pattern", "draw"]).take(np.array(taken, np.int64))
+
+
+def closest_choice(sizes: Sequence[int], room: int) -> list[int]:
+    """The places of sizes that add up to about ``room``: each that still fits, in order.
+
+    The smallest one left over is added if that is closer. If it is closer still, that one goes first and the others
+    fill up around it, so that one long document among short ones costs no accuracy.
+    """
+
+    def fill(places: Sequence[int], left: int) -> list[int]:
+        fitting = []
+        for place in places:
+            if sizes[place] <= left:
+                fitting.append(place)
+                left -= sizes[place]
+        return fitting
+
+    with_words = [place for place, size in enumerate(sizes) if size]
+    taken = fill(with_words, room)
+    if len(taken) == len(with_words):
+        return taken
+    size, smallest = min((sizes[place], place) for place in set(with_words).difference(taken))
+    around = fill([place for place in with_words if place != smallest], room - size)
+    choices = (taken, [*taken, smallest], [smallest, *around])
+    return min(choices, key=lambda choice: abs(room - sum(sizes[place] for place in choice)))

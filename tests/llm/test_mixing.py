@@ -43,6 +43,18 @@ def test_the_routing_is_the_cheapest_of_the_fullest(patterns, quotas):
     assert merit([inflows[source].get(p, 0) for p, source in arcs]) == best
 
 
+def test_short_documents_fill_up_around_a_long_one_that_is_drawn_late():
+    assert sorted(mixing.closest_choice([100] * 30 + [4000], 5000)) == [*range(10), 30]
+
+
+@given(st.lists(st.integers(0, 30) | st.integers(0, 3000)), st.floats(0, 1))
+def test_a_choice_misses_its_room_by_at_most_half_a_document(sizes, share):
+    room = int(share * sum(sizes))
+    choice = mixing.closest_choice(sizes, room)
+    assert len(set(choice)) == len(choice)
+    assert 2 * abs(room - sum(sizes[place] for place in choice)) <= max(sizes, default=0)
+
+
 def test_shared_documents_serve_the_source_that_would_otherwise_repeat(spark):
     rows = [(n, prose(n, 10), [["a"], ["b", "a", "b"], ["b"]][n % 3]) for n in range(30)]
     docs = documents(spark, rows, "doc_id long, text string, tags array<string>")
