@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazegrid.domain import SEED
 from hazegrid.llm.sharing import share
 from hazegrid.llm.texts import Texts, annotate
-from hazegrid.llm.tokenizer import PreTokenizer
+from hazegrid.llm.tokenizer import read_tokenizer
 from hazegrid.storage.scratch import materialize
 
 _MAX_COMMON_LENGTH = 64
@@ -33,16 +33,17 @@ def count_tokens(
 ) -> DataFrame:
     """Each row's ``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens``, as the tokenizer encodes its whole text.
 
-    No token is added and nothing is cut off; a special token's string in a text is that one token. Null and empty
-    texts have 0, and rows with a null or repeated id are each counted on their own. Further columns are ignored,
-    and an empty table gives an empty result.
+    No token is added and nothing is cut off. A special token's string in a text is that one token for a ``.json``
+    file and ordinary text for a ``.model`` file, as in their libraries. Null and empty texts have 0, and rows with
+    a null or repeated id are each counted on their own. Further columns are ignored, and an empty table gives an
+    empty result.
 
     The join has two routes. The ``n_common`` most widespread pre-tokens, which would be its hot keys, are broadcast
     with their piece counts. All others are shuffled. A probe of about ``n_probed_documents`` picks the common ones;
     that only chooses each pre-token's route, and no count depends on it. The file is read once, on this machine.
     """
     context = docs.sparkSession.sparkContext
-    shared = share(docs.sparkSession, PreTokenizer(Path(tokenizer_file).read_text(encoding="utf-8")))
+    shared = share(docs.sparkSession, read_tokenizer(tokenizer_file))
 
     def with_piece_counts(pre_tokens: DataFrame) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,11 @@
-"""A byte-level BPE tokenizer taken apart into its two steps: cutting text into pre-tokens, and those into pieces."""
+"""Tokenizers taken apart into their two steps: cutting text into pre-tokens, and those into pieces."""
 
 import json
 import re
+from pathlib import Path
 
 import regex
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,9 +15,11 @@ _NFC, _LOWERCASE = {"type": "NFC"}, {"type": "Lowercase"}
 _ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 # Text without these characters is in NFC, and regex engines and Unicode versions agree about its classes and cases.
 _UNUSUAL = re.compile(r"[^\t-\r -~\xa1-\u024f\u2010-\u2027]")
+# SentencePiece writes a space as ▁ and counts it to the word that follows.
+_MARKED_WORD = re.compile("▁+[^▁]*")
 
 
-class PreTokenizer:
+class ByteLevelSteps:
     """Reads a ``tokenizers`` JSON definition. Other pipelines than byte-level ones raise a ``ValueError``."""
 
     def __init__(self, definition: str):
@@ -67,6 +71,39 @@ class PreTokenizer:
         return [text[start:end] for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
 
+class SentencePieceSteps:
+    """Reads a SentencePiece model. One that rewrites text, or has pieces across words, raises a ``ValueError``."""
+
+    def __init__(self, definition: bytes):
+        self._definition = definition
+        self._library = SentencePieceProcessor(model_proto=definition)
+        if self._library.normalize("Ａﬁ  b ") != "▁Ａﬁ▁▁b▁":
+            raise ValueError("unsupported normalizer: it must put a space before the text and change nothing else")
+        if any("▁" in piece.lstrip("▁") for piece in map(self._library.id_to_piece, range(len(self._library)))):
+            raise ValueError("unsupported vocabulary: a piece crosses from one word to the next")
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition,)
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text, each with the spaces before it. The strings of special tokens are ordinary text."""
+        return _MARKED_WORD.findall(self._library.normalize(text))
+
+    def count_pieces(self, pre_token: str) -> int:
+        """How many tokens the model makes of one pre-token. The library adds the first space, unless that is all."""
+        return len(self._library.encode(pre_token[1:])) or 1
+
+
+def read_tokenizer(file: str | Path) -> ByteLevelSteps | SentencePieceSteps:
+    """The steps of a ``.json`` file of the ``tokenizers`` library or a ``.model`` file of SentencePiece."""
+    match Path(file).suffix:
+        case ".json":
+            return ByteLevelSteps(Path(file).read_text(encoding="utf-8"))
+        case ".model":
+            return SentencePieceSteps(Path(file).read_bytes())
+    raise ValueError(f"unsupported tokenizer file: {file}")
+
+
 def _steps(component: dict | None, sequence_key: str) -> list[dict]:
     return component.get(sequence_key, [component]) if component else []
 

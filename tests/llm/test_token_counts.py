@@ -1,29 +1,35 @@
 """Token counts against the tokenizer library's own encoding."""
 
 import json
-from functools import cache
+from functools import cache, partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from hazegrid.llm.token_counts import count_tokens, tokenizer_path
-from hazegrid.llm.tokenizer import PreTokenizer
+from hazegrid.llm.tokenizer import ByteLevelSteps, read_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TRICKY = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", " ", "\n", "\xa0", "\x85", "İ", "Σ", "é"]
+PIECE_FILE = "piece_bpe_32k.model"
+TRICKY_PIECES = ["<s>", "</s>", "<unk>", "<0x0A>", "▁", " " * 19, "\0"]
+PARTS = st.sampled_from(TRICKY + TRICKY_PIECES) | st.text(st.characters(max_codepoint=0x24F)) | st.text(max_size=3)
 
 
 @cache
 def tokenizers_of(name):
-    definition = tokenizer_path(name).read_text()
-    return Tokenizer.from_str(definition), PreTokenizer(definition)
+    path = tokenizer_path(name)
+    if name == PIECE_FILE:
+        return SentencePieceProcessor(model_file=str(path)).encode, read_tokenizer(path)
+    return partial(Tokenizer.from_file(str(path)).encode, add_special_tokens=False), read_tokenizer(path)
 
 
 def library_count(name, text):
-    return len(tokenizers_of(name)[0].encode(text, add_special_tokens=False))
+    return len(tokenizers_of(name)[0](text))
 
 
 def own_count(name, text):
@@ -31,9 +37,9 @@ def own_count(name, text):
     return sum(map(own.count_pieces, own.split(text)))
 
 
-@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("name", [*FILES, PIECE_FILE])
 @settings(max_examples=500, deadline=None)
-@given(pieces=st.lists(st.sampled_from(TRICKY) | st.text(st.characters(max_codepoint=0x24F)) | st.text(max_size=3)))
+@given(pieces=st.lists(PARTS))
 def test_pieces_of_pre_tokens_add_up_to_the_encoding(name, pieces):
     assert own_count(name, "".join(pieces)) == library_count(name, "".join(pieces))
 
@@ -53,6 +59,13 @@ def test_counts_are_exact_whichever_pre_tokens_are_broadcast(spark, routes):
     assert in_any_order(counts) == in_any_order(expected)
 
 
+def test_counts_of_a_sentencepiece_model_are_exact(spark):
+    rows = [*ODD_ROWS, *enumerate(TRICKY_PIECES), (99, f" {prose(1, 40)}  {'.'.join(TRICKY)} ")]
+    expected = [(doc_id, library_count(PIECE_FILE, text or "")) for doc_id, text in rows]
+    counts = count_tokens(documents(spark, rows), tokenizer_path(PIECE_FILE), n_common=20)
+    assert in_any_order(counts.drop("n_bytes")) == in_any_order(expected)
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), tokenizer_path(FILES[0])).count() == 0
 
@@ -60,4 +73,6 @@ def test_an_empty_table_has_no_counts(spark):
 def test_an_unknown_pipeline_is_refused():
     definition = json.loads(tokenizer_path(FILES[0]).read_text()) | {"pre_tokenizer": {"type": "Whitespace"}}
     with pytest.raises(ValueError, match="unsupported"):
-        PreTokenizer(json.dumps(definition))
+        ByteLevelSteps(json.dumps(definition))
+    with pytest.raises(ValueError, match="unsupported"):
+        read_tokenizer("ranks.tiktoken")
