@@ -66,12 +66,16 @@ STAGES = [
 def run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet under its name, and return the mix.
 
-    A rerun with the same inputs and ``output_dir`` resumes after the last stage that finished.
+    A rerun with the same inputs and ``output_dir`` resumes after the last stage that finished. The number of rows
+    that each stage left goes to ``reports/rows_by_stage.json``.
     """
     workspace = Workspace(spark, output_dir)
     version = input_version(spark, input_dir, "documents", "labels", "benchmark")
     docs = read_corpus(spark, input_dir)
+    n_rows = {"documents": docs.count()}
     for name, stage in STAGES:
         version = fingerprint(version, name)
         docs = workspace.stage(name, version, partial(stage, spark, docs, input_dir))
+        n_rows[name] = docs.count()
+        workspace.report("rows_by_stage", **n_rows)
     return docs
