@@ -1,5 +1,6 @@
 """The jobs on the sample tables, and the pipeline on those and on planted cases."""
 
+import json
 import runpy
 
 import duckdb
@@ -87,6 +88,8 @@ def test_each_stage_removes_its_own_fault_and_a_rerun_resumes(spark, planted_dir
     n_words = sum(len(row.text.split()) for row in kept[3].values())
     assert sum(len(row.text.split()) for row in mix.collect()) == pytest.approx(1.5 * n_words, abs=300)
     assert corpus_pipeline.run(spark, planted_dir, str(tmp_path)).inputFiles() == mix.inputFiles()
+    n_rows = json.loads((tmp_path / "reports" / "rows_by_stage.json").read_text())
+    assert list(n_rows.values()) == [106, 85, 83, 83, 82, mix.count()]
 
 
 @pytest.mark.parametrize(
