@@ -159,8 +159,8 @@ def _fill_room(lot: pa.Table) -> pa.Table:
 def closest_choice(sizes: Sequence[int], room: int) -> list[int]:
     """The places of sizes that add up to about ``room``: each that still fits, in order.
 
-    The smallest one left over is added if that is closer. If it is closer still, that one goes first and the others
-    fill up around it, so that one long document among short ones costs no accuracy.
+    The smallest one left over is taken too if that comes closer: on top of the others, in place of one of them, or
+    first, with the others filling up around it.
     """
 
     def fill(places: Sequence[int], left: int) -> list[int]:
@@ -177,5 +177,8 @@ def closest_choice(sizes: Sequence[int], room: int) -> list[int]:
         return taken
     size, smallest = min((sizes[place], place) for place in set(with_words).difference(taken))
     around = fill([place for place in with_words if place != smallest], room - size)
-    choices = (taken, [*taken, smallest], [smallest, *around])
+    topped_up = [*taken, smallest]
+    surplus = sum(sizes[place] for place in topped_up) - room
+    replaced = min(topped_up, key=lambda place: abs(sizes[place] - surplus))
+    choices = (taken, topped_up, [place for place in topped_up if place != replaced], [smallest, *around])
     return min(choices, key=lambda choice: abs(room - sum(sizes[place] for place in choice)))

@@ -47,6 +47,10 @@ def test_short_documents_fill_up_around_a_long_one_that_is_drawn_late():
     assert sorted(mixing.closest_choice([100] * 30 + [4000], 5000)) == [*range(10), 30]
 
 
+def test_the_last_document_takes_the_place_of_one_as_long_as_the_surplus():
+    assert sorted(mixing.closest_choice([50, 1000, 900, 800], 2700)) == [1, 2, 3]
+
+
 @given(st.lists(st.integers(0, 30) | st.integers(0, 3000)), st.floats(0, 1))
 def test_a_choice_misses_its_room_by_at_most_half_a_document(sizes, share):
     room = int(share * sum(sizes))
