@@ -199,6 +199,22 @@ def test_early_stopping_keeps_the_model_of_the_lowest_error(spark, ensemble, tra
     assert sum(bundle.load().importances("gb").values()) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(
+    ("errors", "lengths", "n_best"),
+    [
+        ([abs(n - 599) for n in range(1000)], [111, 1000], 600),
+        ([abs(n // 5 - 30) for n in range(1000)], [111, 333], 151),
+    ],
+)
+def test_trial_lengths_are_skipped_only_while_the_error_falls_steadily(train, monkeypatch, errors, lengths, n_best):
+    fitted = []
+    monkeypatch.setattr(trees, "fit_boosted_trees", lambda _, preset, *__: fitted.append(preset.rounds))
+    monkeypatch.setattr(trees, "learning_curve", lambda *_: errors[: fitted[-1]])
+    monkeypatch.setattr(trees, "first_trees", lambda _, n_trees, __: n_trees)
+    best, _, curve = trees.fit_with_early_stopping(train, train, MAIN_ENSEMBLE["xgb"])
+    assert (fitted, best, curve) == (lengths, n_best, errors[: n_best + 50])
+
+
 def test_fitting_refuses_the_target_and_an_empty_table(ensemble, train):
     with pytest.raises(LeakageError):
         Preparation.fit(train, ["signal", "pm25"])
