@@ -129,6 +129,22 @@ def test_nested_pools_share_one_limit_on_fits(spark, monkeypatch):
     assert (len(seen), max(seen)) == (16, 2)
 
 
+@pytest.mark.parametrize(("cache_bytes", "n_together"), [(1, 1), (350_000, 2)])
+def test_only_fits_that_find_room_in_memory_run_together(ensemble, train, monkeypatch, cache_bytes, n_together):
+    running, seen = [], []
+
+    def fit(*_):
+        running.append(None)
+        time.sleep(0.5)
+        seen.append(len(running))
+        running.pop()
+
+    monkeypatch.setattr(trees.GBTRegressor, "fit", fit)
+    monkeypatch.setattr(trees, "_cache_bytes", lambda _: cache_bytes)
+    trees.fit_members(ensemble.preparation.examples(train), dict.fromkeys("abcd", PRESETS["gb"]))
+    assert (len(seen), max(seen)) == (4, n_together)
+
+
 def test_a_fit_does_not_depend_on_the_layout_of_its_rows(ensemble, train, unseen):
     refitted = Ensemble.fit(train.repartition(7), ensemble.preparation, PRESETS)
     assert_same_rows(refitted.predict(unseen, KEEP), ensemble.predict(unseen, KEEP))
