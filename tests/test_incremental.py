@@ -105,6 +105,14 @@ def test_a_stage_redoes_only_changed_or_unfinished_days(spark, tmp_path):
     assert len(stage(versions)) == 2
 
 
+def test_a_finished_stage_reads_some_days_without_listing_its_folders_again(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(n, day(n)) for n in range(3)], "value int, obs_date date")
+    stage = by_day.stage_by_day(Workspace(spark, tmp_path), "table", {day(n): "v1" for n in range(3)}, lambda _: rows)
+    monkeypatch.setattr(files, "names_in", interrupt)
+    assert rows_of(stage.read([day(1), day(7)])) == [(1, day(1))]
+    assert rows_of(stage.read([])) == []
+
+
 def test_adding_a_day_to_an_archive_leaves_the_other_days_untouched(spark, tiny_dir, tmp_path):
     scans, output = stored_table(tiny_dir, "aod_obs"), tmp_path / "out"
     late = pc.mode(scans["obs_time"].cast("date32").cast("int32"))[0]["mode"].cast("date32").as_py()
