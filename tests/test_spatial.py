@@ -60,6 +60,13 @@ def test_clipping_to_overlapping_polygons_with_a_hole_matches_brute_force(spark,
     assert rows_of(clip(spark, geometry, points, margin)) == sorted(filter(is_kept, points))
 
 
+def test_the_code_that_clips_is_short_enough_for_the_jvm_to_compile(spark):
+    clipped = clip(spark, {"type": "Polygon", "coordinates": [square(0, 8)]}, [(4.0, 4.0), (8.5, 4.0), (9.0, 4.0)], 0.5)
+    assert len(clipped.collect()) == 2
+    stages = clipped._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 4000
+
+
 def test_a_pixel_day_needs_two_usable_retrievals(spark):
     seen = [(5, 10.0, 0.2), (9, 10.0001, 0.4), (14, 10.0, 0.9), (15, 10.0, 0.5), (9, 10.0, 3.01), (9, 11.0, 0.5)]
     rows = [(datetime(2024, 1, 1, hour, 59), latitude, 70.0, aod) for hour, latitude, aod in seen]
