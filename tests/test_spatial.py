@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from hazegrid.domain import Box
+from hazegrid.functions.timestamps import falls_on
 from hazegrid.operators.clip import clip_to_polygon
 from hazegrid.operators.daily import daily_aod
 from hazegrid.operators.interpolation import interpolate_to_points, interpolate_to_stations
@@ -67,6 +68,14 @@ def test_the_code_that_clips_is_short_enough_for_the_jvm_to_compile(spark):
     assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) < 4000
 
 
+def test_a_year_of_days_is_picked_exactly_and_by_short_code(spark):
+    wanted = [day(n) for n in range(380) if n % 20]
+    moments = [(datetime.combine(day(n), end.time()),) for n in range(380) for end in (datetime.min, datetime.max)]
+    picked = spark.createDataFrame(moments, "obs_time timestamp_ntz").where(falls_on("obs_time", wanted))
+    assert rows_of(picked) == [moment for moment in moments if moment[0].date() in wanted]
+    assert picked._jdf.queryExecution().debug().codegenToSeq().head()._3().maxMethodCodeSize() < 3000
+
+
 def test_a_pixel_day_needs_two_usable_retrievals(spark):
     seen = [(5, 10.0, 0.2), (9, 10.0001, 0.4), (14, 10.0, 0.9), (15, 10.0, 0.5), (9, 10.0, 3.01), (9, 11.0, 0.5)]
     rows = [(datetime(2024, 1, 1, hour, 59), latitude, 70.0, aod) for hour, latitude, aod in seen]
