@@ -43,6 +43,21 @@ def test_quantiles_are_exact_for_any_distribution(spark, request, operator, is_l
         assert found[name] == pytest.approx(expected, rel=1e-12 if name == "wide" else 4e-16, abs=0)
 
 
+@pytest.mark.parametrize("rows_per_task", [6, 2000])
+def test_quantiles_of_many_columns_are_exact_without_a_row_per_value(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(quantiles.skew, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(quantiles, "to_long", lambda *_: pytest.fail("the rows were multiplied by the columns"))
+    columns = {str(name): values.tolist() for name, values in awkward_groups().items()}
+    columns |= {"whole": [3, -1, 2, 2], "zeros": [-0.0, 0.0, -5e-324]}
+    table = pa.table({name: values + [None] * (3000 - len(values)) for name, values in columns.items()})
+    df = spark.createDataFrame(table).withColumn("void", F.lit(None).cast("double")).repartition(3)
+    found = quantiles.column_quantiles(df, df.columns, list(WANTED.values()))
+    assert found.pop("void") == (None,) * len(WANTED)
+    for name, values in columns.items():
+        expected = tuple(np.quantile(values, list(WANTED.values())))
+        assert found[name] == pytest.approx(expected, rel=1e-12 if name == "wide" else 4e-16, abs=5e-324)
+
+
 def test_trimming_includes_the_bounds_and_copes_without_values(spark):
     numbers = spark.range(101).select(F.col("id").cast("double").alias("pm25"))
     assert column_of(trim_quantiles(numbers, quantiles=(0.1, 0.9)), "pm25") == list(range(10, 91))
