@@ -17,6 +17,7 @@ from hazegrid.plans.splits import leakage_audit
 from hazegrid.sources.inputs import read_observations, read_panel
 from hazegrid.storage.workspace import Workspace
 from tests.build import column_of, day, deliver, plan_of
+from tests.compare import assert_same_rows
 
 KEY = ("station_name", "obs_date")
 
@@ -27,6 +28,15 @@ def panel_of(spark, column="pm25", **stations):
     return spark.createDataFrame(rows, f"station_name string, obs_date date, {column} double")
 
 
+def test_feature_windows_get_more_tasks_as_the_panel_grows(spark, tiny_dir, monkeypatch):
+    panel = read_panel(spark, tiny_dir)
+    expected = datasets.build_base_features(panel).toArrow()
+    monkeypatch.setattr(history, "ROWS_PER_WINDOW_TASK", expected.num_rows // 20)
+    spread = datasets.build_base_features(panel)
+    assert spread.rdd.getNumPartitions() >= 20
+    assert_same_rows(spread, expected)
+
+
 def test_history_excludes_today_and_never_crosses_stations(spark):
     lagged = history.short_pm25_history(panel_of(spark, a=[10.0, 20.0, 30.0, 40.0], b=[100.0, 200.0]))
     assert column_of(lagged, "pm25_lag1", *KEY) == [None, 10, 20, 30, None, 100]
