@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.domain import WEATHER_MEASURES
 from hazegrid.errors import DataQualityError, LeakageError
-from hazegrid.operators import cloud, columns, datasets, features, filters, history, profile
+from hazegrid.operators import cloud, columns, correlation, datasets, features, filters, history, profile
 from hazegrid.operators.baselines import Baselines
 from hazegrid.operators.impute import impute_hierarchical
 from hazegrid.plans.datasets import TrainingTables, fill_station_gaps
@@ -37,6 +37,16 @@ def test_feature_windows_get_more_tasks_as_the_panel_grows(spark, tiny_dir, monk
     assert_same_rows(spread, expected)
 
 
+def test_autocorrelation_windows_get_more_tasks_as_the_panel_grows(spark, monkeypatch):
+    panel = panel_of(spark, a=[float(n * n % 17) for n in range(100)], b=[float(n % 5) for n in range(100)])
+    expected = correlation.history_correlations(panel).toArrow()
+    monkeypatch.setattr(history, "ROWS_PER_WINDOW_TASK", 10)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    spread = correlation.history_correlations(panel)
+    assert ", 20), REPARTITION_BY_NUM" in plan_of(spread)
+    assert_same_rows(spread, expected)
+
+
 def test_history_excludes_today_and_never_crosses_stations(spark):
     lagged = history.short_pm25_history(panel_of(spark, a=[10.0, 20.0, 30.0, 40.0], b=[100.0, 200.0]))
     assert column_of(lagged, "pm25_lag1", *KEY) == [None, 10, 20, 30, None, 100]
