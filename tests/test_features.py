@@ -47,6 +47,15 @@ def test_autocorrelation_windows_get_more_tasks_as_the_panel_grows(spark, monkey
     assert_same_rows(spread, expected)
 
 
+def test_tables_with_history_are_written_by_more_tasks_as_they_grow(spark, tiny_dir, tmp_path, monkeypatch):
+    tables = TrainingTables.of(tiny_dir, Workspace(spark, tmp_path))
+    sources = {"lagged": tables.base, "extended": tables.all_stations}
+    monkeypatch.setattr(history, "ROWS_PER_WINDOW_TASK", tables.base.count() // 10)
+    for name, source in sources.items():
+        table = getattr(tables, name)
+        assert len(table.inputFiles()) > len(source.inputFiles()) and table.count() == source.count()
+
+
 def test_history_excludes_today_and_never_crosses_stations(spark):
     lagged = history.short_pm25_history(panel_of(spark, a=[10.0, 20.0, 30.0, 40.0], b=[100.0, 200.0]))
     assert column_of(lagged, "pm25_lag1", *KEY) == [None, 10, 20, 30, None, 100]
