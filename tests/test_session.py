@@ -1,6 +1,13 @@
 """What the jobs do to the session that they are given."""
 
+from pyspark.sql import functions as F
+
+from hazegrid.ml.ensemble import Ensemble
+from hazegrid.ml.preparation import Preparation
+from hazegrid.ml.presets import Boosting
+from hazegrid.operators.baselines import BASELINES, Baselines
 from hazegrid.sources.inputs import read_input
+from hazegrid.storage.scratch import materialize
 from tests.build import day, deliver
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -16,3 +23,21 @@ def test_job_settings_yield_to_those_of_the_owner(spark, tmp_path):
     for session in (plain, chosen):
         read_a_panel(session, tmp_path)
     assert (plain.conf.get(LISTING_TASKS), chosen.conf.get(LISTING_TASKS)) == ("24", "500")
+
+
+def test_wide_rows_are_not_scored_in_a_method_too_long_to_compile(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    read_a_panel(session, tmp_path)
+
+    def runs_fused(width):
+        values = {f"x{n}": F.lit(float(n)) for n in range(width - len(BASELINES))}
+        reading = session.sql("SELECT 'a' AS station_name, DATE '2024-01-01' AS obs_date, 40D AS pm25")
+        rows = materialize(reading.withColumns(values))
+        stumps = dict.fromkeys("abcd", Boosting(rounds=1, rate=0.1, depth=1, min_leaf=1, row_share=1.0))
+        preparation = Preparation([*values, *BASELINES], baselines=Baselines.fit(rows))
+        scored = Ensemble.fit(rows, preparation, stumps).predict(rows, reading.columns)
+        assert [row.pred_ensemble for row in scored.collect()] == [40]
+        return not scored._jdf.queryExecution().executedPlan().metrics().apply("pipelineTime").isZero()
+
+    assert runs_fused(3) and not runs_fused(73)
