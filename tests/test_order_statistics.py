@@ -142,3 +142,22 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark, tmp_path):
     (twice,) = rows_of(profiling.approx_clear_coverage(spark, deliver(tmp_path, "aod_obs", scans[::-1])))
     assert once[1:] == (len(cell), pytest.approx(n_pixels, rel=0.05), pytest.approx(len(cell), rel=0.05))
     assert twice[1:] == (2 * len(cell), *once[2:])
+
+
+def with_counted_reads(spark, table):
+    """The table, and a counter of how many of its rows are read."""
+    n_read, df = spark.sparkContext.accumulator(0), spark.createDataFrame(table)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return df.repartition(3).mapInArrow(count, df.schema), n_read
+
+
+def test_the_medians_of_many_columns_take_two_scans(spark, monkeypatch):
+    monkeypatch.setattr(quantiles.skew, "fits_one_task", lambda *_: False)
+    df, n_read = with_counted_reads(spark, pa.table({"x": 1000 + np.arange(100) / 8, "y": -np.arange(100)}))
+    assert quantiles.column_medians(df, ["x", "y"]) == {"x": 1006.1875, "y": -49.5}
+    assert n_read.value == 200
