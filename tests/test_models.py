@@ -253,3 +253,11 @@ def test_sizes_only_ever_lower_a_preset():
     assert FULL.limit(MAIN_ENSEMBLE)["gb"] == replace(MAIN_ENSEMBLE["gb"], max_bins=FULL.max_bins)
     small_forest = replace(MAIN_ENSEMBLE["rf"], trees=COMPACT.trees, depth=COMPACT.forest_depth)
     assert COMPACT.limit(MAIN_ENSEMBLE, "rf") == {"rf": small_forest}
+
+
+@pytest.mark.parametrize(("most_rows", "is_in_memory"), [(150, True), (149, False)])
+def test_many_held_out_rows_leave_the_memory_to_the_fits(ensemble, train, unseen, monkeypatch, most_rows, is_in_memory):
+    monkeypatch.setattr(trees, "_MOST_ROWS_IN_MEMORY", most_rows)
+    monkeypatch.setattr("hazegrid.ml.ensemble.fit_members", lambda _, __, held_out: {"level": held_out.storageLevel})
+    level = Ensemble.fit(train, ensemble.preparation, PRESETS, unseen).members["level"]
+    assert (level.useMemory, level.useDisk) == (is_in_memory, True)
