@@ -1,6 +1,6 @@
 """Applying saved models: to new station-days, and to every clear pixel of the country."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -82,10 +82,10 @@ def with_map_features(rows: DataFrame) -> DataFrame:
     return features.stagnation_features(features.aod_interactions(features.calendar_parts(rows)))
 
 
-def fit_map_model(train: DataFrame, size: ModelSize) -> Ensemble:
-    """The forest behind the map, fitted on readings ``with_map_features``."""
+def fit_map_model(train: DataFrame, size: ModelSize, medians: Mapping[str, float | None] | None = None) -> Ensemble:
+    """The forest behind the map, fitted on readings ``with_map_features``, whose ``medians`` may be known already."""
     forest = size.limit(UNTRIMMED_ENSEMBLE, "rf")
-    return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES), forest, floor="blend")
+    return Ensemble.fit(train, Preparation.fit(train, MAP_FEATURES, medians=medians), forest, floor="blend")
 
 
 def estimate_pm25_map(

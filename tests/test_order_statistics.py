@@ -161,3 +161,19 @@ def test_the_medians_of_many_columns_take_two_scans(spark, monkeypatch):
     df, n_read = with_counted_reads(spark, pa.table({"x": 1000 + np.arange(100) / 8, "y": -np.arange(100)}))
     assert quantiles.column_medians(df, ["x", "y"]) == {"x": 1006.1875, "y": -49.5}
     assert n_read.value == 200
+
+
+def test_overlapping_subsets_share_the_scans_for_their_medians(spark, monkeypatch):
+    monkeypatch.setattr(quantiles.skew, "fits_one_task", lambda *_: False)
+    row, random = np.arange(300), np.random.default_rng(3)
+    columns = {
+        "fold": pa.array(row % 3, mask=row % 50 == 0),
+        "x": pa.array(1000 + random.integers(0, 999, 300) / 8, mask=row % 7 == 0),
+        "y": pa.array(-row, mask=row % 3 != 1),
+    }
+    df, n_read = with_counted_reads(spark, pa.table(columns))
+    found = quantiles.subset_medians(df, ["x", "y"], [F.col("fold") != fold for fold in range(3)])
+    rows = pa.table(columns).to_pandas().dropna(subset="fold")
+    expected = [rows[rows.fold != fold][["x", "y"]].median().dropna().to_dict() for fold in range(3)]
+    assert found == [{"y": None} | medians for medians in expected]
+    assert n_read.value == 600
