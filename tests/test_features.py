@@ -163,3 +163,14 @@ def test_all_history_features_share_one_shuffle_after_the_copies_are_gone(spark,
 def test_cleaning_rules_reach_the_parquet_scan(spark, tiny_dir):
     plan = plan_of(filters.usable_retrievals(read_observations(spark, tiny_dir)))
     assert "GreaterThanOrEqual(aod,0.1)" in plan and "scan_date" not in plan
+
+
+def test_only_station_months_with_a_gap_are_searched_for_a_median(spark, monkeypatch):
+    median = F.median
+
+    def refusing_negatives(value):
+        return median(F.when(F.signum(value) < 0, F.raise_error("searched without a gap")).otherwise(F.abs(value)))
+
+    monkeypatch.setattr(F, "median", refusing_negatives)
+    panel = panel_of(spark, "x", a=[1.0, None, 4.0], b=[-10.0, -20.0])
+    assert column_of(impute_hierarchical(panel, ["x"]), "x", *KEY) == [1, 2.5, 4, -10, -20]
