@@ -1,17 +1,18 @@
 """Reruns and new deliveries: what is already stored stays untouched, and the result equals a fresh run's."""
 
 import json
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import pyarrow.compute as pc
 import pytest
 
 from hazegrid.plans import ingest, matching, refresh
+from hazegrid.sources.inputs import read_observations
 from hazegrid.storage import by_day, files
 from hazegrid.storage.file_log import FileLog
 from hazegrid.storage.tables import DatedTable
 from hazegrid.storage.workspace import Workspace
-from tests.build import NOON, day, deliver, file_times, rows_of, stored_table
+from tests.build import NOON, day, deliver, file_times, plan_of, rows_of, stored_table
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -113,6 +114,54 @@ def test_a_finished_stage_reads_some_days_without_listing_its_folders_again(spar
     assert rows_of(stage.read([])) == []
 
 
+def deliver_scans(folder, days) -> str:
+    pixel = {"latitude": 20.0, "longitude": 80.0, "aod": 0.5}
+    moments = [datetime.combine(own, end) for own in days for end in (time.min, time(9), time(10), time.max)]
+    return deliver(folder, "aod_obs", [pixel | {"obs_time": moment} for moment in moments])
+
+
+def days_of_scans(spark, folder) -> by_day.Days:
+    workspace, rows = Workspace(spark, folder / "out"), read_observations(spark, str(folder))
+    return by_day.days_of_files(workspace, "aod_obs", str(folder / "aod_obs.parquet"), rows, "obs_time")
+
+
+def test_a_run_of_archive_days_is_read_as_one_range_despite_absent_days(spark, tmp_path):
+    days = [date(1969, 12, 1) + timedelta(2 * n) for n in range(40)]
+    deliver_scans(tmp_path, days)
+    archive, wanted = days_of_scans(spark, tmp_path), days[1:30] + days[31:-1]
+    assert sorted(archive.versions) == days
+    assert [moment.date() for (moment,) in rows_of(archive.read(wanted), "obs_time")] == sorted(4 * wanted)
+    assert "INSET" not in plan_of(archive.read(wanted))
+
+
+def test_files_that_each_hold_every_day_are_not_in_day_order(spark, tmp_path):
+    for _ in range(8):
+        deliver_scans(tmp_path, map(day, range(20)))
+    assert not days_of_scans(spark, tmp_path).in_day_order
+
+
+def test_an_archive_with_several_days_to_a_file_is_clipped_without_a_shuffle(spark, tmp_path, monkeypatch):
+    folder, n_days = tmp_path / "in", 2 * spark.sparkContext.defaultParallelism
+    for first in range(0, n_days, 2):
+        deliver_scans(folder, [day(first), day(first + 1)])
+    place = {"latitude": 20.0, "longitude": 80.0}
+    outline = {"type": "Polygon", "coordinates": [[[79, 19], [82, 19], [79, 22], [79, 19]]]}
+    deliver(folder, "boundaries", [{"boundary_name": "land", "geojson": json.dumps(outline)}])
+    deliver(folder, "met_hourly", [place | {"obs_time": NOON}])
+    deliver(folder, "ground_readings", [place | {"station_name": "a", "obs_date": day(n)} for n in range(n_days)])
+
+    plans, create = {}, DatedTable.create
+
+    def note_plan(table, rows):
+        plans[table.path] = plan_of(rows)
+        create(table, rows)
+
+    monkeypatch.setattr(DatedTable, "create", note_plan)
+    merged = matching.merge_station_sources(spark, str(folder), tmp_path / "out")
+    assert rows_of(merged, "obs_date", "aod_count") == [(day(n), 2) for n in range(n_days)]
+    assert "Exchange hashpartitioning" not in plans[str(tmp_path / "out" / "aod_obs_clipped")]
+
+
 def test_adding_a_day_to_an_archive_leaves_the_other_days_untouched(spark, tiny_dir, tmp_path):
     scans, output = stored_table(tiny_dir, "aod_obs"), tmp_path / "out"
     late = pc.mode(scans["obs_time"].cast("date32").cast("int32"))[0]["mode"].cast("date32").as_py()

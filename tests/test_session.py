@@ -1,11 +1,13 @@
 """What the jobs do to the session that they are given."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from hazegrid.ml.ensemble import Ensemble
 from hazegrid.ml.preparation import Preparation
 from hazegrid.ml.presets import Boosting
 from hazegrid.operators.baselines import BASELINES, Baselines
+from hazegrid.session import archive_settings
 from hazegrid.sources.inputs import read_input
 from hazegrid.storage.scratch import materialize
 from tests.build import day, deliver
@@ -25,6 +27,17 @@ def test_job_settings_yield_to_those_of_the_owner(spark, tmp_path):
     assert (plain.conf.get(LISTING_TASKS), chosen.conf.get(LISTING_TASKS)) == ("24", "500")
 
 
+def test_archive_settings_end_with_their_block_and_yield_to_the_owner(spark):
+    session, names = spark.newSession(), ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    session.conf.set(names[1], "1m")
+    with pytest.raises(InterruptedError), archive_settings(session):
+        with archive_settings(session):
+            pass
+        assert [session.conf.get(name, None) for name in names] == ["8m", "1m"]
+        raise InterruptedError
+    assert [session.conf.get(name, None) for name in names] == [None, "1m"]
+
+
 def test_wide_rows_are_not_scored_in_a_method_too_long_to_compile(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

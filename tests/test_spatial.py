@@ -8,12 +8,14 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazegrid.domain import Box
 from hazegrid.functions.timestamps import falls_on
 from hazegrid.operators.clip import clip_to_polygon
 from hazegrid.operators.daily import daily_aod
 from hazegrid.operators.interpolation import interpolate_to_points, interpolate_to_stations
+from hazegrid.operators.lattice import Axis
 from hazegrid.operators.nearest import nearest_node
 from hazegrid.operators.radius import idw_from_observations, idw_to_stations, radius_join
 from hazegrid.sources.boundary import read_boundary
@@ -146,6 +148,26 @@ def test_no_point_is_lost_to_a_degenerate_grid(spark, nodes):
     assert rows_of(found, "obs_date", "a") == [(day(0), 7.0 if nodes else None), (day(1), None)]
 
 
+@pytest.mark.parametrize("crowded", [[], [1e-9]], ids=["nearly even", "two lines close together"])
+def test_the_line_below_a_coordinate_is_exact_and_only_searched_for_on_crowded_axes(spark, crowded):
+    lines = sorted([round(0.3125 * n, 2) for n in range(-20, 21)] + crowded)
+    beside = [math.nextafter(line, end) for line in lines for end in (-math.inf, math.inf)]
+    values = [*lines, *beside, *np.random.default_rng(5).uniform(-8, 8, 300).tolist(), -math.inf, math.inf, 1e300]
+    expected = [max(sum(line <= value for line in lines) - 1, 0) for value in values]
+    points = spark.createDataFrame([(value,) for value in (*values, None, math.nan)], "x double")
+    found = points.select(Axis(lines).floor(F.col("x")))
+    assert [line for (line,) in found.collect()] == [*expected, 0, len(lines) - 1]
+    assert ("lambdafunction" in plan_of(found)) == bool(crowded)
+
+
+def test_only_the_nodes_at_the_least_distance_are_sorted_to_break_a_tie(spark):
+    nodes = [(y, x, day(0), y, x) for y, x in product((0.0, 1.0, 2.0), repeat=2) if (y, x) != (1, 1)]
+    points = spark.createDataFrame([(1.0, 1.0, day(0)), (1.1, 1.1, day(0)), (None, 1.0, day(0))], POINTS)
+    found = nearest_node(spark.createDataFrame(nodes, NODES), points, ["a", "b"])
+    assert rows_of(found, "latitude", "a", "b") == [(None, None, None), (1.0, 0.0, 1.0), (1.1, 1.0, 2.0)]
+    assert re.search(r"HashAggregate\(.*partial_min\(SQRT", plan_of(found))
+
+
 def test_the_nearest_node_is_exact_across_wide_holes(spark):
     random = np.random.default_rng(4)
     lattice = list(product(np.arange(45) * 0.25, np.cumsum(random.uniform(0.1, 0.6, 40)).round(2)))
